@@ -1,9 +1,16 @@
 """Aggregate expressions with the null handling that the reports share."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, ready for `agg` or `select`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def total(value: str, name: str | None = None, where: str = "true") -> Column:
     """The sum of `value` over the rows that satisfy `where`; 0 if nothing counts."""
     return F.expr(f"coalesce(sum({value}) FILTER (WHERE {where}), 0) AS {name or value}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.products import category_path
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import join_reduced, lookup
 from shelfcast.schemas import PRODUCT_ATTRIBUTES
 
 
@@ -46,10 +46,10 @@ def enrich_targets(
     """
     skus = targets.select("sku_id").join(relation, "sku_id", "left")
     if by_sku is not None:
-        skus = skus.join(by_sku, "sku_id", "left")
+        skus = join_reduced(skus, by_sku, "sku_id", "left")
     products = info.selectExpr("goods_id", *PRODUCT_ATTRIBUTES, "goods_id AS known_goods_id")
     if by_goods is not None:
-        products = products.join(by_goods, "goods_id", "left")
+        products = join_reduced(products, by_goods, "goods_id", "left")
     return (
         lookup(skus, products, ["goods_id"])
         .withColumns({"mapped": F.isnotnull("goods_id"), "cat_path": category_path()})

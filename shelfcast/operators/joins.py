@@ -1,4 +1,4 @@
-"""The join to use wherever one key may hold a large share of the rows."""
+"""The two joins that the library is made of. Neither forces a broadcast."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def join_reduced(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Sort-merge join for facts that were already reduced to a few rows per key, so none is hot.
+
+    Left to itself, the planner guesses the size of an aggregate from its compressed input files,
+    and may broadcast millions of rows. Both sides grow with the shop, so neither is broadcast.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null keys match nothing.
 

@@ -15,6 +15,11 @@ def from_first_row(value: Column | str, known: str = "true") -> Column:
     return F.min_by(value, F.expr(f"IF({known}, row_seq, NULL)"))
 
 
+def first_row(open_date: Column | str) -> list[Column]:
+    """Aggregates: the lowest `row_seq` and its `open_date`. Their results can be aggregated again."""
+    return [F.min("row_seq").alias("row_seq"), from_first_row(open_date).alias("open_date")]
+
+
 def with_listing_ages(rows: DataFrame, config: ForecastConfig) -> DataFrame:
     """Add the days from `open_date` to the as-of dates of training and of scoring."""
     return rows.withColumns(
@@ -27,8 +32,4 @@ def with_listing_ages(rows: DataFrame, config: ForecastConfig) -> DataFrame:
 
 def listing_dates(activity: DataFrame) -> DataFrame:
     """Per product: its lowest `row_seq`, and as `open_date` the listing date that row implies."""
-    return (
-        activity.where("goods_id IS NOT NULL")
-        .groupBy("goods_id")
-        .agg(F.min("row_seq").alias("row_seq"), from_first_row(listing_date()).alias("open_date"))
-    )
+    return activity.where("goods_id IS NOT NULL").groupBy("goods_id").agg(*first_row(listing_date()))

@@ -1,30 +1,71 @@
-"""Exact ranks in groups of any size."""
+"""Exact ranks and percentiles in groups of any size.
+
+The rows of a group are never sorted. They are counted per value, and only those counts pass through
+a window. For whole numbers that window is small by nature: k different ones add up to at least
+about k^2/4 in size, so a trillion units leave at most two million values.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import total
 from shelfcast.operators.joins import lookup
 
 
 def with_average_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Add `rank`, ascending from 1 with ties averaged, and `ranked_rows`, the size of the group.
+    """Add the `rank` of a whole-numbered `value`, from 1 with ties averaged, among `ranked_rows`.
 
     A row with a null value or group takes no place and gets nulls.
-
-    The rows of a group are never sorted. They are counted per value, and only the different values
-    pass through a window. `value` is a whole number of units, and k different whole numbers add up
-    to at least k^2/4 in size, so that window stays small however many rows the group has.
     """
     counts = rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
-    ordered = Window.partitionBy(*group).orderBy(value)
-    up_to_here = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    below, everything = _running_counts(group, value)
     ranks = counts.select(
         *group,
         value,
-        (F.sum("count").over(up_to_here) - F.expr("(count - 1) / 2")).alias("rank"),
-        F.sum("count").over(whole_group).alias("ranked_rows"),
+        (below + F.expr("(count + 1) / 2")).alias("rank"),
+        everything.alias("ranked_rows"),
     )
     return lookup(rows, ranks, [*group, value])
+
+
+def weighted_percentiles(
+    rows: DataFrame, group: Sequence[str], value: str, weight: str, percents: Sequence[int]
+) -> DataFrame:
+    """Per group and `pct`: the least `value` with that percentage of `total_weight` at or below it.
+
+    The values are decimals, so the search takes two steps: first among their whole parts, then
+    among the fractions of the one whole part that holds the percentile. Null groups count.
+    """
+    counts = (
+        rows.where(f"{value} IS NOT NULL")
+        .groupBy(*group, value)
+        .agg(total(weight, "count"))
+        .select(F.struct(*group).alias("key"), F.floor(value).alias("whole"), value, "count")
+    )
+    below, everything = _running_counts(["key"], "whole")
+    wholes = (
+        counts.groupBy("key", "whole")
+        .agg(total("count"))
+        .withColumns({"below": below, "total_weight": everything})
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .withColumn("place", F.expr("greatest((total_weight * pct + 99) div 100, 1) - below"))
+        .where("place BETWEEN 1 AND count")
+        .drop("count", "below")
+    )
+    below, _ = _running_counts(["key", "whole", "pct"], value)
+    return (
+        counts.join(wholes.hint("merge"), ["key", "whole"])
+        .withColumn("below", below)
+        .where("place - below BETWEEN 1 AND count")
+        .select("key.*", "pct", "total_weight", value)
+    )
+
+
+def _running_counts(group: Sequence[str], value: str) -> tuple[Column, Column]:
+    """The sums of `count` over the group's smaller values, and over all of its values."""
+    ordered = Window.partitionBy(*group).orderBy(value)
+    smaller = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.nvl(F.sum("count").over(smaller), F.lit(0)), F.sum("count").over(whole_group)

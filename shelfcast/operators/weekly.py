@@ -1,20 +1,25 @@
 """Weekly totals, long and wide.
 
-Each is a single aggregation with a map-side combine, so a hot SKU or product sends one row per
-input split into the shuffle. Wide layouts follow a declared list of weeks, never the data.
+Every aggregation combines on the map side, so a hot SKU or product sends only a few rows per input
+split into the shuffle. Wide layouts follow a declared list of weeks, never the data.
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import total
-from shelfcast.functions.series import array_of
+from shelfcast.functions.series import array_of, elementwise
 from shelfcast.operators.facts import dated
 from shelfcast.operators.reshape import spread_arrays
 from shelfcast.schemas import ACTIVITY_COUNTS
 
+# Facts arrive by day, so an input split holds few rows per key and combining them saves little.
+# Above this many cells per key, two narrow shuffles move less than one of mostly empty rows.
+MAX_CELLS_IN_ONE_SHUFFLE = 32
+
 
 def weekly_sales(sales: DataFrame) -> DataFrame:
     """Units and rows per SKU and week. Weeks without a row are absent."""
@@ -27,6 +32,20 @@ def weekly_activity(activity: DataFrame, counts: Sequence[str] = ACTIVITY_COUNTS
     return dated(activity, "goods_id").groupBy("goods_id", "own_week").agg(*map(total, counts))
 
 
+def daily_totals(facts: DataFrame, key: str, value: str, anchor: date) -> DataFrame:
+    """Per key and week: `days`, the seven daily totals of `value`, null for a day without rows.
+
+    Days count backwards as weeks do: element i is the day `7 * own_week + i` before the anchor.
+    """
+    days = elementwise(f"sum(coalesce({value}, 0)) FILTER (WHERE weekday = {{i}})", 7)
+    return (
+        dated(facts, key)
+        .withColumn("weekday", F.expr(f"pmod(datediff(DATE '{anchor}', data_date), 7)"))
+        .groupBy(key, "own_week")
+        .agg(days.alias("days"))
+    )
+
+
 def weekly_series(value: str, weeks: Iterable[int], known: str = "true") -> Column:
     """Aggregate: an array of the totals of `value` in the given weeks.
 
@@ -39,15 +58,12 @@ def weekly_series(value: str, weeks: Iterable[int], known: str = "true") -> Colu
     )
 
 
-def sales_series(sales: DataFrame, weeks: Iterable[int]) -> DataFrame:
+def sales_series(sales: DataFrame, weeks: Sequence[int]) -> DataFrame:
     """Per SKU with a dated sale: the array `sales` of the given weeks, and its `oldest_week`."""
-    return (
-        dated(sales, "sku_id")
-        .groupBy("sku_id")
-        .agg(
-            weekly_series("goods_num", weeks).alias("sales"),
-            F.max("own_week").alias("oldest_week"),
-        )
+    wide = len(weeks) > MAX_CELLS_IN_ONE_SHUFFLE
+    rows = weekly_sales(sales).repartition("sku_id") if wide else dated(sales, "sku_id")
+    return rows.groupBy("sku_id").agg(
+        weekly_series("goods_num", weeks).alias("sales"), F.max("own_week").alias("oldest_week")
     )
 
 
@@ -55,8 +71,11 @@ def activity_series(
     activity: DataFrame, weeks: Sequence[int], counts: Sequence[str] = ACTIVITY_COUNTS
 ) -> DataFrame:
     """Per product with dated activity: one array of the given weeks for each count."""
-    series = [weekly_series(count, weeks).alias(count) for count in counts]
-    return dated(activity, "goods_id").groupBy("goods_id").agg(*series)
+    if len(weeks) * len(counts) > MAX_CELLS_IN_ONE_SHUFFLE:
+        rows = weekly_activity(activity, counts).repartition("goods_id")
+    else:
+        rows = dated(activity, "goods_id")
+    return rows.groupBy("goods_id").agg(*(weekly_series(name, weeks).alias(name) for name in counts))
 
 
 def sales_pivot(sales: DataFrame, weeks: Sequence[int]) -> DataFrame:

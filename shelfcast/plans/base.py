@@ -1,20 +1,23 @@
-"""The base table: everything known about a target SKU, in one row.
+"""The base table, with everything known about a target SKU in one row, and its lighter variants.
 
-Each fact table is scanned once and reduced by a single aggregation before it meets any join. The
-facts are not filtered to the weeks of the series, because older rows still decide the mean prices,
-the listing date, and whether an empty series means zero or unknown.
+Each fact table is scanned once and reduced to one row per key before it meets any join. The facts
+are not filtered to the weeks of the series, because other rows still decide the mean prices, the
+listing date, and whether an empty series means zero or unknown.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.aggregates import named, total
 from shelfcast.functions.dates import listing_date
 from shelfcast.operators.catalog import enrich_targets
-from shelfcast.operators.listing import from_first_row, with_listing_ages
-from shelfcast.operators.prices import price_aggregates
-from shelfcast.operators.weekly import sales_series, weekly_series
+from shelfcast.operators.facts import parse_prices, tag_weeks
+from shelfcast.operators.joins import join_reduced
+from shelfcast.operators.listing import first_row, from_first_row, listing_dates, with_listing_ages
+from shelfcast.operators.prices import price_aggregates, price_points
+from shelfcast.operators.weekly import activity_series, sales_series, weekly_series
 from shelfcast.schemas import ACTIVITY_COUNTS, LIST_PRICE, PRODUCT_ATTRIBUTES, SELLING_PRICE
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
@@ -23,40 +26,50 @@ CATALOG_COLUMNS = ("sku_id", "goods_id", *PRODUCT_ATTRIBUTES, "cat_path")
 SERIES_COLUMNS = ("sales", *ACTIVITY_COUNTS)
 PRICE_COLUMNS = (LIST_PRICE, SELLING_PRICE, "discount")
 LISTING_COLUMNS = ("open_date", "onsale_train", "onsale_test")
+MODEL_COLUMNS = ("sales", "open_date", *PRICE_COLUMNS)
 
 
 def target_series(shop: Shop) -> DataFrame:
     """Every target with its weekly `sales`, which are null if it never sold."""
     by_sku = sales_series(shop.sales, range(shop.config.series_weeks))
-    return shop.targets.join(by_sku, "sku_id", "left").select("sku_id", "sales")
+    return join_reduced(shop.targets, by_sku, "sku_id", "left").select("sku_id", "sales")
 
 
 def sales_base(shop: Shop, weeks: int | None = None) -> DataFrame:
     """Every target with its catalog columns, weekly `sales` and the `oldest_week` it sold in."""
     by_sku = sales_series(shop.sales, range(weeks or shop.config.series_weeks))
-    enriched = enrich_targets(shop.targets, shop.relation, shop.info, by_sku)
-    return enriched.select(*CATALOG_COLUMNS, "sales", "oldest_week")
+    return _targets_with(shop, by_sku).select(*CATALOG_COLUMNS, "sales", "oldest_week")
 
 
-def priced_sales_base(shop: Shop) -> DataFrame:
+def series_base(shop: Shop, counts: Sequence[str] = ACTIVITY_COUNTS) -> DataFrame:
+    """Every target with its catalog columns, weekly `sales` and the weekly activity `counts`."""
+    weeks = range(shop.config.series_weeks)
+    by_goods = activity_series(shop.activity, weeks, counts)
+    enriched = _targets_with(shop, sales_series(shop.sales, weeks), by_goods)
+    return enriched.select(*CATALOG_COLUMNS, "sales", *counts)
+
+
+def priced_base(shop: Shop) -> DataFrame:
     """Every target with its catalog columns, weekly `sales` and mean prices."""
-    by_sku = _reduced(shop.sales, "sku_id", _sales_aggregates(range(shop.config.series_weeks)))
-    enriched = enrich_targets(shop.targets, shop.relation, shop.info, by_sku)
-    return enriched.select(*CATALOG_COLUMNS, "sales", *PRICE_COLUMNS)
+    by_sku = _sales_and_prices(shop, weekly_price_points(shop))
+    return _targets_with(shop, by_sku).select(*CATALOG_COLUMNS, "sales", *PRICE_COLUMNS)
 
 
-def base_table(shop: Shop) -> DataFrame:
-    """Every target with its catalog columns, five weekly series, listing age and mean prices."""
-    weeks = range(shop.config.series_weeks)
-    enriched = _summarize(
-        shop,
-        per_sku=_sales_aggregates(weeks),
-        per_product={
-            **{count: weekly_series(count, weeks) for count in ACTIVITY_COUNTS},
-            "open_date": from_first_row(listing_date()),
-        },
-    )
-    unknown = f"array_repeat(CAST(NULL AS BIGINT), {len(weeks)})"
+def model_base(shop: Shop) -> DataFrame:
+    """The part of the base table that the demand model's inputs are made from, materialized."""
+    by_sku = _sales_and_prices(shop, weekly_price_points(shop))
+    enriched = _targets_with(shop, by_sku, listing_dates(shop.activity))
+    return materialize(enriched.select(*CATALOG_COLUMNS, *MODEL_COLUMNS), "base")
+
+
+def base_table(shop: Shop, points: DataFrame | None = None) -> DataFrame:
+    """Every target with its catalog columns, five weekly series, listing age and mean prices.
+
+    A caller that watches the shop's `weekly_price_points` go by passes them as `points`.
+    """
+    by_sku = _sales_and_prices(shop, weekly_price_points(shop) if points is None else points)
+    enriched = _targets_with(shop, by_sku, _activity_and_listing(shop))
+    unknown = f"array_repeat(CAST(NULL AS BIGINT), {shop.config.series_weeks})"
     padded = {name: F.expr(f"coalesce({name}, {unknown})") for name in SERIES_COLUMNS}
     return with_listing_ages(enriched.withColumns(padded), shop.config).select(
         *CATALOG_COLUMNS, *SERIES_COLUMNS, *LISTING_COLUMNS, *PRICE_COLUMNS
@@ -64,44 +77,61 @@ def base_table(shop: Shop) -> DataFrame:
 
 
 def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFrame]:
-    """The model's part of the base table as it stood some weeks ago, once for each entry.
+    """The `model_base` as it stood some weeks ago, once for each entry, from one pass over the facts.
 
     A snapshot sees only fact rows dated up to its own anchor, and its week 0 is the week that ends
     there. `None` is the present, which sees every row. Each snapshot also carries `latest_units`,
-    what the SKU went on to sell in the present week 0. All share one pass over the facts.
+    what the SKU went on to sell in the present week 0; it is null if the SKU had not sold yet.
     """
     per_sku, per_product = {"latest": weekly_series("goods_num", [0])}, {}
     for at, back in enumerate(weeks_back):
         known = "true" if back is None else f"own_week >= {back}"
         weeks = [(back or 0) + week for week in range(shop.config.series_weeks)]
-        per_sku |= {f"{name}_{at}": value for name, value in _sales_aggregates(weeks, known).items()}
+        for name, aggregate in _sales_aggregates(weeks, known).items():
+            per_sku[f"{name}_{at}"] = aggregate
         per_product[f"open_date_{at}"] = from_first_row(listing_date(), known)
-    stored = materialize(_summarize(shop, per_sku, per_product), "snapshots")
+    points = weekly_price_points(shop, max(back or 0 for back in weeks_back))
+    by_sku = parse_prices(points).groupBy("sku_id").agg(*named(per_sku))
+    by_goods = shop.activity.groupBy("goods_id").agg(*named(per_product))
+    stored = materialize(_targets_with(shop, by_sku, by_goods), "snapshots")
     return [
         stored.selectExpr(
             *CATALOG_COLUMNS,
-            *(f"{name}_{at} AS {name}" for name in ("sales", "open_date", *PRICE_COLUMNS)),
-            "latest[0] AS latest_units",
+            *(f"{name}_{at} AS {name}" for name in MODEL_COLUMNS),
+            f"IF(sales_{at}[0] IS NULL, NULL, latest[0]) AS latest_units",
         )
         for at in range(len(weeks_back))
     ]
 
 
+def weekly_price_points(shop: Shop, weeks_back: int = 0) -> DataFrame:
+    """The price points of each week of the series; the weeks before and after count as one each."""
+    beyond = shop.config.series_weeks + weeks_back
+    week = f"CASE WHEN own_week < 0 THEN -1 WHEN own_week > {beyond} THEN {beyond} ELSE own_week END"
+    return price_points(tag_weeks(shop.raw_sales, shop.config.anchor), F.expr(f"{week} AS own_week"))
+
+
 def _sales_aggregates(weeks: Sequence[int], known: str = "true") -> dict[str, Column]:
     return {"sales": weekly_series("goods_num", weeks, known), **price_aggregates(known)}
 
 
-def _reduced(facts: DataFrame, key: str, aggregates: Mapping[str, Column]) -> DataFrame:
-    return facts.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
+def _sales_and_prices(shop: Shop, points: DataFrame) -> DataFrame:
+    aggregates = _sales_aggregates(range(shop.config.series_weeks))
+    return parse_prices(points).groupBy("sku_id").agg(*named(aggregates))
 
 
-def _summarize(
-    shop: Shop, per_sku: Mapping[str, Column], per_product: Mapping[str, Column]
-) -> DataFrame:
-    return enrich_targets(
-        shop.targets,
-        shop.relation,
-        shop.info,
-        by_sku=_reduced(shop.sales, "sku_id", per_sku),
-        by_goods=_reduced(shop.activity, "goods_id", per_product),
+def _activity_and_listing(shop: Shop) -> DataFrame:
+    """As `activity_series` joined with `listing_dates`, but from a single scan."""
+    weeks = range(shop.config.series_weeks)
+    series = {count: weekly_series(count, weeks) for count in ACTIVITY_COUNTS}
+    return (
+        shop.activity.groupBy("goods_id", "own_week")
+        .agg(*map(total, ACTIVITY_COUNTS), *first_row(listing_date()))
+        .repartition("goods_id")
+        .groupBy("goods_id")
+        .agg(*named(series), *first_row("open_date"))
     )
+
+
+def _targets_with(shop: Shop, by_sku: DataFrame, by_goods: DataFrame | None = None) -> DataFrame:
+    return enrich_targets(shop.targets, shop.relation, shop.info, by_sku, by_goods)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
+from shelfcast.functions.aggregates import named
 from shelfcast.functions.prices import is_readable_price
 from shelfcast.schemas import PRICES
 
@@ -25,12 +26,11 @@ class ValueCheck:
         self,
         subject: str,
         rows: DataFrame,
-        missing: Mapping[str, Column],
+        tolerated: Mapping[str, Column],
         malformed: Mapping[str, Column],
         strict: bool,
     ) -> None:
-        counters = {"rows": F.count("*"), **missing, **malformed}
-        metrics = [count.alias(name) for name, count in counters.items()]
+        metrics = named({**tolerated, **malformed})
         self._subject = subject
         self._observation = Observation()
         self._counts = rows.agg(*metrics).first().asDict() if strict else None
@@ -54,19 +54,27 @@ def check_dates(subject: str, tagged: DataFrame, strict: bool) -> ValueCheck:
     return ValueCheck(
         subject,
         tagged,
-        missing={"missing_dates": F.expr("count_if(raw_date IS NULL)")},
+        tolerated={"rows": F.count("*"), "missing_dates": F.expr("count_if(raw_date IS NULL)")},
         malformed={"invalid_dates": F.expr("count_if(raw_date IS NOT NULL AND data_date IS NULL)")},
         strict=strict,
     )
 
 
-def check_prices(subject: str, sales: DataFrame, strict: bool) -> ValueCheck:
-    """Count the `missing_prices` and `unreadable_prices` in both columns of price text."""
-    unreadable = (F.isnotnull(price) & ~is_readable_price(price) for price in PRICES)
+def check_prices(subject: str, sales: DataFrame, strict: bool, copies: str = "1") -> ValueCheck:
+    """Count the `missing_prices` and `unreadable_prices` in both columns of price text.
+
+    `copies` names the column that says how many sale rows a row stands for, if not just one.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return F.nvl(F.sum(F.when(condition, F.expr(copies))), F.lit(0))
+
+    missing = sum(rows_where(F.isnull(price)) for price in PRICES)
+    unreadable = sum(rows_where(F.isnotnull(price) & ~is_readable_price(price)) for price in PRICES)
     return ValueCheck(
         subject,
         sales,
-        missing={"missing_prices": sum(F.count_if(F.isnull(price)) for price in PRICES)},
-        malformed={"unreadable_prices": sum(map(F.count_if, unreadable))},
+        tolerated={"rows": rows_where(F.lit(True)), "missing_prices": missing},
+        malformed={"unreadable_prices": unreadable},
         strict=strict,
     )

@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame
 from shelfcast.config import ForecastConfig, Frame
 from shelfcast.operators import frames as per_sku
 from shelfcast.operators import groups
-from shelfcast.plans.base import PRICE_COLUMNS, base_table
+from shelfcast.plans.base import PRICE_COLUMNS
 from shelfcast.schemas import ACTIVITY_COUNTS
-from shelfcast.shop import Shop
-from shelfcast.sources.scratch import materialize
 
 # The demand model's inputs: single values, and families with one value per window.
 MODEL_SINGLES = ("decay_score", "mean_sale", "median_sale", "goods_price", "discount", "onsale")
@@ -82,12 +80,6 @@ def model_features(
     )
 
 
-def model_base(shop: Shop, with_activity: bool = False) -> DataFrame:
-    """The materialized base table, by default without the activity that the model ignores."""
-    base = base_table(shop)
-    return materialize(base if with_activity else base.drop(*ACTIVITY_COUNTS), "base")
-
-
 def _input_sources(config: ForecastConfig, with_activity: bool) -> dict[str, str]:
     sources = {name: name for name in MODEL_SINGLES}
     for families in [MODEL_FAMILIES, ACTIVITY_FAMILIES] if with_activity else [MODEL_FAMILIES]:

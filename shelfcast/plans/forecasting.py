@@ -9,9 +9,9 @@ from shelfcast.config import ForecastConfig
 from shelfcast.models.demand import DemandModel, fit_demand_model, labelled_rows
 from shelfcast.operators.horizons import rule_forecast, weekly_forecast
 from shelfcast.operators.reshape import spread_arrays
-from shelfcast.plans.base import base_table, sales_base
+from shelfcast.plans.base import base_table, model_base, sales_base, weekly_price_points
 from shelfcast.plans.checks import check_prices
-from shelfcast.plans.features import model_base, model_features, model_inputs
+from shelfcast.plans.features import model_features, model_inputs
 from shelfcast.plans.staging import prepare_facts, staged_shop
 from shelfcast.schemas import Table
 from shelfcast.shop import Shop
@@ -78,8 +78,8 @@ def export_rule_forecast(shop: Shop, output_dir: str) -> str:
 
 def store_base_table(shop: Shop, output_dir: str) -> tuple[DataFrame, dict[str, int]]:
     """Write the base table with one column per series and week. Returns it and the price counts."""
-    check = check_prices("sales", shop.raw_sales, shop.config.inputs.strict)
-    base = materialize(base_table(shop.replacing(goods_sale=check.rows)), "base")
+    check = check_prices("sales", weekly_price_points(shop), shop.config.inputs.strict, "sale_rows")
+    base = materialize(base_table(shop, check.rows), "base")
     write_csv(spread_arrays(base, range(shop.config.series_weeks)), f"{output_dir}/{BASE_TABLE}")
     return base, check.report()
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.series import elementwise
-from shelfcast.operators.facts import dated, tag_weeks
+from shelfcast.operators.facts import tag_weeks
+from shelfcast.operators.weekly import daily_totals
 from shelfcast.sources.upsert import UpsertTable, read_stored
 
 _DAYS = range(7)
@@ -40,7 +41,7 @@ def merge_delivery(delivery: Delivery, table_dir: str, config: ForecastConfig =
     table = UpsertTable(delivery.sales.sparkSession, table_dir, partition_by="own_week")
     table.upsert(
         delivery.name,
-        _daily_totals(delivery.sales, covered, config.anchor),
+        _delivered_weeks(delivery.sales, covered, config.anchor),
         lambda rows: _overlay(rows, covered, delivery.name),
         reach=F.col("own_week").between(newest // 7, oldest // 7),
     )
@@ -67,17 +68,14 @@ def merged_weeks(spark: SparkSession, table_dir: str, latest_delivery: str) -> D
     )
 
 
-def _daily_totals(sales: DataFrame, covered: str, anchor: date) -> DataFrame:
-    age = f"datediff(DATE '{anchor}', data_date)"
-    stray = "raise_error(concat('the delivery does not cover ', CAST(data_date AS STRING)))"
-    days = elementwise("sum(coalesce(goods_num, 0)) FILTER (WHERE day_of_week = {i})", _DAYS)
-    return (
-        dated(tag_weeks(sales, anchor), "sku_id")
-        .withColumn("day_of_week", F.expr(f"IF({age} {covered}, pmod({age}, 7), {stray})"))
-        .groupBy("sku_id", "own_week")
-        .agg(days.alias("days"))
-        .selectExpr("*", "true AS delivered", "CAST(NULL AS BIGINT) AS units")
+def _delivered_weeks(sales: DataFrame, covered: str, anchor: date) -> DataFrame:
+    stray = f"datediff(DATE '{anchor}', data_date) NOT {covered}"
+    complaint = "raise_error(concat('the delivery does not cover ', CAST(data_date AS STRING)))"
+    checked = tag_weeks(sales, anchor).withColumn(
+        "goods_num", F.expr(f"IF({stray}, {complaint}, goods_num)")
     )
+    weeks = daily_totals(checked, "sku_id", "goods_num", anchor)
+    return weeks.selectExpr("*", "true AS delivered", "CAST(NULL AS BIGINT) AS units")
 
 
 def _overlay(rows: DataFrame, covered: str, delivery_name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.operators import frames, groups
 from shelfcast.operators.reshape import stack_arrays
 from shelfcast.plans import features
-from shelfcast.plans.base import base_table, sales_base, target_series
+from shelfcast.plans.base import base_table, model_base, sales_base, series_base, target_series
 from shelfcast.schemas import ACTIVITY_COUNTS
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
@@ -16,7 +16,7 @@ from shelfcast.sources.scratch import materialize
 
 def history_frames(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """The weeks behind both frames: reweighted sales, smoothed sales and activity at each lag."""
-    base = base_table(Shop.open(spark, data_dir, config))
+    base = series_base(Shop.open(spark, data_dir, config))
     history = frames.history_frames(base, config.frames, config)
     series = ["sales", "sales_smo", *ACTIVITY_COUNTS]
     lags = stack_arrays(history, ["sku_id", "frame", "first_week"], series, "lag", range(config.lags))
@@ -39,14 +39,15 @@ def history_mean_median(spark: SparkSession, data_dir: str, config=DEFAULTS) ->
 
 def recent_totals(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """Sales, carts, favourites and buyers over the latest `win` weeks of each frame."""
-    base = base_table(Shop.open(spark, data_dir, config))
+    counts = list(frames.ACCUMULATED_ACTIVITY.values())
+    base = series_base(Shop.open(spark, data_dir, config), counts)
     windows = features.sales_windows(base, config.frames, config)
     return _per_window(windows, ["sales_win", *frames.ACCUMULATED_ACTIVITY], config)
 
 
 def click_features(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """Each week's product clicks, the SKU's sales per click, and its share of those clicks."""
-    base = base_table(Shop.open(spark, data_dir, config))
+    base = series_base(Shop.open(spark, data_dir, config), ["goods_click"])
     windows = frames.click_lags(_stored_windows(base, ["goods_id", "goods_click"], config), config)
     shares = groups.group_shares(groups.group_totals(windows, ["goods"], config), config)
     families = ["click_win", "goods_click_win", "sales_per_click", "click_share"]
@@ -91,7 +92,7 @@ def score_feature_table(spark: SparkSession, data_dir: str, config=DEFAULTS) ->
 
 def model_features(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """Just the inputs of the demand model, for both frames, with the training label."""
-    base = features.model_base(Shop.open(spark, data_dir, config))
+    base = model_base(Shop.open(spark, data_dir, config))
     return features.model_features(base, config.frames, config)
 
 

@@ -44,7 +44,7 @@ def activity_pivot(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataF
 
 def mean_prices(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """What each SKU is listed at and sold for on average, and the discount between the two."""
-    return prices.mean_prices(Shop.open(spark, data_dir, config).sales)
+    return prices.mean_prices(Shop.open(spark, data_dir, config).raw_sales)
 
 
 def listing_dates(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS
 from shelfcast.models import calibration, clusters, demand, ridge, temporal, validation
-from shelfcast.plans.features import model_base, model_features, model_inputs
+from shelfcast.plans.base import base_table, model_base
+from shelfcast.plans.features import model_features, model_inputs
 from shelfcast.plans.forecasting import load_model, score_targets, store_model, train_model
 from shelfcast.shop import Shop
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +98,8 @@ def sales_shape_clusters(spark: SparkSession, data_dir: str, config=DEFAULTS) ->
 
 
 def _training_rows(shop: Shop, with_activity: bool = False) -> DataFrame:
-    config, base = shop.config, model_base(shop, with_activity)
+    config = shop.config
+    base = materialize(base_table(shop), "base") if with_activity else model_base(shop)
     return demand.labelled_rows(
         model_features(base, [config.train], config, ["goods_id"], with_activity)
     )

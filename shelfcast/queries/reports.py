@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS
-from shelfcast.plans.features import model_base, model_features, model_inputs
+from shelfcast.plans.base import model_base
+from shelfcast.plans.features import model_features, model_inputs
 from shelfcast.reports import distributions, quality, sales, signals
 from shelfcast.shop import Shop
 
@@ -58,14 +59,14 @@ def unsold_runs(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFram
     return sales.unsold_runs(Shop.open(spark, data_dir, config))
 
 
-def approx_selling_skus(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
-    """About how many SKUs of a top category sell in a week, and in eight weeks."""
-    return distributions.approx_selling_skus(Shop.open(spark, data_dir, config))
+def selling_skus(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """How many different SKUs of a top category sell in a week, and in eight weeks."""
+    return distributions.selling_skus(Shop.open(spark, data_dir, config))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
-    """About where a top category's selling prices and discounts lie, at five percentiles."""
-    return distributions.approx_price_quantiles(Shop.open(spark, data_dir, config))
+def price_quantiles(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """Where a top category's selling prices and discounts lie, at five percentiles."""
+    return distributions.price_quantiles(Shop.open(spark, data_dir, config))
 
 
 def category_percentile(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:

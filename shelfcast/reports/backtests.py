@@ -12,7 +12,7 @@ from shelfcast.functions.products import season_factor
 from shelfcast.functions.series import array_of, elementwise, history_median, sum_sql
 from shelfcast.operators.facts import dated_between
 from shelfcast.operators.horizons import rule_forecast
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import join_reduced, lookup
 from shelfcast.operators.reshape import stack_arrays
 from shelfcast.operators.weekly import weekly_series
 from shelfcast.plans.base import sales_base
@@ -115,7 +115,7 @@ def season_horizon_factors(shop: Shop) -> DataFrame:
         )
     )
     per_season = (
-        per_sku.join(shop.catalog.select("sku_id", "goods_season"), "sku_id")
+        join_reduced(per_sku, shop.catalog.select("sku_id", "goods_season"), "sku_id")
         .unionByName(shop.info.select("goods_season"), allowMissingColumns=True)
         .groupBy("goods_season")
         .agg(

@@ -1,4 +1,8 @@
-"""Distributions within top categories, which are few and very large."""
+"""Distributions within top categories, which are few and very large.
+
+A sale only learns its category from its SKU, so the rows have to be reduced per SKU in any case.
+From there, bitmaps and counts per value are cheaper than sketches, and have no error.
+"""
 
 from collections.abc import Sequence
 
@@ -6,85 +10,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import total
-from shelfcast.functions.series import array_of
-from shelfcast.operators.facts import dated
-from shelfcast.operators.joins import lookup
-from shelfcast.operators.ranks import with_average_rank
-from shelfcast.schemas import LIST_PRICE, SELLING_PRICE
+from shelfcast.operators.bitmaps import marked_periods, selling_bitmaps, with_window_bits
+from shelfcast.operators.facts import dated, parse_prices
+from shelfcast.operators.joins import join_reduced
+from shelfcast.operators.prices import price_points
+from shelfcast.operators.ranks import weighted_percentiles, with_average_rank
+from shelfcast.schemas import LIST_PRICE, PRICES, SELLING_PRICE
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
 
-# 2^14 registers give a standard error of about 0.8% in 8 KB.
-HLL_REGISTER_BITS = 14
-# A quantile is off by at most 1/1000 of the rows.
-QUANTILE_ACCURACY = 1000
-
-
-def approx_selling_skus(shop: Shop, window_weeks: int = 8) -> DataFrame:
-    """Estimated numbers of SKUs that sold, per top category, in each week and trailing window.
 
-    Each week gets one HyperLogLog sketch, and a window is the union of its weeks' sketches.
-    """
-    weekly = (
-        dated(shop.sales, "sku_id")
-        .where("goods_num > 0")
-        .select("sku_id", "own_week")
-        .distinct()
-        .join(shop.catalog, "sku_id")
-        .groupBy("cat_level1_id", "own_week")
-        .agg(F.hll_sketch_agg("sku_id", HLL_REGISTER_BITS).alias("skus"))
-    )
+def selling_skus(shop: Shop, window_weeks: int = 8) -> DataFrame:
+    """The different SKUs that sold, per top category, in each week and in the window ending there."""
+    weeks = _with_top_category(selling_bitmaps(shop.sales, "own_week"), shop)
     return (
-        weekly.selectExpr("*", f"explode(sequence(0, {window_weeks - 1})) AS lag")
-        .groupBy("cat_level1_id", F.expr("own_week - lag AS own_week"))
-        .agg(
-            F.expr("max(IF(lag = 0, hll_sketch_estimate(skus), NULL)) AS week_skus"),
-            F.expr("hll_sketch_estimate(hll_union_agg(skus)) AS window_skus"),
-        )
-        .where("week_skus IS NOT NULL")
+        marked_periods(with_window_bits(weeks, window_weeks), "window_bits")
+        .groupBy("cat_level1_id", F.col("period").alias("own_week"))
+        .agg(total("getbit(bits, bit)", "week_skus"), F.count("*").alias("window_skus"))
+        .where("week_skus > 0")
     )
 
 
-def approx_price_quantiles(shop: Shop, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
-    """Estimated percentiles of selling price and of discount over a top category's sale rows."""
-    sales = shop.sales.select("sku_id", SELLING_PRICE, LIST_PRICE)
-    amounts = (
-        lookup(sales, shop.catalog, ["sku_id"], "inner")
-        .selectExpr(
-            "cat_level1_id",
-            f"CAST({SELLING_PRICE} AS DOUBLE) AS {SELLING_PRICE}",
-            f"CAST({LIST_PRICE} - {SELLING_PRICE} AS DOUBLE) AS discount",
-        )
+def price_quantiles(shop: Shop, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+    """Percentiles of the selling price and of the discount over a top category's sale rows."""
+    points = (
+        _with_top_category(price_points(shop.raw_sales), shop)
+        .groupBy("cat_level1_id", *PRICES)
+        .agg(total("sale_rows"))
     )
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = (
-        f"""named_struct(
-            'measure', '{measure}',
-            'value_rows', count({measure}),
-            'amounts', approx_percentile({measure}, array({fractions}), {QUANTILE_ACCURACY}))"""
-        for measure in (SELLING_PRICE, "discount")
+    amounts = (
+        parse_prices(points)
+        .withColumn("discount", F.expr(f"{LIST_PRICE} - {SELLING_PRICE}"))
+        .unpivot(["cat_level1_id", "sale_rows"], [SELLING_PRICE, "discount"], "measure", "amount")
     )
-    return (
-        amounts.groupBy("cat_level1_id")
-        .agg(array_of(summaries).alias("summaries"))
-        .select("cat_level1_id", F.inline("summaries"))
-        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), "amounts")).alias("pct", "amount"))
-        .select("cat_level1_id", "measure", "pct", "value_rows", "amount")
+    group = ["cat_level1_id", "measure"]
+    return weighted_percentiles(amounts, group, "amount", "sale_rows", percents).selectExpr(
+        *group, "pct", "total_weight AS value_rows", "CAST(amount AS DOUBLE) AS amount"
     )
 
 
 def category_percentile(shop: Shop) -> DataFrame:
-    """Each sold SKU's mid-rank, from 0 to 1, by recent units within its top category.
-
-    Counting SKUs per number of units is as cheap as a sketch would be, and has no error.
-    """
+    """Each sold SKU's mid-rank, from 0 to 1, by recent units within its top category."""
     weeks = shop.config.score.weeks
-    skus = (
+    units = (
         dated(shop.sales, "sku_id")
         .groupBy("sku_id")
         .agg(total("goods_num", "units", where=f"own_week BETWEEN {weeks[0]} AND {weeks[-1]}"))
-        .join(shop.catalog.where("cat_level1_id IS NOT NULL"), "sku_id")
-        .select("sku_id", "cat_level1_id", "units")
     )
-    ranked = with_average_rank(materialize(skus, "units"), ["cat_level1_id"], "units")
-    return ranked.selectExpr(*skus.columns, "(rank - 0.5D) / ranked_rows AS percentile")
+    skus = materialize(_with_top_category(units, shop).where("cat_level1_id IS NOT NULL"), "units")
+    return with_average_rank(skus, ["cat_level1_id"], "units").selectExpr(
+        "sku_id", "cat_level1_id", "units", "(rank - 0.5D) / ranked_rows AS percentile"
+    )
+
+
+def _with_top_category(per_sku: DataFrame, shop: Shop) -> DataFrame:
+    return join_reduced(per_sku, shop.catalog.select("sku_id", "cat_level1_id"), "sku_id")

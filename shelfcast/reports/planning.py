@@ -7,7 +7,7 @@ from shelfcast.functions.aggregates import total
 from shelfcast.functions.series import sum_sql
 from shelfcast.operators.horizons import rule_forecast, with_decay_score
 from shelfcast.operators.joins import lookup
-from shelfcast.plans.base import priced_sales_base, sales_base
+from shelfcast.plans.base import priced_base, sales_base
 from shelfcast.schemas import CATEGORY_LEVELS
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
@@ -32,7 +32,7 @@ NEAREST_RELATIVES_FIRST = {
 def forecast_rollup(shop: Shop) -> DataFrame:
     """The rule forecast in units and in money, per product, brand and top category, and in all."""
     weeks = shop.config.horizon_columns
-    forecast = rule_forecast(priced_sales_base(shop), shop.config)
+    forecast = rule_forecast(priced_base(shop), shop.config)
     return (
         _per_level(forecast, ROLLUP_LEVELS)
         .groupBy("level", "member")

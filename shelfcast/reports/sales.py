@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import total
 from shelfcast.functions.prices import total_money
 from shelfcast.functions.products import category_path
+from shelfcast.operators.bitmaps import marked_periods, selling_bitmaps
 from shelfcast.operators.facts import dated, dated_between
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import join_reduced, lookup
 from shelfcast.operators.listing import listing_dates
-from shelfcast.operators.weekly import weekly_sales
+from shelfcast.operators.weekly import daily_totals, weekly_sales
 from shelfcast.schemas import ACTIVITY_COUNTS, CATEGORY_LEVELS
 from shelfcast.shop import Shop
 
@@ -24,23 +25,22 @@ def daily_sales_trend(shop: Shop, days: int = 365) -> DataFrame:
     """Units, revenue, selling SKUs and a seven-day mean for each of the latest `days` days."""
     last = shop.config.anchor
     first = last - timedelta(days=days - 1)
-    per_day = (
-        dated_between(shop.sales, first - timedelta(days=6), last)
-        .groupBy("data_date", F.expr("IF(goods_num > 0, sku_id, NULL) AS selling_sku"))
-        .agg(total("goods_num", "units"), total_money("goods_num * goods_price").alias("revenue"))
-        .groupBy("data_date")
-        .agg(
-            total("units"),
-            total_money("revenue").alias("revenue"),
-            F.count("selling_sku").alias("selling_skus"),
-        )
+    sales = dated_between(shop.sales, first - timedelta(days=6), last)
+    amounts = sales.groupBy("data_date").agg(
+        total("goods_num", "units"), total_money("goods_num * goods_price").alias("revenue")
+    )
+    sellers = (
+        marked_periods(selling_bitmaps(sales, "unix_date(data_date)"))
+        .groupBy(F.date_from_unix_date("period").alias("data_date"))
+        .agg(F.count("*").alias("selling_skus"))
     )
     calendar = shop.spark.range(days, numPartitions=1).selectExpr(
         f"date_add(DATE '{first}', CAST(id AS INT)) AS data_date"
     )
     # Every day counts towards its own row and towards the means of the six days after it.
     return (
-        per_day.unionByName(calendar, allowMissingColumns=True)
+        amounts.unionByName(sellers, allowMissingColumns=True)
+        .unionByName(calendar, allowMissingColumns=True)
         .selectExpr("*", "explode(sequence(0, 6)) AS ahead")
         .groupBy(F.date_add("data_date", "ahead").alias("data_date"))
         .agg(
@@ -62,7 +62,7 @@ def category_sales_rollup(shop: Shop) -> DataFrame:
     )
     sums = [total("units"), total_money("revenue").alias("revenue")]
     per_path = (
-        per_sku.join(shop.catalog, "sku_id", "left")
+        join_reduced(per_sku, shop.catalog, "sku_id", "left")
         .groupBy(*CATEGORY_LEVELS, "own_week")
         .agg(*sums, F.count("sku_id").alias("skus"))
     )
@@ -77,7 +77,8 @@ def category_sales_rollup(shop: Shop) -> DataFrame:
 
 def product_weekly_funnel(shop: Shop) -> DataFrame:
     """Clicks, carts, favourites, buyers and units per product and week, with conversion rates."""
-    sold = weekly_sales(shop.sales).join(shop.relation.where("goods_id IS NOT NULL"), "sku_id")
+    mapped = shop.relation.where("goods_id IS NOT NULL")
+    sold = join_reduced(weekly_sales(shop.sales), mapped, "sku_id")
     return (
         dated(shop.activity, "goods_id")
         .unionByName(sold, allowMissingColumns=True)
@@ -104,7 +105,7 @@ def top_skus_per_category(shop: Shop, places: int = 10) -> DataFrame:
         .groupBy("sku_id")
         .agg(total("goods_num", "units"))
         .where("units > 0")
-        .join(shop.catalog, "sku_id")
+        .transform(join_reduced, shop.catalog, "sku_id")
     )
     by_units = Window.partitionBy("cat_path").orderBy(F.desc("units"), "sku_id")
     leaders = sellers.withColumn("place", F.row_number().over(by_units)).where(f"place <= {places}")
@@ -116,15 +117,15 @@ def top_skus_per_category(shop: Shop, places: int = 10) -> DataFrame:
 
 def listing_age_curve(shop: Shop) -> DataFrame:
     """Units and selling products per top category and week since listing."""
-    products = listing_dates(shop.activity).where("open_date IS NOT NULL").join(shop.info, "goods_id")
-    skus = lookup(shop.relation, products, ["goods_id"], "inner")
-    age_week = F.expr("CAST(floor(datediff(data_date, open_date) / 7) AS INT) AS age_week")
+    anchor = shop.config.anchor
+    listed = listing_dates(shop.activity).where("open_date IS NOT NULL")
+    skus = lookup(shop.relation, join_reduced(listed, shop.info, "goods_id"), ["goods_id"], "inner")
+    age = f"datediff(DATE '{anchor}', open_date) - 7 * own_week - weekday"
     return (
-        dated(shop.sales, "sku_id")
-        .groupBy("sku_id", "data_date")
-        .agg(total("goods_num", "units"))
-        .join(skus, "sku_id")
-        .groupBy("cat_level1_id", age_week, "goods_id")
+        join_reduced(daily_totals(shop.sales, "sku_id", "goods_num", anchor), skus, "sku_id")
+        .selectExpr("*", "posexplode(days) AS (weekday, units)")
+        .where("units IS NOT NULL")
+        .groupBy("cat_level1_id", F.expr(f"CAST(floor(({age}) / 7) AS INT) AS age_week"), "goods_id")
         .agg(total("units"))
         .groupBy("cat_level1_id", "age_week")
         .agg(total("units"), F.count("*").alias("products"))
@@ -133,35 +134,36 @@ def listing_age_curve(shop: Shop) -> DataFrame:
 
 
 def unsold_runs(shop: Shop, min_days: int = 14) -> DataFrame:
-    """Gaps of at least `min_days` between a target's selling days, with its product's clicks."""
-    selling_days = (
-        dated(shop.sales, "sku_id").where("goods_num > 0").select("sku_id", "data_date").distinct()
-    )
-    previous = F.lag("data_date").over(Window.partitionBy("sku_id").orderBy("data_date"))
+    """Gaps of at least `min_days` between a target's selling days, with its product's clicks.
+
+    Days are counted back from the anchor. Clicks are found by an equi-join on the weeks that a run
+    overlaps, not by comparing the run with every day of the product.
+    """
+    anchor = f"DATE '{shop.config.anchor}'"
+    targets = shop.targets.join(shop.relation, "sku_id", "left")
+    bitmaps = selling_bitmaps(shop.sales, f"datediff({anchor}, data_date)")
     runs = (
-        selling_days.join(shop.targets, "sku_id", "left_semi")
-        .withColumn("previous", previous)
+        marked_periods(join_reduced(bitmaps, targets, "sku_id"))
+        .withColumn("next", F.lag("period").over(Window.partitionBy("sku_id").orderBy("period")))
+        .selectExpr("sku_id", "goods_id", "next + 1 AS newest", "period - 1 AS oldest")
+        .where(f"oldest - newest + 1 >= {min_days}")
+    )
+    weeks = "sequence(CAST(floor(newest / 7) AS INT), CAST(floor(oldest / 7) AS INT))"
+    clicks = daily_totals(shop.activity, "goods_id", "goods_click", shop.config.anchor)
+    clicks_in_run = " + ".join(
+        f"IF(7 * own_week + {day} BETWEEN newest AND oldest, nvl(days[{day}], 0), 0)"
+        for day in range(7)
+    )
+    return (
+        runs.selectExpr("*", f"explode({weeks}) AS own_week")
+        .transform(lookup, clicks, ["goods_id", "own_week"])
+        .groupBy("sku_id", "newest", "oldest")
+        .agg(total(clicks_in_run, "goods_click"))
         .selectExpr(
             "sku_id",
-            "date_add(previous, 1) AS first_day",
-            "date_sub(data_date, 1) AS last_day",
-            "datediff(data_date, previous) - 1 AS days",
+            f"date_sub({anchor}, oldest) AS first_day",
+            f"date_sub({anchor}, newest) AS last_day",
+            "oldest - newest + 1 AS days",
+            "goods_click",
         )
-        .where(f"days >= {min_days}")
-        .join(shop.relation, "sku_id", "left")
-    )
-    # One entry per day, so the calendar bounds the list however many rows a product has.
-    clicks = (
-        dated(shop.activity, "goods_id")
-        .groupBy("goods_id", "data_date")
-        .agg(total("goods_click"))
-        .groupBy("goods_id")
-        .agg(F.expr("collect_list(struct(data_date, goods_click)) AS click_days"))
-    )
-    within_run = F.expr(
-        """aggregate(click_days, 0L, (clicks, day) ->
-            IF(day.data_date BETWEEN first_day AND last_day, clicks + day.goods_click, clicks))"""
-    )
-    return lookup(runs, clicks, ["goods_id"]).select(
-        "sku_id", "first_day", "last_day", "days", F.nvl(within_run, F.lit(0)).alias("goods_click")
     )

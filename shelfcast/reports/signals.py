@@ -9,6 +9,7 @@ from shelfcast.functions.aggregates import correlation, population_std, total
 from shelfcast.functions.prices import mean_price
 from shelfcast.functions.series import elementwise
 from shelfcast.operators.facts import dated, dated_between
+from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.weekly import activity_series, sales_series
 from shelfcast.schemas import ACTIVITY_COUNTS
 from shelfcast.shop import Shop
@@ -38,14 +39,14 @@ def activity_lead_correlation(shop: Shop) -> DataFrame:
     recent = dated_between(shop.sales, config.week_start(weeks - 1), config.anchor)
     units = (
         sales_series(recent, range(weeks))
-        .join(shop.relation, "sku_id")
+        .transform(join_reduced, shop.relation, "sku_id")
         .groupBy("goods_id")
         .agg(elementwise("sum(sales[{i}])", weeks).alias("sales"))
     )
     pairs = (
         activity_series(shop.activity, range(weeks + longest_lead))
-        .join(shop.info, "goods_id")
-        .join(units, "goods_id", "left")
+        .transform(join_reduced, shop.info, "goods_id")
+        .transform(join_reduced, units, "goods_id", "left")
         .selectExpr("*", f"explode(sequence(0, {longest_lead})) AS lead_weeks")
         .selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS week")
         .selectExpr(
@@ -88,7 +89,7 @@ def price_elasticity(shop: Shop) -> DataFrame:
         F.expr("IF(min(x) < max(x), regr_sxx(y, x), 0D) AS xx"),
     )
     return (
-        per_sku.join(shop.catalog, "sku_id")
+        join_reduced(per_sku, shop.catalog, "sku_id")
         .groupBy("cat_level1_id")
         .agg(
             F.count("*").alias("skus"),

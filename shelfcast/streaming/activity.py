@@ -9,7 +9,7 @@ from shelfcast.functions.aggregates import total
 from shelfcast.functions.dates import listing_date
 from shelfcast.operators.catalog import target_activity, target_goods
 from shelfcast.operators.facts import dated, tag_weeks
-from shelfcast.operators.listing import from_first_row
+from shelfcast.operators.listing import first_row
 from shelfcast.operators.weekly import weekly_activity
 from shelfcast.schemas import ACTIVITY_COUNTS
 from shelfcast.shop import Shop
@@ -41,10 +41,7 @@ def keep_listing_dates(
 
     def combine(rows: DataFrame) -> DataFrame:
         products = rows.groupBy("goods_id").agg(
-            F.min("row_seq").alias("row_seq"),
-            from_first_row("open_date").alias("open_date"),
-            F.max("last_date").alias("last_date"),
-            total("activity_rows"),
+            *first_row("open_date"), F.max("last_date").alias("last_date"), total("activity_rows")
         )
         return products.withColumn("bucket", bucket_of("goods_id"))
 
