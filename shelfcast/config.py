@@ -133,9 +133,18 @@ class ForecastConfig:
         factors = (factor for frame in self.frames for factor in frame.week_factors)
         return math.lcm(*(Fraction(str(factor)).denominator for factor in factors))
 
+    @property
+    def horizons(self) -> range:
+        """The forecast weeks, numbered from 1."""
+        return range(1, len(self.horizon_factors) + 1)
+
     @property
     def horizon_columns(self) -> list[str]:
-        return [f"week{horizon}" for horizon in range(1, len(self.horizon_factors) + 1)]
+        return [f"week{horizon}" for horizon in self.horizons]
+
+    def lead_of(self, horizon: int) -> int:
+        """Weeks from the newest week of a history to this forecast week."""
+        return self.lead_weeks + horizon - 1
 
     def week_end(self, week: int) -> date:
         return self.anchor - timedelta(weeks=week)

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKS_PER_YEAR = 52
+
 
 def parse_compact_date(number: str) -> Column:
     """The day that a `yyyyMMdd` number names; null unless it has eight digits and is real.

@@ -43,6 +43,12 @@ def smoothed_weeks(series: str, length: int, weeks: Iterable[int] | None = None)
     return array_of(_weighted_mean_sql(series, row) for row in chosen)
 
 
+def smoothed_without_own_week(series: str, length: int) -> Column:
+    """Each week as the smoother sees it from all the other weeks alone."""
+    rows = enumerate(smoother_weights(length))
+    return array_of(_weighted_mean_sql(series, [*row[:at], 0, *row[at + 1 :]]) for at, row in rows)
+
+
 def smoothed_shape(series: str, length: int) -> Column:
     """The smoothed series over its own sum. Proportional series give identical doubles."""
     weights = smoother_weights(length)

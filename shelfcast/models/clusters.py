@@ -35,14 +35,12 @@ def sales_shape_clusters(shop: Shop, clusters: int = 6) -> DataFrame:
 
 def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Cluster the materialized `shape` arrays. No cluster is empty if enough shapes differ."""
-    if shapes.isEmpty():
+    centres = _kmeans_centres(shapes, clusters, seed)
+    if not centres:
         return shapes.selectExpr("sku_id", "0 AS cluster", "0D AS distance")
-    points = training_layout(shapes, "sku_id").select(array_to_vector("shape").alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS).fit(points)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
     assigned, means = _assign(shapes, centres)
     # K-means can leave clusters empty. Each gets the shape that is worst served so far.
-    while len(means) < clusters:
+    while len(means) < len(centres):
         served = _nearest(shapes, list(means.values()))
         distance, shape = served.agg(F.max(F.struct("distance", "shape"))).first()[0]
         if distance < _SAME_SHAPE:
@@ -54,6 +52,17 @@ def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
     )
 
 
+def _kmeans_centres(shapes: DataFrame, clusters: int, seed: int) -> list[Centre]:
+    """Up to `clusters` centres. If no more shapes than that differ, they are their own centres."""
+    different = shapes.select("shape").distinct().head(clusters + 1)
+    if len(different) <= clusters:
+        return sorted(shape for (shape,) in different)
+    points = training_layout(shapes, "sku_id").select(array_to_vector("shape").alias("features"))
+    # MLlib fails if seeding finds too few centres, and one seeding step may find just one.
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, seed=seed)
+    return [centre.tolist() for centre in learner.fit(points).clusterCenters()]
+
+
 def _assign(shapes: DataFrame, centres: Sequence[Centre]) -> tuple[DataFrame, dict[int, Centre]]:
     """The shapes with their nearest centres, and the mean shape of each cluster that got any."""
     assigned = _nearest(shapes, centres)

@@ -26,7 +26,7 @@ def model_backtest(shop: Shop) -> DataFrame:
 def direct_horizon_forecast(shop: Shop) -> DataFrame:
     """Forecast each week with its own model, which learnt week 0 from just as far before it."""
     config = shop.config
-    leads = [config.lead_weeks + ahead for ahead in range(len(config.horizon_factors))]
+    leads = [config.lead_of(horizon) for horizon in config.horizons]
     present, *past = base_snapshots(shop, [None, *leads])
 
     def fit(snapshot: tuple[int, DataFrame]) -> tuple[DemandModel, int]:

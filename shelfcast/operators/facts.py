@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import compact_number, parse_compact_date, week_index
-from shelfcast.functions.prices import parse_price
+from shelfcast.functions.prices import is_readable_price, parse_price
 from shelfcast.schemas import PRICES
 
 
@@ -26,6 +27,23 @@ def parse_prices(sales: DataFrame) -> DataFrame:
     return sales.withColumns({name: parse_price(name) for name in texts})
 
 
+def date_faults() -> dict[str, Column]:
+    """Per week-tagged raw row: how many dates are missing, and how many are invalid."""
+    return {
+        "missing_dates": F.expr("INT(raw_date IS NULL)"),
+        "invalid_dates": F.expr("INT(raw_date IS NOT NULL AND data_date IS NULL)"),
+    }
+
+
+def price_faults() -> dict[str, Column]:
+    """Per row with price text: how many of its two prices are missing, and how many unreadable."""
+    unreadable = (F.isnotnull(price) & ~is_readable_price(price) for price in PRICES)
+    return {
+        "missing_prices": sum(F.isnull(price).cast("int") for price in PRICES),
+        "unreadable_prices": sum(flag.cast("int") for flag in unreadable),
+    }
+
+
 def dated(facts: DataFrame, *ids: str) -> DataFrame:
     """The rows that have a valid date and every one of `ids`."""
     return facts.where(" AND ".join(f"{name} IS NOT NULL" for name in (*ids, "data_date")))

@@ -50,12 +50,10 @@ def weekly_series(value: str, weeks: Iterable[int], known: str = "true") -> Colu
     """Aggregate: an array of the totals of `value` in the given weeks.
 
     Missing is not zero. A group with a dated row in any week, among the rows that satisfy `known`,
-    gets 0 for its empty weeks; a group without one gets nulls.
+    gets 0 for its empty weeks; for a group without one, the array is null.
     """
-    empty_week = f"IF(count(own_week) FILTER (WHERE {known}) > 0, 0, NULL)"
-    return array_of(
-        f"coalesce(sum({value}) FILTER (WHERE own_week = {week}), {empty_week})" for week in weeks
-    )
+    cells = (f"coalesce(sum({value}) FILTER (WHERE own_week = {week}), 0)" for week in weeks)
+    return F.when(F.expr(f"count(own_week) FILTER (WHERE {known}) > 0"), array_of(cells))
 
 
 def sales_series(sales: DataFrame, weeks: Sequence[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import named, total
 from shelfcast.functions.dates import listing_date
 from shelfcast.operators.catalog import enrich_targets
-from shelfcast.operators.facts import parse_prices, tag_weeks
+from shelfcast.operators.facts import parse_prices, price_faults, tag_weeks
 from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.listing import first_row, from_first_row, listing_dates, with_listing_ages
 from shelfcast.operators.prices import price_aggregates, price_points
@@ -30,9 +30,9 @@ MODEL_COLUMNS = ("sales", "open_date", *PRICE_COLUMNS)
 
 
 def target_series(shop: Shop) -> DataFrame:
-    """Every target with its weekly `sales`, which are null if it never sold."""
+    """Every target with its weekly `sales` and `oldest_week`, both null if it never sold."""
     by_sku = sales_series(shop.sales, range(shop.config.series_weeks))
-    return join_reduced(shop.targets, by_sku, "sku_id", "left").select("sku_id", "sales")
+    return join_reduced(shop.targets.select("sku_id"), by_sku, "sku_id", "left")
 
 
 def sales_base(shop: Shop, weeks: int | None = None) -> DataFrame:
@@ -51,23 +51,21 @@ def series_base(shop: Shop, counts: Sequence[str] = ACTIVITY_COUNTS) -> DataFram
 
 def priced_base(shop: Shop) -> DataFrame:
     """Every target with its catalog columns, weekly `sales` and mean prices."""
-    by_sku = _sales_and_prices(shop, weekly_price_points(shop))
-    return _targets_with(shop, by_sku).select(*CATALOG_COLUMNS, "sales", *PRICE_COLUMNS)
+    return _targets_with(shop, sku_summary(shop)).select(*CATALOG_COLUMNS, "sales", *PRICE_COLUMNS)
 
 
 def model_base(shop: Shop) -> DataFrame:
     """The part of the base table that the demand model's inputs are made from, materialized."""
-    by_sku = _sales_and_prices(shop, weekly_price_points(shop))
-    enriched = _targets_with(shop, by_sku, listing_dates(shop.activity))
+    enriched = _targets_with(shop, sku_summary(shop), listing_dates(shop.activity))
     return materialize(enriched.select(*CATALOG_COLUMNS, *MODEL_COLUMNS), "base")
 
 
-def base_table(shop: Shop, points: DataFrame | None = None) -> DataFrame:
+def base_table(shop: Shop, summary: DataFrame | None = None) -> DataFrame:
     """Every target with its catalog columns, five weekly series, listing age and mean prices.
 
-    A caller that watches the shop's `weekly_price_points` go by passes them as `points`.
+    A caller that already has the shop's `sku_summary` can pass it.
     """
-    by_sku = _sales_and_prices(shop, weekly_price_points(shop) if points is None else points)
+    by_sku = sku_summary(shop) if summary is None else summary
     enriched = _targets_with(shop, by_sku, _activity_and_listing(shop))
     unknown = f"array_repeat(CAST(NULL AS BIGINT), {shop.config.series_weeks})"
     padded = {name: F.expr(f"coalesce({name}, {unknown})") for name in SERIES_COLUMNS}
@@ -90,7 +88,7 @@ def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFra
         for name, aggregate in _sales_aggregates(weeks, known).items():
             per_sku[f"{name}_{at}"] = aggregate
         per_product[f"open_date_{at}"] = from_first_row(listing_date(), known)
-    points = weekly_price_points(shop, max(back or 0 for back in weeks_back))
+    points = _weekly_price_points(shop, max(back or 0 for back in weeks_back))
     by_sku = parse_prices(points).groupBy("sku_id").agg(*named(per_sku))
     by_goods = shop.activity.groupBy("goods_id").agg(*named(per_product))
     stored = materialize(_targets_with(shop, by_sku, by_goods), "snapshots")
@@ -98,13 +96,29 @@ def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFra
         stored.selectExpr(
             *CATALOG_COLUMNS,
             *(f"{name}_{at} AS {name}" for name in MODEL_COLUMNS),
-            f"IF(sales_{at}[0] IS NULL, NULL, latest[0]) AS latest_units",
+            f"IF(sales_{at} IS NULL, NULL, latest[0]) AS latest_units",
         )
         for at in range(len(weeks_back))
     ]
 
 
-def weekly_price_points(shop: Shop, weeks_back: int = 0) -> DataFrame:
+def sku_summary(shop: Shop, with_faults: bool = False) -> DataFrame:
+    """Weekly `sales` and mean prices per `sku_id` in the sales, null included.
+
+    `with_faults` adds the numbers of `rows`, `missing_prices` and `unreadable_prices`.
+    """
+    faults = {"rows": F.lit(1), **price_faults()} if with_faults else {}
+    return (
+        parse_prices(_weekly_price_points(shop).withColumns(faults))
+        .groupBy("sku_id")
+        .agg(
+            *named(_sales_aggregates(range(shop.config.series_weeks))),
+            *(total(f"{name} * sale_rows", name) for name in faults),
+        )
+    )
+
+
+def _weekly_price_points(shop: Shop, weeks_back: int = 0) -> DataFrame:
     """The price points of each week of the series; the weeks before and after count as one each."""
     beyond = shop.config.series_weeks + weeks_back
     week = f"CASE WHEN own_week < 0 THEN -1 WHEN own_week > {beyond} THEN {beyond} ELSE own_week END"
@@ -115,11 +129,6 @@ def _sales_aggregates(weeks: Sequence[int], known: str = "true") -> dict[str, Co
     return {"sales": weekly_series("goods_num", weeks, known), **price_aggregates(known)}
 
 
-def _sales_and_prices(shop: Shop, points: DataFrame) -> DataFrame:
-    aggregates = _sales_aggregates(range(shop.config.series_weeks))
-    return parse_prices(points).groupBy("sku_id").agg(*named(aggregates))
-
-
 def _activity_and_listing(shop: Shop) -> DataFrame:
     """As `activity_series` joined with `listing_dates`, but from a single scan."""
     weeks = range(shop.config.series_weeks)

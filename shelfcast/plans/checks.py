@@ -1,80 +1,54 @@
-"""Counting bad values while a job runs, or stopping on them before it writes anything."""
+"""Counting bad values as a job runs. A strict job stops on malformed ones, never on missing ones."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.functions.aggregates import named
-from shelfcast.functions.prices import is_readable_price
-from shelfcast.schemas import PRICES
 
 log = logging.getLogger(__name__)
 
+Counts = dict[str, int]
 
-class ValueCheck:
-    """Counts the rows of a table, its missing values and its malformed ones.
+MALFORMED = ("invalid_dates", "unreadable_prices")
 
-    The counts ride along with the first action on `rows`, so they cost no pass of their own; ask
-    for the `report` after that action. A strict check counts at once instead, and raises if any
-    value is malformed. Missing values never stop a job.
-    """
-
-    def __init__(
-        self,
-        subject: str,
-        rows: DataFrame,
-        tolerated: Mapping[str, Column],
-        malformed: Mapping[str, Column],
-        strict: bool,
-    ) -> None:
-        metrics = named({**tolerated, **malformed})
-        self._subject = subject
-        self._observation = Observation()
-        self._counts = rows.agg(*metrics).first().asDict() if strict else None
-        self.rows = rows if strict else rows.observe(self._observation, *metrics)
-        if strict and any(self._counts[name] for name in malformed):
-            raise InputError(f"strict run stopped by {self._describe(self._counts)}")
-
-    def report(self) -> dict[str, int]:
-        """Log the counts and return them."""
-        counts = self._counts or self._observation.get
-        log.info(self._describe(counts))
-        return counts
 
-    def _describe(self, counts: Mapping[str, int]) -> str:
-        figures = (f"{count} {name.replace('_', ' ')}" for name, count in counts.items())
-        return f"{self._subject}: {', '.join(figures)}"
+def count_values(subject: str, rows: DataFrame, per_row: Mapping[str, Column], strict: bool) -> Counts:
+    """Add up each of the `per_row` counts, log the totals and return them."""
+    return _reported(subject, rows.agg(*_totals(per_row)).first().asDict(), strict)
 
 
-def check_dates(subject: str, tagged: DataFrame, strict: bool) -> ValueCheck:
-    """Count the `missing_dates` and `invalid_dates` of week-tagged raw facts."""
-    return ValueCheck(
-        subject,
-        tagged,
-        tolerated={"rows": F.count("*"), "missing_dates": F.expr("count_if(raw_date IS NULL)")},
-        malformed={"invalid_dates": F.expr("count_if(raw_date IS NOT NULL AND data_date IS NULL)")},
-        strict=strict,
-    )
+def write_counting(
+    subject: str,
+    rows: DataFrame,
+    per_row: Mapping[str, Column],
+    strict: bool,
+    write: Callable[[DataFrame], None],
+) -> Counts:
+    """As `count_values`, but also `write` the rows, which must not shuffle them.
 
+    The counts ride along with the write and cost no pass of their own. Only a strict job counts
+    first, so that it stops with its earlier output still in place.
+    """
+    if strict:
+        counts = count_values(subject, rows, per_row, strict)
+        write(rows)
+        return counts
+    observation = Observation()
+    write(rows.observe(observation, *_totals(per_row)))
+    return _reported(subject, observation.get, strict)
 
-def check_prices(subject: str, sales: DataFrame, strict: bool, copies: str = "1") -> ValueCheck:
-    """Count the `missing_prices` and `unreadable_prices` in both columns of price text.
 
-    `copies` names the column that says how many sale rows a row stands for, if not just one.
-    """
+def _totals(per_row: Mapping[str, Column]) -> list[Column]:
+    return named({name: F.nvl(F.sum(count), F.lit(0)) for name, count in per_row.items()})
 
-    def rows_where(condition: Column) -> Column:
-        return F.nvl(F.sum(F.when(condition, F.expr(copies))), F.lit(0))
 
-    missing = sum(rows_where(F.isnull(price)) for price in PRICES)
-    unreadable = sum(rows_where(F.isnotnull(price) & ~is_readable_price(price)) for price in PRICES)
-    return ValueCheck(
-        subject,
-        sales,
-        tolerated={"rows": rows_where(F.lit(True)), "missing_prices": missing},
-        malformed={"unreadable_prices": unreadable},
-        strict=strict,
-    )
+def _reported(subject: str, counts: Counts, strict: bool) -> Counts:
+    figures = ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in counts.items())
+    if strict and any(counts.get(name) for name in MALFORMED):
+        raise InputError(f"strict run stopped by {subject}: {figures}")
+    log.info("%s: %s", subject, figures)
+    return counts

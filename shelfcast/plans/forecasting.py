@@ -9,8 +9,8 @@ from shelfcast.config import ForecastConfig
 from shelfcast.models.demand import DemandModel, fit_demand_model, labelled_rows
 from shelfcast.operators.horizons import rule_forecast, weekly_forecast
 from shelfcast.operators.reshape import spread_arrays
-from shelfcast.plans.base import base_table, model_base, sales_base, weekly_price_points
-from shelfcast.plans.checks import check_prices
+from shelfcast.plans.base import base_table, model_base, sales_base, sku_summary
+from shelfcast.plans.checks import Counts, count_values
 from shelfcast.plans.features import model_features, model_inputs
 from shelfcast.plans.staging import prepare_facts, staged_shop
 from shelfcast.schemas import Table
@@ -37,7 +37,7 @@ class ForecastRun:
 
     forecast: DataFrame
     model: DemandModel
-    counts: dict[str, dict[str, int]]
+    counts: dict[str, Counts]
 
 
 def demand_forecast(shop: Shop, output_dir: str) -> ForecastRun:
@@ -76,12 +76,14 @@ def export_rule_forecast(shop: Shop, output_dir: str) -> str:
     return path
 
 
-def store_base_table(shop: Shop, output_dir: str) -> tuple[DataFrame, dict[str, int]]:
+def store_base_table(shop: Shop, output_dir: str) -> tuple[DataFrame, Counts]:
     """Write the base table with one column per series and week. Returns it and the price counts."""
-    check = check_prices("sales", weekly_price_points(shop), shop.config.inputs.strict, "sale_rows")
-    base = materialize(base_table(shop, check.rows), "base")
+    summary = materialize(sku_summary(shop, with_faults=True), "skus")
+    faults = {name: summary[name] for name in ("rows", "missing_prices", "unreadable_prices")}
+    counts = count_values("sales", summary, faults, shop.config.inputs.strict)
+    base = materialize(base_table(shop, summary), "base")
     write_csv(spread_arrays(base, range(shop.config.series_weeks)), f"{output_dir}/{BASE_TABLE}")
-    return base, check.report()
+    return base, counts
 
 
 def train_model(base: DataFrame, config: ForecastConfig) -> DemandModel:

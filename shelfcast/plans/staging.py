@@ -1,36 +1,34 @@
 """First half of a run: tag the raw facts with their weeks and stage them as CSV."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.operators.catalog import target_activity, target_goods
-from shelfcast.operators.facts import parse_prices, tag_weeks
-from shelfcast.plans.checks import check_dates, check_prices
-from shelfcast.schemas import STAGED_ACTIVITY, STAGED_SALES
+from shelfcast.operators.facts import date_faults, parse_prices, price_faults, tag_weeks
+from shelfcast.plans.checks import Counts, write_counting
+from shelfcast.schemas import STAGED_ACTIVITY, STAGED_SALES, Table
 from shelfcast.shop import Shop
 from shelfcast.sources.staged import read_staged, stage_table
 
 TYPED_SALES = "typed_sales"
 
 
-def prepare_sales(shop: Shop, output_dir: str) -> dict[str, int]:
+def prepare_sales(shop: Shop, output_dir: str) -> Counts:
     """Stage every sale row, with its prices still as text. Returns the date counts."""
-    tagged = tag_weeks(shop.raw_sales, shop.config.anchor)
-    check = check_dates("sales", tagged, shop.config.inputs.strict)
-    stage_table(check.rows, output_dir, STAGED_SALES)
-    return check.report()
+    return _stage(tag_weeks(shop.raw_sales, shop.config.anchor), STAGED_SALES, shop, output_dir)
 
 
-def prepare_activity(shop: Shop, output_dir: str) -> dict[str, int]:
+def prepare_activity(shop: Shop, output_dir: str) -> Counts:
     """Stage the activity of the products that own a target SKU. Returns its date counts."""
     kept = target_activity(shop.activity, target_goods(shop.targets, shop.relation))
-    check = check_dates("activity", kept, shop.config.inputs.strict)
-    stage_table(check.rows, output_dir, STAGED_ACTIVITY)
-    return check.report()
+    return _stage(kept, STAGED_ACTIVITY, shop, output_dir)
 
 
-def prepare_facts(shop: Shop, output_dir: str) -> dict[str, dict[str, int]]:
+def prepare_facts(shop: Shop, output_dir: str) -> dict[str, Counts]:
     """Stage both fact tables, side by side. Returns the counts of each."""
     jobs = {STAGED_SALES.name: prepare_sales, STAGED_ACTIVITY.name: prepare_activity}
     counts = map_concurrently(shop.spark, lambda job: job(shop, output_dir), jobs.values())
@@ -47,11 +45,20 @@ def staged_shop(shop: Shop, staged_dir: str) -> Shop:
 
 def load_staged_sales(
     spark: SparkSession, staged_dir: str, output_dir: str, config: ForecastConfig = DEFAULTS
-) -> tuple[DataFrame, dict[str, int]]:
+) -> tuple[DataFrame, Counts]:
     """Load staged sales into a Parquet table with numeric prices. Returns it and the price counts."""
-    staged = read_staged(spark, staged_dir, STAGED_SALES)
-    check = check_prices("staged sales", staged, config.inputs.strict)
-    typed = parse_prices(tag_weeks(check.rows, config.anchor))
     path = f"{output_dir}/{TYPED_SALES}"
-    typed.write.mode("overwrite").parquet(path)
-    return spark.read.schema(typed.schema).parquet(path), check.report()
+
+    def write(staged: DataFrame) -> None:
+        parse_prices(tag_weeks(staged, config.anchor)).write.mode("overwrite").parquet(path)
+
+    staged = read_staged(spark, staged_dir, STAGED_SALES)
+    faults = {"rows": F.lit(1), **price_faults()}
+    counts = write_counting(TYPED_SALES, staged, faults, config.inputs.strict, write)
+    return spark.read.parquet(path), counts
+
+
+def _stage(tagged: DataFrame, table: Table, shop: Shop, output_dir: str) -> Counts:
+    write = partial(stage_table, folder=output_dir, table=table)
+    faults = {"rows": F.lit(1), **date_faults()}
+    return write_counting(table.name, tagged, faults, shop.config.inputs.strict, write)

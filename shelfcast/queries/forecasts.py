@@ -40,6 +40,16 @@ def rule_forecast_backtest(spark: SparkSession, data_dir: str, config=DEFAULTS)
     return backtests.rule_forecast_backtest(Shop.open(spark, data_dir, config))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """A low, middle and high outcome for each week of the rule forecast, to size safety stock."""
+    return backtests.forecast_intervals(Shop.open(spark, data_dir, config))
+
+
+def training_week_factors(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """The fixed factors of the training weeks beside those that would level them with scoring."""
+    return backtests.training_week_factors(Shop.open(spark, data_dir, config))
+
+
 def season_horizon_factors(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """The fixed season and horizon factors beside those that last year's sales would suggest."""
     return backtests.season_horizon_factors(Shop.open(spark, data_dir, config))

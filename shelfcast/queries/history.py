@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS
+from shelfcast.functions.dates import WEEKS_PER_YEAR
 from shelfcast.operators import catalog, frames, full_history, listing, prices, weekly
 from shelfcast.operators.reshape import spread_arrays
 from shelfcast.plans.base import target_series
-from shelfcast.reports.backtests import WEEKS_PER_YEAR
 from shelfcast.shop import Shop
 
 

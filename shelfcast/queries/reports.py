@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULTS
 from shelfcast.plans.base import model_base
 from shelfcast.plans.features import model_features, model_inputs
-from shelfcast.reports import distributions, quality, sales, signals
+from shelfcast.reports import demand, distributions, quality, sales, signals
 from shelfcast.shop import Shop
 
 
@@ -59,6 +59,16 @@ def unsold_runs(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFram
     return sales.unsold_runs(Shop.open(spark, data_dir, config))
 
 
+def demand_patterns(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """Whether each target sells smoothly or in rare lumps, which limits any forecast of it."""
+    return demand.demand_patterns(Shop.open(spark, data_dir, config))
+
+
+def demand_outliers(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """Recent weeks, such as those with a bulk order, that pull a target's forecast off course."""
+    return demand.demand_outliers(Shop.open(spark, data_dir, config))
+
+
 def selling_skus(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """How many different SKUs of a top category sell in a week, and in eight weeks."""
     return distributions.selling_skus(Shop.open(spark, data_dir, config))

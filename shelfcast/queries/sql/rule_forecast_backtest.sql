@@ -1,29 +1,11 @@
-WITH week_weights AS (
-    SELECT raw_week, sum(decay * weight) / 41 AS weight
-    FROM smoother JOIN frame_lags USING (own_week)
-    WHERE frame = 'score'
-    GROUP BY ALL
-),
-scores AS (
-    SELECT
-        sku_id,
-        own_week - raw_week AS origin_week,
-        sum(weight * units) * season_factor AS score,
-        max(units) FILTER (raw_week = 0) AS naive
-    FROM (SELECT *, unnest(range(15))::INT AS raw_week FROM dense_sales JOIN scored_targets USING (sku_id))
-    JOIN week_weights USING (raw_week)
-    WHERE origin_week BETWEEN 11 AND least(45, oldest_week)
-    GROUP BY sku_id, origin_week, season_factor
-)
 SELECT
     origin_week,
     horizon,
-    count(score) AS skus,
-    sqrt(avg((score * horizon_factor - units) ** 2)) AS rmse,
-    avg(abs(score * horizon_factor - units)) AS mae,
-    avg(score * horizon_factor - units) AS bias,
-    sqrt(avg((naive - units) ** 2)) AS naive_rmse
-FROM (SELECT *, unnest(range(11, 46))::INT AS origin_week FROM horizons)
-LEFT JOIN scores USING (origin_week)
-LEFT JOIN dense_sales actual ON actual.sku_id = scores.sku_id AND own_week = origin_week - 6 - horizon
+    count(forecast) AS skus,
+    sqrt(avg((forecast - actual) ** 2)) AS rmse,
+    avg(abs(forecast - actual)) AS mae,
+    avg(forecast - actual) AS bias,
+    sqrt(avg((naive - actual) ** 2)) AS naive_rmse
+FROM (SELECT horizon, unnest(range(11, 46))::INT AS origin_week FROM horizons)
+LEFT JOIN replays USING (origin_week, horizon)
 GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Replays of the past year.
+"""Replays of the past year, and what they say about the forecast and its fixed factors.
 
 The facts are reduced once, to one array of weeks per SKU. Every origin is a different slice of that
 array, so replaying many of them needs no further pass and no self-join.
@@ -7,89 +7,72 @@ array, so replaying many of them needs no further pass and no self-join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.aggregates import total
+from shelfcast.config import ForecastConfig
+from shelfcast.functions.aggregates import named, total
+from shelfcast.functions.dates import WEEKS_PER_YEAR
 from shelfcast.functions.products import season_factor
-from shelfcast.functions.series import array_of, elementwise, history_median, sum_sql
+from shelfcast.functions.series import elementwise, history_median, sum_sql
 from shelfcast.operators.facts import dated_between
 from shelfcast.operators.horizons import rule_forecast
 from shelfcast.operators.joins import join_reduced, lookup
+from shelfcast.operators.ranks import weighted_percentiles
 from shelfcast.operators.reshape import stack_arrays
 from shelfcast.operators.weekly import weekly_series
-from shelfcast.plans.base import sales_base
+from shelfcast.plans.base import sales_base, target_series
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
 
-WEEKS_PER_YEAR = 52
+# The oldest week to replay. With fifteen weeks of history before it, that takes sixty weeks of data.
+OLDEST_REPLAY = 45
 
 
-def rolling_history_frames(shop: Shop, label_weeks: int = 46) -> DataFrame:
+def rolling_history_frames(shop: Shop, oldest_label: int = OLDEST_REPLAY) -> DataFrame:
     """A training row per target and label week, wherever the SKU had sold by the history's end."""
     lags, lead = shop.config.lags, shop.config.lead_weeks
-    weeks = label_weeks - 1 + lead + lags
+    weeks = oldest_label + lead + lags
     sold = sales_base(shop, weeks).where(f"oldest_week >= {lead}")
     skus = materialize(sold.select("sku_id", "goods_id", "sales", "oldest_week"), "series")
     # A SKU has no units before its first sale, so one product series serves every label week.
     products = skus.groupBy("goods_id").agg(elementwise("sum(sales[{i}])", weeks).alias("goods"))
+    label_weeks = f"sequence(0, least({oldest_label}, oldest_week - {lead}))"
     newest = f"label_week + {lead}"
-    windows = sorted({1, lags // 2, lags})
+    share = f"try_divide({sum_sql('history', lags)}, {sum_sql('goods', lags, newest)})"
     return (
         lookup(skus, products, ["goods_id"])
-        .selectExpr(
-            "*",
-            f"explode(sequence(0, least({label_weeks - 1}, oldest_week - {lead}))) AS label_week",
-        )
+        .selectExpr("*", f"explode({label_weeks}) AS label_week")
         .withColumn("history", elementwise(f"sales[{newest} + {{i}}]", lags))
         .withColumn("median_sale", history_median("history", lags))
         .selectExpr(
             "sku_id",
             "label_week",
             "sales[label_week] AS label",
-            *(f"{sum_sql('history', size)} AS sales_win_{size}" for size in windows),
+            *(f"{sum_sql('history', size)} AS sales_win_{size}" for size in _window_sizes(lags)),
             "median_sale",
-            f"""try_divide({sum_sql("history", lags)}, {sum_sql("goods", lags, newest)})
-                AS goods_share_{lags}""",
+            f"{share} AS goods_share_{lags}",
         )
     )
 
 
-def rule_forecast_backtest(shop: Shop, oldest_origin: int = 45) -> DataFrame:
-    """Errors of the rule forecast, and of repeating the last week, per origin and horizon.
-
-    Origins run from the newest one whose horizons have all passed back to `oldest_origin`.
-    """
+def rule_forecast_backtest(shop: Shop, oldest_origin: int = OLDEST_REPLAY) -> DataFrame:
+    """Errors of the rule forecast, and of repeating the last week, per origin and horizon."""
     config = shop.config
-    horizons = len(config.horizon_factors)
-    newest_origin = config.lead_weeks + horizons - 1
-    replays = (
-        sales_base(shop, oldest_origin + config.series_weeks)
-        .where(f"oldest_week >= {newest_origin}")
-        .selectExpr(
-            "*",
-            f"explode(sequence({newest_origin}, least({oldest_origin}, oldest_week))) AS origin_week",
-        )
-    )
 
-    def errors(measure: str, forecasts: list[str]) -> Column:
-        actuals = (f"sales[origin_week - {config.lead_weeks + ahead}]" for ahead in range(horizons))
-        return array_of(
-            measure.format(error=f"({forecast} - {actual})")
-            for forecast, actual in zip(forecasts, actuals)
-        )
+    def per_horizon(template: str) -> Column:
+        return elementwise(template, config.horizons)
 
-    rmse = "sqrt(avg({error} * {error}))"
     measures = {
-        "rmse": errors(rmse, config.horizon_columns),
-        "mae": errors("avg(abs({error}))", config.horizon_columns),
-        "bias": errors("avg({error})", config.horizon_columns),
-        "naive_rmse": errors(rmse, ["CAST(sales[origin_week] AS DOUBLE)"] * horizons),
+        "rmse": per_horizon("sqrt(avg(pow(week{i} - actual{i}, 2)))"),
+        "mae": per_horizon("avg(abs(week{i} - actual{i}))"),
+        "bias": per_horizon("avg(week{i} - actual{i})"),
+        "naive_rmse": per_horizon("sqrt(avg(pow(sales[origin_week] - actual{i}, 2)))"),
     }
     per_origin = (
-        rule_forecast(replays, config, origin="origin_week")
+        _replays(sales_base(shop, oldest_origin + config.series_weeks), oldest_origin, config)
         .groupBy("origin_week")
-        .agg(F.count("*").alias("skus"), *(value.alias(name) for name, value in measures.items()))
+        .agg(F.count("*").alias("skus"), *named(measures))
     )
-    grid = shop.spark.range(newest_origin, oldest_origin + 1, numPartitions=1).selectExpr(
-        "CAST(id AS INT) AS origin_week", f"explode(sequence(1, {horizons})) AS horizon"
+    grid = shop.spark.range(_newest_origin(config), oldest_origin + 1, numPartitions=1).selectExpr(
+        "CAST(id AS INT) AS origin_week", f"explode(sequence(1, {config.horizons[-1]})) AS horizon"
     )
     return grid.join(per_origin, "origin_week", "left").selectExpr(
         "origin_week",
@@ -99,41 +82,126 @@ def rule_forecast_backtest(shop: Shop, oldest_origin: int = 45) -> DataFrame:
     )
 
 
+def forecast_intervals(
+    shop: Shop, low: int = 10, high: int = 90, oldest_origin: int = OLDEST_REPLAY
+) -> DataFrame:
+    """Per sold target and horizon: percentiles of what followed past forecasts of about that size.
+
+    Forecasts fall into bands, two per doubling, and `cases` counts the replayed forecasts in the
+    band. A band that the past never reached has none, and gives nulls.
+    """
+    config = shop.config
+    sold = sales_base(shop, oldest_origin + config.series_weeks).where("sales IS NOT NULL")
+    skus = materialize(sold.select("sku_id", "goods_season", "sales", "oldest_week"), "series")
+
+    def banded(rows: DataFrame, **families: str) -> DataFrame:
+        arrays = {name: elementwise(each, config.horizons) for name, each in families.items()}
+        long = stack_arrays(
+            rows.withColumns(arrays), ["sku_id"], list(arrays), "horizon", config.horizons
+        )
+        return long.selectExpr("*", "INT(rint(2 * log2(1 + greatest(forecast, 0)))) AS band")
+
+    past = banded(_replays(skus, oldest_origin, config), forecast="week{i}", actual="actual{i}")
+    percents = {"low_units": low, "median_units": 50, "high_units": high}
+    outcomes = (
+        weighted_percentiles(past, ["horizon", "band"], "actual", "1", list(percents.values()))
+        .groupBy("horizon", "band")
+        .agg(
+            F.max("total_weight").alias("cases"),
+            *(
+                F.expr(f"max(actual) FILTER (WHERE pct = {percent}) AS {name}")
+                for name, percent in percents.items()
+            ),
+        )
+    )
+    present = banded(rule_forecast(skus, config), forecast="week{i}")
+    return lookup(present, outcomes, ["horizon", "band"]).selectExpr(
+        "sku_id", "horizon", "forecast", "coalesce(cases, 0) AS cases", *percents
+    )
+
+
 def season_horizon_factors(shop: Shop) -> DataFrame:
     """Per season and horizon: the factor the forecast applies, and the one seen a year earlier."""
     config = shop.config
-    horizons = range(1, len(config.horizon_factors) + 1)
     history = [WEEKS_PER_YEAR + week for week in config.score.weeks]
-    forecast_weeks = [history[0] - config.lead_weeks - (horizon - 1) for horizon in horizons]
-    in_history = f"own_week BETWEEN {history[0]} AND {history[-1]}"
+    ahead = [history[0] - config.lead_of(horizon) for horizon in config.horizons]
     per_sku = (
-        dated_between(shop.sales, config.week_start(history[-1]), config.week_end(forecast_weeks[-1]))
+        dated_between(shop.sales, config.week_start(history[-1]), config.week_end(ahead[-1]))
         .groupBy("sku_id")
         .agg(
-            total("goods_num", "base_units", where=in_history),
-            weekly_series("goods_num", forecast_weeks).alias("horizon_units"),
+            total("goods_num", "base_units", where=f"own_week >= {history[0]}"),
+            weekly_series("goods_num", ahead).alias("units"),
         )
     )
     per_season = (
         join_reduced(per_sku, shop.catalog.select("sku_id", "goods_season"), "sku_id")
         .unionByName(shop.info.select("goods_season"), allowMissingColumns=True)
         .groupBy("goods_season")
-        .agg(
-            total("base_units"),
-            elementwise("coalesce(sum(horizon_units[{i}]), 0)", len(horizons)).alias("horizon_units"),
-        )
-        .withColumn("horizon_factor", F.lit([float(factor) for factor in config.horizon_factors]))
+        .agg(total("base_units"), elementwise("nvl(sum(units[{i}]), 0)", len(ahead)).alias("units"))
+        .withColumn("factor", F.lit([float(factor) for factor in config.horizon_factors]))
     )
-    keep, arrays = ["goods_season", "base_units"], ["horizon_units", "horizon_factor"]
+    keep = ["goods_season", "base_units"]
     return (
-        stack_arrays(per_season, keep, arrays, "horizon", horizons)
+        stack_arrays(per_season, keep, ["units", "factor"], "horizon", config.horizons)
         .withColumn("season_factor", season_factor("goods_season", config.season_factors))
         .selectExpr(
             "goods_season",
             "horizon",
             "base_units",
-            "horizon_units",
-            f"IF(base_units > 0, horizon_units / (base_units / {config.lags}), NULL) AS observed_factor",
-            "season_factor * horizon_factor AS fixed_factor",
+            "units AS horizon_units",
+            f"IF(base_units > 0, units / (base_units / {config.lags}), NULL) AS observed_factor",
+            "season_factor * factor AS fixed_factor",
+        )
+    )
+
+
+def training_week_factors(shop: Shop) -> DataFrame:
+    """Per training lag: its fixed factor, and the one that gives it a mean scoring week's units.
+
+    The fixed factors are there to iron out promotions and holidays, which fall on other weeks
+    whenever the anchor moves. Only targets that had sold by the oldest training week count, so that
+    new listings do not look like growth.
+    """
+    config, train = shop.config, shop.config.train
+    scoring_units = sum_sql("sales", config.lags, config.score.offset)
+    totals = (
+        target_series(shop)
+        .where(f"oldest_week >= {train.weeks[-1]}")
+        .agg(
+            elementwise("nvl(sum(sales[{i}]), 0)", train.weeks).alias("units"),
+            F.expr(f"sum({scoring_units}) / {config.lags} AS level"),
         )
+        .withColumn("fixed_factor", F.lit([float(factor) for factor in train.week_factors]))
     )
+    weeks = stack_arrays(totals, ["level"], ["units", "fixed_factor"], "own_week", train.weeks)
+    return weeks.selectExpr(
+        f"own_week - {train.offset} AS lag",
+        "own_week",
+        "units",
+        "IF(units > 0, level / units, NULL) AS observed_factor",
+        "fixed_factor",
+    )
+
+
+def _window_sizes(lags: int) -> list[int]:
+    """One week, half of the frame, and all of it."""
+    return sorted({1, (lags + 1) // 2, lags})
+
+
+def _newest_origin(config: ForecastConfig) -> int:
+    """The latest week from which every horizon has already passed."""
+    return config.lead_of(config.horizons[-1])
+
+
+def _replays(skus: DataFrame, oldest_origin: int, config: ForecastConfig) -> DataFrame:
+    """Per SKU and `origin_week` it had sold by: the forecast `week<h>` and the units `actual<h>`."""
+    newest = _newest_origin(config)
+    origins = skus.where(f"least(oldest_week, {oldest_origin}) >= {newest} AND sales IS NOT NULL")
+    origins = origins.selectExpr(
+        "*", f"explode(sequence({newest}, least(oldest_week, {oldest_origin}))) AS origin_week"
+    )
+    actuals = {
+        f"actual{horizon}": F.expr(f"sales[origin_week - {config.lead_of(horizon)}]")
+        for horizon in config.horizons
+    }
+    return rule_forecast(origins, config, origin="origin_week").withColumns(actuals)

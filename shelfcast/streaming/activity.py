@@ -1,10 +1,9 @@
-"""Streaming jobs over raw activity rows. Each resumes from where its table left off."""
+"""Streaming jobs over raw activity rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.aggregates import total
 from shelfcast.functions.dates import listing_date
 from shelfcast.operators.catalog import target_activity, target_goods
@@ -18,10 +17,10 @@ from shelfcast.streaming.feeds import bucket_of, fold_into
 
 
 def keep_target_activity(
-    activity: DataFrame, lists: Shop, table_dir: str, every: str | None = None
-) -> StreamingQuery:
+    activity: DataFrame, shop: Shop, table_dir: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep the weekly activity of the products that own a target SKU."""
-    goods = materialize(target_goods(lists.targets, lists.relation), "goods")
+    goods = materialize(target_goods(shop.targets, shop.relation), "goods")
 
     def reduce(batch: DataFrame) -> DataFrame:
         return target_activity(weekly_activity(batch), goods)
@@ -29,14 +28,14 @@ def keep_target_activity(
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("goods_id", "own_week").agg(*map(total, ACTIVITY_COUNTS))
 
-    rows = tag_weeks(activity, lists.config.anchor)
+    rows = tag_weeks(activity, shop.config.anchor)
     needed = rows.select("goods_id", "data_date", "own_week", *ACTIVITY_COUNTS)
-    return fold_into(needed, table_dir, "own_week", reduce, combine, every)
+    return [fold_into(needed, table_dir, "own_week", reduce, combine, every)]
 
 
 def keep_listing_dates(
-    activity: DataFrame, table_dir: str, config: ForecastConfig = DEFAULTS, every: str | None = None
-) -> StreamingQuery:
+    activity: DataFrame, shop: Shop, table_dir: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep each product's listing date, last active day and row count, in any order of arrival."""
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -45,26 +44,26 @@ def keep_listing_dates(
         )
         return products.withColumn("bucket", bucket_of("goods_id"))
 
-    rows = tag_weeks(activity.where("goods_id IS NOT NULL"), config.anchor).select(
+    rows = tag_weeks(activity.where("goods_id IS NOT NULL"), shop.config.anchor).select(
         "goods_id",
         "row_seq",
         listing_date().alias("open_date"),
         F.col("data_date").alias("last_date"),
         F.lit(1).alias("activity_rows"),
     )
-    return fold_into(rows, table_dir, "bucket", combine, combine, every)
+    return [fold_into(rows, table_dir, "bucket", combine, combine, every)]
 
 
 def keep_sales_activity_match(
-    sales: DataFrame, activity: DataFrame, lists: Shop, table_dir: str, every: str | None = None
-) -> StreamingQuery:
+    sales: DataFrame, activity: DataFrame, shop: Shop, table_dir: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep units, clicks and buyers per product and day, with a `status` naming the feeds seen.
 
     The feeds are united and summed rather than joined. Rows of one side can then neither multiply
     the other's sums nor wait in state for a partner; a side that has sent nothing stays null.
     """
-    anchor, day = lists.config.anchor, ["data_date", "own_week"]
-    products = lists.relation.where("goods_id IS NOT NULL")
+    anchor, day = shop.config.anchor, ["data_date", "own_week"]
+    products = shop.relation.where("goods_id IS NOT NULL")
     sums = [F.sum(name).alias(name) for name in ("units", "goods_click", "sales_uv")]
 
     def reduce(batch: DataFrame) -> DataFrame:
@@ -89,4 +88,4 @@ def keep_sales_activity_match(
         "goods_id", *day, "nvl(goods_click, 0) AS goods_click", "nvl(sales_uv, 0) AS sales_uv"
     )
     feeds = sold.unionByName(visited, allowMissingColumns=True)
-    return fold_into(feeds, table_dir, "own_week", reduce, combine, every)
+    return [fold_into(feeds, table_dir, "own_week", reduce, combine, every)]

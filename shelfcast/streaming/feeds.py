@@ -1,6 +1,6 @@
 """Streams of arriving files, and the two ways to write them down."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +61,16 @@ def fold_into(
     return _start(stream.writeStream.foreachBatch(fold), table_dir, every)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries of a job have ended. If one fails, stop the others and raise."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(writer: DataStreamWriter, table_dir: str, every: str | None) -> StreamingQuery:
     """Run at an interval such as '5 minutes', or else take what has arrived and stop.
 

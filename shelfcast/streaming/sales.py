@@ -1,10 +1,9 @@
-"""Streaming jobs over raw sale rows. Each resumes from where its table left off."""
+"""Streaming jobs over raw sale rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.aggregates import total
 from shelfcast.functions.prices import mean_price, total_money
 from shelfcast.functions.series import elementwise
@@ -22,7 +21,7 @@ QUARANTINE = "quarantine"
 
 
 def clean_sales(
-    sales: DataFrame, output_dir: str, config: ForecastConfig = DEFAULTS, every: str | None = None
+    sales: DataFrame, shop: Shop, output_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append typed, week-tagged rows to `sales/`, and those without SKU or date to `quarantine/`."""
     status = """CASE
@@ -30,7 +29,7 @@ def clean_sales(
         WHEN data_date IS NULL THEN 'bad_date'
         ELSE 'accepted'
     END AS status"""
-    rows = parse_prices(tag_weeks(sales, config.anchor)).selectExpr(
+    rows = parse_prices(tag_weeks(sales, shop.config.anchor)).selectExpr(
         status, "raw_date", *STAGED_SALES.columns
     )
     return [
@@ -40,8 +39,8 @@ def clean_sales(
 
 
 def keep_weekly_sales(
-    sales: DataFrame, table_dir: str, config: ForecastConfig = DEFAULTS, every: str | None = None
-) -> StreamingQuery:
+    sales: DataFrame, shop: Shop, table_dir: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep rows, units and the mean selling price per SKU and week."""
 
     def reduce(batch: DataFrame) -> DataFrame:
@@ -59,20 +58,20 @@ def keep_weekly_sales(
         )
         return sums.withColumn("goods_price", mean_price("price_total", "price_rows"))
 
-    rows = dated(parse_prices(tag_weeks(sales, config.anchor)), "sku_id")
+    rows = dated(parse_prices(tag_weeks(sales, shop.config.anchor)), "sku_id")
     needed = rows.select("sku_id", "own_week", "goods_num", "goods_price")
-    return fold_into(needed, table_dir, "own_week", reduce, combine, every)
+    return [fold_into(needed, table_dir, "own_week", reduce, combine, every)]
 
 
 def keep_rule_forecast(
-    sales: DataFrame, lists: Shop, table_dir: str, every: str | None = None
-) -> StreamingQuery:
+    sales: DataFrame, shop: Shop, table_dir: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Keep the rule forecast of every target. Targets and seasons are those of the first start.
 
     A stored row holds the SKU's weekly series, so new sales revise its forecast without any
     history being read again.
     """
-    config, weeks = lists.config, lists.config.series_weeks
+    config, weeks = shop.config, shop.config.series_weeks
 
     def reduce(batch: DataFrame) -> DataFrame:
         series = sales_series(batch, range(weeks))
@@ -90,10 +89,10 @@ def keep_rule_forecast(
         )
         return rule_forecast(targets, config).select(*targets.columns, *config.horizon_columns)
 
-    unsold = enrich_targets(lists.targets, lists.relation, lists.info).selectExpr(
+    unsold = enrich_targets(shop.targets, shop.relation, shop.info).selectExpr(
         "sku_id", "goods_season", "true AS is_target", "CAST(NULL AS ARRAY<BIGINT>) AS sales"
     )
-    table = UpsertTable(lists.spark, table_dir, "bucket")
+    table = UpsertTable(shop.spark, table_dir, "bucket")
     table.upsert("targets", unsold.withColumn("bucket", bucket_of("sku_id")), combine)
     needed = tag_weeks(sales, config.anchor).select("sku_id", "data_date", "own_week", "goods_num")
-    return fold_into(needed, table_dir, "bucket", reduce, combine, every)
+    return [fold_into(needed, table_dir, "bucket", reduce, combine, every)]
