@@ -102,8 +102,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(query).add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     merging = add(merge)
     merging.add_argument("name", help="name of the delivery; a name is applied only once")
-    merging.add_argument("--first", type=date.fromisoformat, required=True, help="first day covered")
-    merging.add_argument("--last", type=date.fromisoformat, required=True, help="last day covered")
+    merging.add_argument("--first", type=date.fromisoformat, required=True, help="its first day")
+    merging.add_argument("--last", type=date.fromisoformat, required=True, help="its last day")
     streaming = add(stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--format", choices=["parquet", "csv"], default="parquet")

@@ -46,8 +46,8 @@ def smooth_histories(weeks: pa.Array, units: pa.Array) -> pa.Array:
 def filter_squared_errors(moments: np.ndarray, noise_ratios: np.ndarray) -> np.ndarray:
     """The level filter's summed squared one-step errors, for each noise ratio.
 
-    An error is the week's change plus the part of the previous error that the filter did not absorb.
-    It is thus linear in the changes, and `moments`, the sum of their outer products, decides the rest.
+    An error is the week's change plus the part of the previous error that the filter did not
+    absorb. It is thus linear in the changes, whose summed outer products are `moments`.
     """
     coefficients = np.zeros((len(noise_ratios), len(moments)))
     gain = np.ones(len(noise_ratios))

@@ -25,23 +25,26 @@ def fit_decay_weights(shop: Shop) -> DataFrame:
     """The weights, none negative and summing to 1, whose decay score best predicts the label."""
     config, frame = shop.config, shop.config.train
     # As the weights sum to 1, the score's error is the weighted sum of each lag's own error.
-    errors = materialize(
+    lag_errors = elementwise(f"smoothed[{{i}}] - sales[{frame.label_week}]", config.lags)
+    errors = (
         target_series(shop)
         .where("sales IS NOT NULL")
         .withColumn("smoothed", smoothed_weeks("sales", config.series_weeks, frame.weeks))
-        .select(elementwise(f"smoothed[{{i}}] - sales[{frame.label_week}]", config.lags).alias("e")),
-        "errors",
+        .select(lag_errors.alias("lag_errors"))
+        .transform(materialize, "errors")
     )
-    skus, moments = second_moments(errors, "e", config.lags).first()
+    skus, moments = second_moments(errors, "lag_errors", config.lags).first()
     default = [weight / sum(frame.decay_weights) for weight in frame.decay_weights]
     best = simplex_minimum(np.array(moments)) if skus else default
 
     def rmse(weights: Sequence[float]) -> Column:
-        error = " + ".join(f"{weight!r}D * e[{lag}]" for lag, weight in enumerate(weights))
+        error = " + ".join(f"{weight!r}D * lag_errors[{lag}]" for lag, weight in enumerate(weights))
         return F.expr(f"sqrt(avg(pow({error}, 2)))")
 
     scores = errors.agg(
-        F.count("*").alias("skus"), rmse(best).alias("best_rmse"), rmse(default).alias("default_rmse")
+        F.count("*").alias("skus"),
+        rmse(best).alias("best_rmse"),
+        rmse(default).alias("default_rmse"),
     )
     return scores.select(F.posexplode(F.lit(best)).alias("lag", "weight"), "*")
 

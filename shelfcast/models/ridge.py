@@ -12,15 +12,17 @@ from shelfcast.functions.aggregates import population_std
 from shelfcast.sources.tables import small_table
 
 
-def ridge_coefficients(labelled: DataFrame, inputs: Sequence[str], penalty: float = 0.1) -> DataFrame:
+def ridge_coefficients(
+    labelled: DataFrame, inputs: Sequence[str], penalty: float = 0.1
+) -> DataFrame:
     """The terms that minimise mean squared error plus `penalty` times the squared coefficients.
 
     A null input counts as its mean, and a constant input gets 0. The rows are read twice, for the
     scales and for the normal equations, so `labelled` should be materialized.
     """
     names = ["label", *inputs]
-    means, stds = labelled.agg(F.array(*map(F.avg, names)), F.array(*map(population_std, names))).first()
-    mean, std = dict(zip(names, means)), dict(zip(names, stds))
+    scales = [F.array(*map(statistic, names)) for statistic in (F.avg, population_std)]
+    mean, std = (dict(zip(names, values)) for values in labelled.agg(*scales).first())
     if mean["label"] is None:
         raise InputError("there are no rows to train on")
     terms = {"intercept": mean["label"], **dict.fromkeys(inputs, 0.0)}

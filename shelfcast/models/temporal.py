@@ -18,8 +18,9 @@ def model_backtest(shop: Shop) -> DataFrame:
     (base,) = base_snapshots(shop, [weeks_back])
     training = labelled_rows(model_features(base, [then.train], then))
     model = fit_demand_model(training, model_inputs(then), then.model)
-    known = base.selectExpr("*", "latest_units AS actual", "sales[0] AS naive")
-    scoring = model_features(known.where("naive IS NOT NULL"), [then.score], then, ["actual", "naive"])
+    sold = base.where("sales IS NOT NULL")
+    outcomes = sold.selectExpr("*", "latest_units AS actual", "sales[0] AS naive")
+    scoring = model_features(outcomes, [then.score], then, carry=["actual", "naive"])
     return model.predict(scoring).select("sku_id", "actual", "naive", "prediction")
 
 

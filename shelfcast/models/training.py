@@ -15,7 +15,7 @@ ROWS_PER_TASK = 100_000
 def training_layout(rows: DataFrame, key: str) -> DataFrame:
     """Spread `rows` over a number of tasks that suits their count, in an order fixed by `key`.
 
-    The fixed order makes seeded sampling, and so the model, independent of how the rows were stored.
+    The fixed order makes seeded sampling, and so the model, independent of how rows were stored.
     `rows` is counted here and read again by the learner, so it should be materialized.
     """
     count = rows.count()

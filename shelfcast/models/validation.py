@@ -20,6 +20,10 @@ from shelfcast.sources.tables import small_table
 
 FOLDS = 3
 _BUCKETS = 1024
+_GRID_SCHEMA = """
+    depth int, trees int, scored_rows bigint, label_std double,
+    rmse double, mae double, best boolean
+"""
 
 
 def with_folds(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
@@ -68,17 +72,18 @@ def grid_search(
     def pooled(loss: str, depth: int, trees: int) -> float:
         return fmean((errors[depth, fold][loss][trees - 1] for fold in range(FOLDS)), sizes)
 
+    def score(trees: int, depth: int) -> tuple[float, float]:
+        return math.sqrt(pooled("squared", depth, trees)), pooled("absolute", depth, trees)
+
+    # In this order a tie goes to fewer trees, then to less depth.
     grid = list(product(sorted(tree_counts), sorted(depths)))
-    rmse = {(trees, depth): math.sqrt(pooled("squared", depth, trees)) for trees, depth in grid}
-    best = min(grid, key=rmse.get)
+    best = min(grid, key=lambda setting: score(*setting)[0])
     scores = [
-        (depth, trees, sum(sizes), label_std, error, pooled("absolute", depth, trees), (trees, depth) == best)
-        for (trees, depth), error in rmse.items()
+        (depth, trees, sum(sizes), label_std, *score(trees, depth), (trees, depth) == best)
+        for trees, depth in grid
     ]
-    schema = """depth int, trees int, scored_rows bigint, label_std double,
-        rmse double, mae double, best boolean"""
     model = fit_demand_model(labelled, inputs, replace(settings, trees=best[0], depth=best[1]))
-    return small_table(spark, scores, schema), model
+    return small_table(spark, scores, _GRID_SCHEMA), model
 
 
 def out_of_fold_predictions(

@@ -13,7 +13,7 @@ WORD_BITS = 64
 
 
 def selling_bitmaps(sales: DataFrame, period: str) -> DataFrame:
-    """Per SKU and `word`: `bits` marking the whole-numbered periods with a row of positive units."""
+    """Per SKU and `word`: `bits` marking each `period` that has a row of positive units."""
     word = F.expr(f"CAST(floor({period} / {WORD_BITS}) AS INT) AS word")
     bits = F.expr(f"bit_or(shiftleft(1L, pmod({period}, {WORD_BITS}))) AS bits")
     return dated(sales, "sku_id").where("goods_num > 0").groupBy("sku_id", word).agg(bits)
@@ -24,7 +24,7 @@ def with_window_bits(bitmaps: DataFrame, length: int) -> DataFrame:
     if not 1 <= length <= WORD_BITS:
         raise ValueError(f"a window spans 1 to {WORD_BITS} periods")
     own = " | ".join(f"shiftrightunsigned(bits, {lag})" for lag in range(length))
-    spilled = " | ".join(["0L", *(f"shiftleft(bits, {WORD_BITS - lag})" for lag in range(1, length))])
+    spilled = " | ".join(f"shiftleft(bits, {WORD_BITS - lag})" for lag in range(1, length)) or "0L"
     words = f"stack(2, word, bits, {own}, word - 1, 0L, {spilled}) AS (word, bits, window_bits)"
     keys = [name for name in bitmaps.columns if name not in ("word", "bits")]
     return (

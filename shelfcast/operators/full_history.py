@@ -18,6 +18,6 @@ def smooth_full_history(weekly: DataFrame) -> DataFrame:
         .groupBy("sku_id")
         .agg(F.collect_list(F.struct("own_week", "goods_num")).alias("sold"))
         .select("sku_id", smooth("sold.own_week", "sold.goods_num").alias("series"))
-        .select("sku_id", "series.smoothed", F.posexplode("series.units").alias("own_week", "units"))
-        .selectExpr("sku_id", "own_week", "units", "smoothed[own_week] AS smoothed")
+        .selectExpr("*", "posexplode(series.units) AS (own_week, units)")
+        .selectExpr("sku_id", "own_week", "units", "series.smoothed[own_week] AS smoothed")
     )

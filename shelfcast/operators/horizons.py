@@ -10,8 +10,8 @@ from shelfcast.functions.smoothing import decay_score
 
 def season_adjust(rows: DataFrame, demand: str, config: ForecastConfig) -> DataFrame:
     """Add the `season_factor` of `goods_season`, and `demand` times it as `seasonal_demand`."""
-    factored = rows.withColumn("season_factor", season_factor("goods_season", config.season_factors))
-    return factored.withColumn("seasonal_demand", F.expr(f"{demand} * season_factor"))
+    factor = season_factor("goods_season", config.season_factors)
+    return rows.withColumns({"season_factor": factor, "seasonal_demand": F.col(demand) * factor})
 
 
 def spread_horizons(rows: DataFrame, demand: str, config: ForecastConfig) -> DataFrame:

@@ -16,7 +16,7 @@ def from_first_row(value: Column | str, known: str = "true") -> Column:
 
 
 def first_row(open_date: Column | str) -> list[Column]:
-    """Aggregates: the lowest `row_seq` and its `open_date`. Their results can be aggregated again."""
+    """Aggregates: the lowest `row_seq` and its `open_date`, which can be aggregated again."""
     return [F.min("row_seq").alias("row_seq"), from_first_row(open_date).alias("open_date")]
 
 
@@ -32,4 +32,5 @@ def with_listing_ages(rows: DataFrame, config: ForecastConfig) -> DataFrame:
 
 def listing_dates(activity: DataFrame) -> DataFrame:
     """Per product: its lowest `row_seq`, and as `open_date` the listing date that row implies."""
-    return activity.where("goods_id IS NOT NULL").groupBy("goods_id").agg(*first_row(listing_date()))
+    products = activity.where("goods_id IS NOT NULL").groupBy("goods_id")
+    return products.agg(*first_row(listing_date()))

@@ -73,7 +73,8 @@ def activity_series(
         rows = weekly_activity(activity, counts).repartition("goods_id")
     else:
         rows = dated(activity, "goods_id")
-    return rows.groupBy("goods_id").agg(*(weekly_series(name, weeks).alias(name) for name in counts))
+    series = [weekly_series(count, weeks).alias(count) for count in counts]
+    return rows.groupBy("goods_id").agg(*series)
 
 
 def sales_pivot(sales: DataFrame, weeks: Sequence[int]) -> DataFrame:

@@ -75,7 +75,7 @@ def base_table(shop: Shop, summary: DataFrame | None = None) -> DataFrame:
 
 
 def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFrame]:
-    """The `model_base` as it stood some weeks ago, once for each entry, from one pass over the facts.
+    """The `model_base` as it stood each number of weeks ago, all from one pass over the facts.
 
     A snapshot sees only fact rows dated up to its own anchor, and its week 0 is the week that ends
     there. `None` is the present, which sees every row. Each snapshot also carries `latest_units`,
@@ -121,8 +121,8 @@ def sku_summary(shop: Shop, with_faults: bool = False) -> DataFrame:
 def _weekly_price_points(shop: Shop, weeks_back: int = 0) -> DataFrame:
     """The price points of each week of the series; the weeks before and after count as one each."""
     beyond = shop.config.series_weeks + weeks_back
-    week = f"CASE WHEN own_week < 0 THEN -1 WHEN own_week > {beyond} THEN {beyond} ELSE own_week END"
-    return price_points(tag_weeks(shop.raw_sales, shop.config.anchor), F.expr(f"{week} AS own_week"))
+    week = f"IF(own_week IS NULL, NULL, least(greatest(own_week, -1), {beyond})) AS own_week"
+    return price_points(tag_weeks(shop.raw_sales, shop.config.anchor), F.expr(week))
 
 
 def _sales_aggregates(weeks: Sequence[int], known: str = "true") -> dict[str, Column]:

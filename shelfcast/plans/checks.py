@@ -1,4 +1,4 @@
-"""Counting bad values as a job runs. A strict job stops on malformed ones, never on missing ones."""
+"""Counting bad values as a job runs. A strict job stops on malformed ones, not on missing ones."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -16,7 +16,9 @@ Counts = dict[str, int]
 MALFORMED = ("invalid_dates", "unreadable_prices")
 
 
-def count_values(subject: str, rows: DataFrame, per_row: Mapping[str, Column], strict: bool) -> Counts:
+def count_values(
+    subject: str, rows: DataFrame, per_row: Mapping[str, Column], strict: bool
+) -> Counts:
     """Add up each of the `per_row` counts, log the totals and return them."""
     return _reported(subject, rows.agg(*_totals(per_row)).first().asDict(), strict)
 

@@ -74,7 +74,7 @@ def model_features(
     rows = groups.group_shares(groups.group_totals(windows, ["goods", "path"], config), config)
     if with_activity:
         rows = per_sku.click_lags(rows, config)
-    inputs = (f"{source} AS {name}" for name, source in _input_sources(config, with_activity).items())
+    inputs = (f"{value} AS {name}" for name, value in _input_sources(config, with_activity).items())
     return per_sku.history_mean_median(rows, config).selectExpr(
         "sku_id", "frame", "label", *carry, *inputs
     )

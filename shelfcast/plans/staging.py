@@ -46,7 +46,7 @@ def staged_shop(shop: Shop, staged_dir: str) -> Shop:
 def load_staged_sales(
     spark: SparkSession, staged_dir: str, output_dir: str, config: ForecastConfig = DEFAULTS
 ) -> tuple[DataFrame, Counts]:
-    """Load staged sales into a Parquet table with numeric prices. Returns it and the price counts."""
+    """Load staged sales into Parquet with numeric prices. Returns them and the price counts."""
     path = f"{output_dir}/{TYPED_SALES}"
 
     def write(staged: DataFrame) -> None:

@@ -48,12 +48,13 @@ def merge_delivery(delivery: Delivery, table_dir: str, config: ForecastConfig =
 
 
 def merged_weeks(spark: SparkSession, table_dir: str, latest_delivery: str) -> DataFrame:
-    """The stored weekly units, each marked 'inserted', 'updated' or 'kept' by the latest delivery."""
+    """The stored weekly units, marked 'inserted', 'updated' or 'kept' by the latest delivery."""
     rewritten = F.col("delivery") == latest_delivery
+    before = F.when(rewritten, F.col("units_before")).otherwise(F.col("units"))
     return (
         read_stored(spark, table_dir)
         .where("units IS NOT NULL")
-        .withColumn("units_before", F.when(rewritten, F.col("units_before")).otherwise(F.col("units")))
+        .withColumn("units_before", before)
         .selectExpr(
             "sku_id",
             "own_week",

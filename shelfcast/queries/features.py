@@ -19,7 +19,8 @@ def history_frames(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataF
     base = series_base(Shop.open(spark, data_dir, config))
     history = frames.history_frames(base, config.frames, config)
     series = ["sales", "sales_smo", *ACTIVITY_COUNTS]
-    lags = stack_arrays(history, ["sku_id", "frame", "first_week"], series, "lag", range(config.lags))
+    keep = ["sku_id", "frame", "first_week"]
+    lags = stack_arrays(history, keep, series, "lag", range(config.lags))
     return lags.selectExpr("sku_id", "frame", "lag", "first_week + lag AS own_week", *series)
 
 
@@ -68,7 +69,8 @@ def group_shares(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFra
 def group_deviation(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """How far a SKU's recent sales lie above or below the mean of its category path."""
     windows = _stored_windows(sales_base(Shop.open(spark, data_dir, config)), ["cat_path"], config)
-    compared = groups.group_deviation(groups.group_totals(windows, ["path"], config), "path", config)
+    totals = groups.group_totals(windows, ["path"], config)
+    compared = groups.group_deviation(totals, "path", config)
     return _per_window(compared, ["sales_win", "path_mean", "path_deviation"], config, ["cat_path"])
 
 

@@ -22,7 +22,7 @@ from shelfcast.plans.base import sales_base, target_series
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
 
-# The oldest week to replay. With fifteen weeks of history before it, that takes sixty weeks of data.
+# The oldest week to replay. With its fifteen weeks of history, that takes sixty weeks of data.
 OLDEST_REPLAY = 45
 
 
@@ -194,7 +194,7 @@ def _newest_origin(config: ForecastConfig) -> int:
 
 
 def _replays(skus: DataFrame, oldest_origin: int, config: ForecastConfig) -> DataFrame:
-    """Per SKU and `origin_week` it had sold by: the forecast `week<h>` and the units `actual<h>`."""
+    """Per SKU and `origin_week` it had sold by: the forecasts `week<h>` and units `actual<h>`."""
     newest = _newest_origin(config)
     origins = skus.where(f"least(oldest_week, {oldest_origin}) >= {newest} AND sales IS NOT NULL")
     origins = origins.selectExpr(

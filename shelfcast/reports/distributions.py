@@ -21,7 +21,7 @@ from shelfcast.sources.scratch import materialize
 
 
 def selling_skus(shop: Shop, window_weeks: int = 8) -> DataFrame:
-    """The different SKUs that sold, per top category, in each week and in the window ending there."""
+    """The different SKUs that sold, per top category, in each week and the window ending there."""
     weeks = _with_top_category(selling_bitmaps(shop.sales, "own_week"), shop)
     return (
         marked_periods(with_window_bits(weeks, window_weeks), "window_bits")

@@ -125,7 +125,7 @@ def listing_age_curve(shop: Shop) -> DataFrame:
         join_reduced(daily_totals(shop.sales, "sku_id", "goods_num", anchor), skus, "sku_id")
         .selectExpr("*", "posexplode(days) AS (weekday, units)")
         .where("units IS NOT NULL")
-        .groupBy("cat_level1_id", F.expr(f"CAST(floor(({age}) / 7) AS INT) AS age_week"), "goods_id")
+        .groupBy("cat_level1_id", F.expr(f"INT(floor(({age}) / 7)) AS age_week"), "goods_id")
         .agg(total("units"))
         .groupBy("cat_level1_id", "age_week")
         .agg(total("units"), F.count("*").alias("products"))

@@ -77,4 +77,4 @@ def _start(writer: DataStreamWriter, table_dir: str, every: str | None) -> Strea
     The checkpoint lies inside the table's folder because neither is valid without the other.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{table_dir}/_checkpoint").trigger(**trigger).start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table_dir}/_checkpoint")

@@ -23,7 +23,7 @@ QUARANTINE = "quarantine"
 def clean_sales(
     sales: DataFrame, shop: Shop, output_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Append typed, week-tagged rows to `sales/`, and those without SKU or date to `quarantine/`."""
+    """Append typed, week-tagged rows to `sales/`, or to `quarantine/` without a SKU or date."""
     status = """CASE
         WHEN sku_id IS NULL THEN 'no_sku'
         WHEN data_date IS NULL THEN 'bad_date'

@@ -79,7 +79,7 @@ def _activity():
         return chance.choice([0, 1, 5, 40, None])
 
     rows = [
-        (day(0, age), goods, count(), count(), count(), count(), chance.choice([500 - age] * 8 + [0]))
+        (day(0, age), goods, *(count() for _ in range(4)), chance.choice([500 - age] * 8 + [0]))
         for goods in ["coat", "shirt", "mug", "unknown product", "without skus", "COAT", None]
         for age in chance.choices(range(-3, 420), k=150)
     ]

@@ -77,7 +77,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types, nulls and values in any row order; doubles to nine digits."""
-    tables = [side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    tables = [side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected)]
     assert tables[0].column_names == tables[1].column_names
     assert len(tables[0]) == len(tables[1])
     exact = [

@@ -77,7 +77,7 @@ def test_amounts_that_are_equal_as_decimals_tie(spark, folder_of):
 
 def test_mean_prices_ignore_units_and_equal_means_leave_no_discount(spark, folder_of):
     sales = [sale("a", 0, 1, "10", "30"), sale("a", 0, 9, "20", "30")]
-    sales += [sale("b", 0, 1, "0.1", "0.2"), sale("b", 1, 1, "0.2", None), sale("b", 2, 1, "0.3", "")]
+    sales += [sale("b", 0, 1, *prices) for prices in [("0.1", "0.2"), ("0.2", None), ("0.3", "")]]
     rows = by_sku(history.mean_prices(spark, folder_of(goods_sale=sales)))
     assert (rows["a"].goods_price, rows["a"].discount) == (15, 15)
     assert (rows["b"].goods_price, rows["b"].discount) == (0.2, 0)

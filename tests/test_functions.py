@@ -34,7 +34,8 @@ def test_compact_dates_agree_with_the_calendar(spark):
             return None
 
     numbers = [year * 10000 + rest for year in (1900, 2000, 2016, 2018) for rest in range(1400)]
-    assert evaluate(spark, dates.parse_compact_date("x"), numbers, "int") == [*map(expected, numbers)]
+    parsed = evaluate(spark, dates.parse_compact_date("x"), numbers, "int")
+    assert parsed == [*map(expected, numbers)]
 
 
 def test_bad_dates_are_null(spark):

@@ -80,10 +80,11 @@ def test_every_target_gets_five_finite_weeks(spark, run, output):
     forecast = frame_of(run.forecast, "sku_id")
     assert sorted(forecast.index) == sorted(sku for (sku,) in TARGETS)
     assert list(forecast.season_factor[["coat-S", "worked", "nowhere else"]]) == [0.5, 0.9, 1]
-    expected = np.outer(forecast.prediction * forecast.season_factor, [1, 1.3, 1.7, 2.23125, 0.74375])
+    demand = forecast.prediction * forecast.season_factor
+    expected = np.outer(demand, [1, 1.3, 1.7, 2.23125, 0.74375])
     np.testing.assert_allclose(forecast[FEW_TREES.horizon_columns], expected, equal_nan=False)
-    written = frame_of(forecasting.read_forecast(spark, str(output / "forecast"), FEW_TREES), "sku_id")
-    assert written.equals(forecast[FEW_TREES.horizon_columns])
+    written = forecasting.read_forecast(spark, str(output / "forecast"), FEW_TREES)
+    assert frame_of(written, "sku_id").equals(forecast[FEW_TREES.horizon_columns])
 
 
 def test_a_restart_needs_only_staged_files_and_lists(spark, run, output, odd_dir, tmp_path):
@@ -125,14 +126,16 @@ def test_a_missing_list_stops_the_job_before_it_writes(spark, tmp_path):
 def test_staging_again_replaces_the_output(spark, shop_of, tmp_path):
     staging.prepare_sales(shop_of(goods_sale=[sale("a", 0)] * 3), str(tmp_path))
     staging.prepare_sales(shop_of(goods_sale=[sale("b", 1)]), str(tmp_path))
-    assert [row.sku_id for row in read_staged(spark, str(tmp_path), STAGED_SALES).collect()] == ["b"]
+    staged = read_staged(spark, str(tmp_path), STAGED_SALES)
+    assert [row.sku_id for row in staged.collect()] == ["b"]
 
 
 def test_empty_facts_are_staged_and_counted(spark, shop_of, tmp_path):
     shop = shop_of(forecast_targets=[("a",)])
     counts = staging.prepare_facts(shop, str(tmp_path))
     assert counts["staged_activity"] == {"rows": 0, "missing_dates": 0, "invalid_dates": 0}
-    base, prices = forecasting.store_base_table(staging.staged_shop(shop, str(tmp_path)), str(tmp_path))
+    staged = staging.staged_shop(shop, str(tmp_path))
+    base, prices = forecasting.store_base_table(staged, str(tmp_path))
     assert base.first().sales == [None] * 15
     assert prices == {"rows": 0, "missing_prices": 0, "unreadable_prices": 0}
 

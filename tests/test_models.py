@@ -109,7 +109,8 @@ def test_each_horizon_trains_on_the_skus_sold_by_its_own_anchor(spark, folder_of
         ],
         forecast_targets=[(sku,) for sku in [*first_weeks, "never sold"]],
     )
-    forecast = frame_of(models.direct_horizon_forecast(spark, folder, FEW_TREES), "sku_id", "horizon")
+    result = models.direct_horizon_forecast(spark, folder, FEW_TREES)
+    forecast = frame_of(result, "sku_id", "horizon")
     assert len(forecast) == 50
     assert list(forecast.training_rows["never sold"]) == [7, 6, 5, 4, 3]
     assert list(forecast.week_end["never sold"][[1, 5]]) == [date(2018, 5, 4), date(2018, 6, 1)]

@@ -46,7 +46,8 @@ def test_ridge_gives_nothing_to_what_does_not_vary(spark):
     rows = spark.range(4).selectExpr("id % 2 AS x", "0.1D AS flat", "DOUBLE(NULL) AS empty")
     for label, slope in [("2D * x", 1 / 1.1), ("1D", 0)]:
         terms = ridge_coefficients(rows.selectExpr("*", f"{label} AS label"), rows.columns)
-        assert dict(terms.collect()) == pytest.approx({"intercept": 1, "x": slope, "flat": 0, "empty": 0})
+        expected = {"intercept": 1, "x": slope, "flat": 0, "empty": 0}
+        assert dict(terms.collect()) == pytest.approx(expected)
 
 
 def test_no_shift_of_weight_improves_the_decay_weights(spark, data_dir, sold):

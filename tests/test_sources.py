@@ -74,7 +74,8 @@ def test_queries_give_the_same_from_csv_and_from_parquet(spark, odd_dir, tmp_pat
 
 
 def test_unnumbered_activity_under_another_name_starts_with_its_earliest_row(spark, tmp_path):
-    rows = [(number, "g", 0, 0, 0, 0, days) for number, days in [(0, 1), (20180305, 2), (20180301, 10)]]
+    days_listed = {0: 1, 20180305: 2, 20180301: 10}
+    rows = [(number, "g", 0, 0, 0, 0, days) for number, days in days_listed.items()]
     write_csv_file(tmp_path / "visits.csv", list(ACTIVITY.columns)[1:], rows)
     rules = InputRules(numbered_activity=False, file_names={"goods_daily": "visits.csv"})
     listed = history.listing_dates(spark, str(tmp_path), replace(DEFAULTS, inputs=rules))

@@ -95,7 +95,8 @@ def test_listing_dates(spark, shop, odd_dir, replay):
     rest = shop.activity.groupBy("goods_id").agg(
         F.max("data_date").alias("last_date"), total("1", "activity_rows")
     )
-    assert_stored(spark, replay(activity.keep_listing_dates, ACTIVITY), first.join(rest, "goods_id"))
+    expected = first.join(rest, "goods_id")
+    assert_stored(spark, replay(activity.keep_listing_dates, ACTIVITY), expected)
 
 
 def test_sales_activity_match(spark, shop, replay):
@@ -103,7 +104,8 @@ def test_sales_activity_match(spark, shop, replay):
     sold = shop.sales.join(shop.relation, "sku_id").groupBy(keys).agg(total("goods_num", "units"))
     visited = shop.activity.groupBy(keys).agg(total("goods_click"), total("sales_uv"))
     status = "IF(units IS NULL, 'activity_only', IF(sales_uv IS NULL, 'sales_only', 'both'))"
-    expected = sold.join(visited, keys, "full").dropna(subset=keys).withColumn("status", F.expr(status))
+    matched = sold.join(visited, keys, "full").dropna(subset=keys)
+    expected = matched.withColumn("status", F.expr(status))
     assert expected.select("status").distinct().count() == 3
     assert_stored(spark, replay(activity.keep_sales_activity_match, SALES, ACTIVITY), expected)
 

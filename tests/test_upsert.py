@@ -16,10 +16,11 @@ from tests.support import Stopped, assert_same_rows, sale, stop_before_writing
 
 
 def add(spark, folder, update_id, *rows):
+    def combine(both):
+        return both.groupBy("part", "key").agg(F.sum("amount").alias("amount"))
+
     changes = small_table(spark, rows, "part int, key string, amount bigint")
-    UpsertTable(spark, str(folder), "part").upsert(
-        update_id, changes, lambda both: both.groupBy("part", "key").agg(F.sum("amount").alias("amount"))
-    )
+    UpsertTable(spark, str(folder), "part").upsert(update_id, changes, combine)
 
 
 def amounts(spark, folder):
