@@ -17,11 +17,14 @@ from shelfcast.sources.tables import small_table
 
 # MLlib's trees reject missing values. One below every real value can be split off like any other.
 MISSING = -1e18
+# MLlib splits at quantiles, which lumps the best sellers together, unless an input has few enough
+# values to try them all. So amounts above 1 are snapped to a geometric grid with this many steps.
+STEPS_PER_DOUBLING = 8
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted pipeline that fills null inputs, assembles them in order and applies the trees."""
+    """A fitted pipeline that prepares the inputs, assembles them in order and applies the trees."""
 
     pipeline: PipelineModel
 
@@ -35,7 +38,7 @@ class DemandModel:
 
     @property
     def inputs(self) -> list[str]:
-        return [name.removeprefix("filled_") for name in self.pipeline.stages[1].getInputCols()]
+        return [name.removeprefix("prepared_") for name in self.pipeline.stages[1].getInputCols()]
 
     @property
     def importances(self) -> dict[str, float]:
@@ -72,11 +75,11 @@ def fit_demand_model(
     labelled: DataFrame, inputs: Sequence[str], settings: TreeSettings
 ) -> DemandModel:
     """Learn `label` from the `inputs` under squared loss. `labelled` should be materialized."""
-    filled = {f"filled_{name}": f"coalesce({name}, {MISSING!r}D)" for name in inputs}
-    columns = ", ".join(f"{value} AS {name}" for name, value in filled.items())
+    prepared = {f"prepared_{name}": _prepared_sql(name) for name in inputs}
+    columns = ", ".join(f"{value} AS {name}" for name, value in prepared.items())
     preparation = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=list(filled), outputCol="features"),
+        VectorAssembler(inputCols=list(prepared), outputCol="features"),
     ]
     learner = GBTRegressor(
         predictionCol="tree_sum",
@@ -91,3 +94,9 @@ def fit_demand_model(
     rows = training_layout(labelled.select("sku_id", "label", *inputs), "sku_id")
     trees = learner.fit(PipelineModel(preparation).transform(rows))
     return DemandModel(PipelineModel([*preparation, trees]))
+
+
+def _prepared_sql(name: str) -> str:
+    step = f"rint({STEPS_PER_DOUBLING} * log2(abs({name})))"
+    snapped = f"signum({name}) * pow(2, {step} / {STEPS_PER_DOUBLING})"
+    return f"IF(abs({name}) > 1, {snapped}, coalesce({name}, {MISSING!r}D))"
