@@ -41,9 +41,9 @@ def merge_delivery(delivery: Delivery, table_dir: str, config: ForecastConfig =
     table = UpsertTable(delivery.sales.sparkSession, table_dir, partition_by="own_week")
     table.upsert(
         delivery.name,
-        _delivered_weeks(delivery.sales, covered, config.anchor),
-        lambda rows: _overlay(rows, covered, delivery.name),
+        changes=_delivered_weeks(delivery.sales, covered, config.anchor),
         reach=F.col("own_week").between(newest // 7, oldest // 7),
+        combine=lambda rows: _overlay(rows, covered, delivery.name),
     )
 
 

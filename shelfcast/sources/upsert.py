@@ -38,46 +38,33 @@ class UpsertTable:
         self._root = Location(spark, folder)
         self._partition_by = partition_by
 
-    def upsert(
-        self, update_id: str, changes: DataFrame, combine: Combine, reach: Column | None = None
-    ) -> None:
-        """Replace the touched partitions by `combine` of their stored rows together with `changes`.
+    def upsert(self, update_id: str, changes: DataFrame, reach: Column, combine: Combine) -> None:
+        """Replace the partitions that satisfy `reach` by `combine` of their rows and `changes`.
 
-        Columns that only one of the two has are null on the other's rows. Touched are the
-        partitions that `changes` has rows for, or else those that satisfy `reach`.
+        `reach` must cover every partition that `changes` has rows for. Columns that only the stored
+        rows or only the changes have are null on the others.
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", update_id):
             raise ValueError(f"an update id is letters, digits, '-' and '_': {update_id!r}")
         self._finish_stopped_update()
         if self._receipt(update_id).exists():
             return
+        if (self._root / _SCHEMA).exists():
+            stored = read_stored(self._spark, self._root.path).where(reach)
+            changes = stored.unionByName(changes, allowMissingColumns=True)
         journal = (self._root / "journal").new_child(f"{update_id}.{uuid.uuid4().hex}")
-        if not (self._root / _SCHEMA).exists():
-            self._write_journal(journal, combine(changes))
-        elif reach is not None:
-            self._write_journal(journal, combine(self._with_stored(changes, reach)))
-        else:
-            changes.persist()
-            try:
-                both = self._with_stored(changes, self._partitions_of(changes))
-                self._write_journal(journal, combine(both))
-            finally:
-                changes.unpersist()
+        self._write_journal(journal, combine(changes))
         self._publish(journal, update_id)
         journal.remove()
 
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """The `reach` of these rows: weeks of the calendar, or some of a fixed set of buckets."""
+        touched = rows.select(self._partition_by).distinct().collect()
+        return F.col(self._partition_by).isin([value for (value,) in touched])
+
     def _receipt(self, update_id: str) -> Location:
         return self._root / f"applied/{update_id}"
 
-    def _partitions_of(self, changes: DataFrame) -> Column:
-        # One value per partition folder: weeks of the calendar, or a fixed number of buckets.
-        touched = changes.agg(F.collect_set(self._partition_by)).first()[0]
-        return F.col(self._partition_by).isin(touched)
-
-    def _with_stored(self, changes: DataFrame, reach: Column) -> DataFrame:
-        stored = read_stored(self._spark, self._root.path).where(reach)
-        return stored.unionByName(changes, allowMissingColumns=True)
-
     def _write_journal(self, journal: Location, rows: DataFrame) -> None:
         rows.write.parquet((journal / "rows").path)
         (journal / _SCHEMA).write_line(rows.schema.toNullable().toDDL())

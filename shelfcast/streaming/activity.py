@@ -8,6 +8,7 @@ from shelfcast.functions.aggregates import total
 from shelfcast.functions.dates import listing_date
 from shelfcast.operators.catalog import target_activity, target_goods
 from shelfcast.operators.facts import dated, tag_weeks
+from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.listing import first_row
 from shelfcast.operators.weekly import weekly_activity
 from shelfcast.schemas import ACTIVITY_COUNTS
@@ -22,7 +23,7 @@ def keep_target_activity(
     """Keep the weekly activity of the products that own a target SKU."""
     goods = materialize(target_goods(shop.targets, shop.relation), "goods")
 
-    def reduce(batch: DataFrame) -> DataFrame:
+    def prepare(batch: DataFrame) -> DataFrame:
         return target_activity(weekly_activity(batch), goods)
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def keep_target_activity(
 
     rows = tag_weeks(activity, shop.config.anchor)
     needed = rows.select("goods_id", "data_date", "own_week", *ACTIVITY_COUNTS)
-    return [fold_into(needed, table_dir, "own_week", reduce, combine, every)]
+    return [fold_into(needed, table_dir, "own_week", combine, every, prepare)]
 
 
 def keep_listing_dates(
@@ -39,10 +40,9 @@ def keep_listing_dates(
     """Keep each product's listing date, last active day and row count, in any order of arrival."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        products = rows.groupBy("goods_id").agg(
+        return rows.groupBy("bucket", "goods_id").agg(
             *first_row("open_date"), F.max("last_date").alias("last_date"), total("activity_rows")
         )
-        return products.withColumn("bucket", bucket_of("goods_id"))
 
     rows = tag_weeks(activity.where("goods_id IS NOT NULL"), shop.config.anchor).select(
         "goods_id",
@@ -50,8 +50,9 @@ def keep_listing_dates(
         listing_date().alias("open_date"),
         F.col("data_date").alias("last_date"),
         F.lit(1).alias("activity_rows"),
+        bucket_of("goods_id"),
     )
-    return [fold_into(rows, table_dir, "bucket", combine, combine, every)]
+    return [fold_into(rows, table_dir, "bucket", combine, every)]
 
 
 def keep_sales_activity_match(
@@ -66,12 +67,10 @@ def keep_sales_activity_match(
     products = shop.relation.where("goods_id IS NOT NULL")
     sums = [F.sum(name).alias(name) for name in ("units", "goods_click", "sales_uv")]
 
-    def reduce(batch: DataFrame) -> DataFrame:
+    def prepare(batch: DataFrame) -> DataFrame:
         per_sku = batch.where("sku_id IS NOT NULL").groupBy("sku_id", *day).agg(total("units"))
-        both = batch.where("goods_id IS NOT NULL").unionByName(
-            per_sku.join(products, "sku_id"), allowMissingColumns=True
-        )
-        return both.groupBy("goods_id", *day).agg(*sums)
+        mapped = join_reduced(per_sku, products, "sku_id")
+        return batch.where("goods_id IS NOT NULL").unionByName(mapped, allowMissingColumns=True)
 
     def combine(rows: DataFrame) -> DataFrame:
         status = """CASE
@@ -88,4 +87,4 @@ def keep_sales_activity_match(
         "goods_id", *day, "nvl(goods_click, 0) AS goods_click", "nvl(sales_uv, 0) AS sales_uv"
     )
     feeds = sold.unionByName(visited, allowMissingColumns=True)
-    return [fold_into(feeds, table_dir, "own_week", reduce, combine, every)]
+    return [fold_into(feeds, table_dir, "own_week", combine, every, prepare)]

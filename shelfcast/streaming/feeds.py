@@ -35,8 +35,8 @@ def read_feed(
 
 
 def bucket_of(key: str) -> Column:
-    """The partition that a key is stored in."""
-    return F.expr(f"CAST(pmod(xxhash64({key}), {BUCKETS}) AS INT)")
+    """The `bucket` partition that a key is stored in."""
+    return F.expr(f"CAST(pmod(xxhash64({key}), {BUCKETS}) AS INT) AS bucket")
 
 
 def append_to(stream: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
@@ -48,15 +48,15 @@ def fold_into(
     stream: DataFrame,
     table_dir: str,
     partition_by: str,
-    reduce: Callable[[DataFrame], DataFrame],
     combine: Combine,
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """`reduce` each micro-batch to changes, and `combine` those with the rows stored so far."""
+    """`prepare` each micro-batch, and `combine` it with the stored rows of its partitions."""
     table = UpsertTable(stream.sparkSession, table_dir, partition_by)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(f"batch-{batch_id}", reduce(batch), combine)
+        table.upsert(f"batch-{batch_id}", prepare(batch), table.partitions_of(batch), combine)
 
     return _start(stream.writeStream.foreachBatch(fold), table_dir, every)
 

@@ -43,14 +43,6 @@ def keep_weekly_sales(
 ) -> list[StreamingQuery]:
     """Keep rows, units and the mean selling price per SKU and week."""
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("sku_id", "own_week").agg(
-            F.count("*").alias("sale_rows"),
-            total("goods_num", "units"),
-            total_money("goods_price").alias("price_total"),
-            F.count("goods_price").alias("price_rows"),
-        )
-
     def combine(rows: DataFrame) -> DataFrame:
         sums = rows.groupBy("sku_id", "own_week").agg(
             *map(total, ("sale_rows", "units", "price_rows")),
@@ -58,9 +50,15 @@ def keep_weekly_sales(
         )
         return sums.withColumn("goods_price", mean_price("price_total", "price_rows"))
 
-    rows = dated(parse_prices(tag_weeks(sales, shop.config.anchor)), "sku_id")
-    needed = rows.select("sku_id", "own_week", "goods_num", "goods_price")
-    return [fold_into(needed, table_dir, "own_week", reduce, combine, every)]
+    rows = dated(parse_prices(tag_weeks(sales, shop.config.anchor)), "sku_id").selectExpr(
+        "sku_id",
+        "own_week",
+        "1 AS sale_rows",
+        "goods_num AS units",
+        "INT(goods_price IS NOT NULL) AS price_rows",
+        "goods_price AS price_total",
+    )
+    return [fold_into(rows, table_dir, "own_week", combine, every)]
 
 
 def keep_rule_forecast(
@@ -72,10 +70,10 @@ def keep_rule_forecast(
     history being read again.
     """
     config, weeks = shop.config, shop.config.series_weeks
+    bucket = bucket_of("sku_id")
 
-    def reduce(batch: DataFrame) -> DataFrame:
-        series = sales_series(batch, range(weeks))
-        return series.select("sku_id", "sales", bucket_of("sku_id").alias("bucket"))
+    def prepare(batch: DataFrame) -> DataFrame:
+        return sales_series(batch, range(weeks)).select("sku_id", "sales", bucket)
 
     def combine(rows: DataFrame) -> DataFrame:
         targets = (
@@ -93,6 +91,8 @@ def keep_rule_forecast(
         "sku_id", "goods_season", "true AS is_target", "CAST(NULL AS ARRAY<BIGINT>) AS sales"
     )
     table = UpsertTable(shop.spark, table_dir, "bucket")
-    table.upsert("targets", unsold.withColumn("bucket", bucket_of("sku_id")), combine)
-    needed = tag_weeks(sales, config.anchor).select("sku_id", "data_date", "own_week", "goods_num")
-    return [fold_into(needed, table_dir, "bucket", reduce, combine, every)]
+    table.upsert("targets", unsold.select("*", bucket), F.lit(True), combine)
+    rows = tag_weeks(sales, config.anchor).select(
+        "sku_id", "data_date", "own_week", "goods_num", bucket
+    )
+    return [fold_into(rows, table_dir, "bucket", combine, every, prepare)]

@@ -20,7 +20,8 @@ def add(spark, folder, update_id, *rows):
         return both.groupBy("part", "key").agg(F.sum("amount").alias("amount"))
 
     changes = small_table(spark, rows, "part int, key string, amount bigint")
-    UpsertTable(spark, str(folder), "part").upsert(update_id, changes, combine)
+    table = UpsertTable(spark, str(folder), "part")
+    table.upsert(update_id, changes, table.partitions_of(changes), combine)
 
 
 def amounts(spark, folder):
