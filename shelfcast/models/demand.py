@@ -2,48 +2,76 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.config import TreeSettings
+from shelfcast.errors import InputError
 from shelfcast.models.training import training_layout
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.storage import Location
 from shelfcast.sources.tables import small_table
 
-# MLlib's trees reject missing values. One below every real value can be split off like any other.
-MISSING = -1e18
-# MLlib splits at quantiles, which lumps the best sellers together, unless an input has few enough
-# values to try them all. So amounts above 1 are snapped to a geometric grid with this many steps.
-STEPS_PER_DOUBLING = 8
+_ENCODING = "inputs.json"
+
+
+@dataclass(frozen=True)
+class InputEncoding:
+    """How input columns become the vector that the trees see, in training and in scoring alike.
+
+    missing: stands in for null, which MLlib rejects. It lies below every real value, so a tree can
+        split it off.
+    steps_per_doubling: amounts above 1 are snapped to a geometric grid. MLlib splits at quantiles,
+        which lumps the best sellers together, unless an input has few enough values to try all.
+    """
+
+    columns: list[str]
+    missing: float = -1e18
+    steps_per_doubling: int = 8
+
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        steps = self.steps_per_doubling
+        snapped = f"signum(x) * pow(2, rint({steps} * log2(abs(x))) / {steps})"
+        encoded = f"IF(abs(x) > 1, {snapped}, coalesce(x, {self.missing!r}D))"
+        values = F.expr(f"transform(array({', '.join(self.columns)}), x -> {encoded})")
+        return rows.withColumn("features", array_to_vector(values))
 
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted pipeline that prepares the inputs, assembles them in order and applies the trees."""
+    """Fitted trees, with the names, order and encoding of their inputs."""
 
-    pipeline: PipelineModel
+    encoding: InputEncoding
+    trees: GBTRegressionModel
 
     @classmethod
     def load(cls, path: str) -> DemandModel:
-        return cls(PipelineModel.load(path))
+        folder = Location(SparkSession.active(), path)
+        if not (folder / _ENCODING).exists():
+            raise InputError(f"{path} holds no completely written model")
+        encoding = InputEncoding(**json.loads((folder / _ENCODING).first_line()))
+        return cls(encoding, GBTRegressionModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the trees together with the input names, their order and the null handling."""
-        self.pipeline.write().overwrite().save(path)
+        """Replace the model at `path`. The encoding goes last, and marks the model as complete."""
+        self.trees.write().overwrite().save(path)
+        folder = Location(SparkSession.active(), path)
+        (folder / _ENCODING).write_line(json.dumps(asdict(self.encoding)))
 
     @property
     def inputs(self) -> list[str]:
-        return [name.removeprefix("prepared_") for name in self.pipeline.stages[1].getInputCols()]
+        return self.encoding.columns
 
     @property
     def importances(self) -> dict[str, float]:
         """Each input's share of the squared error that all splits remove."""
-        return dict(zip(self.inputs, self._trees.featureImportances.toArray().tolist()))
+        return dict(zip(self.inputs, self.trees.featureImportances.toArray().tolist()))
 
     def feature_importances(self) -> DataFrame:
         """The importances as a table, in input order."""
@@ -54,16 +82,12 @@ class DemandModel:
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the model's value for every row, also for those with null inputs."""
-        return self.pipeline.transform(rows).selectExpr(*rows.columns, f"tree_sum AS {name}")
+        scored = self.trees.transform(self.encoding.with_features(rows))
+        return scored.selectExpr(*rows.columns, f"tree_sum AS {name}")
 
     def error_by_tree_count(self, rows: DataFrame, loss: str) -> list[float]:
         """The mean 'squared' or 'absolute' error against `label` of the first 1, 2, ... trees."""
-        assembled = PipelineModel(self.pipeline.stages[:-1]).transform(rows)
-        return list(self._trees.evaluateEachIteration(assembled, loss))
-
-    @property
-    def _trees(self) -> GBTRegressionModel:
-        return self.pipeline.stages[-1]
+        return list(self.trees.evaluateEachIteration(self.encoding.with_features(rows), loss))
 
 
 def labelled_rows(features: DataFrame) -> DataFrame:
@@ -75,12 +99,7 @@ def fit_demand_model(
     labelled: DataFrame, inputs: Sequence[str], settings: TreeSettings
 ) -> DemandModel:
     """Learn `label` from the `inputs` under squared loss. `labelled` should be materialized."""
-    prepared = {f"prepared_{name}": _prepared_sql(name) for name in inputs}
-    columns = ", ".join(f"{value} AS {name}" for name, value in prepared.items())
-    preparation = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-        VectorAssembler(inputCols=list(prepared), outputCol="features"),
-    ]
+    encoding = InputEncoding(list(inputs))
     learner = GBTRegressor(
         predictionCol="tree_sum",
         lossType="squared",
@@ -91,12 +110,5 @@ def fit_demand_model(
         stepSize=settings.learning_rate / 2,
         seed=settings.seed,
     )
-    rows = training_layout(labelled.select("sku_id", "label", *inputs), "sku_id")
-    trees = learner.fit(PipelineModel(preparation).transform(rows))
-    return DemandModel(PipelineModel([*preparation, trees]))
-
-
-def _prepared_sql(name: str) -> str:
-    step = f"rint({STEPS_PER_DOUBLING} * log2(abs({name})))"
-    snapped = f"signum({name}) * pow(2, {step} / {STEPS_PER_DOUBLING})"
-    return f"IF(abs({name}) > 1, {snapped}, coalesce({name}, {MISSING!r}D))"
+    rows = training_layout(labelled.selectExpr("sku_id", "label", *inputs), "sku_id")
+    return DemandModel(encoding, learner.fit(encoding.with_features(rows)))

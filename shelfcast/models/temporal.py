@@ -9,6 +9,7 @@ from shelfcast.models.demand import DemandModel, fit_demand_model, labelled_rows
 from shelfcast.plans.base import base_snapshots
 from shelfcast.plans.features import model_features, model_inputs
 from shelfcast.shop import Shop
+from shelfcast.sources.scratch import materialize
 
 
 def model_backtest(shop: Shop) -> DataFrame:
@@ -21,7 +22,8 @@ def model_backtest(shop: Shop) -> DataFrame:
     sold = base.where("sales IS NOT NULL")
     outcomes = sold.selectExpr("*", "latest_units AS actual", "sales[0] AS naive")
     scoring = model_features(outcomes, [then.score], then, carry=["actual", "naive"])
-    return model.predict(scoring).select("sku_id", "actual", "naive", "prediction")
+    predicted = model.predict(materialize(scoring, "scoring"))
+    return predicted.select("sku_id", "actual", "naive", "prediction")
 
 
 def direct_horizon_forecast(shop: Shop) -> DataFrame:
@@ -38,7 +40,8 @@ def direct_horizon_forecast(shop: Shop) -> DataFrame:
         return fit_demand_model(training, model_inputs(config), config.model), training.count()
 
     fitted = map_concurrently(shop.spark, fit, zip(leads, past))
-    rows, horizons = model_features(present, [config.score], config), []
+    rows = materialize(model_features(present, [config.score], config), "scoring")
+    horizons = []
     for horizon, (lead, (model, training_rows)) in enumerate(zip(leads, fitted), start=1):
         rows = model.predict(rows, f"forecast_{horizon}")
         horizons.append(

@@ -1,33 +1,20 @@
-"""Mean prices per SKU.
-
-Reading price text exactly is the dearest step per sale row, and a SKU repeats its few prices over
-and over. So rows are first merged into price points, and only those are parsed.
-"""
+"""Mean prices per SKU."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.functions.aggregates import named, total
+from shelfcast.functions.aggregates import named
 from shelfcast.functions.prices import mean_price, price_discount
-from shelfcast.operators.facts import parse_prices
-from shelfcast.schemas import LIST_PRICE, PRICES, SELLING_PRICE
-
-
-def price_points(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """One row per SKU, further `keys` and pair of price texts, with its units and `sale_rows`."""
-    points = sales.groupBy("sku_id", *keys, *PRICES)
-    return points.agg(total("goods_num"), F.count("*").alias("sale_rows"))
+from shelfcast.schemas import LIST_PRICE, SELLING_PRICE
 
 
 def price_aggregates(known: str = "true") -> dict[str, Column]:
-    """Aggregates over parsed price points that satisfy `known`: both mean prices and the discount.
+    """Aggregates over the sale rows that satisfy `known`: both mean prices and the discount.
 
-    Every sale row with a readable price counts once, whatever its units.
+    Every row with a readable price counts once, whatever its units.
     """
 
     def total_and_rows(price: str) -> tuple[str, str]:
-        counted = f"FILTER (WHERE {known} AND {price} IS NOT NULL)"
-        return f"sum({price} * sale_rows) {counted}", f"sum(sale_rows) {counted}"
+        return f"sum({price}) FILTER (WHERE {known})", f"count({price}) FILTER (WHERE {known})"
 
     listed, sold = total_and_rows(LIST_PRICE), total_and_rows(SELLING_PRICE)
     return {
@@ -37,7 +24,6 @@ def price_aggregates(known: str = "true") -> dict[str, Column]:
     }
 
 
-def mean_prices(raw_sales: DataFrame) -> DataFrame:
+def mean_prices(sales: DataFrame) -> DataFrame:
     """Each SKU's mean list price, mean selling price and their difference, over all its rows."""
-    points = parse_prices(price_points(raw_sales.where("sku_id IS NOT NULL")))
-    return points.groupBy("sku_id").agg(*named(price_aggregates()))
+    return sales.where("sku_id IS NOT NULL").groupBy("sku_id").agg(*named(price_aggregates()))

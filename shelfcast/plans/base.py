@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import named, total
 from shelfcast.functions.dates import listing_date
 from shelfcast.operators.catalog import enrich_targets
-from shelfcast.operators.facts import parse_prices, price_faults, tag_weeks
+from shelfcast.operators.facts import parse_prices, tag_weeks
 from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.listing import first_row, from_first_row, listing_dates, with_listing_ages
-from shelfcast.operators.prices import price_aggregates, price_points
+from shelfcast.operators.prices import price_aggregates
 from shelfcast.operators.weekly import activity_series, sales_series, weekly_series
-from shelfcast.schemas import ACTIVITY_COUNTS, LIST_PRICE, PRODUCT_ATTRIBUTES, SELLING_PRICE
+from shelfcast.schemas import ACTIVITY_COUNTS, LIST_PRICE, PRICES, PRODUCT_ATTRIBUTES, SELLING_PRICE
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
 
@@ -88,8 +88,7 @@ def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFra
         for name, aggregate in _sales_aggregates(weeks, known).items():
             per_sku[f"{name}_{at}"] = aggregate
         per_product[f"open_date_{at}"] = from_first_row(listing_date(), known)
-    points = _weekly_price_points(shop, max(back or 0 for back in weeks_back))
-    by_sku = parse_prices(points).groupBy("sku_id").agg(*named(per_sku))
+    by_sku = shop.sales.groupBy("sku_id").agg(*named(per_sku))
     by_goods = shop.activity.groupBy("goods_id").agg(*named(per_product))
     stored = materialize(_targets_with(shop, by_sku, by_goods), "snapshots")
     return [
@@ -102,29 +101,26 @@ def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFra
     ]
 
 
-def sku_summary(shop: Shop, with_faults: bool = False) -> DataFrame:
+def sku_summary(shop: Shop) -> DataFrame:
     """Weekly `sales` and mean prices per `sku_id` in the sales, null included.
 
-    `with_faults` adds the numbers of `rows`, `missing_prices` and `unreadable_prices`.
+    It also counts the SKU's `rows`, `missing_prices` and `unreadable_prices`.
     """
-    faults = {"rows": F.lit(1), **price_faults()} if with_faults else {}
+    null_prices = " + ".join(f"INT({price} IS NULL)" for price in PRICES)
     return (
-        parse_prices(_weekly_price_points(shop).withColumns(faults))
+        tag_weeks(shop.raw_sales, shop.config.anchor)
+        .withColumn("missing_prices", F.expr(null_prices))
+        .transform(parse_prices)
         .groupBy("sku_id")
         .agg(
             *named(_sales_aggregates(range(shop.config.series_weeks))),
-            *(total(f"{name} * sale_rows", name) for name in faults),
+            F.count("*").alias("rows"),
+            total("missing_prices"),
+            total(f"{null_prices} - missing_prices", "unreadable_prices"),
         )
     )
 
 
-def _weekly_price_points(shop: Shop, weeks_back: int = 0) -> DataFrame:
-    """The price points of each week of the series; the weeks before and after count as one each."""
-    beyond = shop.config.series_weeks + weeks_back
-    week = f"IF(own_week IS NULL, NULL, least(greatest(own_week, -1), {beyond})) AS own_week"
-    return price_points(tag_weeks(shop.raw_sales, shop.config.anchor), F.expr(week))
-
-
 def _sales_aggregates(weeks: Sequence[int], known: str = "true") -> dict[str, Column]:
     return {"sales": weekly_series("goods_num", weeks, known), **price_aggregates(known)}
 

@@ -107,7 +107,7 @@ def load_model(output_dir: str) -> DemandModel:
 def score_targets(base: DataFrame, model: DemandModel, config: ForecastConfig) -> DataFrame:
     """Apply the model to the scoring frame, adjust for season and spread over the weeks."""
     scoring = model_features(base, [config.score], config, carry=["goods_season"])
-    return weekly_forecast(model.predict(scoring), "prediction", config)
+    return weekly_forecast(model.predict(materialize(scoring, "scoring")), "prediction", config)
 
 
 def export_forecast(forecast: DataFrame, path: str, config: ForecastConfig) -> None:

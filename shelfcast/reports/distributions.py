@@ -13,7 +13,6 @@ from shelfcast.functions.aggregates import total
 from shelfcast.operators.bitmaps import marked_periods, selling_bitmaps, with_window_bits
 from shelfcast.operators.facts import dated, parse_prices
 from shelfcast.operators.joins import join_reduced
-from shelfcast.operators.prices import price_points
 from shelfcast.operators.ranks import weighted_percentiles, with_average_rank
 from shelfcast.schemas import LIST_PRICE, PRICES, SELLING_PRICE
 from shelfcast.shop import Shop
@@ -33,8 +32,9 @@ def selling_skus(shop: Shop, window_weeks: int = 8) -> DataFrame:
 
 def price_quantiles(shop: Shop, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
     """Percentiles of the selling price and of the discount over a top category's sale rows."""
+    per_sku = shop.raw_sales.groupBy("sku_id", *PRICES).agg(F.count("*").alias("sale_rows"))
     points = (
-        _with_top_category(price_points(shop.raw_sales), shop)
+        _with_top_category(per_sku, shop)
         .groupBy("cat_level1_id", *PRICES)
         .agg(total("sale_rows"))
     )

@@ -159,7 +159,7 @@ def test_grid_search_scores_every_labelled_row_and_stores_the_best(spark, odd_di
     labelled = features.model_features(spark, odd_dir).where("label IS NOT NULL").count()
     assert list(grid.scored_rows) == [labelled] * 6
     assert (grid.mae <= grid.rmse).all()
-    assert load_model(str(tmp_path)).pipeline.stages[-1].getNumTrees == grid.trees[grid.best].item()
+    assert load_model(str(tmp_path)).trees.getNumTrees == grid.trees[grid.best].item()
 
 
 def test_a_fold_is_predicted_without_its_own_labels(planted):
