@@ -19,6 +19,7 @@ from shelfcast.queries import features, forecasts, history, models, reports
 from shelfcast.schemas import ACTIVITY, SALES, Table
 from shelfcast.session import build_session
 from shelfcast.shop import Shop
+from shelfcast.sources.storage import Location
 from shelfcast.streaming import activity, sales
 from shelfcast.streaming.feeds import await_all, read_feed
 
@@ -62,8 +63,9 @@ def score(shop: Shop, options: argparse.Namespace) -> None:
 
 def query(shop: Shop, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
+    path = (Location(shop.spark, options.output) / f"{options.name}.parquet").as_output()
     result = QUERIES[options.name](shop.spark, options.input, shop.config)
-    result.write.mode("overwrite").parquet(f"{options.output}/{options.name}.parquet")
+    result.write.mode("overwrite").parquet(path)
 
 
 def merge(shop: Shop, options: argparse.Namespace) -> None:

@@ -2,4 +2,4 @@
 
 
 class InputError(ValueError):
-    """The input cannot be used as it is: missing, half written, or rejected by a strict run."""
+    """What a job was given cannot be used: missing, half written, malformed or in the way."""

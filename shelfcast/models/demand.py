@@ -19,6 +19,7 @@ from shelfcast.sources.storage import Location
 from shelfcast.sources.tables import small_table
 
 _ENCODING = "inputs.json"
+_MLLIB_FOLDERS = ("data", "metadata", "treesMetadata")
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ class DemandModel:
 
     def save(self, path: str) -> None:
         """Replace the model at `path`. The encoding goes last, and marks the model as complete."""
-        self.trees.write().overwrite().save(path)
         folder = Location(SparkSession.active(), path)
+        self.trees.write().overwrite().save(folder.as_output(_ENCODING, *_MLLIB_FOLDERS))
         (folder / _ENCODING).write_line(json.dumps(asdict(self.encoding)))
 
     @property

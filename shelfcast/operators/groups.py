@@ -19,17 +19,21 @@ from shelfcast.operators.reshape import stack_arrays
 LEVEL_KEYS = {"goods": "goods_id", "cat1": "cat_level1_id", "path": "cat_path", "brand": "brand_id"}
 
 
-def group_totals(windows: DataFrame, levels: Sequence[str], config: ForecastConfig) -> DataFrame:
+def group_totals(
+    windows: DataFrame, levels: Sequence[str], config: ForecastConfig, onto: DataFrame | None = None
+) -> DataFrame:
     """Add `<level>_sales_win`: the recent sales of all rows with the same frame and level key.
 
     Null sales add 0, and a null key gives nulls. `<level>_skus` counts the rows that have sales.
-    The product level also adds up `click_win`, if present, as `goods_click_win`.
+    The product level also adds up `click_win`, if present, as `goods_click_win`. The totals can be
+    put `onto` a costlier version of the same rows, which is then computed only once.
     """
 
     def summed(array: str) -> Column:
         return elementwise(f"coalesce(sum({array}[{{i}}]), 0)", config.lags)
 
-    joined, columns = windows, {}
+    joined = windows if onto is None else onto
+    columns = {}
     for level in levels:
         keys = ["frame", LEVEL_KEYS[level]]
         sums = [

@@ -44,10 +44,16 @@ def sales_windows(base: DataFrame, frames: Sequence[Frame], config: ForecastConf
 
 def feature_table(base: DataFrame, frame: Frame, config: ForecastConfig) -> DataFrame:
     """Every feature of one frame, with an array per family. `base` should be materialized."""
-    windows = per_sku.click_lags(sales_windows(base, [frame], config), config)
-    totals = groups.group_totals(windows, list(groups.LEVEL_KEYS), config)
-    ranked = totals.join(groups.group_rank_arrays(windows, "path", config), ["sku_id", "frame"])
-    compared = groups.group_deviation(groups.group_shares(ranked, config), "path", config)
+
+    def windows_of(rows: DataFrame) -> DataFrame:
+        return per_sku.click_lags(sales_windows(rows, [frame], config), config)
+
+    windows = windows_of(base)
+    # Ranks come back through a shuffle, so they join the base rows before those grow wide.
+    ranks = groups.group_rank_arrays(windows, "path", config).drop("frame")
+    ranked = windows_of(join_reduced(base, ranks, "sku_id"))
+    totals = groups.group_totals(windows, list(groups.LEVEL_KEYS), config, onto=ranked)
+    compared = groups.group_deviation(groups.group_shares(totals, config), "path", config)
     label = [] if frame.label_week is None else ["label"]
     return per_sku.history_mean_median(compared, config).select(
         *_IDENTITY, *PRICE_COLUMNS, "onsale", *label, *_FEATURES

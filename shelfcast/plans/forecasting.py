@@ -78,7 +78,7 @@ def export_rule_forecast(shop: Shop, output_dir: str) -> str:
 
 def store_base_table(shop: Shop, output_dir: str) -> tuple[DataFrame, Counts]:
     """Write the base table with one column per series and week. Returns it and the price counts."""
-    summary = materialize(sku_summary(shop, with_faults=True), "skus")
+    summary = materialize(sku_summary(shop), "skus")
     faults = {name: summary[name] for name in ("rows", "missing_prices", "unreadable_prices")}
     counts = count_values("sales", summary, faults, shop.config.inputs.strict)
     base = materialize(base_table(shop, summary), "base")

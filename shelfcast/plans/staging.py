@@ -13,6 +13,7 @@ from shelfcast.plans.checks import Counts, write_counting
 from shelfcast.schemas import STAGED_ACTIVITY, STAGED_SALES, Table
 from shelfcast.shop import Shop
 from shelfcast.sources.staged import read_staged, stage_table
+from shelfcast.sources.storage import Location
 
 TYPED_SALES = "typed_sales"
 
@@ -47,7 +48,7 @@ def load_staged_sales(
     spark: SparkSession, staged_dir: str, output_dir: str, config: ForecastConfig = DEFAULTS
 ) -> tuple[DataFrame, Counts]:
     """Load staged sales into Parquet with numeric prices. Returns them and the price counts."""
-    path = f"{output_dir}/{TYPED_SALES}"
+    path = (Location(spark, output_dir) / TYPED_SALES).as_output()
 
     def write(staged: DataFrame) -> None:
         parse_prices(tag_weeks(staged, config.anchor)).write.mode("overwrite").parquet(path)

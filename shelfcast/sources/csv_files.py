@@ -47,7 +47,7 @@ def csv_scan(spark: SparkSession, path: str, table: Table, multiline: bool = Fal
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headered part files, replacing an earlier or unfinished output."""
     writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    writer.mode("overwrite").csv(Location(rows.sparkSession, path).as_output())
 
 
 def read_written_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:

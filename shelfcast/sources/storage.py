@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from shelfcast.errors import InputError
+
 
 class Location:
     """A file or folder, given as a path or URI. `location / name` is a child of it."""
@@ -60,6 +62,13 @@ class Location:
         with closing(self._fs.create(self._path, True)) as stream:
             stream.write(bytearray(f"{line}\n".encode()))
 
+    def as_output(self, *own_names: str) -> str:
+        """This path, for Spark to write over, unless it holds anything but an earlier output."""
+        others = [name for name in self.child_names() if not name.startswith(("part-", "_", "."))]
+        if foreign := [name for name in others if name not in own_names]:
+            raise InputError(f"will not replace {self}: {foreign[0]} is no output of this job")
+        return self.path
+
     def new_child(self, name: str) -> OwnedFolder:
         """Create a folder that did not exist before, which the caller may therefore remove."""
         return OwnedFolder(self.spark, (self / name).path)

@@ -108,6 +108,14 @@ def test_a_stored_model_forecasts_the_same_without_training(spark, run, output,
     assert_same_rows(rescored, run.forecast)
 
 
+def test_a_stored_model_can_be_replaced_and_a_missing_one_is_refused(run, tmp_path):
+    with pytest.raises(InputError, match="no completely written model"):
+        forecasting.load_model(str(tmp_path))
+    for _ in range(2):
+        forecasting.store_model(run.model, str(tmp_path))
+    assert forecasting.load_model(str(tmp_path)).importances == run.model.importances
+
+
 def test_a_restart_without_staged_activity_is_refused(spark, csv_dir, tmp_path):
     shop = Shop.open(spark, csv_dir, FEW_TREES)
     staging.prepare_sales(shop, str(tmp_path))

@@ -13,7 +13,7 @@ from shelfcast import InputError, InputRules, Shop
 from shelfcast.config import DEFAULTS
 from shelfcast.queries import history
 from shelfcast.schemas import ACTIVITY, RELATION, SALES, Table
-from shelfcast.sources.csv_files import csv_scan
+from shelfcast.sources.csv_files import csv_scan, write_csv
 from shelfcast.sources.scratch import ensure_checkpoint_dir, materialize
 from shelfcast.sources.staged import MANIFEST, read_staged, stage_table
 from shelfcast.sources.storage import Location
@@ -119,6 +119,14 @@ def test_damaged_staged_files_are_refused(spark, tmp_path, damage):
         read_staged(spark, str(tmp_path), NOTES)
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(InputError, match="will not replace"):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
     stored = materialize(spark.range(5), "numbers")
     assert stored.count() == 5
