@@ -99,6 +99,8 @@ class ForecastConfig:
     )
     # Each forecast week as a multiple of the predicted weekly demand.
     horizon_factors: tuple[float, ...] = (1, 1.3, 1.7, 2.23125, 0.74375)
+    # 'csv' for staged facts that anything can read, 'parquet' for smaller and faster ones.
+    staging_format: str = "csv"
     model: TreeSettings = TreeSettings()
     inputs: InputRules = field(default_factory=InputRules)
 
@@ -107,6 +109,10 @@ class ForecastConfig:
             raise ValueError("the training and the scoring frame must be equally long")
         if self.train.label_week is None:
             raise ValueError("the training frame needs a label week")
+        if self.score.label_week is not None:
+            raise ValueError("the scoring frame takes no label week")
+        if self.staging_format not in ("csv", "parquet"):
+            raise ValueError("the staging format is 'csv' or 'parquet'")
 
     @property
     def frames(self) -> tuple[Frame, Frame]:

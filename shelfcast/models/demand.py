@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfcast.config import TreeSettings
 from shelfcast.errors import InputError
 from shelfcast.models.training import training_layout
-from shelfcast.sources.scratch import materialize
 from shelfcast.sources.storage import Location
 from shelfcast.sources.tables import small_table
 
@@ -92,8 +91,8 @@ class DemandModel:
 
 
 def labelled_rows(features: DataFrame) -> DataFrame:
-    """The rows that can be trained on, materialized."""
-    return materialize(features.where("label IS NOT NULL"), "training")
+    """The rows that can be trained on."""
+    return features.where("label IS NOT NULL")
 
 
 def fit_demand_model(

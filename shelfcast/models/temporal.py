@@ -17,13 +17,12 @@ def model_backtest(shop: Shop) -> DataFrame:
     weeks_back = shop.config.lead_weeks
     then = shop.config.moved_to(shop.config.week_end(weeks_back))
     (base,) = base_snapshots(shop, [weeks_back])
-    training = labelled_rows(model_features(base, [then.train], then))
-    model = fit_demand_model(training, model_inputs(then), then.model)
-    sold = base.where("sales IS NOT NULL")
-    outcomes = sold.selectExpr("*", "latest_units AS actual", "sales[0] AS naive")
-    scoring = model_features(outcomes, [then.score], then, carry=["actual", "naive"])
-    predicted = model.predict(materialize(scoring, "scoring"))
-    return predicted.select("sku_id", "actual", "naive", "prediction")
+    outcomes = base.selectExpr("*", "latest_units AS actual", "sales[0] AS naive")
+    sold = outcomes.where("sales IS NOT NULL")
+    features = materialize(model_features(sold, then.frames, then, ["actual", "naive"]), "features")
+    model = fit_demand_model(labelled_rows(features), model_inputs(then), then.model)
+    scoring = features.where(F.col("frame") == then.score.name)
+    return model.predict(scoring).select("sku_id", "actual", "naive", "prediction")
 
 
 def direct_horizon_forecast(shop: Shop) -> DataFrame:
@@ -36,7 +35,8 @@ def direct_horizon_forecast(shop: Shop) -> DataFrame:
         lead, base = snapshot
         then = config.moved_to(config.week_end(lead))
         features = model_features(base, [then.score], then, carry=["latest_units"])
-        training = labelled_rows(features.withColumn("label", F.expr("DOUBLE(latest_units)")))
+        labelled = labelled_rows(features.withColumn("label", F.expr("DOUBLE(latest_units)")))
+        training = materialize(labelled, "training")
         return fit_demand_model(training, model_inputs(config), config.model), training.count()
 
     fitted = map_concurrently(shop.spark, fit, zip(leads, past))

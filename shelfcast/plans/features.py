@@ -10,6 +10,7 @@ from shelfcast.operators import groups
 from shelfcast.operators.joins import join_reduced
 from shelfcast.plans.base import PRICE_COLUMNS
 from shelfcast.schemas import ACTIVITY_COUNTS
+from shelfcast.sources.scratch import materialize
 
 # The demand model's inputs: single values, and families with one value per window.
 MODEL_SINGLES = ("decay_score", "mean_sale", "median_sale", "goods_price", "discount", "onsale")
@@ -87,6 +88,14 @@ def model_features(
     )
 
 
+def stored_features(
+    base: DataFrame, frames: Sequence[Frame], config: ForecastConfig, with_activity: bool = False
+) -> DataFrame:
+    """The `model_features` with product and season, materialized for training and scoring."""
+    features = model_features(base, frames, config, ["goods_id", "goods_season"], with_activity)
+    return materialize(features, "features")
+
+
 def _input_sources(config: ForecastConfig, with_activity: bool) -> dict[str, str]:
     sources = {name: name for name in MODEL_SINGLES}
     for families in [MODEL_FAMILIES, ACTIVITY_FAMILIES] if with_activity else [MODEL_FAMILIES]:

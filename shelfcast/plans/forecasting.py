@@ -11,7 +11,7 @@ from shelfcast.operators.horizons import rule_forecast, weekly_forecast
 from shelfcast.operators.reshape import spread_arrays
 from shelfcast.plans.base import base_table, model_base, sales_base, sku_summary
 from shelfcast.plans.checks import Counts, count_values
-from shelfcast.plans.features import model_features, model_inputs
+from shelfcast.plans.features import model_inputs, stored_features
 from shelfcast.plans.staging import prepare_facts, staged_shop
 from shelfcast.schemas import Table
 from shelfcast.shop import Shop
@@ -55,16 +55,19 @@ def forecast_from_staged(shop: Shop, staged_dir: str, output_dir: str) -> Foreca
     is also how a run that stopped after staging is finished.
     """
     base, prices = store_base_table(staged_shop(shop, staged_dir), output_dir)
-    model = train_model(base, shop.config)
+    features = stored_features(base, shop.config.frames, shop.config)
+    model = train_model(features, shop.config)
     store_model(model, output_dir)
-    forecast = score_targets(base, model, shop.config)
+    forecast = score_targets(features, model, shop.config)
     export_forecast(forecast, f"{output_dir}/{FORECAST}", shop.config)
     return ForecastRun(forecast, model, {BASE_TABLE: prices})
 
 
 def forecast_with_stored_model(shop: Shop, model_dir: str, output_dir: str) -> DataFrame:
     """Forecast from fresh data with the model that an earlier run left in `model_dir`."""
-    forecast = score_targets(model_base(shop), load_model(model_dir), shop.config)
+    model = load_model(model_dir)
+    features = stored_features(model_base(shop), [shop.config.score], shop.config)
+    forecast = score_targets(features, model, shop.config)
     export_forecast(forecast, f"{output_dir}/{FORECAST}", shop.config)
     return forecast
 
@@ -86,10 +89,9 @@ def store_base_table(shop: Shop, output_dir: str) -> tuple[DataFrame, Counts]:
     return base, counts
 
 
-def train_model(base: DataFrame, config: ForecastConfig) -> DemandModel:
-    """Fit the demand model on the training frame of a materialized base table."""
-    training = labelled_rows(model_features(base, [config.train], config))
-    return fit_demand_model(training, model_inputs(config), config.model)
+def train_model(features: DataFrame, config: ForecastConfig) -> DemandModel:
+    """Fit the demand model on the labelled rows of stored features."""
+    return fit_demand_model(labelled_rows(features), model_inputs(config), config.model)
 
 
 def store_model(model: DemandModel, output_dir: str) -> None:
@@ -104,10 +106,10 @@ def load_model(output_dir: str) -> DemandModel:
     return DemandModel.load(f"{output_dir}/{MODEL}")
 
 
-def score_targets(base: DataFrame, model: DemandModel, config: ForecastConfig) -> DataFrame:
+def score_targets(features: DataFrame, model: DemandModel, config: ForecastConfig) -> DataFrame:
     """Apply the model to the scoring frame, adjust for season and spread over the weeks."""
-    scoring = model_features(base, [config.score], config, carry=["goods_season"])
-    return weekly_forecast(model.predict(materialize(scoring, "scoring")), "prediction", config)
+    scoring = features.where(features["frame"] == config.score.name)
+    return weekly_forecast(model.predict(scoring), "prediction", config)
 
 
 def export_forecast(forecast: DataFrame, path: str, config: ForecastConfig) -> None:

@@ -1,6 +1,4 @@
-"""First half of a run: tag the raw facts with their weeks and stage them as CSV."""
-
-from functools import partial
+"""First half of a run: tag the raw facts with their weeks and stage them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from shelfcast.operators.facts import date_faults, parse_prices, price_faults, t
 from shelfcast.plans.checks import Counts, write_counting
 from shelfcast.schemas import STAGED_ACTIVITY, STAGED_SALES, Table
 from shelfcast.shop import Shop
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.staged import read_staged, stage_table
 from shelfcast.sources.storage import Location
 
@@ -25,8 +24,9 @@ def prepare_sales(shop: Shop, output_dir: str) -> Counts:
 
 def prepare_activity(shop: Shop, output_dir: str) -> Counts:
     """Stage the activity of the products that own a target SKU. Returns its date counts."""
-    kept = target_activity(shop.activity, target_goods(shop.targets, shop.relation))
-    return _stage(kept, STAGED_ACTIVITY, shop, output_dir)
+    # Once its size is known, a short list of products spares the activity rows their shuffle.
+    goods = materialize(target_goods(shop.targets, shop.relation).select("goods_id"), "goods")
+    return _stage(target_activity(shop.activity, goods), STAGED_ACTIVITY, shop, output_dir)
 
 
 def prepare_facts(shop: Shop, output_dir: str) -> dict[str, Counts]:
@@ -60,6 +60,8 @@ def load_staged_sales(
 
 
 def _stage(tagged: DataFrame, table: Table, shop: Shop, output_dir: str) -> Counts:
-    write = partial(stage_table, folder=output_dir, table=table)
+    def write(rows: DataFrame) -> None:
+        stage_table(rows, output_dir, table, shop.config.staging_format)
+
     faults = {"rows": F.lit(1), **date_faults()}
     return write_counting(table.name, tagged, faults, shop.config.inputs.strict, write)

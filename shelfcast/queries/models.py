@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULTS
 from shelfcast.models import calibration, clusters, demand, ridge, temporal, validation
 from shelfcast.plans.base import base_table, model_base
-from shelfcast.plans.features import model_features, model_inputs
+from shelfcast.plans.features import model_inputs, stored_features
 from shelfcast.plans.forecasting import load_model, score_targets, store_model, train_model
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize, scratch_folder
@@ -24,14 +24,14 @@ def fit_demand_model(
     forecast accuracy. `model_backtest` measures that.
     """
     training = _training_rows(Shop.open(spark, data_dir, config))
-    model = demand.fit_demand_model(training, model_inputs(config), config.model)
-    stored = load_model(_store(spark, model, model_dir))
+    stored = load_model(_store(spark, train_model(training, config), model_dir))
     return stored.predict(training, "fitted").select("sku_id", "label", "fitted")
 
 
 def feature_importances(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """How much the demand model relies on each of its inputs."""
-    return train_model(model_base(Shop.open(spark, data_dir, config)), config).feature_importances()
+    training = _training_rows(Shop.open(spark, data_dir, config))
+    return train_model(training, config).feature_importances()
 
 
 def predict_demand(
@@ -41,9 +41,10 @@ def predict_demand(
 
     Without that folder, a model is first trained and stored for the purpose.
     """
-    base = model_base(Shop.open(spark, data_dir, config))
-    model = load_model(model_dir or _store(spark, train_model(base, config), None))
-    return score_targets(base, model, config).select("sku_id", "decay_score", "prediction")
+    frames = [config.score] if model_dir else config.frames
+    features = stored_features(model_base(Shop.open(spark, data_dir, config)), frames, config)
+    model = load_model(model_dir or _store(spark, train_model(features, config), None))
+    return score_targets(features, model, config).select("sku_id", "decay_score", "prediction")
 
 
 def model_backtest(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
@@ -100,9 +101,7 @@ def sales_shape_clusters(spark: SparkSession, data_dir: str, config=DEFAULTS) ->
 def _training_rows(shop: Shop, with_activity: bool = False) -> DataFrame:
     config = shop.config
     base = materialize(base_table(shop), "base") if with_activity else model_base(shop)
-    return demand.labelled_rows(
-        model_features(base, [config.train], config, ["goods_id"], with_activity)
-    )
+    return demand.labelled_rows(stored_features(base, [config.train], config, with_activity))
 
 
 def _store(spark: SparkSession, model: demand.DemandModel, model_dir: str | None) -> str:

@@ -1,4 +1,4 @@
-"""Staged CSV tables: the hand-over between runs, with a manifest that proves them whole."""
+"""Staged tables: the hand-over between runs, with a manifest that proves them whole."""
 
 import json
 
@@ -12,19 +12,26 @@ from shelfcast.sources.storage import Location
 MANIFEST = "_manifest.json"
 
 
-def stage_table(rows: DataFrame, folder: str, table: Table) -> None:
+def stage_table(rows: DataFrame, folder: str, table: Table, file_format: str = "csv") -> None:
     """Write the table's columns to `<folder>/<table name>`. The manifest goes last."""
     target = Location(rows.sparkSession, folder) / table.name
-    write_csv(rows.select(*table.columns), target.path)
-    (target / MANIFEST).write_line(json.dumps(_inventory(target)))
+    if file_format == "csv":
+        write_csv(rows.select(*table.columns), target.path)
+    else:
+        rows.select(*table.columns).write.save(target.as_output(), file_format, mode="overwrite")
+    (target / MANIFEST).write_line(json.dumps({"format": file_format, **_inventory(target)}))
 
 
 def read_staged(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a staged table, refusing one that is missing, unfinished or changed since."""
+    """Read a staged table, refusing one that is missing, unfinished or changed in size."""
     source = Location(spark, folder) / table.name
-    if _manifest(source) != _inventory(source):
+    manifest = _manifest(source)
+    file_format = manifest.pop("format")
+    if manifest != _inventory(source):
         raise InputError(f"{source} does not hold the files that were staged; stage it again")
-    return read_written_csv(spark, source.path, table)
+    if file_format == "csv":
+        return read_written_csv(spark, source.path, table)
+    return spark.read.load(source.path, file_format, table.ddl)
 
 
 def _inventory(folder: Location) -> dict[str, int]:
@@ -32,7 +39,7 @@ def _inventory(folder: Location) -> dict[str, int]:
     return {"files": len(sizes), "bytes": sum(sizes)}
 
 
-def _manifest(folder: Location) -> dict[str, int]:
+def _manifest(folder: Location) -> dict[str, int | str]:
     manifest = folder / MANIFEST
     try:
         return json.loads(manifest.first_line() if manifest.exists() else "")

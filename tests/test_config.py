@@ -42,6 +42,7 @@ def test_toml_overrides_only_what_it_names():
         ("anchr = 2018-01-01", "unknown setting"),
         ("train.decay_weights = [1, 2]", "per lag"),
         ("train.label_week = 7", "newer than the history"),
+        ("staging_format = 'xlsx'", "staging format"),
         ("score.offset = -1", "negative"),
         ("score.decay_weights = [0, 0, 0, 0, 0, 0, 0, 0]", "positive sum"),
         ("score = { week_factors = [1], decay_weights = [1] }", "equally long"),

@@ -108,6 +108,14 @@ def test_a_stored_model_forecasts_the_same_without_training(spark, run, output,
     assert_same_rows(rescored, run.forecast)
 
 
+def test_staging_as_parquet_gives_the_same_forecast(spark, run, csv_dir, tmp_path):
+    shop = Shop.open(spark, csv_dir, replace(FEW_TREES, staging_format="parquet"))
+    again = forecasting.demand_forecast(shop, str(tmp_path))
+    assert list((tmp_path / "staged_sales").glob("*.parquet"))
+    assert again.counts == run.counts
+    assert_same_rows(again.forecast, run.forecast)
+
+
 def test_a_stored_model_can_be_replaced_and_a_missing_one_is_refused(run, tmp_path):
     with pytest.raises(InputError, match="no completely written model"):
         forecasting.load_model(str(tmp_path))
