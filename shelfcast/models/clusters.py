@@ -16,7 +16,8 @@ from shelfcast.sources.scratch import materialize
 
 Centre = Sequence[float]
 
-_MAX_ITERATIONS = 60
+# A safety net: k-means stops as soon as its centres do.
+_MAX_ITERATIONS = 200
 # Squared distances below this are floating-point noise.
 _SAME_SHAPE = 1e-24
 
