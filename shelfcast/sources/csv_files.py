@@ -2,7 +2,7 @@
 
 import csv
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -62,10 +62,13 @@ def read_written_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def file_schema(header: tuple[str, ...], table: Table) -> str:
     """The schema that reads a file with this header. Compact dates are read as text first."""
     kinds = {**table.columns, **dict.fromkeys(_compact_dates(table), "string")}
-    return ", ".join(
-        f"{name} {kinds[name]}" if name in kinds else f"unused_{position} string"
-        for position, name in enumerate(header)
-    )
+    spellings = Counter(name.lower() for name in header)
+
+    def column(position: int, name: str) -> str:
+        usable = name in kinds or (name.isidentifier() and spellings[name.lower()] == 1)
+        return f"`{name}` {kinds.get(name, 'string')}" if usable else f"`{position}` string"
+
+    return ", ".join(column(position, name) for position, name in enumerate(header))
 
 
 def typed_columns(rows: DataFrame, table: Table) -> DataFrame:
