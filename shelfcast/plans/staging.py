@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.concurrency import map_concurrently
 from shelfcast.config import DEFAULTS, ForecastConfig
+from shelfcast.errors import InputError
 from shelfcast.operators.catalog import target_activity, target_goods
 from shelfcast.operators.facts import date_faults, parse_prices, price_faults, tag_weeks
 from shelfcast.plans.checks import Counts, write_counting
@@ -16,6 +17,8 @@ from shelfcast.sources.storage import Location
 
 TYPED_SALES = "typed_sales"
 
+_PROGRESS = "_staging"
+
 
 def prepare_sales(shop: Shop, output_dir: str) -> Counts:
     """Stage every sale row, with its prices still as text. Returns the date counts."""
@@ -32,12 +35,19 @@ def prepare_activity(shop: Shop, output_dir: str) -> Counts:
 def prepare_facts(shop: Shop, output_dir: str) -> dict[str, Counts]:
     """Stage both fact tables, side by side. Returns the counts of each."""
     jobs = {STAGED_SALES.name: prepare_sales, STAGED_ACTIVITY.name: prepare_activity}
+    # A stop in between could leave one table from this run beside one from the last, both whole.
+    progress = Location(shop.spark, output_dir) / _PROGRESS
+    progress.write_line("begun")
     counts = map_concurrently(shop.spark, lambda job: job(shop, output_dir), jobs.values())
+    progress.write_line("done")
     return dict(zip(jobs, counts))
 
 
 def staged_shop(shop: Shop, staged_dir: str) -> Shop:
     """The shop with the staged facts in place of the raw ones, which are then never opened."""
+    progress = Location(shop.spark, staged_dir) / _PROGRESS
+    if progress.exists() and progress.first_line() != "done":
+        raise InputError(f"the last staging run in {staged_dir} did not finish; stage again")
     return shop.replacing(
         goods_sale=read_staged(shop.spark, staged_dir, STAGED_SALES),
         goods_daily=read_staged(shop.spark, staged_dir, STAGED_ACTIVITY),

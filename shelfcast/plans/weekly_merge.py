@@ -14,7 +14,7 @@ from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.series import elementwise
 from shelfcast.operators.facts import tag_weeks
 from shelfcast.operators.weekly import daily_totals
-from shelfcast.sources.upsert import UpsertTable, read_stored
+from shelfcast.sources.upsert import UpsertTable, pin_meaning, read_stored
 
 _DAYS = range(7)
 
@@ -38,8 +38,9 @@ def merge_delivery(delivery: Delivery, table_dir: str, config: ForecastConfig =
     newest = (config.anchor - delivery.last_day).days
     oldest = (config.anchor - delivery.first_day).days
     covered = f"BETWEEN {newest} AND {oldest}"
-    table = UpsertTable(delivery.sales.sparkSession, table_dir, partition_by="own_week")
-    table.upsert(
+    spark = delivery.sales.sparkSession
+    pin_meaning(spark, table_dir, f"merged sales in weeks back from {config.anchor}")
+    UpsertTable(spark, table_dir, partition_by="own_week").upsert(
         delivery.name,
         changes=_delivered_weeks(delivery.sales, covered, config.anchor),
         reach=F.col("own_week").between(newest // 7, oldest // 7),

@@ -17,6 +17,8 @@ DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Types are declared, never inferred, so ISO dates can take Spark's faster default parser.
+    "preferDate": "false",
 }
 # Bounds the size of a part file, so that even a reader that cannot split files has many tasks.
 ROWS_PER_FILE = 2_000_000

@@ -14,6 +14,7 @@ Combine = Callable[[DataFrame], DataFrame]
 
 _SCHEMA = "_schema"
 _COMPLETE = "_complete"
+_MEANING = "_meaning"
 
 
 def read_stored(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +25,19 @@ def read_stored(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema((root / _SCHEMA).first_line()).parquet((root / "rows").path)
 
 
+def pin_meaning(spark: SparkSession, folder: str, meaning: str) -> None:
+    """Record what a long-lived table holds, and refuse to continue it as anything else.
+
+    Stored week numbers hold only for one anchor; rows added under another would mix in unnoticed.
+    """
+    record = Location(spark, folder) / _MEANING
+    pinned = record.first_line() if record.exists() else ""
+    if not pinned:
+        record.write_line(meaning)
+    elif pinned != meaning:
+        raise InputError(f"{folder} holds {pinned}, not {meaning}; start a new table")
+
+
 class UpsertTable:
     """A table that one writer at a time refreshes, rewriting only the partitions it touches.
 
@@ -47,7 +61,7 @@ class UpsertTable:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", update_id):
             raise ValueError(f"an update id is letters, digits, '-' and '_': {update_id!r}")
         self._finish_stopped_update()
-        if self._receipt(update_id).exists():
+        if self.has_applied(update_id):
             return
         if (self._root / _SCHEMA).exists():
             stored = read_stored(self._spark, self._root.path).where(reach)
@@ -57,6 +71,9 @@ class UpsertTable:
         self._publish(journal, update_id)
         journal.remove()
 
+    def has_applied(self, update_id: str) -> bool:
+        return self._receipt(update_id).exists()
+
     def partitions_of(self, rows: DataFrame) -> Column:
         """The `reach` of these rows: weeks of the calendar, or some of a fixed set of buckets."""
         touched = rows.select(self._partition_by).distinct().collect()
@@ -81,5 +98,5 @@ class UpsertTable:
     def _finish_stopped_update(self) -> None:
         for name in (self._root / "journal").child_names():
             journal, update_id = self._root / f"journal/{name}", name.partition(".")[0]
-            if (journal / _COMPLETE).exists() and not self._receipt(update_id).exists():
+            if (journal / _COMPLETE).exists() and not self.has_applied(update_id):
                 self._publish(journal, update_id)

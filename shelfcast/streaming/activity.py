@@ -14,6 +14,7 @@ from shelfcast.operators.weekly import weekly_activity
 from shelfcast.schemas import ACTIVITY_COUNTS
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
+from shelfcast.sources.upsert import pin_meaning
 from shelfcast.streaming.feeds import bucket_of, fold_into
 
 
@@ -21,6 +22,7 @@ def keep_target_activity(
     activity: DataFrame, shop: Shop, table_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep the weekly activity of the products that own a target SKU."""
+    pin_meaning(shop.spark, table_dir, f"activity in weeks back from {shop.config.anchor}")
     goods = materialize(target_goods(shop.targets, shop.relation), "goods")
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -38,6 +40,7 @@ def keep_listing_dates(
     activity: DataFrame, shop: Shop, table_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep each product's listing date, last active day and row count, in any order of arrival."""
+    pin_meaning(shop.spark, table_dir, "listing dates")
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("bucket", "goods_id").agg(
@@ -64,6 +67,7 @@ def keep_sales_activity_match(
     the other's sums nor wait in state for a partner; a side that has sent nothing stays null.
     """
     anchor, day = shop.config.anchor, ["data_date", "own_week"]
+    pin_meaning(shop.spark, table_dir, f"product-days in weeks back from {anchor}")
     products = shop.relation.where("goods_id IS NOT NULL")
     sums = [F.sum(name).alias(name) for name in ("units", "goods_click", "sales_uv")]
 

@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.errors import InputError
 from shelfcast.schemas import Table
 from shelfcast.sources.csv_files import DIALECT, file_schema, typed_columns
+from shelfcast.sources.storage import Location
 from shelfcast.sources.upsert import Combine, UpsertTable
 
 # Partitions of a table that has no time axis. Rows are placed by it, so it must never change.
 BUCKETS = 16
 
+_CHECKPOINT = "_checkpoint"
+
 
 def read_feed(
     spark: SparkSession,
@@ -54,6 +58,9 @@ def fold_into(
 ) -> StreamingQuery:
     """`prepare` each micro-batch, and `combine` it with the stored rows of its partitions."""
     table = UpsertTable(stream.sparkSession, table_dir, partition_by)
+    checkpoint = Location(stream.sparkSession, table_dir) / _CHECKPOINT
+    if table.has_applied("batch-0") and not checkpoint.exists():
+        raise InputError(f"{checkpoint} is gone, so which files the table holds is unknown")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         table.upsert(f"batch-{batch_id}", prepare(batch), table.partitions_of(batch), combine)
@@ -77,4 +84,4 @@ def _start(writer: DataStreamWriter, table_dir: str, every: str | None) -> Strea
     The checkpoint lies inside the table's folder because neither is valid without the other.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{table_dir}/_checkpoint")
+    return writer.trigger(**trigger).start(checkpointLocation=f"{table_dir}/{_CHECKPOINT}")

@@ -13,7 +13,7 @@ from shelfcast.operators.horizons import rule_forecast
 from shelfcast.operators.weekly import sales_series
 from shelfcast.schemas import STAGED_SALES
 from shelfcast.shop import Shop
-from shelfcast.sources.upsert import UpsertTable
+from shelfcast.sources.upsert import UpsertTable, pin_meaning
 from shelfcast.streaming.feeds import append_to, bucket_of, fold_into
 
 ACCEPTED = "sales"
@@ -24,6 +24,7 @@ def clean_sales(
     sales: DataFrame, shop: Shop, output_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Append typed, week-tagged rows to `sales/`, or to `quarantine/` without a SKU or date."""
+    pin_meaning(shop.spark, output_dir, f"sale rows in weeks back from {shop.config.anchor}")
     status = """CASE
         WHEN sku_id IS NULL THEN 'no_sku'
         WHEN data_date IS NULL THEN 'bad_date'
@@ -42,6 +43,7 @@ def keep_weekly_sales(
     sales: DataFrame, shop: Shop, table_dir: str, every: str | None = None
 ) -> list[StreamingQuery]:
     """Keep rows, units and the mean selling price per SKU and week."""
+    pin_meaning(shop.spark, table_dir, f"sales in weeks back from {shop.config.anchor}")
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = rows.groupBy("sku_id", "own_week").agg(
@@ -70,6 +72,7 @@ def keep_rule_forecast(
     history being read again.
     """
     config, weeks = shop.config, shop.config.series_weeks
+    pin_meaning(shop.spark, table_dir, f"forecasts from the {weeks} weeks up to {config.anchor}")
     bucket = bucket_of("sku_id")
 
     def prepare(batch: DataFrame) -> DataFrame:

@@ -131,6 +131,15 @@ def test_a_restart_without_staged_activity_is_refused(spark, csv_dir, tmp_path):
         forecasting.forecast_from_staged(shop, str(tmp_path), str(tmp_path))
 
 
+def test_staged_tables_of_two_different_runs_are_refused(spark, shop_of, folder_of, tmp_path):
+    staging.prepare_facts(shop_of(**TABLES), str(tmp_path))
+    bad_activity = Shop.open(spark, folder_of(**TABLES | {"goods_sale": [sale("a", 0)]}), STRICT)
+    with pytest.raises(InputError, match="staged_activity"):
+        staging.prepare_facts(bad_activity, str(tmp_path))
+    with pytest.raises(InputError, match="did not finish"):
+        staging.staged_shop(bad_activity, str(tmp_path))
+
+
 def test_a_missing_list_stops_the_job_before_it_writes(spark, tmp_path):
     tables = {name: rows for name, rows in TABLES.items() if name != "goods_info"}
     shop = Shop.open(spark, write_csv_tables(tmp_path / "in", **tables))

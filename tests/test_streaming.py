@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shelfcast import Shop
+from shelfcast import InputError, Shop
 from shelfcast.functions.aggregates import total
 from shelfcast.operators.facts import dated
 from shelfcast.queries import forecasts, history
@@ -126,6 +126,13 @@ def test_a_batch_that_was_stopped_midway_counts_once(spark, shop, tmp_path, mark
     assert sorted(map(tuple, stored.collect())) == [(0, 1, 10), (50, 12, 505)]
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, shop, tmp_path):
+    (tmp_path / "table/applied").mkdir(parents=True)
+    (tmp_path / "table/applied/batch-0").touch()
+    with pytest.raises(InputError, match="_checkpoint is gone"):
+        sales.keep_weekly_sales(read_feed(spark, str(tmp_path), SALES), shop, f"{tmp_path}/table")
+
+
 def test_a_csv_feed_with_another_header_stops_the_stream(spark, shop, tmp_path):
     swapped = ["data_date", "sku_id", "goods_num", "orginal_shop_price", "goods_price"]
     write_csv_file(tmp_path / "inbox/1.csv", swapped, [sale("a", 0)])

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast import InputError
+from shelfcast.config import DEFAULTS
 from shelfcast.plans.weekly_merge import Delivery, merge_delivery, merged_weeks
 from shelfcast.queries import history
 from shelfcast.schemas import SALES
@@ -95,6 +97,13 @@ def test_a_row_outside_the_delivered_days_stops_the_merge(spark, tmp_path):
         deliver(spark, tmp_path, "first", [sale("a", 0)], last_day=date(2018, 3, 15))
 
 
+def test_a_table_cannot_be_continued_under_another_anchor(spark, tmp_path):
+    deliver(spark, tmp_path, "first", [sale("a", 0)])
+    second = Delivery("second", small_table(spark, [sale("a", 0)], SALES.ddl))
+    with pytest.raises(InputError, match="2018-03-16, not .* 2018-03-23"):
+        merge_delivery(second, str(tmp_path), DEFAULTS.moved_to(date(2018, 3, 23)))
+
+
 def test_overlapping_deliveries_add_up_to_the_whole_history(spark, odd_dir, tmp_path):
     sales, folder = Shop.open(spark, odd_dir).raw_sales, str(tmp_path)
     early, late = sales.where("data_date <= 20171205"), sales.where("data_date >= 20171101")
