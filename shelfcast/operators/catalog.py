@@ -18,8 +18,7 @@ def target_goods(targets: DataFrame, relation: DataFrame) -> DataFrame:
     """The products that own a target SKU, with their numbers of target SKUs and of all SKUs."""
     flagged = targets.selectExpr("sku_id", "true AS is_target")
     return (
-        relation.where("goods_id IS NOT NULL")
-        .join(flagged, "sku_id", "left")
+        join_reduced(relation.where("goods_id IS NOT NULL"), flagged, "sku_id", "left")
         .groupBy("goods_id")
         .agg(F.count("is_target").alias("target_skus"), F.count("*").alias("all_skus"))
         .where("target_skus > 0")
@@ -44,7 +43,7 @@ def enrich_targets(
     `mapped` tells whether `relation` names a product at all. All joins by SKU come first and all
     product columns arrive in one lookup, so a target row is shuffled at most twice.
     """
-    skus = targets.select("sku_id").join(relation, "sku_id", "left")
+    skus = join_reduced(targets.select("sku_id"), relation, "sku_id", "left")
     if by_sku is not None:
         skus = join_reduced(skus, by_sku, "sku_id", "left")
     products = info.selectExpr("goods_id", *PRODUCT_ATTRIBUTES, "goods_id AS known_goods_id")

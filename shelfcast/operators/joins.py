@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def join_reduced(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Sort-merge join for facts that were already reduced to a few rows per key, so none is hot.
+    """Sort-merge join of lists, or of facts already reduced to a few rows per key, so none is hot.
 
-    Left to itself, the planner guesses the size of an aggregate from its compressed input files,
-    and may broadcast millions of rows. Both sides grow with the shop, so neither is broadcast.
+    Left to itself, the planner guesses sizes from compressed input files, and may broadcast
+    millions of rows. Both sides grow with the shop, so neither is broadcast.
     """
     return left.join(right.hint("merge"), key, how)
 

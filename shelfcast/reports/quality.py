@@ -12,7 +12,7 @@ from shelfcast.functions.dates import listing_date
 from shelfcast.functions.prices import is_readable_price
 from shelfcast.operators.catalog import enrich_targets
 from shelfcast.operators.facts import dated, tag_weeks
-from shelfcast.operators.joins import lookup
+from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.listing import from_first_row
 from shelfcast.schemas import (
     ACTIVITY,
@@ -126,7 +126,7 @@ def _copies(raw_facts: DataFrame, anchor: date) -> DataFrame:
 
 
 def _flag_known(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, listed.selectExpr(key, "true AS known"), [key])
+    return join_reduced(rows, listed.selectExpr(key, "true AS known"), key, "left")
 
 
 def _fact_failures(

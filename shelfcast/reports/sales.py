@@ -140,7 +140,7 @@ def unsold_runs(shop: Shop, min_days: int = 14) -> DataFrame:
     overlaps, not by comparing the run with every day of the product.
     """
     anchor = f"DATE '{shop.config.anchor}'"
-    targets = shop.targets.join(shop.relation, "sku_id", "left")
+    targets = join_reduced(shop.targets, shop.relation, "sku_id", "left")
     bitmaps = selling_bitmaps(shop.sales, f"datediff({anchor}, data_date)")
     runs = (
         marked_periods(join_reduced(bitmaps, targets, "sku_id"))

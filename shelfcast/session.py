@@ -4,20 +4,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Joins leave broadcasting and the splitting of hot keys to sizes measured at run time.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_SETTINGS = {
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Used unless the cluster or the caller sets them.
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A table of ids can be a hundred times larger in memory than in its files. Trust a size
+    # measured in a shuffle much further than one guessed from compressed bytes.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to `spark-submit`."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("shelfcast").config(map=settings).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName("shelfcast").config(map=settings).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if key not in settings and not given.contains(key):
+            spark.conf.set(key, value)
+    return spark

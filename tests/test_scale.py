@@ -18,9 +18,9 @@ ROWS = 60_000
 # What a cluster meets at full size: nothing fits a broadcast, and the hot key passes the threshold.
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
@@ -70,6 +70,11 @@ def test_the_base_table_scans_each_input_once(spark, small_dir):
     assert plan.count("FileScan") == 5
 
 
+def test_only_a_lookup_may_ever_broadcast(spark, small_dir):
+    plan = physical_plan(base_table(Shop.open(spark, small_dir)))
+    assert all("lookup_" in join for join in re.findall("BroadcastHashJoin.*", plan))
+
+
 def test_unused_columns_are_not_read(spark, small_dir):
     plan = physical_plan(history.weekly_sales(spark, small_dir))
     assert "ReadSchema: struct<data_date:int,sku_id:string,goods_num:bigint>" in plan
