@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from shelfcast.errors import InputError
 from shelfcast.sources.scratch import ensure_checkpoint_dir
 
-# A learner runs hundreds of short jobs, and every task of each sends its statistics on. Tasks much
-# smaller than this spend more time on that than on their rows.
-ROWS_PER_TASK = 100_000
+# A learner runs hundreds of short jobs. Starting a task and merging its statistics costs about as
+# much as this many rows, so the best number of tasks grows with the square root of the rows.
+TASK_COST_IN_ROWS = 4_000
+MAX_ROWS_PER_TASK = 250_000
 
 
 def training_layout(rows: DataFrame, key: str) -> DataFrame:
@@ -23,4 +24,5 @@ def training_layout(rows: DataFrame, key: str) -> DataFrame:
         raise InputError("there are no rows to train on")
     # MLlib cuts the lineage of its iterations only if the session has a checkpoint folder.
     ensure_checkpoint_dir(rows.sparkSession)
-    return rows.repartition(math.ceil(count / ROWS_PER_TASK), key).sortWithinPartitions(key)
+    tasks = max(math.sqrt(count / TASK_COST_IN_ROWS), count / MAX_ROWS_PER_TASK)
+    return rows.repartition(math.ceil(tasks), key).sortWithinPartitions(key)

@@ -48,13 +48,14 @@ def grid_search(
     inputs: Sequence[str],
     settings: TreeSettings,
     depths: Sequence[int] = (2, 3, 5),
-    tree_counts: Sequence[int] = (35, 70),
+    tree_counts: Sequence[int] = (),
 ) -> tuple[DataFrame, DemandModel]:
     """Held-out errors of every depth and tree count, and the best of them fitted on all rows.
 
     Boosting only ever adds trees, so a smaller model is the beginning of the largest one. One fit
-    per depth and fold therefore scores all tree counts.
+    per depth and fold therefore scores all tree counts, by default half and all of those set.
     """
+    tree_counts = tree_counts or sorted({(settings.trees + 1) // 2, settings.trees})
     spark, rows = labelled.sparkSession, with_folds(labelled)
     fold_sizes = elementwise("count_if(fold = {i})", FOLDS)
     label_std, sizes = rows.agg(population_std("label"), fold_sizes).first()

@@ -50,7 +50,8 @@ def _totals(per_row: Mapping[str, Column]) -> list[Column]:
 
 def _reported(subject: str, counts: Counts, strict: bool) -> Counts:
     figures = ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in counts.items())
-    if strict and any(counts.get(name) for name in MALFORMED):
+    malformed = any(counts.get(name) for name in MALFORMED)
+    if strict and malformed:
         raise InputError(f"strict run stopped by {subject}: {figures}")
-    log.info("%s: %s", subject, figures)
+    log.log(logging.WARNING if malformed else logging.INFO, "%s: %s", subject, figures)
     return counts

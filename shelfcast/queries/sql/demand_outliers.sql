@@ -1,8 +1,11 @@
+WITH expected AS (
+    SELECT sku_id, smoother.own_week, sum(weight * units) / sum(weight) AS expected_units
+    FROM dense_sales JOIN forecast_targets USING (sku_id) JOIN smoother ON raw_week = dense_sales.own_week
+    WHERE raw_week <> smoother.own_week
+    GROUP BY ALL
+)
 SELECT
-    sku_id,
-    own_week,
-    units,
-    (sales_smo - weight * units) / (1 - weight) AS expected_units,
+    sku_id, own_week, units, expected_units,
     (units - expected_units) / sqrt(abs(expected_units) + 1) AS surprise
-FROM smoothed JOIN dense_sales USING (sku_id, own_week) JOIN smoother USING (own_week)
-WHERE raw_week = own_week AND abs(surprise) > 4.5
+FROM expected JOIN dense_sales USING (sku_id, own_week)
+WHERE abs(surprise) > 4.5

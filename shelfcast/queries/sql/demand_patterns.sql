@@ -2,7 +2,7 @@ SELECT
     sku_id,
     count(units) AS selling_weeks,
     (max(own_week) + 1) / count(units) AS mean_interval,
-    (count(units) * sum(units * units) - sum(units) ** 2) / sum(units) ** 2 AS size_variation,
+    (count(units) * sum(units ** 2) - sum(units) ** 2) / sum(units) ** 2 AS size_variation,
     CASE
         WHEN selling_weeks = 0 THEN 'no_demand'
         WHEN mean_interval <= 1.32 AND size_variation <= 0.49 THEN 'smooth'

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ DIALECT = {
 }
 # Bounds the size of a part file, so that even a reader that cannot split files has many tasks.
 ROWS_PER_FILE = 2_000_000
+MAX_PROBED_FILES = 10_000
 
 _HEADER_READERS = 32
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -33,17 +35,31 @@ def csv_scan(spark: SparkSession, path: str, table: Table, multiline: bool = Fal
     Spark binds a schema by position, so files are grouped by their header line and each group gets
     a schema in its own column order. A missing column stops the job before any row is read; a
     value that does not fit its declared type stops it when reached.
+
+    A folder of more than `MAX_PROBED_FILES` is taken to be a single export. Only its first header
+    is read here, and each task stops the job if its own files have another.
     """
-    layouts = _files_by_header(Location(spark, path))
-    scans = []
-    for header, files in layouts.items():
-        _check_header(header, table, files[0])
-        reader = spark.read.options(
-            **DIALECT, mode="FAILFAST", multiLine=multiline, recursiveFileLookup=True
+    source = Location(spark, path)
+    if not source.exists():
+        raise InputError(f"{source} does not exist")
+    files = sorted(file for file, size in source.data_files().items() if size)
+    probe_all = len(files) <= MAX_PROBED_FILES
+    layouts = _files_by_header(spark, files if probe_all else files[:1])
+    if not layouts:
+        raise InputError(f"{source} holds no CSV file with a header")
+
+    def scan(header: tuple[str, ...], group: list[str]) -> DataFrame:
+        _check_header(header, table, group[0])
+        reader = spark.read.schema(file_schema(header, table)).options(**DIALECT, mode="FAILFAST")
+        rows = reader.csv(
+            [_literal(name) for name in ([path] if len(layouts) == 1 else group)],
+            enforceSchema=probe_all,
+            multiLine=multiline,
+            recursiveFileLookup=True,
         )
-        paths = [_literal(name) for name in ([path] if len(layouts) == 1 else files)]
-        scans.append(typed_columns(reader.schema(file_schema(header, table)).csv(paths), table))
-    return reduce(DataFrame.unionByName, scans)
+        return typed_columns(rows, table)
+
+    return reduce(DataFrame.unionByName, starmap(scan, layouts.items()))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -86,19 +102,14 @@ def _compact_dates(table: Table) -> list[str]:
     return ["data_date"] if table.columns.get("data_date") == "int" else []
 
 
-def _files_by_header(source: Location) -> dict[tuple[str, ...], list[str]]:
-    if not source.exists():
-        raise InputError(f"{source} does not exist")
-    files = sorted(source.data_files())
+def _files_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
     layouts = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = pool.map(lambda file: Location(source.spark, file).first_line(), files)
+        lines = pool.map(lambda file: Location(spark, file).first_line(), files)
         for file, line in zip(files, lines):
             if line:
                 header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
                 layouts[tuple(header)].append(file)
-    if not layouts:
-        raise InputError(f"{source} holds no CSV file with a header")
     return layouts
 
 

@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from shelfcast import InputError, InputRules, Shop
 from shelfcast.operators.reshape import spread_arrays
@@ -108,6 +109,23 @@ def test_a_stored_model_forecasts_the_same_without_training(spark, run, output,
     assert_same_rows(rescored, run.forecast)
 
 
+def test_tasks_that_die_midway_change_neither_counts_nor_forecast(spark, run, csv_dir, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    shop = Shop.open(spark, csv_dir, FEW_TREES)
+    shaky = shop.replacing(
+        goods_sale=shop.raw_sales.mapInArrow(die_on_first_attempt, shop.raw_sales.schema),
+        goods_daily=shop.raw_activity.mapInArrow(die_on_first_attempt, shop.raw_activity.schema),
+        goods_info=shop.info.mapInArrow(die_on_first_attempt, shop.info.schema),
+    )
+    again = forecasting.demand_forecast(shaky, str(tmp_path))
+    assert again.counts == run.counts
+    assert_same_rows(again.forecast, run.forecast)
+
+
 def test_staging_as_parquet_gives_the_same_forecast(spark, run, csv_dir, tmp_path):
     shop = Shop.open(spark, csv_dir, replace(FEW_TREES, staging_format="parquet"))
     again = forecasting.demand_forecast(shop, str(tmp_path))

@@ -155,7 +155,7 @@ def test_grid_ties_go_to_the_smallest_model(planted):
 
 
 def test_grid_search_scores_every_labelled_row_and_stores_the_best(spark, odd_dir, tmp_path):
-    grid = frame_of(models.model_grid_search(spark, odd_dir, model_dir=str(tmp_path)))
+    grid = frame_of(models.model_grid_search(spark, odd_dir, FEW_TREES, str(tmp_path)))
     labelled = features.model_features(spark, odd_dir).where("label IS NOT NULL").count()
     assert list(grid.scored_rows) == [labelled] * 6
     assert (grid.mae <= grid.rmse).all()

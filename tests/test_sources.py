@@ -49,6 +49,16 @@ def test_one_bad_header_among_good_ones_stops_the_scan(spark, tmp_path, header,
         csv_scan(spark, str(tmp_path), RELATION)
 
 
+def test_in_a_huge_folder_the_tasks_check_the_headers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.csv_files.MAX_PROBED_FILES", 1)
+    for name in "ab":
+        write_csv_file(tmp_path / f"{name}.csv", ["goods_id", "a b", "sku_id"], [("g", "x", name)])
+    assert scanned(spark, tmp_path) == [("a", "g"), ("b", "g")]
+    write_csv_file(tmp_path / "c.csv", ["goods_id", "a b", "sku"], [("g", "x", "c")])
+    with pytest.raises(Exception, match="header does not conform"):
+        scanned(spark, tmp_path)
+
+
 def test_a_value_of_the_wrong_type_stops_the_scan(spark, tmp_path):
     write_csv_file(tmp_path / "a.csv", NOTES.columns, [("many", "x")])
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
