@@ -9,7 +9,7 @@ from shelfcast.sources.scratch import ensure_checkpoint_dir
 
 # A learner runs hundreds of short jobs. Starting a task and merging its statistics costs about as
 # much as this many rows, so the best number of tasks grows with the square root of the rows.
-TASK_COST_IN_ROWS = 4_000
+TASK_COST_IN_ROWS = 15_000
 MAX_ROWS_PER_TASK = 250_000
 
 
