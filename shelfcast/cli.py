@@ -61,11 +61,25 @@ def score(shop: Shop, options: argparse.Namespace) -> None:
     forecasting.forecast_with_stored_model(shop, options.model, options.output)
 
 
+def rule(shop: Shop, options: argparse.Namespace) -> None:
+    """Write the forecast that needs no model."""
+    forecasting.export_rule_forecast(shop, options.output)
+
+
+def load(shop: Shop, options: argparse.Namespace) -> None:
+    """Load the staged sales in the input folder into a typed Parquet table."""
+    _, counts = staging.load_staged_sales(shop.spark, options.input, options.output, shop.config)
+    print(json.dumps(counts))
+
+
 def query(shop: Shop, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     path = (Location(shop.spark, options.output) / f"{options.name}.parquet").as_output()
-    result = QUERIES[options.name](shop.spark, options.input, shop.config)
-    result.write.mode("overwrite").parquet(path)
+    function = QUERIES[options.name]
+    extra = {"model_dir": options.model} if options.model else {}
+    if extra and "model_dir" not in inspect.signature(function).parameters:
+        raise InputError(f"{options.name} neither stores nor loads a model")
+    function(shop.spark, options.input, shop.config, **extra).write.mode("overwrite").parquet(path)
 
 
 def merge(shop: Shop, options: argparse.Namespace) -> None:
@@ -93,15 +107,20 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder to write below")
         command.add_argument("--settings", type=Path, help="TOML file that overrides the defaults")
-        command.add_argument("--strict", action="store_true", help="stop on malformed values")
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, strict=False)
+        if job in (run, stage, finish, load):
+            command.add_argument("--strict", action="store_true", help="stop on malformed values")
         return command
 
     add(run)
     add(stage)
     add(finish).add_argument("--staged", help="output folder of the staging run, if another")
     add(score).add_argument("--model", required=True, help="output folder of the training run")
-    add(query).add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    add(rule)
+    add(load)
+    querying = add(query)
+    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    querying.add_argument("--model", help="folder in which the query stores or finds its model")
     merging = add(merge)
     merging.add_argument("name", help="name of the delivery; a name is applied only once")
     merging.add_argument("--first", type=date.fromisoformat, required=True, help="its first day")

@@ -57,7 +57,8 @@ class TreeSettings:
 class InputRules:
     """How input files are read.
 
-    strict: stop on invalid dates and unreadable prices instead of counting them as nulls.
+    strict: jobs that stage, load or finish stop on invalid dates and unreadable prices, instead
+        of counting them and going on with nulls.
     multiline: quoted CSV values may hold line breaks. Such a file is read by one task, so use
         it only for exports that come in many parts.
     numbered_activity: activity rows carry `row_seq`, their place in the export. Without it, a

@@ -30,13 +30,13 @@ def sales_shape_clusters(shop: Shop, clusters: int = 6) -> DataFrame:
         .where("array_max(sales) > 0")
         .withColumn("sales", elementwise("greatest(sales[{i}], 0)", weeks))
         .select("sku_id", smoothed_shape("sales", weeks).alias("shape"))
+        .transform(materialize, "shapes")
     )
-    return cluster_shapes(materialize(shapes, "shapes"), clusters, shop.config.model.seed)
+    return clusters_around(shapes, _kmeans_centres(shapes, clusters, shop.config.model.seed))
 
 
-def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Cluster the materialized `shape` arrays. No cluster is empty if enough shapes differ."""
-    centres = _kmeans_centres(shapes, clusters, seed)
+def clusters_around(shapes: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Group materialized `shape` arrays by nearest centre, leaving none empty if enough differ."""
     if not centres:
         return shapes.selectExpr("sku_id", "0 AS cluster", "0D AS distance")
     assigned, means = _assign(shapes, centres)
@@ -47,8 +47,8 @@ def cluster_shapes(shapes: DataFrame, clusters: int, seed: int) -> DataFrame:
         if distance < _SAME_SHAPE:
             break
         assigned, means = _assign(shapes, [*means.values(), shape])
-    own_mean = array_of(_array_sql(means[at]) if at in means else "NULL" for at in range(clusters))
-    return assigned.withColumn("mean", own_mean[F.col("cluster")]).selectExpr(
+    cases = " ".join(f"WHEN {cluster} THEN {_array_sql(mean)}" for cluster, mean in means.items())
+    return assigned.withColumn("mean", F.expr(f"CASE cluster {cases} END")).selectExpr(
         "sku_id", "cluster", f"{_distance_sql('mean', len(centres[0]))} AS distance"
     )
 

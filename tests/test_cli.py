@@ -35,6 +35,23 @@ def test_query(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/target_coverage.parquet").count() == len(TARGETS)
 
 
+def test_rule_and_load(spark, odd_dir, tmp_path):
+    output = str(tmp_path)
+    for command, source in [("rule", odd_dir), ("stage", odd_dir), ("load", output)]:
+        assert main([command, "--input", source, "--output", output]) == 0
+    assert spark.read.csv(f"{output}/rule_forecast", header=True).count() == len(TARGETS)
+    assert spark.read.parquet(f"{output}/typed_sales").count() == len(TABLES["goods_sale"])
+
+
+def test_a_query_can_keep_its_model(odd_dir, tmp_path):
+    (tmp_path / "settings.toml").write_text("model.trees = 1")
+    options = ["--input", odd_dir, "--output", str(tmp_path), "--model", str(tmp_path)]
+    options += ["--settings", f"{tmp_path}/settings.toml"]
+    assert main(["query", "fit_demand_model", *options]) == 0
+    assert (tmp_path / "model/inputs.json").exists()
+    assert main(["query", "weekly_sales", *options]) == 1
+
+
 def test_merge(spark, folder_of, tmp_path):
     folders = ["--input", folder_of(goods_sale=[sale("a", 0, 3)]), "--output", str(tmp_path)]
     assert main(["merge", "march", *folders, "--first", "2018-03-01", "--last", "2018-03-31"]) == 0

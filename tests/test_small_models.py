@@ -5,6 +5,7 @@ import pytest
 
 from shelfcast import Shop
 from shelfcast.config import DEFAULTS
+from shelfcast.models.clusters import clusters_around
 from shelfcast.models.ridge import ridge_coefficients
 from shelfcast.plans.base import sales_base
 from shelfcast.plans.features import model_inputs
@@ -127,3 +128,10 @@ def test_six_shapes_fill_six_clusters_even_if_some_are_nearly_equal(spark, folde
     series = [[10**power, 1] for power in (2, 4, 6, 8)] + [[1]] + [[0] * 14 + [1]] * 40
     result = frame_of(models.sales_shape_clusters(spark, folder_of_series(folder_of, series)))
     assert set(result.cluster) == set(range(6))
+
+
+def test_a_centre_that_attracts_nothing_moves_to_the_worst_served_shape(spark):
+    shapes = spark.range(4).selectExpr("STRING(id) AS sku_id", "array(pow(id, 3)) AS shape")
+    result = frame_of(clusters_around(shapes, [[0.0], [500.0], [900.0]]), "sku_id")
+    assert list(result.cluster) == [0, 0, 2, 1]
+    assert list(result.distance) == [0.25, 0.25, 0, 0]
