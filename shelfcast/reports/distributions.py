@@ -1,7 +1,7 @@
 """Distributions within top categories, which are few and very large.
 
 A sale only learns its category from its SKU, so the rows have to be reduced per SKU in any case.
-From there, bitmaps and counts per value are cheaper than sketches, and have no error.
+From there, bitmaps and counts per value are small enough that no sketch is needed.
 """
 
 from collections.abc import Sequence
