@@ -126,6 +126,23 @@ def test_a_batch_that_was_stopped_midway_counts_once(spark, shop, tmp_path, mark
     assert sorted(map(tuple, stored.collect())) == [(0, 1, 10), (50, 12, 505)]
 
 
+def test_a_running_job_takes_up_files_as_they_are_moved_in(spark, shop, tmp_path):
+    inbox, table = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    feed = read_feed(spark, str(inbox), SALES)
+    (query,) = sales.keep_weekly_sales(feed, shop, table, every="1 second")
+    try:
+        for units, expected in [(2, 2), (3, 5)]:
+            write_parquet(tmp_path / "upload.parquet", SALES, [sale("a", 0, units)])
+            (tmp_path / "upload.parquet").rename(inbox / f"{units}.parquet")
+            # A listing that began just before the move can end the first wait early.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert read_stored(spark, table).first().units == expected
+    finally:
+        query.stop()
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, shop, tmp_path):
     (tmp_path / "table/applied").mkdir(parents=True)
     (tmp_path / "table/applied/batch-0").touch()
