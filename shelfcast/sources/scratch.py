@@ -3,13 +3,18 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources.storage import Location
+from shelfcast.sources.storage import Location, OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once under a label, and returns them as a stored table.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _setup_lock = threading.Lock()
 
 
@@ -26,18 +31,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def _local_fallback(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _new_folder(spark, f"file://{tempfile.gettempdir()}", "checkpoints")
+    return _new_folder(spark, f"file://{tempfile.gettempdir()}", "checkpoints").path
 
 
-def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+def _new_folder(spark: SparkSession, parent: str, label: str) -> OwnedFolder:
     folder = Location(spark, parent).new_child(f"shelfcast-{label}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return _new_folder(spark, ensure_checkpoint_dir(spark), label)
+    return _new_folder(spark, ensure_checkpoint_dir(spark), label).path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -46,7 +51,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     A written table survives the loss of any executor, lets each reader scan only its own columns,
     and gives the planner its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` whose tables are removed when the block ends.
+
+    Whatever outlives the block must no longer depend on them.
+    """
+    folder = _new_folder(spark, ensure_checkpoint_dir(spark), "temporary")
+    try:
+        yield lambda rows, label: _written(rows, f"{folder}/{label}-{uuid.uuid4().hex}")
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
