@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import near_dedup
+from shelfcast.llm import near_dedup, neighbours
+from shelfcast.llm.chat import masked_texts, parsed_turns
 from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.detectors import PERSONAL_DATA
+from shelfcast.llm.language_id import fit_language_profiles, identify_languages
 from shelfcast.llm.language_model import fit_language_model
 from shelfcast.llm.line_dedup import deduplicate_lines
+from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.sanitisation import sanitise
+from shelfcast.llm.tokens import Tokenizer
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,6 +58,67 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of every document goes in the training sequences."""
+    return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer(spark))
+
+
+def conversation_digests(parts: DataFrame) -> DataFrame:
+    """Sizes and digests of whole conversations, read back from their rendered parts.
+
+    They show whether the turns and the text under the loss mask survived the template.
+    """
+    turns = parsed_turns("formatted")
+    listed = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    read_back = F.struct(
+        "part", listed.alias("turns"), masked_texts("formatted", "loss_spans").alias("trained")
+    )
+    conversations = parts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(read_back)).alias("parts"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
+    )
+    return conversations.selectExpr(
+        "conv_id",
+        "bigint(size(flatten(parts.turns))) AS n_turns",
+        "sha2(array_join(flatten(parts.turns), ''), 256) AS turns_sha256",
+        "bigint(length(array_join(flatten(parts.trained), ''))) AS loss_chars",
+        "sha2(array_join(flatten(parts.trained), ''), 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, the terms that disclose it, and the sanitised text."""
+    kinds = [detector.kind for detector in PERSONAL_DATA]
+
+    def spans_of(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(spans_of(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("text").alias("sanitised"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language and its spans, by profiles of three quarters of the documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(folds=4)
+    predicted = identify_languages(docs, fit_language_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is a multiple of 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def _held_out(folds: int) -> Column:
     """One fold of the documents, chosen by id. Rows without an id are in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
