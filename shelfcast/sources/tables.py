@@ -6,6 +6,7 @@ from dataclasses import replace
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.config import InputRules
@@ -31,7 +32,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     """A few values, such as a model's coefficients, as a DataFrame that needs no Python worker."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def _find(folder: Location, table: Table, rules: InputRules) -> str:
