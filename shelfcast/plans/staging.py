@@ -1,5 +1,7 @@
 """First half of a run: tag the raw facts with their weeks and stage them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,10 @@ def staged_shop(shop: Shop, staged_dir: str) -> Shop:
     progress = Location(shop.spark, staged_dir) / _PROGRESS
     if progress.exists() and progress.first_line() != "done":
         raise InputError(f"the last staging run in {staged_dir} did not finish; stage again")
-    return shop.replacing(
-        goods_sale=read_staged(shop.spark, staged_dir, STAGED_SALES),
-        goods_daily=read_staged(shop.spark, staged_dir, STAGED_ACTIVITY),
+    sales, activity = map_concurrently(
+        shop.spark, partial(_read_facts, shop.spark, staged_dir), [STAGED_SALES, STAGED_ACTIVITY]
     )
+    return shop.replacing(goods_sale=sales, goods_daily=activity)
 
 
 def load_staged_sales(
@@ -63,12 +65,17 @@ def load_staged_sales(
     def write(staged: DataFrame) -> None:
         parse_prices(tag_weeks(staged, config.anchor)).write.mode("overwrite").parquet(path)
 
-    staged = read_staged(spark, staged_dir, STAGED_SALES)
+    staged = _read_facts(spark, staged_dir, STAGED_SALES)
     faults = {"rows": F.lit(1), **price_faults()}
     counts = write_counting(TYPED_SALES, staged, faults, config.inputs.strict, write)
     return spark.read.parquet(path), counts
 
 
+def _read_facts(spark: SparkSession, staged_dir: str, table: Table) -> DataFrame:
+    """Staged rows without their weeks, which every reader derives from its own anchor."""
+    return read_staged(spark, staged_dir, table.without("own_week"))
+
+
 def _stage(tagged: DataFrame, table: Table, shop: Shop, output_dir: str) -> Counts:
     def write(rows: DataFrame) -> None:
         stage_table(rows, output_dir, table, shop.config.staging_format)

@@ -1,7 +1,8 @@
 """Names and declared column types of the input and staged tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 SELLING_PRICE = "goods_price"
 # The exports spell the list price column this way.
@@ -14,15 +15,20 @@ PRODUCT_ATTRIBUTES = (*CATEGORY_LEVELS, "brand_id", "goods_season")
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and the SQL type of each column that the jobs need from it."""
+    """A table's name, the SQL type of each column that the jobs need, and its never-null key."""
 
     name: str
     columns: Mapping[str, str]
+    key: str | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
+    def without(self, column: str) -> Self:
+        """The same table for a reader that does not need this column."""
+        return replace(self, columns={n: kind for n, kind in self.columns.items() if n != column})
+
 
 SALES = Table(
     "goods_sale",
@@ -44,7 +50,7 @@ ACTIVITY = Table(
         "onsale_days": "int",
     },
 )
-RELATION = Table("goods_sku_relation", {"sku_id": "string", "goods_id": "string"})
+RELATION = Table("goods_sku_relation", {"sku_id": "string", "goods_id": "string"}, key="sku_id")
 INFO = Table(
     "goods_info",
     {
@@ -53,8 +59,9 @@ INFO = Table(
         "brand_id": "string",
         "goods_season": "int",
     },
+    key="goods_id",
 )
-TARGETS = Table("forecast_targets", {"sku_id": "string"})
+TARGETS = Table("forecast_targets", {"sku_id": "string"}, key="sku_id")
 INPUT_TABLES = (SALES, ACTIVITY, RELATION, INFO, TARGETS)
 
 _WEEK_TAGGED = {"data_date": "date", "own_week": "int"}

@@ -7,6 +7,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.concurrency import map_concurrently
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.operators.catalog import sku_catalog
 from shelfcast.operators.facts import parse_prices, tag_weeks
@@ -48,8 +49,7 @@ class Shop:
 
     def open_all_tables(self) -> None:
         """Stop now if a table or a needed column is missing, rather than hours into a job."""
-        for table in INPUT_TABLES:
-            self._read(table)
+        map_concurrently(self.spark, self._read, INPUT_TABLES)
 
     @property
     def raw_sales(self) -> DataFrame:

@@ -1,16 +1,15 @@
 """Headered UTF-8 CSV in which text survives unchanged: spaces, commas, quotes and all."""
 
 import csv
-import re
-from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
 from functools import reduce
-from itertools import starmap
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.schemas import Table
+from shelfcast.sources.listing import file_id, first_lines, literal_path
 from shelfcast.sources.storage import Location
 
 DIALECT = {
@@ -23,58 +22,54 @@ DIALECT = {
 }
 # Bounds the size of a part file, so that even a reader that cannot split files has many tasks.
 ROWS_PER_FILE = 2_000_000
-MAX_PROBED_FILES = 10_000
 
-_HEADER_READERS = 32
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def csv_scan(spark: SparkSession, path: str, table: Table, multiline: bool = False) -> DataFrame:
-    """The table's columns, picked by name from a CSV file or a folder of them.
+def csv_scan(
+    spark: SparkSession, path: str, table: Table, multiline: bool = False, line_end: str | None = None
+) -> DataFrame:
+    """The table's columns, picked by name from a CSV file or a folder of any number of them.
 
-    Spark binds a schema by position, so files are grouped by their header line and each group gets
-    a schema in its own column order. A missing column stops the job before any row is read; a
-    value that does not fit its declared type stops it when reached.
-
-    A folder of more than `MAX_PROBED_FILES` is taken to be a single export. Only its first header
-    is read here, and each task stops the job if its own files have another.
+    Spark binds a schema by position, so tasks first read every file's header, and each distinct
+    header gets a scan in its own column order. A missing column in any file stops the job here,
+    before a row is read; a value that does not fit its declared type stops it when reached.
     """
-    source = Location(spark, path)
-    if not source.exists():
-        raise InputError(f"{source} does not exist")
-    files = sorted(file for file, size in source.data_files().items() if size)
-    probe_all = len(files) <= MAX_PROBED_FILES
-    layouts = _files_by_header(spark, files if probe_all else files[:1])
+    if not Location(spark, path).exists():
+        raise InputError(f"{path} does not exist")
+    headers = first_lines(spark, path)
+    layouts = headers.groupBy("line").agg(F.count("*").alias("files"), F.min("file").alias("example"))
+    layouts = sorted(layouts.collect(), key=lambda layout: -layout.files)
     if not layouts:
-        raise InputError(f"{source} holds no CSV file with a header")
+        raise InputError(f"{path} holds no CSV file with a header")
 
-    def scan(header: tuple[str, ...], group: list[str]) -> DataFrame:
-        _check_header(header, table, group[0])
+    def scan(line: str, example: str) -> DataFrame:
+        header = tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))
+        _check_header(header, table, example)
         reader = spark.read.schema(file_schema(header, table)).options(**DIALECT, mode="FAILFAST")
         rows = reader.csv(
-            [_literal(name) for name in ([path] if len(layouts) == 1 else group)],
-            enforceSchema=probe_all,
-            multiLine=multiline,
-            recursiveFileLookup=True,
+            literal_path(path), multiLine=multiline, lineSep=line_end, recursiveFileLookup=True
         )
-        return typed_columns(rows, table)
+        return rows.select(*table.columns, file_id().alias("file_id"))
 
-    return reduce(DataFrame.unionByName, starmap(scan, layouts.items()))
+    (usual, rows), *others = [(layout.line, scan(layout.line, layout.example)) for layout in layouts]
+    # Only the files that depart from the usual header are ever named.
+    strays = headers.where(F.col("line") != usual).groupBy("line").agg(F.collect_list("id"))
+    owned = {line: _among(ids) for line, ids in strays.collect()} if others else {}
+    rows = reduce(lambda rest, theirs: rest.where(~theirs), owned.values(), rows)
+    parts = (other.where(owned[line]) for line, other in others)
+    return typed_columns(reduce(DataFrame.union, parts, rows), table)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of headered part files, replacing an earlier or unfinished output."""
-    writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+    writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.mode("overwrite").csv(Location(rows.sparkSession, path).as_output())
 
 
 def read_written_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read what `write_csv` wrote. Each task checks the header of its own files."""
-    # The part files are small, so allowing line breaks in values costs no parallelism.
-    reader = spark.read.options(
-        **DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=True, lineSep="\n"
-    )
-    return reader.schema(table.ddl).csv(_literal(path))
+    """Scan what `write_csv` wrote. Its parts are small, so line breaks cost no parallelism."""
+    return csv_scan(spark, path, table, multiline=True, line_end="\n")
 
 
 def file_schema(header: tuple[str, ...], table: Table) -> str:
@@ -90,8 +85,13 @@ def file_schema(header: tuple[str, ...], table: Table) -> str:
 
 
 def typed_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """The declared columns. Date text that is no number becomes 0, an invalid date like others."""
+    """The declared columns. Date text that is no number becomes 0, an invalid date like others.
+
+    An empty field is null, except in a key, where it can only be the empty id.
+    """
     columns = {name: name for name in table.columns}
+    if table.key:
+        columns[table.key] = f"coalesce({table.key}, '') AS {table.key}"
     for name in _compact_dates(table):
         number = f"IF(length({name}) <= 8, try_cast({name} AS INT), NULL)"
         columns[name] = f"IF({name} IS NULL, NULL, coalesce({number}, 0)) AS {name}"
@@ -102,15 +102,8 @@ def _compact_dates(table: Table) -> list[str]:
     return ["data_date"] if table.columns.get("data_date") == "int" else []
 
 
-def _files_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
-    layouts = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        lines = pool.map(lambda file: Location(spark, file).first_line(), files)
-        for file, line in zip(files, lines):
-            if line:
-                header = next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)]))
-                layouts[tuple(header)].append(file)
-    return layouts
+def _among(file_ids: list[int]) -> Column:
+    return F.expr(f"file_id IN ({', '.join(f'{number}L' for number in file_ids)})")
 
 
 def _check_header(header: tuple[str, ...], table: Table, file: str) -> None:
@@ -118,8 +111,3 @@ def _check_header(header: tuple[str, ...], table: Table, file: str) -> None:
         raise InputError(f"{file} lacks the columns {', '.join(missing)}")
     if repeated := [name for name in table.columns if header.count(name) > 1]:
         raise InputError(f"{file} repeats the columns {', '.join(repeated)}")
-
-
-def _literal(path: str) -> str:
-    """Spark takes paths as glob patterns; this one matches only itself."""
-    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)

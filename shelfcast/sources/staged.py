@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.errors import InputError
 from shelfcast.schemas import Table
 from shelfcast.sources.csv_files import read_written_csv, write_csv
+from shelfcast.sources.listing import inventory, literal_path
 from shelfcast.sources.storage import Location
 
 MANIFEST = "_manifest.json"
@@ -19,24 +20,20 @@ def stage_table(rows: DataFrame, folder: str, table: Table, file_format: str = "
         write_csv(rows.select(*table.columns), target.path)
     else:
         rows.select(*table.columns).write.save(target.as_output(), file_format, mode="overwrite")
-    (target / MANIFEST).write_line(json.dumps({"format": file_format, **_inventory(target)}))
+    contents = inventory(rows.sparkSession, target.path)
+    (target / MANIFEST).write_line(json.dumps({"format": file_format, **contents}))
 
 
 def read_staged(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a staged table, refusing one that is missing, unfinished or changed in size."""
+    """The table's columns, by name. Files that are missing, unfinished or resized are refused."""
     source = Location(spark, folder) / table.name
     manifest = _manifest(source)
     file_format = manifest.pop("format")
-    if manifest != _inventory(source):
+    if manifest != inventory(spark, source.path):
         raise InputError(f"{source} does not hold the files that were staged; stage it again")
     if file_format == "csv":
         return read_written_csv(spark, source.path, table)
-    return spark.read.load(source.path, file_format, table.ddl)
-
-
-def _inventory(folder: Location) -> dict[str, int]:
-    sizes = folder.data_files().values()
-    return {"files": len(sizes), "bytes": sum(sizes)}
+    return spark.read.load(literal_path(source.path), file_format, table.ddl)
 
 
 def _manifest(folder: Location) -> dict[str, int | str]:

@@ -7,6 +7,10 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 from shelfcast.errors import InputError
+from shelfcast.sources.listing import literal_path
+
+# Every name that starts with none of "part-", "_" and ".", so that no part file is ever looked at.
+_NO_PART_FILE = "{[!p_.]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
 
 
 class Location:
@@ -34,28 +38,19 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def data_files(self) -> dict[str, int]:
-        """Path and size of this file, or of all files below this folder that Spark would read."""
-        files = {}
-        for entry in self._fs.listStatus(self._path):
-            path = entry.getPath().toString()
-            if path.rpartition("/")[2].startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                files.update(Location(self.spark, path).data_files())
-            else:
-                files[path] = entry.getLen()
-        return files
+    def child_count(self) -> int:
+        """The number of entries of a folder; 0 if it does not exist."""
+        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+
+    def size(self) -> int:
+        """The bytes of this file, or of everything below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def first_line(self) -> str:
-        """The first line with any text in it, decompressed if need be; empty if there is none."""
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._hadoop_conf).getCodec(self._path)
-        stream = self._fs.open(self._path)
-        plain = codec.createInputStream(stream) if codec else stream
-        text = getattr(self._jvm, "java.io.InputStreamReader")(plain, "UTF-8")
+        """The first line of a small file; empty if there is none."""
+        text = getattr(self._jvm, "java.io.InputStreamReader")(self._fs.open(self._path), "UTF-8")
         with closing(getattr(self._jvm, "java.io.BufferedReader")(text)) as lines:
-            return next((line for line in iter(lines.readLine, None) if line.strip()), "")
+            return lines.readLine() or ""
 
     def write_line(self, line: str = "") -> None:
         """Create or replace a one-line file."""
@@ -64,9 +59,12 @@ class Location:
 
     def as_output(self, *own_names: str) -> str:
         """This path, for Spark to write over, unless it holds anything but an earlier output."""
-        others = [name for name in self.child_names() if not name.startswith(("part-", "_", "."))]
-        if foreign := [name for name in others if name not in own_names]:
-            raise InputError(f"will not replace {self}: {foreign[0]} is no output of this job")
+        if self._fs.isFile(self._path):
+            raise InputError(f"will not replace {self}: it is a file, and outputs are folders")
+        pattern = Location(self.spark, literal_path(self.path)) / _NO_PART_FILE
+        for entry in self._fs.globStatus(pattern._path) or []:
+            if (name := entry.getPath().getName()) not in own_names:
+                raise InputError(f"will not replace {self}: {name} is no output of this job")
         return self.path
 
     def new_child(self, name: str) -> OwnedFolder:
@@ -83,6 +81,12 @@ class OwnedFolder(Location):
             raise FileExistsError(path)
         self._fs.mkdirs(self._path)
 
+    def publish(self, name: str, target: Location) -> None:
+        """Move a file of this folder to a new place, where it appears whole or not at all."""
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename((self / name)._path, target._path):
+            raise FileExistsError(target.path)
+
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 

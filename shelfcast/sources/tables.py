@@ -1,7 +1,6 @@
 """Finding and opening the input tables of a folder."""
 
-from collections.abc import Iterable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +21,14 @@ _LARGEST_INT = 2**31 - 1
 def read_table(spark: SparkSession, folder: str, table: Table, rules: InputRules) -> DataFrame:
     """One input table with its declared columns, from Parquet if there is any, else from CSV."""
     path = _find(Location(spark, folder), table, rules)
+    return under_rules(lambda columns: _scan(spark, path, columns, rules), table, rules)
+
+
+def under_rules(scan: Callable[[Table], DataFrame], table: Table, rules: InputRules) -> DataFrame:
+    """`scan` the columns that the table's files have by these rules, and supply the others."""
     if table == ACTIVITY and not rules.numbered_activity:
-        columns = {name: kind for name, kind in table.columns.items() if name != "row_seq"}
-        return _numbered_by_date(_scan(spark, path, replace(table, columns=columns), rules))
-    return _scan(spark, path, table, rules)
+        return _numbered_by_date(scan(table.without("row_seq")))
+    return scan(table)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
