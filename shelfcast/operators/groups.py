@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import ForecastConfig
+from shelfcast.functions.aggregates import named
 from shelfcast.functions.series import elementwise, ratios, unscaled
 from shelfcast.operators.joins import lookup
 from shelfcast.operators.ranks import with_average_rank
@@ -19,35 +20,47 @@ from shelfcast.operators.reshape import stack_arrays
 LEVEL_KEYS = {"goods": "goods_id", "cat1": "cat_level1_id", "path": "cat_path", "brand": "brand_id"}
 
 
-def group_totals(
-    windows: DataFrame, levels: Sequence[str], config: ForecastConfig, onto: DataFrame | None = None
-) -> DataFrame:
+def group_totals(windows: DataFrame, levels: Sequence[str], config: ForecastConfig) -> DataFrame:
     """Add `<level>_sales_win`: the recent sales of all rows with the same frame and level key.
 
     Null sales add 0, and a null key gives nulls. `<level>_skus` counts the rows that have sales.
-    The product level also adds up `click_win`, if present, as `goods_click_win`. The totals can be
-    put `onto` a costlier version of the same rows, which is then computed only once.
+    The product level also adds up `click_win`, if present, as `goods_click_win`.
     """
-
-    def summed(array: str) -> Column:
-        return elementwise(f"coalesce(sum({array}[{{i}}]), 0)", config.lags)
-
-    joined = windows if onto is None else onto
-    columns = {}
+    joined = windows
     for level in levels:
         keys = ["frame", LEVEL_KEYS[level]]
-        sums = [
-            summed("scaled_win").alias(f"scaled_{level}_win"),
-            F.expr(f"count(scaled_win[0]) AS {level}_skus"),
-        ]
-        if level == "goods" and "click_win" in windows.columns:
-            sums.append(summed("click_win").alias("goods_click_win"))
-            columns["goods_click_win"] = elementwise("goods_click_win[{i}]", config.lags)
+        sums = [_sums(config)[kind].alias(name) for kind, name in _sum_names(level, windows).items()]
         joined = lookup(joined, windows.groupBy(*keys).agg(*sums), keys)
-        columns[f"{level}_sales_win"] = unscaled(
-            f"scaled_{level}_win", config.lags, config.unit_scale
-        )
-    return joined.withColumns(columns)
+    return in_plain_units(joined, levels, config)
+
+
+def totals_by_sku(windows: DataFrame, levels: Sequence[str], config: ForecastConfig) -> DataFrame:
+    """For one frame, `sku_id` and the totals of `group_totals`, still to be put `in_plain_units`.
+
+    All levels share one aggregate and one lookup, through which only ids travel. Wide rows then
+    need a single join, where `group_totals` would shuffle them once per level.
+    """
+    keys = ", ".join(f"'{level}', STRING({LEVEL_KEYS[level]})" for level in levels)
+    members = windows.selectExpr("*", f"stack({len(levels)}, {keys}) AS (level, key)")
+    sums = members.groupBy("level", "key").agg(*named(_sums(config)))
+    columns = (
+        F.expr(f"first({kind}, true) FILTER (WHERE level = '{level}') AS {name}")
+        for level in levels
+        for kind, name in _sum_names(level, windows).items()
+    )
+    found = lookup(members.select("sku_id", "level", "key"), sums, ["level", "key"])
+    return found.repartition("sku_id").groupBy("sku_id").agg(*columns)
+
+
+def in_plain_units(totals: DataFrame, levels: Sequence[str], config: ForecastConfig) -> DataFrame:
+    """Add `<level>_sales_win` from the scaled totals, and spell a missing total as nulls."""
+    columns = {
+        f"{level}_sales_win": unscaled(f"scaled_{level}_win", config.lags, config.unit_scale)
+        for level in levels
+    }
+    if "goods_click_win" in totals.columns:
+        columns["goods_click_win"] = elementwise("goods_click_win[{i}]", config.lags)
+    return totals.withColumns(columns)
 
 
 def group_shares(totals: DataFrame, config: ForecastConfig) -> DataFrame:
@@ -94,8 +107,23 @@ def group_rank(windows: DataFrame, level: str, config: ForecastConfig) -> DataFr
     )
 
 
-def group_rank_arrays(windows: DataFrame, level: str, config: ForecastConfig) -> DataFrame:
-    """The ranks of `group_rank` as one array per SKU and frame."""
+def ranks_by_sku(windows: DataFrame, level: str, config: ForecastConfig) -> DataFrame:
+    """For one frame, the ranks of `group_rank` as one array per SKU."""
     name = f"{level}_rank"
     ranks = elementwise(f"max({name}) FILTER (WHERE win = {{i}})", range(1, config.lags + 1))
-    return group_rank(windows, level, config).groupBy("sku_id", "frame").agg(ranks.alias(name))
+    return group_rank(windows, level, config).groupBy("sku_id").agg(ranks.alias(name))
+
+
+def _sums(config: ForecastConfig) -> dict[str, Column]:
+    return {
+        "units": elementwise("coalesce(sum(scaled_win[{i}]), 0)", config.lags),
+        "skus": F.expr("count(scaled_win[0])"),
+        "clicks": elementwise("coalesce(sum(click_win[{i}]), 0)", config.lags),
+    }
+
+
+def _sum_names(level: str, windows: DataFrame) -> dict[str, str]:
+    names = {"units": f"scaled_{level}_win", "skus": f"{level}_skus"}
+    if level == "goods" and "click_win" in windows.columns:
+        names["clicks"] = "goods_click_win"
+    return names

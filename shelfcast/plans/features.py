@@ -10,7 +10,7 @@ from shelfcast.operators import groups
 from shelfcast.operators.joins import join_reduced
 from shelfcast.plans.base import PRICE_COLUMNS
 from shelfcast.schemas import ACTIVITY_COUNTS
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import Store, materialize
 
 # The demand model's inputs: single values, and families with one value per window.
 MODEL_SINGLES = ("decay_score", "mean_sale", "median_sale", "goods_price", "discount", "onsale")
@@ -50,11 +50,11 @@ def feature_table(base: DataFrame, frame: Frame, config: ForecastConfig) -> Data
     def windows_of(rows: DataFrame) -> DataFrame:
         return per_sku.click_lags(sales_windows(rows, [frame], config), config)
 
-    windows = windows_of(base)
-    # Ranks come back through a shuffle, so they join the base rows before those grow wide.
-    ranks = groups.group_rank_arrays(windows, "path", config).drop("frame")
-    ranked = windows_of(join_reduced(base, ranks, "sku_id"))
-    totals = groups.group_totals(windows, list(groups.LEVEL_KEYS), config, onto=ranked)
+    windows, levels = windows_of(base), list(groups.LEVEL_KEYS)
+    # Totals and ranks come back by SKU, so base rows are shuffled once, before they grow wide.
+    joined = join_reduced(base, groups.totals_by_sku(windows, levels, config), "sku_id")
+    joined = join_reduced(joined, groups.ranks_by_sku(windows, "path", config), "sku_id")
+    totals = groups.in_plain_units(windows_of(joined), levels, config)
     compared = groups.group_deviation(groups.group_shares(totals, config), "path", config)
     label = [] if frame.label_week is None else ["label"]
     return per_sku.history_mean_median(compared, config).select(
@@ -89,11 +89,15 @@ def model_features(
 
 
 def stored_features(
-    base: DataFrame, frames: Sequence[Frame], config: ForecastConfig, with_activity: bool = False
+    base: DataFrame,
+    frames: Sequence[Frame],
+    config: ForecastConfig,
+    with_activity: bool = False,
+    store: Store = materialize,
 ) -> DataFrame:
     """The `model_features` with product and season, materialized for training and scoring."""
     features = model_features(base, frames, config, ["goods_id", "goods_season"], with_activity)
-    return materialize(features, "features")
+    return store(features, "features")
 
 
 def _input_sources(config: ForecastConfig, with_activity: bool) -> dict[str, str]:

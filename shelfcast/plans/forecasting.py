@@ -16,7 +16,7 @@ from shelfcast.plans.staging import prepare_facts, staged_shop
 from shelfcast.schemas import Table
 from shelfcast.shop import Shop
 from shelfcast.sources.csv_files import read_written_csv, write_csv
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import Store, materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -54,11 +54,12 @@ def forecast_from_staged(shop: Shop, staged_dir: str, output_dir: str) -> Foreca
     Only the staged facts and the shop's three lists are read, and none of them is changed, so this
     is also how a run that stopped after staging is finished.
     """
-    base, prices = store_base_table(staged_shop(shop, staged_dir), output_dir)
-    features = stored_features(base, shop.config.frames, shop.config)
-    model = train_model(features, shop.config)
+    with temporary_tables(shop.spark) as store:
+        base, prices = store_base_table(staged_shop(shop, staged_dir), output_dir, store)
+        features = stored_features(base, shop.config.frames, shop.config, store=store)
+        model = train_model(features, shop.config)
+        forecast = materialize(score_targets(features, model, shop.config), "forecast")
     store_model(model, output_dir)
-    forecast = score_targets(features, model, shop.config)
     export_forecast(forecast, f"{output_dir}/{FORECAST}", shop.config)
     return ForecastRun(forecast, model, {BASE_TABLE: prices})
 
@@ -79,12 +80,15 @@ def export_rule_forecast(shop: Shop, output_dir: str) -> str:
     return path
 
 
-def store_base_table(shop: Shop, output_dir: str) -> tuple[DataFrame, Counts]:
+def store_base_table(
+    shop: Shop, output_dir: str, store: Store = materialize
+) -> tuple[DataFrame, Counts]:
     """Write the base table with one column per series and week. Returns it and the price counts."""
-    summary = materialize(sku_summary(shop), "skus")
-    faults = {name: summary[name] for name in ("rows", "missing_prices", "unreadable_prices")}
-    counts = count_values("sales", summary, faults, shop.config.inputs.strict)
-    base = materialize(base_table(shop, summary), "base")
+    with temporary_tables(shop.spark) as store_briefly:
+        summary = store_briefly(sku_summary(shop), "skus")
+        faults = {name: summary[name] for name in ("rows", "missing_prices", "unreadable_prices")}
+        counts = count_values("sales", summary, faults, shop.config.inputs.strict)
+        base = store(base_table(shop, summary), "base")
     write_csv(spread_arrays(base, range(shop.config.series_weeks)), f"{output_dir}/{BASE_TABLE}")
     return base, counts
 
@@ -123,4 +127,5 @@ def read_forecast(spark: SparkSession, path: str, config: ForecastConfig) -> Dat
 
 
 def _forecast_table(config: ForecastConfig) -> Table:
-    return Table(FORECAST, {"sku_id": "string", **dict.fromkeys(config.horizon_columns, "double")})
+    weeks = dict.fromkeys(config.horizon_columns, "double")
+    return Table(FORECAST, {"sku_id": "string", **weeks}, key="sku_id")

@@ -1,25 +1,30 @@
 """Reading and writing files."""
 
 import gzip
+import json
 from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from py4j.protocol import CALL_COMMAND_NAME
 
 from shelfcast import InputError, InputRules, Shop
 from shelfcast.config import DEFAULTS
-from shelfcast.queries import history
-from shelfcast.schemas import ACTIVITY, RELATION, SALES, Table
+from shelfcast.plans.staging import load_staged_sales
+from shelfcast.queries import forecasts, history
+from shelfcast.schemas import ACTIVITY, RELATION, SALES, TARGETS, Table
 from shelfcast.sources.csv_files import csv_scan, write_csv
-from shelfcast.sources.scratch import ensure_checkpoint_dir, materialize
+from shelfcast.sources.listing import inventory
+from shelfcast.sources.scratch import ensure_checkpoint_dir, materialize, temporary_tables
 from shelfcast.sources.staged import MANIFEST, read_staged, stage_table
 from shelfcast.sources.storage import Location
 from shelfcast.sources.tables import small_table
 from tests import odd_shop
-from tests.support import assert_same_rows, write_csv_file, write_csv_tables
+from tests.support import assert_same_rows, sale, write_csv_file, write_csv_tables
 
 NOTES = Table("notes", {"number": "int", "text": "string"})
 
@@ -49,14 +54,51 @@ def test_one_bad_header_among_good_ones_stops_the_scan(spark, tmp_path, header,
         csv_scan(spark, str(tmp_path), RELATION)
 
 
-def test_in_a_huge_folder_the_tasks_check_the_headers(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfcast.sources.csv_files.MAX_PROBED_FILES", 1)
-    for name in "ab":
-        write_csv_file(tmp_path / f"{name}.csv", ["goods_id", "a b", "sku_id"], [("g", "x", name)])
-    assert scanned(spark, tmp_path) == [("a", "g"), ("b", "g")]
-    write_csv_file(tmp_path / "c.csv", ["goods_id", "a b", "sku"], [("g", "x", "c")])
-    with pytest.raises(Exception, match="header does not conform"):
-        scanned(spark, tmp_path)
+def test_calls_into_the_jvm_do_not_grow_with_the_files(spark, tmp_path):
+    def calls_for(files):
+        rows = spark.range(files, numPartitions=files).selectExpr("INT(id) AS number", "'a' AS text")
+        folder, client = str(tmp_path / str(files)), spark.sparkContext._gateway._gateway_client
+        stage_table(rows, folder, NOTES)
+        with mock.patch.object(client, "send_command", wraps=client.send_command) as sent:
+            stage_table(rows, folder, NOTES)
+            assert read_staged(spark, folder, NOTES).count() == files
+        return sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in sent.call_args_list)
+
+    assert 0 < calls_for(40) <= calls_for(2)
+
+
+def test_each_header_scans_only_its_own_files(spark, tmp_path):
+    for name in "abc":
+        write_csv_file(tmp_path / f"{name}.csv", NOTES.columns, [(1, name)])
+    write_csv_file(tmp_path / "d é%20.csv", ["text", "number"], [("d", 2)])
+    assert scanned(spark, tmp_path, NOTES) == [(1, "a"), (1, "b"), (1, "c"), (2, "d")]
+
+
+def test_staged_files_are_read_by_name_and_need_no_weeks(spark, tmp_path):
+    folder = tmp_path / "staged_sales"
+
+    def stage(name, text):
+        folder.mkdir(exist_ok=True)
+        (folder / name).write_text(text)
+        (folder / MANIFEST).write_text(json.dumps({"format": "csv", **inventory(spark, str(folder))}))
+
+    stage("a.csv", "data_date,sku_id,goods_num,goods_price,orginal_shop_price\n2018-03-09,a,1,2,3\n")
+    stage("b.csv", "orginal_shop_price,goods_price,own_week,goods_num,sku_id,data_date\n6,5,9,4,b,\n")
+    typed, _ = load_staged_sales(spark, str(tmp_path), str(tmp_path / "out"))
+    expected = [(date(2018, 3, 9), "a", 1, 2, 3, 1), (None, "b", 4, 5, 6, None)]
+    assert typed.orderBy("sku_id").collect() == expected
+    stage("c.csv", "data_date,sku_id,goods_price,orginal_shop_price\n")
+    with pytest.raises(InputError, match="c.csv lacks the columns goods_num"):
+        load_staged_sales(spark, str(tmp_path), str(tmp_path / "never"))
+    assert not (tmp_path / "never").exists()
+
+
+def test_an_empty_id_survives_a_list_and_the_forecast_export(spark, folder_of, tmp_path):
+    write_csv(small_table(spark, [("",), ("a",)], TARGETS.ddl), str(tmp_path))
+    for multiline in (False, True):
+        assert scanned(spark, tmp_path, TARGETS, multiline=multiline) == [("",), ("a",)]
+    folder = folder_of(goods_sale=[sale("", 0)], forecast_targets=[("",)])
+    assert forecasts.rule_forecast(spark, folder).where("week1 > 0").first().sku_id == ""
 
 
 def test_a_value_of_the_wrong_type_stops_the_scan(spark, tmp_path):
@@ -129,12 +171,15 @@ def test_damaged_staged_files_are_refused(spark, tmp_path, damage):
         read_staged(spark, str(tmp_path), NOTES)
 
 
-def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    for target in (tmp_path, tmp_path / "notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", "p", "plan", "part", "party.csv", "-part-1"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
+    folder = tmp_path / "out [1] {a,b}"
+    folder.mkdir()
+    (folder / name).write_text("keep me")
+    for target in (folder, folder / name):
         with pytest.raises(InputError, match="will not replace"):
             write_csv(spark.range(1), str(target))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (folder / name).read_text() == "keep me"
 
 
 def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
@@ -143,6 +188,14 @@ def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_temporary_tables_go_when_their_block_ends(spark):
+    with temporary_tables(spark) as store:
+        numbers = store(spark.range(5), "numbers")
+        files, kept = numbers.inputFiles(), materialize(numbers, "kept")
+    assert not any(Location(spark, file).exists() for file in files)
+    assert kept.count() == 5
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
