@@ -40,7 +40,7 @@ def merge_delivery(delivery: Delivery, table_dir: str, config: ForecastConfig =
     covered = f"BETWEEN {newest} AND {oldest}"
     spark = delivery.sales.sparkSession
     pin_meaning(spark, table_dir, f"merged sales in weeks back from {config.anchor}")
-    UpsertTable(spark, table_dir, partition_by="own_week").upsert(
+    UpsertTable(spark, table_dir, keys=["own_week", "sku_id"]).upsert(
         delivery.name,
         changes=_delivered_weeks(delivery.sales, covered, config.anchor),
         reach=F.col("own_week").between(newest // 7, oldest // 7),
@@ -83,8 +83,7 @@ def _delivered_weeks(sales: DataFrame, covered: str, anchor: date) -> DataFrame:
 def _overlay(rows: DataFrame, covered: str, delivery_name: str) -> DataFrame:
     """Take covered days from the delivery and the others from the store.
 
-    A SKU-week that loses all its days stays as a row of nulls, so that its partition is rewritten
-    even if nothing else is left in it.
+    A SKU-week that loses all its days stays as a row of nulls, which supersedes its stored row.
     """
     counts = f"delivered OR own_week * 7 + {{i}} NOT {covered}"
     merged = rows.groupBy("sku_id", "own_week").agg(

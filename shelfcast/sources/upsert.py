@@ -1,28 +1,58 @@
-"""Exactly-once updates of a partitioned Parquet table."""
+"""Exactly-once updates of a stored table, at a cost that follows the keys they change.
 
+A table is a list of Parquet `segments/`, oldest first, and a key's row is that of the newest segment
+that has one. An update writes its keys' new rows once, as a further segment, and then commits by
+adding the new list to `commits/`. Readers thus see all of an update or none of it, and whatever a
+stopped update wrote is never read.
+"""
+
+import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
-from shelfcast.sources.storage import Location
+from shelfcast.sources.listing import literal_path
+from shelfcast.sources.storage import Location, OwnedFolder
+
+Step = Callable[[DataFrame], DataFrame]
 
-Combine = Callable[[DataFrame], DataFrame]
+# With this many segments, the next update first merges the newest of them.
+MAX_SEGMENTS = 8
 
-_SCHEMA = "_schema"
 _COMPLETE = "_complete"
 _MEANING = "_meaning"
 
 
+@dataclass(frozen=True)
+class _Commit:
+    number: int
+    update_id: str
+    keys: list[str]
+    schema: str
+    segments: list[str]
+
+
 def read_stored(spark: SparkSession, folder: str) -> DataFrame:
     """The current rows of a table kept by `UpsertTable`."""
     root = Location(spark, folder)
-    if not (root / _SCHEMA).exists():
+    commit = _latest_commit(root)
+    if commit is None:
         raise InputError(f"{folder} holds no table yet")
-    return spark.read.schema((root / _SCHEMA).first_line()).parquet((root / "rows").path)
+    return _current_rows(root, commit)
+
+
+def unused_segments(spark: SparkSession, folder: str) -> list[str]:
+    """Folders that earlier runs merged or abandoned. They can go while the table has no writer."""
+    root = Location(spark, folder)
+    commit = _latest_commit(root)
+    names = set((root / "segments").child_names()) - set(commit.segments if commit else [])
+    return [(root / f"segments/{name}").path for name in sorted(names)]
 
 
 def pin_meaning(spark: SparkSession, folder: str, meaning: str) -> None:
@@ -39,64 +69,105 @@ def pin_meaning(spark: SparkSession, folder: str, meaning: str) -> None:
 
 
 class UpsertTable:
-    """A table that one writer at a time refreshes, rewriting only the partitions it touches.
+    """A table with non-null `keys` that one writer at a time refreshes.
 
-    `rows/` is ordinary partitioned Parquet. Replacing partitions is not atomic, so an update first
-    writes their new contents to `journal/`, then copies them into place, then records its id in
-    `applied/`. After a stop, a complete journal is copied again and an incomplete one is ignored;
-    an id that is already recorded is skipped. So nothing is lost and nothing counts twice.
+    Files are sorted by the keys, so an update skips what lies outside its range of the first.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: str) -> None:
-        self._spark = spark
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]) -> None:
         self._root = Location(spark, folder)
-        self._partition_by = partition_by
-
-    def upsert(self, update_id: str, changes: DataFrame, reach: Column, combine: Combine) -> None:
-        """Replace the partitions that satisfy `reach` by `combine` of their rows and `changes`.
-
-        `reach` must cover every partition that `changes` has rows for. Columns that only the stored
+        self._keys = list(keys)
+        self._written: dict[str, OwnedFolder] = {}
+        if (self._root / "applied").exists() and not (self._root / "commits").exists():
+            raise InputError(f"{folder} has had updates but lists no commit; start a new table")
+
+    def upsert(
+        self, update_id: str, changes: DataFrame, combine: Step, reach: Column | None = None
+    ) -> None:
+        """Store `combine` of the `changes` and the stored rows of their keys, unless done before.
+
+        `changes` should already be reduced to a row per key. With a `reach`, the stored rows that
+        satisfy it are combined instead, and it must cover all changes. Columns that only the stored
         rows or only the changes have are null on the others.
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", update_id):
             raise ValueError(f"an update id is letters, digits, '-' and '_': {update_id!r}")
-        self._finish_stopped_update()
         if self.has_applied(update_id):
             return
-        if (self._root / _SCHEMA).exists():
-            stored = read_stored(self._spark, self._root.path).where(reach)
-            changes = stored.unionByName(changes, allowMissingColumns=True)
-        journal = (self._root / "journal").new_child(f"{update_id}.{uuid.uuid4().hex}")
-        self._write_journal(journal, combine(changes))
-        self._publish(journal, update_id)
-        journal.remove()
+        last = _latest_commit(self._root)
+        if last is None:
+            self._commit(_Commit(0, update_id, self._keys, "", []), combine(changes))
+            return
+        # Only the latest commit is asked for its id, so it needs a receipt before it is succeeded.
+        self._receipt(last.update_id).write_line()
+        if len(last.segments) >= MAX_SEGMENTS:
+            last = self._merge_newest(last)
+        # Cached, the changes are computed once and have a measured size, by which Spark can spare
+        # the stored rows their shuffle.
+        changes.persist()
+        try:
+            stored = _current_rows(self._root, last, self._revised_by(changes, reach))
+            both = stored.unionByName(changes, allowMissingColumns=True)
+            self._commit(replace(last, update_id=update_id), combine(both))
+        finally:
+            changes.unpersist()
 
     def has_applied(self, update_id: str) -> bool:
-        return self._receipt(update_id).exists()
-
-    def partitions_of(self, rows: DataFrame) -> Column:
-        """The `reach` of these rows: weeks of the calendar, or some of a fixed set of buckets."""
-        touched = rows.select(self._partition_by).distinct().collect()
-        return F.col(self._partition_by).isin([value for (value,) in touched])
+        """Whether an update of this id was ever committed."""
+        last = _latest_commit(self._root)
+        return bool(last and last.update_id == update_id) or self._receipt(update_id).exists()
 
     def _receipt(self, update_id: str) -> Location:
         return self._root / f"applied/{update_id}"
 
-    def _write_journal(self, journal: Location, rows: DataFrame) -> None:
-        rows.write.parquet((journal / "rows").path)
-        (journal / _SCHEMA).write_line(rows.schema.toNullable().toDDL())
-        (journal / _COMPLETE).write_line()
-
-    def _publish(self, journal: Location, update_id: str) -> None:
-        # Rebalancing gives each partition few files, and splits a large one over many tasks.
-        rows = read_stored(self._spark, journal.path).hint("rebalance", self._partition_by)
-        writer = rows.write.partitionBy(self._partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet((self._root / "rows").path)
-        (self._root / _SCHEMA).write_line((journal / _SCHEMA).first_line())
-        self._receipt(update_id).write_line()
-
-    def _finish_stopped_update(self) -> None:
-        for name in (self._root / "journal").child_names():
-            journal, update_id = self._root / f"journal/{name}", name.partition(".")[0]
-            if (journal / _COMPLETE).exists() and not self.has_applied(update_id):
-                self._publish(journal, update_id)
+    def _revised_by(self, changes: DataFrame, reach: Column | None) -> Step:
+        if reach is not None:
+            return lambda rows: rows.where(reach)
+        leading = F.col(self._keys[0])
+        in_range = leading.between(*changes.agg(F.min(leading), F.max(leading)).first())
+        return lambda rows: rows.where(in_range).join(changes.select(self._keys), self._keys, "semi")
+
+    def _commit(self, last: _Commit, rows: DataFrame) -> _Commit:
+        """Write `rows` as a segment after those of `last`, and publish the list in one step."""
+        name = uuid.uuid4().hex
+        segment = self._written[name] = (self._root / "segments").new_child(name)
+        rows.sortWithinPartitions(self._keys).write.mode("append").parquet(segment.path)
+        schema, segments = rows.schema.toNullable().toDDL(), [*last.segments, name]
+        commit = replace(last, number=last.number + 1, schema=schema, segments=segments)
+        (segment / _COMPLETE).write_line(json.dumps(asdict(commit)))
+        segment.publish(_COMPLETE, self._root / f"commits/{commit.number}")
+        return commit
+
+    def _merge_newest(self, last: _Commit) -> _Commit:
+        """Merge the newest segments, back to one that is over twice as large as all of them.
+
+        So a row is rewritten only as often as the data after it doubles. What this writer made
+        obsolete is removed one merge later, which gives running readers time to finish.
+        """
+        for name in self._written.keys() - set(last.segments):
+            self._written.pop(name).remove()
+        sizes = [(self._root / f"segments/{name}").size() for name in last.segments]
+        kept = len(sizes) - 2
+        while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+            kept -= 1
+        merged = _current_rows(self._root, replace(last, segments=last.segments[kept:]))
+        return self._commit(replace(last, segments=last.segments[:kept]), merged)
+
+
+def _latest_commit(root: Location) -> _Commit | None:
+    number = (root / "commits").child_count()
+    return _Commit(**json.loads((root / f"commits/{number}").first_line())) if number else None
+
+
+def _current_rows(root: Location, commit: _Commit, select: Step = lambda rows: rows) -> DataFrame:
+    """The newest row of each key that `select` keeps. The oldest segment is only filtered."""
+    reader = root.spark.read.schema(commit.schema)
+    oldest, *newer = (reader.parquet(literal_path(f"{root}/segments/{s}")) for s in commit.segments)
+    if not newer:
+        return select(oldest)
+    versions = (rows.withColumn("version", F.lit(number)) for number, rows in enumerate(newer))
+    revised = reduce(DataFrame.union, versions)
+    age = F.row_number().over(Window.partitionBy(commit.keys).orderBy(F.desc("version")))
+    newest = select(revised).withColumn("version", age).where("version = 1").drop("version")
+    unrevised = select(oldest).join(revised, commit.keys, "anti")
+    return unrevised.unionByName(newest).select(oldest.columns)

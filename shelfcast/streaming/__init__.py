@@ -2,7 +2,7 @@
 
 A row corrects its own week however late it comes, so no watermark could ever expire state. The
 running totals therefore live in the stored table, not in a state store that only grows: every
-micro-batch is added to the partitions it touches, exactly once.
+micro-batch is added to the keys it touches, exactly once.
 
 A job takes its streams of raw rows, a `Shop` for the settings and the lists, and the folder of its
 table. It returns the queries it started, and resumes wherever that table left off.

@@ -15,7 +15,7 @@ from shelfcast.schemas import ACTIVITY_COUNTS
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.upsert import pin_meaning
-from shelfcast.streaming.feeds import bucket_of, fold_into
+from shelfcast.streaming.feeds import fold_into
 
 
 def keep_target_activity(
@@ -33,7 +33,7 @@ def keep_target_activity(
 
     rows = tag_weeks(activity, shop.config.anchor)
     needed = rows.select("goods_id", "data_date", "own_week", *ACTIVITY_COUNTS)
-    return [fold_into(needed, table_dir, "own_week", combine, every, prepare)]
+    return [fold_into(needed, table_dir, ["own_week", "goods_id"], combine, every, prepare)]
 
 
 def keep_listing_dates(
@@ -43,7 +43,7 @@ def keep_listing_dates(
     pin_meaning(shop.spark, table_dir, "listing dates")
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("bucket", "goods_id").agg(
+        return rows.groupBy("goods_id").agg(
             *first_row("open_date"), F.max("last_date").alias("last_date"), total("activity_rows")
         )
 
@@ -53,9 +53,8 @@ def keep_listing_dates(
         listing_date().alias("open_date"),
         F.col("data_date").alias("last_date"),
         F.lit(1).alias("activity_rows"),
-        bucket_of("goods_id"),
     )
-    return [fold_into(rows, table_dir, "bucket", combine, every)]
+    return [fold_into(rows, table_dir, ["goods_id"], combine, every)]
 
 
 def keep_sales_activity_match(
@@ -74,7 +73,8 @@ def keep_sales_activity_match(
     def prepare(batch: DataFrame) -> DataFrame:
         per_sku = batch.where("sku_id IS NOT NULL").groupBy("sku_id", *day).agg(total("units"))
         mapped = join_reduced(per_sku, products, "sku_id")
-        return batch.where("goods_id IS NOT NULL").unionByName(mapped, allowMissingColumns=True)
+        visits = batch.where("goods_id IS NOT NULL")
+        return combine(visits.unionByName(mapped, allowMissingColumns=True))
 
     def combine(rows: DataFrame) -> DataFrame:
         status = """CASE
@@ -91,4 +91,5 @@ def keep_sales_activity_match(
         "goods_id", *day, "nvl(goods_click, 0) AS goods_click", "nvl(sales_uv, 0) AS sales_uv"
     )
     feeds = sold.unionByName(visited, allowMissingColumns=True)
-    return [fold_into(feeds, table_dir, "own_week", combine, every, prepare)]
+    keys = ["own_week", "goods_id", "data_date"]
+    return [fold_into(feeds, table_dir, keys, combine, every, prepare)]

@@ -2,18 +2,16 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfcast.config import InputRules
 from shelfcast.errors import InputError
 from shelfcast.schemas import Table
 from shelfcast.sources.csv_files import DIALECT, file_schema, typed_columns
 from shelfcast.sources.storage import Location
-from shelfcast.sources.upsert import Combine, UpsertTable
-
-# Partitions of a table that has no time axis. Rows are placed by it, so it must never change.
-BUCKETS = 16
+from shelfcast.sources.tables import under_rules
+from shelfcast.sources.upsert import Step, UpsertTable
 
 _CHECKPOINT = "_checkpoint"
 
@@ -24,23 +22,25 @@ def read_feed(
     table: Table,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
+    rules: InputRules = InputRules(),
 ) -> DataFrame:
-    """The raw rows of files as they are moved into `folder`, with the table's declared types.
+    """The raw rows of files as they are moved into `folder`, typed and read as `rules` say.
 
-    A CSV file must have exactly the table's columns, in order; another header stops the stream.
+    A stream has one schema, so a CSV file must have exactly the table's columns, in order. Another
+    header stops the stream.
     """
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_format != "csv":
-        return reader.format(file_format).schema(table.ddl).load(folder)
-    reader = reader.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
-    return typed_columns(reader.schema(file_schema(tuple(table.columns), table)).csv(folder), table)
 
+    def scan(wanted: Table) -> DataFrame:
+        if file_format != "csv":
+            return reader.format(file_format).schema(wanted.ddl).load(folder)
+        checked = reader.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
+        schema = file_schema(tuple(wanted.columns), wanted)
+        return typed_columns(checked.csv(folder, schema, multiLine=rules.multiline), wanted)
 
-def bucket_of(key: str) -> Column:
-    """The `bucket` partition that a key is stored in."""
-    return F.expr(f"CAST(pmod(xxhash64({key}), {BUCKETS}) AS INT) AS bucket")
+    return under_rules(scan, table, rules)
 
 
 def append_to(stream: DataFrame, table_dir: str, every: str | None = None) -> StreamingQuery:
@@ -51,19 +51,22 @@ def append_to(stream: DataFrame, table_dir: str, every: str | None = None) -> St
 def fold_into(
     stream: DataFrame,
     table_dir: str,
-    partition_by: str,
-    combine: Combine,
+    keys: Sequence[str],
+    combine: Step,
     every: str | None = None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Step | None = None,
 ) -> StreamingQuery:
-    """`prepare` each micro-batch, and `combine` it with the stored rows of its partitions."""
-    table = UpsertTable(stream.sparkSession, table_dir, partition_by)
+    """`combine` each micro-batch with the stored rows of its keys, and store only those.
+
+    The batch is first reduced to one row per key, by `prepare` if given and else by `combine`.
+    """
+    table = UpsertTable(stream.sparkSession, table_dir, keys)
     checkpoint = Location(stream.sparkSession, table_dir) / _CHECKPOINT
     if table.has_applied("batch-0") and not checkpoint.exists():
         raise InputError(f"{checkpoint} is gone, so which files the table holds is unknown")
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(f"batch-{batch_id}", prepare(batch), table.partitions_of(batch), combine)
+        table.upsert(f"batch-{batch_id}", (prepare or combine)(batch), combine)
 
     return _start(stream.writeStream.foreachBatch(fold), table_dir, every)
 

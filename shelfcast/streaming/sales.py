@@ -14,7 +14,7 @@ from shelfcast.operators.weekly import sales_series
 from shelfcast.schemas import STAGED_SALES
 from shelfcast.shop import Shop
 from shelfcast.sources.upsert import UpsertTable, pin_meaning
-from shelfcast.streaming.feeds import append_to, bucket_of, fold_into
+from shelfcast.streaming.feeds import append_to, fold_into
 
 ACCEPTED = "sales"
 QUARANTINE = "quarantine"
@@ -60,7 +60,7 @@ def keep_weekly_sales(
         "INT(goods_price IS NOT NULL) AS price_rows",
         "goods_price AS price_total",
     )
-    return [fold_into(rows, table_dir, "own_week", combine, every)]
+    return [fold_into(rows, table_dir, ["own_week", "sku_id"], combine, every)]
 
 
 def keep_rule_forecast(
@@ -73,14 +73,13 @@ def keep_rule_forecast(
     """
     config, weeks = shop.config, shop.config.series_weeks
     pin_meaning(shop.spark, table_dir, f"forecasts from the {weeks} weeks up to {config.anchor}")
-    bucket = bucket_of("sku_id")
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return sales_series(batch, range(weeks)).select("sku_id", "sales", bucket)
+        return sales_series(batch, range(weeks)).select("sku_id", "sales")
 
     def combine(rows: DataFrame) -> DataFrame:
         targets = (
-            rows.groupBy("bucket", "sku_id")
+            rows.groupBy("sku_id")
             .agg(
                 F.bool_or("is_target").alias("is_target"),
                 F.max("goods_season").alias("goods_season"),
@@ -93,9 +92,6 @@ def keep_rule_forecast(
     unsold = enrich_targets(shop.targets, shop.relation, shop.info).selectExpr(
         "sku_id", "goods_season", "true AS is_target", "CAST(NULL AS ARRAY<BIGINT>) AS sales"
     )
-    table = UpsertTable(shop.spark, table_dir, "bucket")
-    table.upsert("targets", unsold.select("*", bucket), F.lit(True), combine)
-    rows = tag_weeks(sales, config.anchor).select(
-        "sku_id", "data_date", "own_week", "goods_num", bucket
-    )
-    return [fold_into(rows, table_dir, "bucket", combine, every, prepare)]
+    UpsertTable(shop.spark, table_dir, ["sku_id"]).upsert("targets", unsold, combine)
+    rows = tag_weeks(sales, config.anchor).select("sku_id", "data_date", "own_week", "goods_num")
+    return [fold_into(rows, table_dir, ["sku_id"], combine, every, prepare)]

@@ -1,20 +1,27 @@
 """Streaming jobs end with what the same work gives on all rows at once."""
 
+from functools import partial
+from unittest import mock
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shelfcast import InputError, Shop
+from shelfcast import InputError, InputRules, Shop
 from shelfcast.functions.aggregates import total
 from shelfcast.operators.facts import dated
 from shelfcast.queries import forecasts, history
 from shelfcast.schemas import ACTIVITY, SALES
+from shelfcast.sources.storage import OwnedFolder
 from shelfcast.sources.upsert import read_stored
 from shelfcast.streaming import activity, sales
 from shelfcast.streaming.feeds import await_all, read_feed
 from tests.odd_shop import TABLES
 from tests.support import (
+    Stopped,
     assert_same_rows,
+    day,
     sale,
     stop_before_writing,
     write_csv_file,
@@ -110,8 +117,18 @@ def test_sales_activity_match(spark, shop, replay):
     assert_stored(spark, replay(activity.keep_sales_activity_match, SALES, ACTIVITY), expected)
 
 
-@pytest.mark.parametrize("marker", ["_complete", "applied/batch-1"])
-def test_a_batch_that_was_stopped_midway_counts_once(spark, shop, tmp_path, marker):
+def stop_after_committing():
+    publish = OwnedFolder.publish
+
+    def publish_and_stop(*arguments):
+        publish(*arguments)
+        raise Stopped
+
+    return mock.patch.object(OwnedFolder, "publish", publish_and_stop)
+
+
+@pytest.mark.parametrize("stop", [partial(stop_before_writing, "_complete"), stop_after_committing])
+def test_a_batch_that_was_stopped_midway_counts_once(spark, shop, tmp_path, stop):
     def run():
         feed = read_feed(spark, str(tmp_path / "inbox"), SALES, "csv")
         await_all(sales.keep_weekly_sales(feed, shop, str(tmp_path / "table")))
@@ -119,13 +136,50 @@ def test_a_batch_that_was_stopped_midway_counts_once(spark, shop, tmp_path, mark
     write_csv_file(tmp_path / "inbox/1.csv", SALES.columns, [sale("a", 0, 1), sale("a", 50, 2)])
     run()
     write_csv_file(tmp_path / "inbox/2.csv", SALES.columns, [sale("a", 50, 10, "1,000")])
-    with stop_before_writing(marker), pytest.raises(StreamingQueryException):
+    with stop(), pytest.raises(StreamingQueryException):
         run()
     run()
     stored = read_stored(spark, str(tmp_path / "table")).select("own_week", "units", "goods_price")
     assert sorted(map(tuple, stored.collect())) == [(0, 1, 10), (50, 12, 505)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row_of"),
+    [
+        (sales.keep_rule_forecast, SALES, lambda key: sale(key, 0)),
+        (activity.keep_listing_dates, ACTIVITY, lambda key: (int(key), day(0), key, 1, 1, 1, 1, 1)),
+    ],
+)
+def test_a_small_delivery_writes_only_its_own_keys(spark, shop_of, tmp_path, job, table, row_of):
+    keys = [str(number) for number in range(20_000)]
+    shop, written = shop_of(forecast_targets=[(key,) for key in keys]), []
+    for number, delivered in enumerate([keys, keys[::200]]):
+        write_parquet(tmp_path / f"inbox/{number}.parquet", table, map(row_of, delivered))
+        await_all(job(read_feed(spark, f"{tmp_path}/inbox", table), shop, f"{tmp_path}/table"))
+        files = (tmp_path / "table").rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    assert written[1] - written[0] == 100
+    assert read_stored(spark, f"{tmp_path}/table").count() == 20_000
+
+
+def test_a_csv_feed_takes_quoted_line_breaks_if_the_rules_allow(spark, shop, tmp_path):
+    rows = [sale("a", 0, 1, "ask\nus"), sale("a", 0, 2, "7")]
+    write_csv_file(tmp_path / "inbox/1.csv", SALES.columns, rows)
+    feed = read_feed(spark, f"{tmp_path}/inbox", SALES, "csv", rules=InputRules(multiline=True))
+    await_all(sales.clean_sales(feed, shop, f"{tmp_path}/table"))
+    accepted = spark.read.parquet(f"{tmp_path}/table/{sales.ACCEPTED}")
+    assert sorted(accepted.select("goods_num", "goods_price").collect()) == [(1, None), (2, 7)]
+
+
+def test_a_csv_feed_may_lack_row_numbers_if_the_rules_allow(spark, shop, tmp_path):
+    rows = [(20180305, "g", 0, 0, 0, 0, 2), (20180301, "g", 0, 0, 0, 0, 10)]
+    write_csv_file(tmp_path / "inbox/1.csv", ACTIVITY.without("row_seq").columns, rows)
+    rules = InputRules(numbered_activity=False)
+    feed = read_feed(spark, f"{tmp_path}/inbox", ACTIVITY, "csv", rules=rules)
+    await_all(activity.keep_listing_dates(feed, shop, f"{tmp_path}/table"))
+    assert str(read_stored(spark, f"{tmp_path}/table").first().open_date) == "2018-02-19"
+
+
 def test_a_running_job_takes_up_files_as_they_are_moved_in(spark, shop, tmp_path):
     inbox, table = tmp_path / "inbox", str(tmp_path / "table")
     inbox.mkdir()
@@ -146,6 +200,7 @@ def test_a_running_job_takes_up_files_as_they_are_moved_in(spark, shop, tmp_path
 def test_a_table_without_its_checkpoint_is_not_continued(spark, shop, tmp_path):
     (tmp_path / "table/applied").mkdir(parents=True)
     (tmp_path / "table/applied/batch-0").touch()
+    (tmp_path / "table/commits").mkdir()
     with pytest.raises(InputError, match="_checkpoint is gone"):
         sales.keep_weekly_sales(read_feed(spark, str(tmp_path), SALES), shop, f"{tmp_path}/table")
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,19 +12,22 @@ from shelfcast.plans.weekly_merge import Delivery, merge_delivery, merged_weeks
 from shelfcast.queries import history
 from shelfcast.schemas import SALES
 from shelfcast.shop import Shop
-from shelfcast.sources.storage import Location
 from shelfcast.sources.tables import small_table
-from shelfcast.sources.upsert import UpsertTable, read_stored
+from shelfcast.sources.upsert import UpsertTable, read_stored, unused_segments
 from tests.support import Stopped, assert_same_rows, sale, stop_before_writing
 
 
-def add(spark, folder, update_id, *rows):
-    def combine(both):
-        return both.groupBy("part", "key").agg(F.sum("amount").alias("amount"))
+def summed(rows):
+    return rows.groupBy("part", "key").agg(F.sum("amount").alias("amount"))
+
 
+def add(spark, folder, update_id, *rows):
     changes = small_table(spark, rows, "part int, key string, amount bigint")
-    table = UpsertTable(spark, str(folder), "part")
-    table.upsert(update_id, changes, table.partitions_of(changes), combine)
+    UpsertTable(spark, str(folder), ["part", "key"]).upsert(update_id, changes, summed)
+
+
+def files_of(folder):
+    return {file: pq.read_table(file) for file in folder.rglob("*.parquet")}
 
 
 def amounts(spark, folder):
@@ -35,35 +39,49 @@ def deliver(spark, folder, name, rows, **days):
     return sorted(map(tuple, merged_weeks(spark, str(folder), name).collect()))
 
 
-def test_an_update_rewrites_only_its_partitions_and_counts_once(spark, tmp_path):
+def test_an_update_leaves_stored_files_alone_and_counts_once(spark, tmp_path):
     add(spark, tmp_path, "one", (1, "a", 1), (2, "b", 2), (2, "c", 3))
-    untouched = set((tmp_path / "rows/part=1").iterdir())
+    untouched = files_of(tmp_path)
     for _ in range(2):
         add(spark, tmp_path, "two", (2, "b", 10), (3, "d", 4))
     add(spark, tmp_path, "one", (1, "a", 1))
+    add(spark, tmp_path, "nothing")
     assert amounts(spark, tmp_path) == [("a", 1), ("b", 12), ("c", 3), ("d", 4)]
-    assert set((tmp_path / "rows/part=1").iterdir()) == untouched
-    assert Location(spark, str(tmp_path / "journal")).child_names() == []
-
-
-@pytest.mark.parametrize("marker", ["_complete", "applied/two"])
-def test_a_stopped_update_can_be_run_again(spark, tmp_path, marker):
-    add(spark, tmp_path, "one", (1, "a", 1))
-    with stop_before_writing(marker), pytest.raises(Stopped):
-        add(spark, tmp_path, "two", (1, "a", 10))
-    add(spark, tmp_path, "two", (1, "a", 10))
-    assert amounts(spark, tmp_path) == [("a", 11)]
+    assert untouched.items() <= files_of(tmp_path).items()
+    assert unused_segments(spark, str(tmp_path)) == []
 
 
-def test_the_next_update_first_restores_a_partition_lost_in_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("marker", ["_complete", "applied/one"])
+def test_a_stopped_update_is_not_seen_and_can_be_run_again(spark, tmp_path, marker):
     add(spark, tmp_path, "one", (1, "a", 1), (1, "b", 2))
-    with stop_before_writing("applied/two"), pytest.raises(Stopped):
+    with stop_before_writing(marker), pytest.raises(Stopped):
         add(spark, tmp_path, "two", (1, "a", 10))
-    for file in (tmp_path / "rows/part=1").iterdir():
-        file.unlink()
+    assert amounts(spark, tmp_path) == [("a", 1), ("b", 2)]
     add(spark, tmp_path, "three", (1, "a", 100))
     add(spark, tmp_path, "two", (1, "a", 10))
     assert amounts(spark, tmp_path) == [("a", 111), ("b", 2)]
+    assert len(unused_segments(spark, str(tmp_path))) == (marker == "_complete")
+
+
+def test_small_segments_are_merged_without_rewriting_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.upsert.MAX_SEGMENTS", 3)
+    table = UpsertTable(spark, str(tmp_path), ["part", "key"])
+    rows = spark.range(20_000).selectExpr("id AS part", "md5(STRING(id)) AS key", "1L AS amount")
+    table.upsert("all", rows, summed)
+    large = files_of(tmp_path)
+    for number in range(1, 6):
+        table.upsert(f"few-{number}", rows.where(f"part < {number}"), summed)
+    stored = read_stored(spark, str(tmp_path)).orderBy("part")
+    assert [row.amount for row in stored.collect()] == [6, 5, 4, 3, 2] + [1] * 19_995
+    assert large.items() <= files_of(tmp_path).items()
+    assert sum(map(len, files_of(tmp_path).values())) < 20_020
+    assert len(unused_segments(spark, str(tmp_path))) == 2
+
+
+def test_a_table_that_lost_its_commits_is_not_continued(spark, tmp_path):
+    (tmp_path / "applied").mkdir()
+    with pytest.raises(InputError, match="lists no commit"):
+        add(spark, tmp_path, "two", (1, "a", 1))
 
 
 def test_an_update_id_cannot_name_a_path(spark, tmp_path):
@@ -81,10 +99,12 @@ def test_a_delivery_replaces_its_days_even_within_a_week(spark, tmp_path):
         ("a", 9, 4, 4, "kept"),
         ("b", 1, 2, 2, "kept"),
     ]
-    untouched = set((tmp_path / "rows/own_week=9").iterdir())
+    untouched = files_of(tmp_path)
     for _ in range(2):
         assert deliver(spark, tmp_path, "second", second, first_day=date(2018, 3, 8)) == expected
-    assert set((tmp_path / "rows/own_week=9").iterdir()) == untouched
+    files = files_of(tmp_path)
+    assert untouched.items() <= files.items()
+    assert sum(rows["own_week"].to_pylist().count(9) for rows in files.values()) == 1
 
 
 def test_a_delivery_can_empty_a_whole_week(spark, tmp_path):
