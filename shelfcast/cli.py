@@ -29,6 +29,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+# The queries whose model is part of their output.
+MODEL_MAKERS = (models.fit_demand_model, models.model_grid_search)
 # Each streaming job and the feeds it reads.
 STREAMS: dict[str, tuple[Callable, Sequence[Table]]] = {
     "clean_sales": (sales.clean_sales, [SALES]),
@@ -76,7 +78,8 @@ def query(shop: Shop, options: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     path = (Location(shop.spark, options.output) / f"{options.name}.parquet").as_output()
     function = QUERIES[options.name]
-    extra = {"model_dir": options.model} if options.model else {}
+    model_dir = options.model or (options.output if function in MODEL_MAKERS else None)
+    extra = {"model_dir": model_dir} if model_dir else {}
     if extra and "model_dir" not in inspect.signature(function).parameters:
         raise InputError(f"{options.name} neither stores nor loads a model")
     function(shop.spark, options.input, shop.config, **extra).write.mode("overwrite").parquet(path)
@@ -91,10 +94,10 @@ def merge(shop: Shop, options: argparse.Namespace) -> None:
 def stream(shop: Shop, options: argparse.Namespace) -> None:
     """Keep a table current from the files arriving in goods_sale/ and goods_daily/."""
     job, tables = STREAMS[options.name]
-    feeds = [
-        read_feed(shop.spark, f"{options.input}/{table.name}", table, options.format, options.files)
-        for table in tables
-    ]
+    rules, feeds = shop.config.inputs, []
+    for table in tables:
+        folder = f"{options.input}/{rules.file_names.get(table.name, table.name)}"
+        feeds.append(read_feed(shop.spark, folder, table, options.format, options.files, rules))
     await_all(job(*feeds, shop, options.output, options.every))
 
 

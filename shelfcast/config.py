@@ -44,12 +44,16 @@ class Frame:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The boosted-tree regressor. Each later tree removes `learning_rate` of the residual."""
+    """The boosted-tree regressor. Each later tree removes `learning_rate` of the residual.
+
+    Inputs above 1 are snapped to `steps_per_doubling` values per doubling before they are binned.
+    """
 
     trees: int = 70
     depth: int = 3
     learning_rate: float = 0.1
     bins: int = 256
+    steps_per_doubling: int = 8
     seed: int = 666
 
 

@@ -1,5 +1,6 @@
 """Grouping SKUs by the shape of their smoothed sales, whatever their volume."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from shelfcast.plans.base import target_series
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 Centre = Sequence[float]
 
 # A safety net: k-means stops as soon as its centres do.
@@ -61,7 +64,10 @@ def _kmeans_centres(shapes: DataFrame, clusters: int, seed: int) -> list[Centre]
     points = training_layout(shapes, "sku_id").select(array_to_vector("shape").alias("features"))
     # MLlib fails if seeding finds too few centres, and one seeding step may find just one.
     learner = KMeans(k=clusters, initSteps=clusters, maxIter=_MAX_ITERATIONS, seed=seed)
-    return [centre.tolist() for centre in learner.fit(points).clusterCenters()]
+    model = learner.fit(points)
+    if model.summary.numIter == _MAX_ITERATIONS:
+        log.warning("k-means stopped at its limit of %d iterations", _MAX_ITERATIONS)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _assign(shapes: DataFrame, centres: Sequence[Centre]) -> tuple[DataFrame, dict[int, Centre]]:

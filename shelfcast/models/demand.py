@@ -99,7 +99,7 @@ def fit_demand_model(
     labelled: DataFrame, inputs: Sequence[str], settings: TreeSettings
 ) -> DemandModel:
     """Learn `label` from the `inputs` under squared loss. `labelled` should be materialized."""
-    encoding = InputEncoding(list(inputs))
+    encoding = InputEncoding(list(inputs), steps_per_doubling=settings.steps_per_doubling)
     learner = GBTRegressor(
         predictionCol="tree_sum",
         lossType="squared",

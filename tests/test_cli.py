@@ -52,6 +52,13 @@ def test_a_query_can_keep_its_model(odd_dir, tmp_path):
     assert main(["query", "weekly_sales", *options]) == 1
 
 
+def test_a_fitted_model_goes_below_the_output_by_default(odd_dir, tmp_path):
+    (tmp_path / "settings.toml").write_text("model.trees = 1")
+    options = ["--input", odd_dir, "--settings", f"{tmp_path}/settings.toml"]
+    assert main(["query", "fit_demand_model", *options, "--output", f"{tmp_path}/out"]) == 0
+    assert (tmp_path / "out/model/inputs.json").exists()
+
+
 def test_merge(spark, folder_of, tmp_path):
     folders = ["--input", folder_of(goods_sale=[sale("a", 0, 3)]), "--output", str(tmp_path)]
     assert main(["merge", "march", *folders, "--first", "2018-03-01", "--last", "2018-03-31"]) == 0
