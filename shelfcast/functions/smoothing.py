@@ -43,10 +43,13 @@ def smoothed_weeks(series: str, length: int, weeks: Iterable[int] | None = None)
     return array_of(_weighted_mean_sql(series, row) for row in chosen)
 
 
-def smoothed_without_own_week(series: str, length: int) -> Column:
-    """Each week as the smoother sees it from all the other weeks alone."""
-    rows = enumerate(smoother_weights(length))
-    return array_of(_weighted_mean_sql(series, [*row[:at], 0, *row[at + 1 :]]) for at, row in rows)
+def smoothed_from_trusted(series: str, trusted: str, length: int, week: str) -> Column:
+    """One week as the smoother sees it from the weeks marked in `trusted`; null if none is."""
+    weights = smoother_weights(length)
+    columns = (", ".join(f"{float(row[raw])!r}D" for row in weights) for raw in range(length))
+    used = [f"IF({trusted}[{raw}], array({column})[{week}], 0)" for raw, column in enumerate(columns)]
+    weighted = " + ".join(f"{weight} * {series}[{raw}]" for raw, weight in enumerate(used))
+    return F.expr(f"try_divide({weighted}, {' + '.join(used)})")
 
 
 def smoothed_shape(series: str, length: int) -> Column:
@@ -58,12 +61,17 @@ def smoothed_shape(series: str, length: int) -> Column:
 
 def decay_score(series: str, length: int, frame: Frame, start: int | str = 0) -> Column:
     """The frame's recency-weighted mean of the smoothed `length` weeks that begin at `start`."""
+    return F.expr(decay_score_sql(series, length, frame, start))
+
+
+def decay_score_sql(series: str, length: int, frame: Frame, start: int | str = 0) -> str:
+    """SQL for the `decay_score`, whose `start` may then be the variable of a lambda."""
     rows = [smoother_weights(length)[week] for week in frame.weeks]
     combined = [
         sum(decay * weight for decay, weight in zip(frame.decay_weights, column))
         for column in zip(*rows)
     ]
-    return F.expr(_weighted_mean_sql(series, combined, start))
+    return _weighted_mean_sql(series, combined, start)
 
 
 def _weighted_sum_sql(series: str, weights: Sequence[float], start: int | str = 0) -> str:

@@ -65,6 +65,21 @@ def sales_series(sales: DataFrame, weeks: Sequence[int]) -> DataFrame:
     )
 
 
+def whole_sales_series(sales: DataFrame, padding: int) -> DataFrame:
+    """As `sales_series`, from week 0 to `padding` weeks before each SKU's own `oldest_week`."""
+    weeks = f"sequence(0, greatest(oldest_week, 0) + {padding})"
+    return (
+        weekly_sales(sales)
+        .repartition("sku_id")
+        .groupBy("sku_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("own_week", "goods_num"))).alias("sold"),
+            F.max("own_week").alias("oldest_week"),
+        )
+        .selectExpr("sku_id", f"transform({weeks}, w -> nvl(sold[w], 0)) AS sales", "oldest_week")
+    )
+
+
 def activity_series(
     activity: DataFrame, weeks: Sequence[int], counts: Sequence[str] = ACTIVITY_COUNTS
 ) -> DataFrame:

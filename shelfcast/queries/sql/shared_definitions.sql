@@ -244,27 +244,31 @@ scored_targets AS (
     FROM targets JOIN frame_summaries USING (sku_id)
     WHERE frame = 'score'
 ),
+score_weights AS (
+    SELECT raw_week, sum(decay * weight) / 41 AS weight
+    FROM smoother JOIN frame_lags USING (own_week)
+    WHERE frame = 'score'
+    GROUP BY ALL
+),
 past_scores AS (
     SELECT
-        sku_id,
-        own_week - raw_week AS origin_week,
-        sum(weight * units) * season_factor AS score,
-        max(units) FILTER (raw_week = 0) AS naive
-    FROM (SELECT *, unnest(range(15))::INT AS raw_week FROM dense_sales)
+        past.sku_id,
+        origin_week,
+        coalesce(sum(weight * units), 0) * season_factor AS score,
+        coalesce(max(units) FILTER (raw_week = 0), 0) AS naive
+    FROM (SELECT sku_id, unnest(range(11, oldest_week + 1))::INT AS origin_week FROM sold_skus) past
     JOIN scored_targets USING (sku_id)
-    JOIN (
-        SELECT raw_week, sum(decay * weight) / 41 AS weight
-        FROM smoother JOIN frame_lags USING (own_week)
-        WHERE frame = 'score'
-        GROUP BY ALL
-    ) USING (raw_week)
-    WHERE origin_week BETWEEN 11 AND least(45, oldest_week)
-    GROUP BY sku_id, origin_week, season_factor
+    JOIN score_weights ON true
+    LEFT JOIN sales_weeks s ON s.sku_id = past.sku_id AND own_week = origin_week + raw_week
+    GROUP BY past.sku_id, origin_week, season_factor
 ),
 -- The rule forecast from each past week, beside the units that then sold.
-replays AS (
-    SELECT origin_week, horizon, score * horizon_factor AS forecast, naive, units AS actual
+all_replays AS (
+    SELECT origin_week, horizon, score * horizon_factor AS forecast, naive, coalesce(units, 0) AS actual
     FROM (SELECT *, unnest(range(1, 6))::INT AS horizon FROM past_scores) past
     JOIN horizons USING (horizon)
-    JOIN dense_sales ON dense_sales.sku_id = past.sku_id AND own_week = origin_week - 6 - horizon
+    LEFT JOIN sales_weeks s ON s.sku_id = past.sku_id AND own_week = origin_week - 6 - horizon
+),
+replays AS (
+    FROM all_replays WHERE origin_week <= 45
 )

@@ -12,12 +12,13 @@ from shelfcast.functions.aggregates import named, total
 from shelfcast.functions.dates import WEEKS_PER_YEAR
 from shelfcast.functions.products import season_factor
 from shelfcast.functions.series import elementwise, history_median, sum_sql
+from shelfcast.operators.catalog import enrich_targets
 from shelfcast.operators.facts import dated_between
 from shelfcast.operators.horizons import rule_forecast
 from shelfcast.operators.joins import join_reduced, lookup
 from shelfcast.operators.ranks import weighted_percentiles
 from shelfcast.operators.reshape import stack_arrays
-from shelfcast.operators.weekly import weekly_series
+from shelfcast.operators.weekly import weekly_series, whole_sales_series
 from shelfcast.plans.base import sales_base, target_series
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
@@ -82,41 +83,47 @@ def rule_forecast_backtest(shop: Shop, oldest_origin: int = OLDEST_REPLAY) -> Da
     )
 
 
-def forecast_intervals(
-    shop: Shop, low: int = 10, high: int = 90, oldest_origin: int = OLDEST_REPLAY
-) -> DataFrame:
+def forecast_intervals(shop: Shop, low: int = 10, high: int = 90, min_cases: int = 50) -> DataFrame:
     """Per sold target and horizon: percentiles of what followed past forecasts of about that size.
 
-    Forecasts fall into bands, two per doubling, and `cases` counts the replayed forecasts in the
-    band. A band that the past never reached has none, and gives nulls.
+    The forecast is replayed from every week that has a whole series of data behind it. Forecasts
+    fall into bands, two per doubling, and a band with under `min_cases` is pooled with a full one.
+    Outcomes count as multiples of their forecast, or of one unit if that is more, so a pool also
+    fits forecasts larger than any before. Only a history too short to replay has no `cases`.
     """
     config = shop.config
-    sold = sales_base(shop, oldest_origin + config.series_weeks).where("sales IS NOT NULL")
+    series = whole_sales_series(shop.sales, padding=config.series_weeks)
+    sold = enrich_targets(shop.targets, shop.relation, shop.info, series).where("sales IS NOT NULL")
     skus = materialize(sold.select("sku_id", "goods_season", "sales", "oldest_week"), "series")
+    oldest_origin = (skus.agg(F.max("oldest_week")).first()[0] or 0) - config.series_weeks + 1
 
     def banded(rows: DataFrame, **families: str) -> DataFrame:
         arrays = {name: elementwise(each, config.horizons) for name, each in families.items()}
         long = stack_arrays(
             rows.withColumns(arrays), ["sku_id"], list(arrays), "horizon", config.horizons
         )
-        return long.selectExpr("*", "INT(rint(2 * log2(1 + greatest(forecast, 0)))) AS band")
+        band = "INT(rint(2 * log2(1 + greatest(forecast, 0)))) AS band"
+        return long.selectExpr("*", band, "greatest(forecast, 1) AS scale")
 
     past = banded(_replays(skus, oldest_origin, config), forecast="week{i}", actual="actual{i}")
+    pool = _pool_of_band(past, config.horizons, min_cases)
+    ratios = past.withColumns({"pool": pool, "ratio": F.expr("(actual / scale)::DECIMAL(22, 3)")})
     percents = {"low_units": low, "median_units": 50, "high_units": high}
     outcomes = (
-        weighted_percentiles(past, ["horizon", "band"], "actual", "1", list(percents.values()))
-        .groupBy("horizon", "band")
+        weighted_percentiles(ratios, ["horizon", "pool"], "ratio", "1", list(percents.values()))
+        .groupBy("horizon", "pool")
         .agg(
             F.max("total_weight").alias("cases"),
             *(
-                F.expr(f"max(actual) FILTER (WHERE pct = {percent}) AS {name}")
+                F.expr(f"max(ratio) FILTER (WHERE pct = {percent}) AS {name}")
                 for name, percent in percents.items()
             ),
         )
     )
-    present = banded(rule_forecast(skus, config), forecast="week{i}")
-    return lookup(present, outcomes, ["horizon", "band"]).selectExpr(
-        "sku_id", "horizon", "forecast", "coalesce(cases, 0) AS cases", *percents
+    present = banded(rule_forecast(skus, config), forecast="week{i}").withColumn("pool", pool)
+    return lookup(present, outcomes, ["horizon", "pool"]).selectExpr(
+        *("sku_id", "horizon", "forecast", "coalesce(cases, 0) AS cases"),
+        *(f"{name} * scale AS {name}" for name in percents),
     )
 
 
@@ -183,6 +190,14 @@ def training_week_factors(shop: Shop) -> DataFrame:
     )
 
 
+def _pool_of_band(past: DataFrame, horizons: range, min_cases: int) -> Column:
+    """The largest full band of a row's horizon that is not above its own, or else the smallest."""
+    full = past.groupBy("horizon", "band").count().where(f"count >= {min_cases}").collect()
+    bands = [sorted(row.band for row in full if row.horizon == each) or [0] for each in horizons]
+    own = F.element_at(F.lit(bands), F.col("horizon"))
+    return F.coalesce(F.array_max(F.filter(own, lambda band: band <= F.col("band"))), own[0])
+
+
 def _window_sizes(lags: int) -> list[int]:
     """One week, half of the frame, and all of it."""
     return sorted({1, (lags + 1) // 2, lags})

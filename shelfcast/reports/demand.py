@@ -1,13 +1,11 @@
 """What kind of demand each target has, and which of its weeks should not be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.dates import WEEKS_PER_YEAR
-from shelfcast.functions.smoothing import smoothed_without_own_week
-from shelfcast.operators.facts import dated_between
+from shelfcast.functions.series import elementwise, history_median
+from shelfcast.functions.smoothing import smoothed_from_trusted
 from shelfcast.operators.joins import join_reduced
-from shelfcast.operators.reshape import stack_arrays
 from shelfcast.operators.weekly import weekly_sales
 from shelfcast.plans.base import target_series
 from shelfcast.shop import Shop
@@ -15,20 +13,22 @@ from shelfcast.shop import Shop
 # The cut-offs of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
 MAX_REGULAR_INTERVAL = 1.32
 MAX_STEADY_VARIATION = 0.49
+# Weeks on either side in the running median, which so withstands that many odd weeks in a row.
+MEDIAN_REACH = 3
 
 
-def demand_patterns(shop: Shop, weeks: int = WEEKS_PER_YEAR) -> DataFrame:
-    """Class each target by how often and how evenly it sold in the latest `weeks`.
+def demand_patterns(shop: Shop) -> DataFrame:
+    """Class each target by how often and how evenly it sold, over all weeks up to the anchor.
 
     `mean_interval` is the weeks since its first selling week per selling week, and `size_variation`
-    the squared coefficient of variation of those weeks' units. Both are null without any.
+    the squared coefficient of variation of those weeks' units. Both are null without any. One
+    selling week shows neither rhythm nor spread, and is classed 'sold_once'.
     """
-    recent = dated_between(shop.sales, shop.config.week_start(weeks - 1), shop.config.anchor)
     squared_total = "pow(sum(goods_num), 2)"
     spread = f"count(*) * sum(pow(goods_num, 2)) - {squared_total}"
     per_sku = (
-        weekly_sales(recent)
-        .where("goods_num > 0")
+        weekly_sales(shop.sales)
+        .where("own_week >= 0 AND goods_num > 0")
         .groupBy("sku_id")
         .agg(
             F.count("*").alias("selling_weeks"),
@@ -45,6 +45,7 @@ def demand_patterns(shop: Shop, weeks: int = WEEKS_PER_YEAR) -> DataFrame:
         "size_variation",
         f"""CASE
             WHEN mean_interval IS NULL THEN 'no_demand'
+            WHEN selling_weeks = 1 THEN 'sold_once'
             WHEN {regular} THEN IF({steady}, 'smooth', 'erratic')
             ELSE IF({steady}, 'intermittent', 'lumpy')
         END AS pattern""",
@@ -52,21 +53,33 @@ def demand_patterns(shop: Shop, weeks: int = WEEKS_PER_YEAR) -> DataFrame:
 
 
 def demand_outliers(shop: Shop, min_surprise: float = 4.5) -> DataFrame:
-    """Weeks of a target's series that lie far from what the smoother expects from its other weeks.
+    """Weeks of a target's series that lie far from what the smoother expects from its sound weeks.
 
+    A week far from its running median is not trusted. It is judged against the trusted weeks alone,
+    so a spike casts no doubt on its neighbours, and a lasting change of level is no outlier.
     `surprise` is the difference in units of sqrt(expected + 1), the spread of a count of that size.
     """
     weeks = shop.config.series_weeks
-    series = target_series(shop).where("sales IS NOT NULL")
-    expected = series.withColumn("expected", smoothed_without_own_week("sales", weeks))
+
+    def running_median(week: int) -> Column:
+        near = range(weeks)[max(week - MEDIAN_REACH, 0) : week + MEDIAN_REACH + 1]
+        return history_median(f"slice(sales, {near.start + 1}, {len(near)})", len(near))
+
+    def surprise(units: str, expected: str) -> str:
+        return f"({units} - {expected}) / sqrt(abs({expected}) + 1)"
+
+    is_trusted = f"abs({surprise('sales[{i}]', 'usual[{i}]')}) <= {min_surprise}"
+    smoothed = smoothed_from_trusted("sales", "trusted", weeks, "own_week")
     return (
-        stack_arrays(expected, ["sku_id"], ["sales", "expected"], "own_week", range(weeks))
+        target_series(shop)
+        .where("sales IS NOT NULL")
+        .withColumn("usual", F.array(*map(running_median, range(weeks))))
+        .withColumn("trusted", elementwise(is_trusted, weeks))
+        .selectExpr("*", f"explode(filter(sequence(0, {weeks - 1}), w -> NOT trusted[w])) own_week")
+        .withColumn("expected_units", F.coalesce(smoothed, F.expr("usual[own_week]")))
         .selectExpr(
-            "sku_id",
-            "own_week",
-            "sales AS units",
-            "expected AS expected_units",
-            "(sales - expected) / sqrt(abs(expected) + 1) AS surprise",
+            *("sku_id", "own_week", "sales[own_week] AS units", "expected_units"),
+            f"{surprise('units', 'expected_units')} AS surprise",
         )
         .where(f"abs(surprise) > {min_surprise}")
     )

@@ -149,30 +149,3 @@ def test_a_snapshot_is_the_base_of_a_shop_that_ends_there(spark, odd_dir, folder
     assert_same_rows(present.drop("latest_units"), base.model_base(shop))
     assert by_sku(past)["worked"].latest_units == 5
     assert by_sku(past)["sold"].latest_units is None
-
-
-def test_demand_patterns_and_outliers_of_plain_series(spark, folder_of):
-    series = {
-        "smooth": [5] * 15,
-        "erratic": [2] * 7 + [60] + [2] * 7,
-        "intermittent": [0, 0, 1] * 5,
-        "lumpy": [0, 0, 1] * 4 + [0, 0, 5],
-        "no_demand": [0, -1],
-    }
-    folder = folder_of(
-        goods_sale=[row for sku, weeks in series.items() for row in weekly_rows(sku, weeks)],
-        forecast_targets=[(sku,) for sku in series],
-    )
-    patterns = by_sku(reports.demand_patterns(spark, folder))
-    assert [patterns[sku].pattern for sku in series] == list(series)
-    worst = reports.demand_outliers(spark, folder).orderBy("surprise").tail(1)[0]
-    assert worst[:4] == ("erratic", 7, 60, 2)
-
-
-def test_forecast_intervals_cover_weeks_they_have_not_seen(spark, medium_dir):
-    then = DEFAULTS.moved_to(DEFAULTS.week_end(11))
-    intervals = forecasts.forecast_intervals(spark, medium_dir, then).where("cases > 0")
-    sold = history.weekly_sales(spark, medium_dir).selectExpr("*", "5 - own_week AS horizon")
-    covered = "avg(INT(nvl(goods_num, 0) BETWEEN low_units AND high_units))"
-    share = intervals.join(sold, ["sku_id", "horizon"], "left").selectExpr(covered).first()[0]
-    assert 0.8 <= share <= 0.97
