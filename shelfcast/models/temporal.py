@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from shelfcast.concurrency import map_concurrently
 from shelfcast.functions.series import array_of
 from shelfcast.models.demand import DemandModel, fit_demand_model, labelled_rows
+from shelfcast.operators.horizons import weekly_forecast
+from shelfcast.operators.joins import join_reduced
+from shelfcast.operators.reshape import stack_arrays
 from shelfcast.plans.base import base_snapshots
-from shelfcast.plans.features import model_features, model_inputs
+from shelfcast.plans.features import model_features, model_inputs, stored_features
+from shelfcast.plans.forecasting import score_targets, train_model
 from shelfcast.shop import Shop
 from shelfcast.sources.scratch import materialize
 
@@ -25,6 +29,34 @@ def model_backtest(shop: Shop) -> DataFrame:
     return model.predict(scoring).select("sku_id", "actual", "naive", "prediction")
 
 
+def forecast_revision(shop: Shop) -> DataFrame:
+    """Per target and calendar week: the model and rule forecasts of now and of a week earlier.
+
+    Each run trains its own model on what it could have known. They share all weeks but one each.
+    """
+    config = shop.config
+    runs = {"previous": config.moved_to(config.week_end(1)), "current": config}
+    bases = dict(zip(runs, base_snapshots(shop, [1, None])))
+
+    def forecasts_of(run: str) -> DataFrame:
+        then = runs[run]
+        features = stored_features(bases[run], then.frames, then)
+        by_model = score_targets(features, train_model(features, then), then)
+        weeks = then.horizon_columns
+        calendar = array_of([*weeks, "NULL"] if run == "previous" else ["NULL", *weeks])
+        by_rule = weekly_forecast(by_model.withColumn(f"model_{run}", calendar), "decay_score", then)
+        return by_rule.select("sku_id", f"model_{run}", calendar.alias(f"rule_{run}"))
+
+    both = join_reduced(*map_concurrently(shop.spark, forecasts_of, runs), "sku_id")
+    leads = range(config.lead_of(1) - 1, config.lead_of(config.horizons[-1]) + 1)
+    compared = ("{0}_previous", "{0}_current", "{0}_current - {0}_previous AS {0}_change")
+    return stack_arrays(both, ["sku_id"], both.columns[1:], "lead", leads).selectExpr(
+        "sku_id",
+        f"date_add(DATE '{config.anchor}', 7 * lead) AS week_end",
+        *(column.format(method) for method in ("model", "rule") for column in compared),
+    )
+
+
 def direct_horizon_forecast(shop: Shop) -> DataFrame:
     """Forecast each week with its own model, which learnt week 0 from just as far before it."""
     config = shop.config

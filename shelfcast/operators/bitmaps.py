@@ -4,7 +4,7 @@ A year of selling days is six words per SKU, and a year of weeks is one. That is
 shuffle and meets the catalog, instead of one row per SKU and period.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.facts import dated
@@ -12,11 +12,14 @@ from shelfcast.operators.facts import dated
 WORD_BITS = 64
 
 
-def selling_bitmaps(sales: DataFrame, period: str) -> DataFrame:
-    """Per SKU and `word`: `bits` marking each `period` that has a row of positive units."""
+def selling_bitmaps(sales: DataFrame, period: str, *more: Column) -> DataFrame:
+    """Per SKU and `word`: `bits` marking each `period` that has a row of positive units.
+
+    `more` are further aggregates over the same rows.
+    """
     word = F.expr(f"CAST(floor({period} / {WORD_BITS}) AS INT) AS word")
     bits = F.expr(f"bit_or(shiftleft(1L, pmod({period}, {WORD_BITS}))) AS bits")
-    return dated(sales, "sku_id").where("goods_num > 0").groupBy("sku_id", word).agg(bits)
+    return dated(sales, "sku_id").where("goods_num > 0").groupBy("sku_id", word).agg(bits, *more)
 
 
 def with_window_bits(bitmaps: DataFrame, length: int) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import total
 from shelfcast.operators.joins import lookup
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.tables import small_table
 
 
 def with_average_rank(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -30,6 +32,30 @@ def with_average_rank(rows: DataFrame, group: Sequence[str], value: str) -> Data
     return lookup(rows, ranks, [*group, value])
 
 
+def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:
+    """Add each row's `place` from 1 in a strict `order`, the `running_total` and the `grand_total`.
+
+    No task sorts all rows. They are cut into ranges, and each range starts from the totals of those
+    before it, which come back as one row per shuffle partition.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    # Ranges are found by sampling, so they must be stored to be the same for both readers.
+    ranged = materialize(ranged, "ranges")
+    sums = ranged.groupBy("range").agg(F.count("*").alias("rows"), total(amount, "amount"))
+    starts, places, grand_total = [], 0, 0
+    for number, count, subtotal in sorted(sums.collect()):
+        starts.append((number, places, grand_total))
+        places, grand_total = places + count, grand_total + subtotal
+    so_far = Window.partitionBy("range").orderBy(*order)
+    before = small_table(rows.sparkSession, starts, sums.schema.toDDL())
+    return lookup(ranged, before, ["range"]).select(
+        *rows.columns,
+        (F.col("rows") + F.row_number().over(so_far)).alias("place"),
+        (F.col("amount") + F.sum(F.expr(amount)).over(so_far)).alias("running_total"),
+        F.lit(grand_total).alias("grand_total"),
+    )
+
+
 def weighted_percentiles(
     rows: DataFrame, group: Sequence[str], value: str, weight: str, percents: Sequence[int]
 ) -> DataFrame:

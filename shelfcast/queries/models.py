@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULTS
-from shelfcast.models import calibration, clusters, demand, ridge, temporal, validation
+from shelfcast.models import calibration, clusters, demand, ridge, risk, temporal, validation
 from shelfcast.plans.base import base_table, model_base
 from shelfcast.plans.features import model_inputs, stored_features
 from shelfcast.plans.forecasting import load_model, score_targets, store_model, train_model
@@ -57,6 +57,16 @@ def direct_horizon_forecast(spark: SparkSession, data_dir: str, config=DEFAULTS)
     return temporal.direct_horizon_forecast(Shop.open(spark, data_dir, config))
 
 
+def forecast_revision(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """How the model and rule forecasts have moved in a week, and so where plans must change."""
+    return temporal.forecast_revision(Shop.open(spark, data_dir, config))
+
+
+def no_sale_risk(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """Each target's chance of selling nothing in the forecast weeks, with a held-out test of it."""
+    return risk.no_sale_risk(Shop.open(spark, data_dir, config))
+
+
 def model_grid_search(
     spark: SparkSession, data_dir: str, config=DEFAULTS, model_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULTS
 from shelfcast.plans.base import model_base
 from shelfcast.plans.features import model_features, model_inputs
-from shelfcast.reports import demand, distributions, quality, sales, signals
+from shelfcast.reports import demand, distributions, quality, revenue, sales, signals, stock
 from shelfcast.shop import Shop
 
 
@@ -56,7 +56,27 @@ def listing_age_curve(spark: SparkSession, data_dir: str, config=DEFAULTS) -> Da
 
 def unsold_runs(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
     """Long gaps in a target's sales. Many clicks during a gap suggest it was out of stock."""
-    return sales.unsold_runs(Shop.open(spark, data_dir, config))
+    return stock.unsold_runs(Shop.open(spark, data_dir, config))
+
+
+def lost_sales_estimate(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """The units that a target's likely stock-outs cost, judged by its product's clicks."""
+    return stock.lost_sales_estimate(Shop.open(spark, data_dir, config))
+
+
+def replenishment_backtest(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """The demand missed and the stock held if each target had been ordered by its decay score."""
+    return stock.replenishment_backtest(Shop.open(spark, data_dir, config))
+
+
+def abc_classes(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """All SKUs classed A, B or C by their part in the revenue, to show which forecasts matter."""
+    return revenue.abc_classes(Shop.open(spark, data_dir, config))
+
+
+def promotion_lift(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:
+    """Every product's promotions, read from its prices, and how much more they sold."""
+    return revenue.promotion_lift(Shop.open(spark, data_dir, config))
 
 
 def demand_patterns(spark: SparkSession, data_dir: str, config=DEFAULTS) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.aggregates import total
 from shelfcast.functions.prices import total_money
 from shelfcast.functions.products import category_path
-from shelfcast.operators.bitmaps import marked_periods, selling_bitmaps
 from shelfcast.operators.facts import dated, dated_between
 from shelfcast.operators.joins import join_reduced, lookup
 from shelfcast.operators.listing import listing_dates
@@ -26,21 +25,26 @@ def daily_sales_trend(shop: Shop, days: int = 365) -> DataFrame:
     last = shop.config.anchor
     first = last - timedelta(days=days - 1)
     sales = dated_between(shop.sales, first - timedelta(days=6), last)
-    amounts = sales.groupBy("data_date").agg(
-        total("goods_num", "units"), total_money("goods_num * goods_price").alias("revenue")
-    )
-    sellers = (
-        marked_periods(selling_bitmaps(sales, "unix_date(data_date)"))
-        .groupBy(F.date_from_unix_date("period").alias("data_date"))
-        .agg(F.count("*").alias("selling_skus"))
+    amounts = (
+        sales.groupBy("sku_id", "data_date")
+        .agg(
+            total("goods_num", "units"),
+            total_money("goods_num * goods_price").alias("revenue"),
+            F.expr("bool_or(goods_num > 0) AS sold"),
+        )
+        .groupBy("data_date")
+        .agg(
+            total("units"),
+            total_money("revenue").alias("revenue"),
+            F.expr("count(sku_id) FILTER (WHERE sold) AS selling_skus"),
+        )
     )
     calendar = shop.spark.range(days, numPartitions=1).selectExpr(
         f"date_add(DATE '{first}', CAST(id AS INT)) AS data_date"
     )
     # Every day counts towards its own row and towards the means of the six days after it.
     return (
-        amounts.unionByName(sellers, allowMissingColumns=True)
-        .unionByName(calendar, allowMissingColumns=True)
+        amounts.unionByName(calendar, allowMissingColumns=True)
         .selectExpr("*", "explode(sequence(0, 6)) AS ahead")
         .groupBy(F.date_add("data_date", "ahead").alias("data_date"))
         .agg(
@@ -131,39 +135,3 @@ def listing_age_curve(shop: Shop) -> DataFrame:
         .agg(total("units"), F.count("*").alias("products"))
         .selectExpr("*", "units / products AS units_per_product")
     )
-
-
-def unsold_runs(shop: Shop, min_days: int = 14) -> DataFrame:
-    """Gaps of at least `min_days` between a target's selling days, with its product's clicks.
-
-    Days are counted back from the anchor. Clicks are found by an equi-join on the weeks that a run
-    overlaps, not by comparing the run with every day of the product.
-    """
-    anchor = f"DATE '{shop.config.anchor}'"
-    targets = join_reduced(shop.targets, shop.relation, "sku_id", "left")
-    bitmaps = selling_bitmaps(shop.sales, f"datediff({anchor}, data_date)")
-    runs = (
-        marked_periods(join_reduced(bitmaps, targets, "sku_id"))
-        .withColumn("next", F.lag("period").over(Window.partitionBy("sku_id").orderBy("period")))
-        .selectExpr("sku_id", "goods_id", "next + 1 AS newest", "period - 1 AS oldest")
-        .where(f"oldest - newest + 1 >= {min_days}")
-    )
-    weeks = "sequence(CAST(floor(newest / 7) AS INT), CAST(floor(oldest / 7) AS INT))"
-    clicks = daily_totals(shop.activity, "goods_id", "goods_click", shop.config.anchor)
-    clicks_in_run = " + ".join(
-        f"IF(7 * own_week + {day} BETWEEN newest AND oldest, nvl(days[{day}], 0), 0)"
-        for day in range(7)
-    )
-    return (
-        runs.selectExpr("*", f"explode({weeks}) AS own_week")
-        .transform(lookup, clicks, ["goods_id", "own_week"])
-        .groupBy("sku_id", "newest", "oldest")
-        .agg(total(clicks_in_run, "goods_click"))
-        .selectExpr(
-            "sku_id",
-            f"date_sub({anchor}, oldest) AS first_day",
-            f"date_sub({anchor}, newest) AS last_day",
-            "oldest - newest + 1 AS days",
-            "goods_click",
-        )
-    )

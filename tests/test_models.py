@@ -9,9 +9,12 @@ import pytest
 from shelfcast import InputError, TreeSettings
 from shelfcast.models import validation
 from shelfcast.models.demand import fit_demand_model
+from shelfcast.models.training import training_layout
 from shelfcast.plans.features import model_inputs
 from shelfcast.plans.forecasting import load_model
 from shelfcast.queries import features, models
+from shelfcast.queries.specification import with_definitions
+from shelfcast.sources.scratch import materialize
 from tests.odd_shop import TABLES, TARGETS
 from tests.support import (
     FEW_TREES,
@@ -19,6 +22,7 @@ from tests.support import (
     day,
     frame_of,
     rank_correlation,
+    run_sql,
     sale,
     weekly_rows,
 )
@@ -74,6 +78,53 @@ def test_the_stored_model_fits_and_ranks_real_demand(spark, medium_dir, tmp_path
     assert rank_correlation(scored.decay_score, scored.prediction) > 0.5
 
 
+def test_a_fit_over_several_tasks_is_as_good_and_as_repeatable(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("shelfcast.models.training.MAX_ROWS_PER_TASK", 300)
+    rows = materialize(features.model_features(spark, medium_dir).where("label IS NOT NULL"), "rows")
+    assert training_layout(rows, "sku_id").rdd.getNumPartitions() == 4
+    inputs, settings = model_inputs(FEW_TREES), TreeSettings(trees=15)
+    fits = [fit_demand_model(laid, inputs, settings) for laid in (rows, rows.repartition(7))]
+    assert_same_rows(*(model.predict(rows) for model in fits))
+    fit = frame_of(fits[0].predict(rows))
+    errors, spread = fit.prediction - fit.label, fit.label - fit.label.mean()
+    assert (errors**2).mean() < (spread**2).mean()
+    assert errors.abs().mean() < 0.8 * spread.abs().mean()
+    assert fit.groupby(inputs, dropna=False).prediction.nunique().max() == 1
+
+
+def test_a_revision_lines_up_two_runs_of_which_the_earlier_is_blind(spark, odd_dir, folder_of):
+    revision = models.forecast_revision(spark, odd_dir, FEW_TREES)
+    latest = [sale(sku, 0, 900, "9,999", days_earlier=6) for (sku,) in TARGETS]
+    changed = folder_of(**TABLES | {"goods_sale": TABLES["goods_sale"] + latest})
+    earlier = ["sku_id", "week_end", "model_previous", "rule_previous"]
+    again = models.forecast_revision(spark, changed, FEW_TREES)
+    assert_same_rows(again.select(earlier), revision.select(earlier))
+
+    weeks = frame_of(revision, "sku_id", "week_end")
+    worked, factors = weeks.loc["worked"], np.array(FEW_TREES.horizon_factors)
+    assert len(weeks) == 6 * len(TARGETS)
+    assert list(worked.index[[0, 5]]) == [date(2018, 4, 27), date(2018, 6, 1)]
+    np.testing.assert_allclose(worked.rule_current, [np.nan, *3.492114 * 0.9 * factors], rtol=1e-6)
+    first = worked.model_previous.iloc[0]
+    np.testing.assert_allclose(worked.model_previous, [*first * factors, np.nan])
+    np.testing.assert_allclose(weeks.model_change, weeks.model_current - weeks.model_previous)
+    assert list(weeks.loc["nowhere else"].count()) == [5, 5, 4, 0, 0, 0]
+
+
+def test_the_risk_of_no_sale_ranks_and_matches_held_out_outcomes(spark, medium_dir):
+    rows = frame_of(models.no_sale_risk(spark, medium_dir), "sku_id")
+    outcomes = """SELECT sku_id, count(*) FILTER (own_week BETWEEN 0 AND 4 AND goods_num > 0) = 0
+        FROM sales JOIN forecast_targets USING (sku_id) GROUP BY ALL HAVING max(own_week) >= 11"""
+    labelled, expected = rows.dropna(), run_sql(medium_dir, with_definitions(outcomes)).to_pydict()
+    assert labelled.unsold.to_dict() == dict(zip(*expected.values()))
+    assert len(rows) > len(labelled)
+    assert rows.risk.between(0, 1).all()
+    assert labelled.held_out.mean() == pytest.approx(0.25, abs=0.02)
+    assert labelled.past_risk.mean() == pytest.approx(labelled.unsold.mean(), abs=0.05)
+    sold, unsold = (part.past_risk.values for _, part in labelled.query("held_out").groupby("unsold"))
+    assert np.greater.outer(unsold, sold).mean() > 0.75
+
+
 def test_importances_name_every_input_in_order(spark, odd_dir):
     table = frame_of(models.feature_importances(spark, odd_dir, FEW_TREES), "position")
     assert list(table.feature) == model_inputs(FEW_TREES)

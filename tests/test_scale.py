@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast import Shop
 from shelfcast.config import DEFAULTS
 from shelfcast.operators import catalog, groups
-from shelfcast.operators.ranks import with_average_rank
+from shelfcast.operators.ranks import with_average_rank, with_running_total
 from shelfcast.plans.base import base_table
 from shelfcast.plans.features import sales_windows
-from shelfcast.queries import history, reports
-from tests.support import physical_plan, session_settings
+from shelfcast.queries import features, history, reports
+from tests.support import frame_of, physical_plan, session_settings
 
 ROWS = 60_000
 # What a cluster meets at full size: nothing fits a broadcast, and the hot key passes the threshold.
@@ -59,6 +59,14 @@ def test_ranks_split_one_group_with_a_hot_tie(skewed):
     assert_no_task_gets_the_hot_key(with_average_rank(rows, ["category"], "units"))
 
 
+def test_running_totals_split_a_hot_tie_and_carry_over_between_tasks(skewed):
+    placed = with_running_total(skewed.select("units", "sku_id"), ["units", "sku_id"], "units")
+    assert_no_task_gets_the_hot_key(placed)
+    rows = frame_of(placed, "units", "sku_id").reset_index()
+    assert list(rows.place) == list(range(1, ROWS + 1))
+    assert list(rows.running_total) == list(rows.units.cumsum())
+
+
 def test_target_activity_splits_a_hot_product(skewed):
     relation = skewed.select("sku_id", "goods_id")
     goods = catalog.target_goods(skewed.select("sku_id"), relation)
@@ -75,6 +83,17 @@ def test_only_a_lookup_may_ever_broadcast(spark, small_dir):
     assert all("lookup_" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
+def test_the_feature_table_shuffles_its_wide_rows_once(spark, small_dir):
+    with session_settings(spark, LARGE_TABLES):
+        plan = physical_plan(features.train_feature_table(spark, small_dir))
+    assert plan.count("Exchange") <= 10
+    assert plan.count("FileScan") <= 5
+
+
+def test_the_daily_trend_scans_the_sales_once(spark, small_dir):
+    assert physical_plan(reports.daily_sales_trend(spark, small_dir)).count("FileScan") == 1
+
+
 def test_unused_columns_are_not_read(spark, small_dir):
     plan = physical_plan(history.weekly_sales(spark, small_dir))
     assert "ReadSchema: struct<data_date:int,sku_id:string,goods_num:bigint>" in plan
