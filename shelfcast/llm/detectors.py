@@ -36,7 +36,8 @@ def _digits(match: Column) -> Column:
 
 
 def _is_address(match: Column) -> Column:
-    return F.forall(F.split(match, "[.]"), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
+    parts = F.split(match, "[.]")
+    return F.forall(parts, lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
 
 
 def _is_card(match: Column) -> Column:

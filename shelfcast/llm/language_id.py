@@ -64,8 +64,9 @@ def fit_language_profiles(docs: DataFrame) -> LanguageProfiles:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique().to_pylist():
-                texts = chunks(batch["text"].filter(pc.equal(batch["lang"], language)), _CHUNK_BYTES)
-                counts = sum(_feature_counts(ScriptWords(part, shared.value)) for part in texts)
+                texts = batch["text"].filter(pc.equal(batch["lang"], language))
+                parts = chunks(texts, _CHUNK_BYTES)
+                counts = sum(_feature_counts(ScriptWords(part, shared.value)) for part in parts)
                 seen = np.flatnonzero(counts)
                 cells = languages.index(language) * len(counts) + seen
                 yield pa.record_batch({"cell": cells, "count": counts[seen]})
@@ -154,7 +155,7 @@ def _prediction(docs: DataFrame, profiles: LanguageProfiles, switch_penalty: flo
     def prediction(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for texts in chunks(batch, chunk_bytes):
-                yield _label(ScriptWords(texts, shared.value.alphabet), shared.value, switch_penalty)
+                yield _label(texts, shared.value, switch_penalty)
 
     return prediction("text")
 
@@ -170,19 +171,23 @@ def _word_scores(words: ScriptWords, profiles: LanguageProfiles) -> np.ndarray:
     return scores * candidates.any(axis=0)
 
 
-def _label(words: ScriptWords, profiles: LanguageProfiles, switch_penalty: float) -> pa.Array:
+def _label(texts: pa.Array, profiles: LanguageProfiles, switch_penalty: float) -> pa.Array:
+    words = ScriptWords(texts, profiles.alphabet)
     scores = _word_scores(words, profiles).take(words.codes, axis=1)
     labels = viterbi(scores, words.counts, switch_penalty)
-    text_of, shape = owners(words.counts), (len(words.counts), len(profiles.languages))
+    n_languages, text_of = len(profiles.languages), owners(words.counts)
+    text_and_label = text_of * n_languages + labels
 
+    n_letters = totals(words.letters[words.codes], words.counts)
     known_letters = (words.letters * profiles.uses_script.any(axis=0)[words.scripts])[words.codes]
-    labelled = np.bincount(text_of * shape[1] + labels, known_letters, np.prod(shape)).reshape(shape)
-    winners, n_letters = labelled.argmax(axis=1), totals(words.letters[words.codes], words.counts)
+    labelled = np.bincount(text_and_label, known_letters, len(texts) * n_languages)
+    labelled = labelled.reshape(len(texts), n_languages)
+    winners = labelled.argmax(axis=1)
     evidence = totals(scores * (labels == winners[text_of]), words.counts).astype(np.float64)
     odds = np.exp(evidence - evidence.max(axis=0))
-    posteriors = odds[winners, np.arange(shape[0])] / odds.sum(axis=0)
+    posteriors = odds[winners, np.arange(len(texts))] / odds.sum(axis=0)
 
-    runs = np.flatnonzero(np.diff(text_of * shape[1] + labels, prepend=-1, append=-1))
+    runs = np.flatnonzero(np.diff(text_and_label, prepend=-1, append=-1))
     lettered = n_letters[text_of[runs[:-1]]] > 0
     firsts, lasts = runs[:-1][lettered], runs[1:][lettered] - 1
     names = pa.array([*profiles.languages, UNDETERMINED])
@@ -192,7 +197,7 @@ def _label(words: ScriptWords, profiles: LanguageProfiles, switch_penalty: float
         lang=names.take(labels[firsts]),
     )
     return structs(
-        lang_pred=names.take(np.where(n_letters > 0, winners, shape[1])),
+        lang_pred=names.take(np.where(n_letters > 0, winners, n_languages)),
         score=posteriors * labelled.max(axis=1) / np.maximum(n_letters, 1),
-        spans=lists(spans, np.bincount(text_of[firsts], minlength=shape[0])),
+        spans=lists(spans, np.bincount(text_of[firsts], minlength=len(texts))),
     )

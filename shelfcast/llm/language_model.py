@@ -116,7 +116,7 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
-    """Train on the `text` of all rows, repeats included. With no rows, all symbols are as likely."""
+    """Train on the `text` of all rows, repeats included. No rows give a uniform model."""
     spark, texts = docs.sparkSession, docs.select("text")
     n_texts = texts.count()
     counts = texts.mapInArrow(_word_counts, "hash long, ending int, count long")

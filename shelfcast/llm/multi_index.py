@@ -40,15 +40,16 @@ class Quantiser:
 
 def hamming_distances(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
     """The number of bits in which each of `codes` differs from `code`."""
-    return sum(np.bitwise_count(column ^ word).astype(np.int32) for column, word in zip(codes.T, code))
+    differences = (column ^ word for column, word in zip(codes.T, code))
+    return sum(np.bitwise_count(bits).astype(np.int32) for bits in differences)
 
 
 class MultiIndex:
     """One table per substring of the codes, from its value to the rows that have it.
 
-    With m substrings, a code within r = m * s + t bits of the query differs by at most s bits in one
-    of the first t + 1 substrings, or by less than s in another. So each further bit of radius takes
-    one more shell of values in one table, and no code within the radius can be missed.
+    With m substrings, a code within r = m * s + t bits of the query differs by at most s bits in
+    one of the first t + 1 substrings, or by less than s in another. So each further bit of radius
+    takes one more shell of values in one table, and no code within the radius can be missed.
     """
 
     def __init__(self, codes: np.ndarray) -> None:
@@ -69,7 +70,8 @@ class MultiIndex:
         for radius in range(bits + 1):
             shell, table = divmod(radius, len(values))
             probes = self._shells[shell] ^ values[table]
-            rows = self._rows[table, ranges(self._starts[table][probes], self._sizes[table][probes])]
+            buckets = ranges(self._starts[table][probes], self._sizes[table][probes])
+            rows = self._rows[table, buckets]
             rows = rows[distances[rows] > bits]
             distances[rows] = hamming_distances(self._codes.take(rows, axis=0), code)
             at_distance += np.bincount(distances[rows], minlength=bits + 1)

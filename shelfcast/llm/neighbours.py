@@ -19,15 +19,17 @@ from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 
 _CALIBRATION_QUERIES = 256
+_FOUND = "query_id long, vec_id long, score double"
+_RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """The length of the codes, the recall to aim for, and the bounds on what is held at once.
 
-    The rotation is learnt on at most `sample_rows` rows. The same sample shows, against brute force,
-    what share of the rows a Hamming radius must hold for `target_recall`. That share falls as rows
-    are added, so it errs on the safe side.
+    The rotation is learnt on at most `sample_rows` rows. Against brute force, the same sample
+    shows what share of the rows a Hamming radius must hold for `target_recall`. That share falls
+    as rows are added, so it errs on the safe side.
     """
 
     bits: int = 256
@@ -47,7 +49,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The `k` nearest rows found for each query: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both inputs have `vec_id` and `embedding`. `score` is the Euclidean distance in double precision,
+    Both inputs have `vec_id` and `embedding`. `score` is the Euclidean distance, as a double,
     and ties go to the smaller id. The row with the query's own id is no candidate; with fewer than
     `k` others, all are returned. A row takes no part if its id or vector is null, if the vector is
     empty, zero or has a null or non-finite component, or if its length is not the most common one.
@@ -57,7 +59,7 @@ def nearest_neighbours(
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:
-        return small_table(vectors.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+        return small_table(vectors.sparkSession, [], _RESULT)
     fits = F.size("embedding") == commonest["length"]
     vectors, queries = vectors.where(fits), materialize(_usable(queries).where(fits), "queries")
 
@@ -72,7 +74,7 @@ def nearest_neighbours(
     blocks = max(1, math.ceil(queries.count() / settings.block_queries))
     by_shard = _dealt(vectors, ("shard", shards), ("block", blocks)).groupBy("shard", "block")
     by_block = _dealt(queries, ("block", blocks), ("shard", shards)).groupBy("shard", "block")
-    found = by_shard.cogroup(by_block).applyInArrow(search, "query_id long, vec_id long, score double")
+    found = by_shard.cogroup(by_block).applyInArrow(search, _FOUND)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -109,7 +111,7 @@ def _distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 def _share_to_rerank(sample: np.ndarray, quantiser: Quantiser, k: int, recall: float) -> float:
-    """The share of the sample whose codes are closer than those of `recall` of the true neighbours."""
+    """The share of the sample, by Hamming distance, that holds `recall` of the true neighbours."""
     codes, closer = quantiser.encode(sample), []
     for query, code in zip(sample[:_CALIBRATION_QUERIES], codes):
         nearest = np.argsort(_distances(sample, query), kind="stable")[1 : k + 1]
@@ -122,10 +124,11 @@ def _search_shard(
     shard: pa.Table, block: pa.Table, quantiser: Quantiser, share: float, k: int
 ) -> pa.Table:
     shard, length = shard.sort_by("vec_id"), len(quantiser.centre)
-    ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard, length), _matrix(block, length)
+    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard, length)
+    query_ids, queries = block["vec_id"].to_numpy(), _matrix(block, length)
     index, wanted = MultiIndex(quantiser.encode(vectors)), math.ceil(share * len(ids)) + k + 1
     found = {"query_id": [ids[:0]], "vec_id": [ids[:0]], "score": [np.empty(0)]}
-    for query_id, query, code in zip(block["vec_id"].to_numpy(), queries, quantiser.encode(queries)):
+    for query_id, query, code in zip(query_ids, queries, quantiser.encode(queries)):
         rows = index.nearest(code, wanted)
         rows = rows[ids[rows] != query_id]
         scores = _distances(vectors[rows], query)

@@ -23,6 +23,6 @@ def describe_documents(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def whole_documents(docs: DataFrame) -> DataFrame:
     """`doc_id` and, in the struct `row`, all columns of the row that stands for the document."""
-    others = [f"row.`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return one_per_id(rows, "doc_id", F.xxhash64("row.text"), F.struct(*others).cast("string"))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    return one_per_id(rows, "doc_id", F.xxhash64("row.text"), other_columns)

@@ -76,7 +76,7 @@ def _decoded(values: list[bytes]) -> Iterator[str]:
 
 
 def _independent_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut wherever a space follows a visible ASCII character. No token reaches across such a cut."""
+    """Cut wherever a space follows a visible ASCII character. No token spans such a cut."""
     values = byte_strings(texts)
     data, bounds = np.frombuffer(b"".join(values), np.uint8), offsets([*map(len, values)])
     is_cut = np.zeros(len(data) + 1, np.bool_)

@@ -22,14 +22,16 @@ _URL = (
 _PLACE = ["host", "path"]
 
 
-def evaluate_captures(captures: DataFrame, entries: DataFrame, id_column: str = "page_id") -> DataFrame:
+def evaluate_captures(
+    captures: DataFrame, entries: DataFrame, id_column: str = "page_id"
+) -> DataFrame:
     """Per row of `captures`: its id, `url` and `fetched_at`, `blocked`, and the deciding entry.
 
     Of the entries that cover the URL that day, the one with the longest domain and then the longest
-    path decides. Its `rule`, `action`, `category`, `valid_from` and exclusive `valid_until` are null
-    if there is none, and the capture is then not blocked. That is always so for a null or empty URL
-    and for a null fetch time. Scheme, user, port, query, fragment and the case of the host play no
-    part, and URLs may have any length. Days are those of the session's time zone.
+    path decides. Its `rule`, `action`, `category`, `valid_from` and exclusive `valid_until` are
+    null if there is none, and the capture is then not blocked. That is always so for a null or
+    empty URL and for a null fetch time. Scheme, user, port, query, fragment and the case of the
+    host play no part, and URLs may have any length. Days are those of the session's time zone.
 
     Entries that lack a domain, a date or a known action are ignored, and repeated ones count once;
     ties on a day go to the strongest action and the first category. Repeated captures each get

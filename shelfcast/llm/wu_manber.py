@@ -22,11 +22,10 @@ class WuManber:
         self.length, self._reach = length, min(length - 1, 1)
         coded = words.spellings(np.arange(len(words))).dictionary_encode()
         self._vocabulary, codes = coded.dictionary, coded.indices.to_numpy()
-        patterns, first, pattern_of = np.unique(
-            codes[starts[:, None] + np.arange(length)], axis=0, return_index=True, return_inverse=True
-        )
-        self._patterns = patterns
-        self._table_bits = max(16, len(patterns).bit_length() + 4)
+        given = codes[starts[:, None] + np.arange(length)]
+        _, first, pattern_of = np.unique(given, axis=0, return_index=True, return_inverse=True)
+        self._patterns = given[first]
+        self._table_bits = max(16, len(first).bit_length() + 4)
 
         self._shifts = np.full(1 << self._table_bits, min(length - self._reach, 255), np.uint8)
         for place in range(self._reach, length):

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their words are made up."""
 
 import random
+import re
 import zlib
 from pathlib import Path
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast.sources.tables import small_table
 from tests.support import physical_plan
 
+SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo".split()
 # Names that the operators use for columns of their own.
-CLASHING = ["row", "place", "key", "count", "lines", "found", "score", "spans", "kept", "part", "a.b"]
+CLASHING = "row place key count lines found score spans kept part a.b".split()
 
 
-def prose(seed, n_words, syllables="ba de fi go ku la me ni po ru sa te vi wo".split()):
+def prose(seed, n_words, syllables=SYLLABLES):
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(n_words))
 
@@ -42,8 +44,7 @@ def assert_columns_pass_through(result, source):
 
 
 def assert_runs_without_python(rows):
-    plan = physical_plan(rows)
-    assert not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(rows))
 
 
 def run_corpus_sql(folder, statement):

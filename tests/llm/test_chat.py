@@ -72,12 +72,16 @@ def test_any_role_and_text_can_be_read_back(spark):
     def nasty():
         return "".join(draw.choices(bits, k=draw.randint(0, 9)))
 
-    chats = {n: [(draw.choice(["assistant", nasty()]), nasty()) for _ in range(6)] for n in range(80)}
+    chats = {
+        n: [(draw.choice(["assistant", nasty()]), nasty()) for _ in range(6)] for n in range(80)
+    }
     chats[80] = [("assistant", "<" + "\\" * 300_000 + "turn>" + "long " * 100_000)]
     parts = format_conversations(log(spark, [e for n in chats for e in started(n, chats[n])]))
-    read = parts.select("conv_id", parsed_turns("formatted"), masked_texts("formatted", "loss_spans"))
+    trained = masked_texts("formatted", "loss_spans")
+    read = parts.select("conv_id", parsed_turns("formatted"), trained)
     assert {conv_id: (turns, masked) for conv_id, turns, masked in read.collect()} == {
-        n: (turns, [text for role, text in turns if role == "assistant"]) for n, turns in chats.items()
+        n: (turns, [text for role, text in turns if role == "assistant"])
+        for n, turns in chats.items()
     }
 
 

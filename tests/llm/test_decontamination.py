@@ -52,14 +52,16 @@ def test_no_jump_passes_an_occurrence(spark, window, shard_bytes):
     items = [*enumerate(babble(draw.randint(5, 20)) for _ in range(25)), (90, "Zed"), (91, "y z")]
     texts = {n: babble(draw.randint(0, 400)) + draw.choice(["", "zed", "y"]) for n in range(40)}
     texts |= {40: "x y", 41: "z", 42: "zedd Y-Z"}
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), window, shard_bytes)
+    docs = documents(spark, texts)
+    found = find_contamination(docs, benchmark(spark, items), window, shard_bytes)
     assert {row.doc_id: row[1:] for row in found.collect()} == {
         doc_id: brute_force(text, items, window) for doc_id, text in texts.items()
     }
 
 
 def test_null_empty_repeated_and_long_rows(spark):
-    items = [(10, ITEM), (10, ITEM), (9, ITEM), (None, "nameless item"), (1, None), (2, ""), (3, "?")]
+    items = [(10, ITEM), (10, ITEM), (9, ITEM), (None, "nameless item")]
+    items += [(1, None), (2, ""), (3, "?")]
     rows = [(None, "A nameless item"), (1, None), (2, ""), (3, ITEM), (3, ITEM)]
     rows.append((4, f"{prose(1, 200_000)} {ITEM.upper()}"))
     found = find_contamination(documents(spark, rows), benchmark(spark, items))

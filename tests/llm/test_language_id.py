@@ -65,12 +65,13 @@ def test_a_mixed_text_gets_spans_and_a_stray_word_does_not(spark, profiles):
 
 
 def test_null_letterless_foreign_repeated_and_long_texts(spark, profiles):
-    rows = [(None, None), (1, ""), (2, "12 ?! 😀 ́"), (3, "套装"), *[(4, "да")] * 2]
+    rows = [(None, None), (1, ""), (2, "12 ?! 😀 \u0301"), (3, "套装"), *[(4, "да")] * 2]
     rows.append((5, f"{written('soft', 100)} {written('hard', 50_000)}"))
     found = identify_languages(documents(spark, rows), profiles).orderBy("doc_id").collect()
     assert [row[1:] for row in found[:3]] == [("und", 0, [])] * 3
     assert [row[1:3] for row in found[3:6]] == [("soft", 0), ("east", 1), ("east", 1)]
-    assert (found[6].lang_pred, [span.lang for span in found[6].spans]) == ("hard", ["soft", "hard"])
+    assert found[6].lang_pred == "hard"
+    assert [span.lang for span in found[6].spans] == ["soft", "hard"]
 
 
 def test_batches_without_any_word_and_empty_tables(spark, profiles):

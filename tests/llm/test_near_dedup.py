@@ -68,7 +68,8 @@ def test_the_query_equals_its_statement(spark, medium_dir):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     copy = prose(1, 50)
-    rows = [(3, copy), (2, copy), (2, copy), (None, "no id"), (4, None), (5, None), (6, "a"), (6, "b")]
+    rows = [(3, copy), (2, copy), (2, copy), (None, "no id")]
+    rows += [(4, None), (5, None), (6, "a"), (6, "b")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert sorted(by_id(kept)) == [2, 4, 5, 6]

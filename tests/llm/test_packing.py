@@ -18,7 +18,7 @@ COSTS = {16: 20, 32: 34, 64: 75}
 # A made-up vocabulary: every byte, and a few merges that reach across spaces and apostrophes.
 MERGES = [b"  ", b" b", b" ba", b"de", b"'s", b"\n\n", b" \n", b"\xc2\xa0", b"\xc2\xa0 "]
 RANKS = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), *MERGES])}
-ENCODING = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
+ENCODING = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_no_documents_need_no_sequences_and_no_lengths_are_refused(spark, tokeni
 def test_real_documents_fill_their_sequences(spark, medium_dir):
     plan = frame_of(queries.packed_sequences(spark, medium_dir))
     docs = queries.read_table(spark, medium_dir, "documents")
-    encoded = frame_of(docs.select("doc_id", Tokenizer(spark).encode("text").alias("ids")), "doc_id")
+    encoded = frame_of(docs.withColumn("ids", Tokenizer(spark).encode("text")), "doc_id")
     assert plan.groupby("doc_id").n_tokens.sum().to_dict() == encoded.ids.map(len).to_dict()
     assert set(plan.capacity) <= set(SEQUENCE_COSTS)
     assert plan.n_tokens.sum() > 0.99 * plan.groupby("sequence_id").capacity.first().sum()

@@ -26,8 +26,9 @@ TEXTS = {
 
 
 def write_tables(spark, folder, docs, items):
-    with_clashing_columns(small_table(spark, docs, SCHEMA)).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    tables = {"documents": (docs, SCHEMA), "benchmark": (items, "item_id long, text string")}
+    for name, table in tables.items():
+        with_clashing_columns(small_table(spark, *table)).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
