@@ -47,7 +47,7 @@ def smoothed_from_trusted(series: str, trusted: str, length: int, week: str) ->
     """One week as the smoother sees it from the weeks marked in `trusted`; null if none is."""
     weights = smoother_weights(length)
     columns = (", ".join(f"{float(row[raw])!r}D" for row in weights) for raw in range(length))
-    used = [f"IF({trusted}[{raw}], array({column})[{week}], 0)" for raw, column in enumerate(columns)]
+    used = [f"IF({trusted}[{raw}], array({own})[{week}], 0)" for raw, own in enumerate(columns)]
     weighted = " + ".join(f"{weight} * {series}[{raw}]" for raw, weight in enumerate(used))
     return F.expr(f"try_divide({weighted}, {' + '.join(used)})")
 

@@ -28,8 +28,8 @@ def no_sale_risk(shop: Shop) -> DataFrame:
     then = config.moved_to(config.week_end(weeks_back))
     present, past = base_snapshots(shop, [None, weeks_back])
 
-    outcome_weeks = dated_between(shop.sales, config.week_start(len(config.horizons) - 1), config.anchor)
-    sellers = outcome_weeks.where("goods_num > 0").selectExpr("sku_id", "false AS unsold").distinct()
+    recent = dated_between(shop.sales, config.week_start(len(config.horizons) - 1), config.anchor)
+    sellers = recent.where("goods_num > 0").selectExpr("sku_id", "false AS unsold").distinct()
     known = model_features(past.where("sales IS NOT NULL"), [then.score], then, ["goods_id"])
     labelled = materialize(join_reduced(known, sellers, "sku_id", "left").fillna(True), "labelled")
     labelled = with_folds(labelled, _FOLDS).withColumns(
@@ -37,9 +37,12 @@ def no_sale_risk(shop: Shop) -> DataFrame:
     )
 
     # Regression trees on a 0/1 label estimate its probability, even if only one outcome occurs.
-    forest = RandomForestRegressor(numTrees=60, maxDepth=7, minInstancesPerNode=5, seed=config.model.seed)
+    forest = RandomForestRegressor(
+        numTrees=60, maxDepth=7, minInstancesPerNode=5, seed=config.model.seed
+    )
     encoding = InputEncoding(model_inputs(config))
-    model = forest.fit(encoding.with_features(training_layout(labelled.where("NOT held_out"), "sku_id")))
+    training = training_layout(labelled.where("NOT held_out"), "sku_id")
+    model = forest.fit(encoding.with_features(training))
 
     def scored(rows: DataFrame, *columns: str) -> DataFrame:
         return model.transform(encoding.with_features(rows)).selectExpr("sku_id", *columns)

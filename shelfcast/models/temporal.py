@@ -44,7 +44,8 @@ def forecast_revision(shop: Shop) -> DataFrame:
         by_model = score_targets(features, train_model(features, then), then)
         weeks = then.horizon_columns
         calendar = array_of([*weeks, "NULL"] if run == "previous" else ["NULL", *weeks])
-        by_rule = weekly_forecast(by_model.withColumn(f"model_{run}", calendar), "decay_score", then)
+        by_model = by_model.withColumn(f"model_{run}", calendar)
+        by_rule = weekly_forecast(by_model, "decay_score", then)
         return by_rule.select("sku_id", f"model_{run}", calendar.alias(f"rule_{run}"))
 
     both = join_reduced(*map_concurrently(shop.spark, forecasts_of, runs), "sku_id")

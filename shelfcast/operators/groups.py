@@ -28,8 +28,8 @@ def group_totals(windows: DataFrame, levels: Sequence[str], config: ForecastConf
     """
     joined = windows
     for level in levels:
-        keys = ["frame", LEVEL_KEYS[level]]
-        sums = [_sums(config)[kind].alias(name) for kind, name in _sum_names(level, windows).items()]
+        keys, names = ["frame", LEVEL_KEYS[level]], _sum_names(level, windows)
+        sums = [_sums(config)[kind].alias(name) for kind, name in names.items()]
         joined = lookup(joined, windows.groupBy(*keys).agg(*sums), keys)
     return in_plain_units(joined, levels, config)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.schemas import Table
-from shelfcast.sources.listing import file_id, first_lines, literal_path
+from shelfcast.sources.listing import FILE_ID, first_lines, literal_path
 from shelfcast.sources.storage import Location
 
 DIALECT = {
@@ -27,7 +27,11 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def csv_scan(
-    spark: SparkSession, path: str, table: Table, multiline: bool = False, line_end: str | None = None
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    multiline: bool = False,
+    line_end: str | None = None,
 ) -> DataFrame:
     """The table's columns, picked by name from a CSV file or a folder of any number of them.
 
@@ -37,28 +41,16 @@ def csv_scan(
     """
     if not Location(spark, path).exists():
         raise InputError(f"{path} does not exist")
-    headers = first_lines(spark, path)
-    layouts = headers.groupBy("line").agg(F.count("*").alias("files"), F.min("file").alias("example"))
-    layouts = sorted(layouts.collect(), key=lambda layout: -layout.files)
-    if not layouts:
-        raise InputError(f"{path} holds no CSV file with a header")
-
-    def scan(line: str, example: str) -> DataFrame:
+    scans = []
+    for line, example, has_this_header in _layouts(spark, path):
         header = tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))
         _check_header(header, table, example)
         reader = spark.read.schema(file_schema(header, table)).options(**DIALECT, mode="FAILFAST")
         rows = reader.csv(
             literal_path(path), multiLine=multiline, lineSep=line_end, recursiveFileLookup=True
         )
-        return rows.select(*table.columns, file_id().alias("file_id"))
-
-    (usual, rows), *others = [(layout.line, scan(layout.line, layout.example)) for layout in layouts]
-    # Only the files that depart from the usual header are ever named.
-    strays = headers.where(F.col("line") != usual).groupBy("line").agg(F.collect_list("id"))
-    owned = {line: _among(ids) for line, ids in strays.collect()} if others else {}
-    rows = reduce(lambda rest, theirs: rest.where(~theirs), owned.values(), rows)
-    parts = (other.where(owned[line]) for line, other in others)
-    return typed_columns(reduce(DataFrame.union, parts, rows), table)
+        scans.append(typed_columns(rows.where(has_this_header), table))
+    return reduce(DataFrame.union, scans)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -102,8 +94,22 @@ def _compact_dates(table: Table) -> list[str]:
     return ["data_date"] if table.columns.get("data_date") == "int" else []
 
 
-def _among(file_ids: list[int]) -> Column:
-    return F.expr(f"file_id IN ({', '.join(f'{number}L' for number in file_ids)})")
+def _layouts(spark: SparkSession, path: str) -> list[tuple[str, str, Column]]:
+    """Each distinct header line, one file that has it, and a filter for all files that do."""
+    headers = first_lines(spark, path)
+    counted = headers.groupBy("line").agg(F.min("file"), F.count("*").alias("files")).collect()
+    if not counted:
+        raise InputError(f"{path} holds no CSV file with a header")
+    usual, example, _ = max(counted, key=lambda layout: layout.files)
+    # Only files that depart from the usual header are named, so a uniform folder names none.
+    others = headers.where(F.col("line") != usual).groupBy("line")
+    named = others.agg(F.min("file"), F.collect_list("id")).collect() if len(counted) > 1 else []
+    layouts, is_usual = [], F.lit(True)
+    for line, file, ids in named:
+        is_theirs = F.expr(f"{FILE_ID} IN ({', '.join(map(str, ids))})")
+        layouts.append((line, file, is_theirs))
+        is_usual &= ~is_theirs
+    return [(usual, example, is_usual), *layouts]
 
 
 def _check_header(header: tuple[str, ...], table: Table, file: str) -> None:

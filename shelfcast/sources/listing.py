@@ -3,9 +3,10 @@
 import re
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+# A number for the file that a row is read from. A filter on it skips other files unopened.
+FILE_ID = "xxhash64(_metadata.file_path)"
 # Under these settings no file is split, and no two files share a task.
 _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
@@ -19,13 +20,8 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
-def file_id() -> Column:
-    """A number for the file that a row is read from. A filter on it skips other files unopened."""
-    return F.xxhash64("_metadata.file_path")
-
-
 def inventory(spark: SparkSession, path: str) -> dict[str, int]:
-    """The number of non-empty data `files` at or below a path, and their `bytes`. None is opened."""
+    """The non-empty data `files` at or below a path and their `bytes`, without opening any."""
     files = spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
     totals = files.selectExpr("count(*) AS files", "coalesce(sum(length), 0) AS bytes")
     return totals.first().asDict()
@@ -37,10 +33,11 @@ def first_lines(spark: SparkSession, path: str) -> DataFrame:
     Every file gets a task that stops after that line, which no SQL operator can express.
     """
     probing = spark.newSession()
-    storage = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
+    # Settings outside Spark's own name space are those of file systems, such as credentials.
+    storage = {key: value for key, value in spark.conf.getAll.items() if key[:6] != "spark."}
     for key, value in (storage | _ONE_FILE_PER_TASK).items():
         probing.conf.set(key, value)
-    lines = probing.read.text(literal_path(path), recursiveFileLookup=True).where("trim(value) != ''")
-    lines = lines.select("_metadata.file_path", file_id(), "value")
+    lines = probing.read.text(literal_path(path), recursiveFileLookup=True)
+    lines = lines.where("trim(value) != ''").selectExpr("_metadata.file_path", FILE_ID, "value")
     firsts = lines.rdd.mapPartitions(lambda rows: islice(rows, 1))
     return spark.createDataFrame(firsts, "file string, id long, line string")

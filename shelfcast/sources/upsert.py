@@ -1,7 +1,7 @@
 """Exactly-once updates of a stored table, at a cost that follows the keys they change.
 
-A table is a list of Parquet `segments/`, oldest first, and a key's row is that of the newest segment
-that has one. An update writes its keys' new rows once, as a further segment, and then commits by
+A table is a list of Parquet `segments/`, oldest first, and a key's row is that of the newest one
+with that key. An update writes its keys' new rows once, as a further segment, and then commits by
 adding the new list to `commits/`. Readers thus see all of an update or none of it, and whatever a
 stopped update wrote is never read.
 """
@@ -125,7 +125,7 @@ class UpsertTable:
             return lambda rows: rows.where(reach)
         leading = F.col(self._keys[0])
         in_range = leading.between(*changes.agg(F.min(leading), F.max(leading)).first())
-        return lambda rows: rows.where(in_range).join(changes.select(self._keys), self._keys, "semi")
+        return lambda rows: rows.where(in_range).join(changes, self._keys, "semi")
 
     def _commit(self, last: _Commit, rows: DataFrame) -> _Commit:
         """Write `rows` as a segment after those of `last`, and publish the list in one step."""

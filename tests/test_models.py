@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast import InputError, TreeSettings
 from shelfcast.models import validation
-from shelfcast.models.demand import fit_demand_model
+from shelfcast.models.demand import fit_demand_model, labelled_rows
 from shelfcast.models.training import training_layout
 from shelfcast.plans.features import model_inputs
 from shelfcast.plans.forecasting import load_model
@@ -80,7 +80,7 @@ def test_the_stored_model_fits_and_ranks_real_demand(spark, medium_dir, tmp_path
 
 def test_a_fit_over_several_tasks_is_as_good_and_as_repeatable(spark, medium_dir, monkeypatch):
     monkeypatch.setattr("shelfcast.models.training.MAX_ROWS_PER_TASK", 300)
-    rows = materialize(features.model_features(spark, medium_dir).where("label IS NOT NULL"), "rows")
+    rows = materialize(labelled_rows(features.model_features(spark, medium_dir)), "rows")
     assert training_layout(rows, "sku_id").rdd.getNumPartitions() == 4
     inputs, settings = model_inputs(FEW_TREES), TreeSettings(trees=15)
     fits = [fit_demand_model(laid, inputs, settings) for laid in (rows, rows.repartition(7))]
@@ -113,15 +113,16 @@ def test_a_revision_lines_up_two_runs_of_which_the_earlier_is_blind(spark, odd_d
 
 def test_the_risk_of_no_sale_ranks_and_matches_held_out_outcomes(spark, medium_dir):
     rows = frame_of(models.no_sale_risk(spark, medium_dir), "sku_id")
-    outcomes = """SELECT sku_id, count(*) FILTER (own_week BETWEEN 0 AND 4 AND goods_num > 0) = 0
+    labels = """SELECT sku_id, count(*) FILTER (own_week BETWEEN 0 AND 4 AND goods_num > 0) = 0
         FROM sales JOIN forecast_targets USING (sku_id) GROUP BY ALL HAVING max(own_week) >= 11"""
-    labelled, expected = rows.dropna(), run_sql(medium_dir, with_definitions(outcomes)).to_pydict()
+    labelled, expected = rows.dropna(), run_sql(medium_dir, with_definitions(labels)).to_pydict()
     assert labelled.unsold.to_dict() == dict(zip(*expected.values()))
     assert len(rows) > len(labelled)
     assert rows.risk.between(0, 1).all()
     assert labelled.held_out.mean() == pytest.approx(0.25, abs=0.02)
     assert labelled.past_risk.mean() == pytest.approx(labelled.unsold.mean(), abs=0.05)
-    sold, unsold = (part.past_risk.values for _, part in labelled.query("held_out").groupby("unsold"))
+    outcomes = labelled.query("held_out").groupby("unsold")
+    sold, unsold = (part.past_risk.values for _, part in outcomes)
     assert np.greater.outer(unsold, sold).mean() > 0.75
 
 

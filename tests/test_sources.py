@@ -16,7 +16,7 @@ from shelfcast import InputError, InputRules, Shop
 from shelfcast.config import DEFAULTS
 from shelfcast.plans.staging import load_staged_sales
 from shelfcast.queries import forecasts, history
-from shelfcast.schemas import ACTIVITY, RELATION, SALES, TARGETS, Table
+from shelfcast.schemas import ACTIVITY, LIST_PRICE, RELATION, SALES, TARGETS, Table
 from shelfcast.sources.csv_files import csv_scan, write_csv
 from shelfcast.sources.listing import inventory
 from shelfcast.sources.scratch import ensure_checkpoint_dir, materialize, temporary_tables
@@ -56,7 +56,7 @@ def test_one_bad_header_among_good_ones_stops_the_scan(spark, tmp_path, header,
 
 def test_calls_into_the_jvm_do_not_grow_with_the_files(spark, tmp_path):
     def calls_for(files):
-        rows = spark.range(files, numPartitions=files).selectExpr("INT(id) AS number", "'a' AS text")
+        rows = spark.range(files, numPartitions=files).selectExpr("1 AS number", "'a' AS text")
         folder, client = str(tmp_path / str(files)), spark.sparkContext._gateway._gateway_client
         stage_table(rows, folder, NOTES)
         with mock.patch.object(client, "send_command", wraps=client.send_command) as sent:
@@ -80,10 +80,11 @@ def test_staged_files_are_read_by_name_and_need_no_weeks(spark, tmp_path):
     def stage(name, text):
         folder.mkdir(exist_ok=True)
         (folder / name).write_text(text)
-        (folder / MANIFEST).write_text(json.dumps({"format": "csv", **inventory(spark, str(folder))}))
+        manifest = {"format": "csv", **inventory(spark, str(folder))}
+        (folder / MANIFEST).write_text(json.dumps(manifest))
 
-    stage("a.csv", "data_date,sku_id,goods_num,goods_price,orginal_shop_price\n2018-03-09,a,1,2,3\n")
-    stage("b.csv", "orginal_shop_price,goods_price,own_week,goods_num,sku_id,data_date\n6,5,9,4,b,\n")
+    stage("a.csv", f"data_date,sku_id,goods_num,goods_price,{LIST_PRICE}\n2018-03-09,a,1,2,3\n")
+    stage("b.csv", f"{LIST_PRICE},goods_price,own_week,goods_num,sku_id,data_date\n6,5,9,4,b,\n")
     typed, _ = load_staged_sales(spark, str(tmp_path), str(tmp_path / "out"))
     expected = [(date(2018, 3, 9), "a", 1, 2, 3, 1), (None, "b", 4, 5, 6, None)]
     assert typed.orderBy("sku_id").collect() == expected
