@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their
-own columns; the last returns the packing plan.
+own columns; the last returns the packing plan. To write that plan to a new Parquet folder:
+
+    spark-submit corpus_pipeline.py --input TABLES --output PLAN
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from shelfcast.llm.near_dedup import drop_near_duplicates
 from shelfcast.llm.packing import pack_documents
 from shelfcast.llm.queries import read_table
 from shelfcast.llm.tokens import Tokenizer
+from shelfcast.session import build_session
 from shelfcast.sources.scratch import materialize, temporary_tables
 
 
@@ -70,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = store(stage(spark, docs, sf_dir), name)
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("--input", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the packing plan")
+    options = parser.parse_args()
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
