@@ -52,8 +52,8 @@ class TreeSettings:
     trees: int = 70
     depth: int = 3
     learning_rate: float = 0.1
-    bins: int = 256
-    steps_per_doubling: int = 8
+    bins: int = 128
+    steps_per_doubling: int = 4
     seed: int = 666
 
 

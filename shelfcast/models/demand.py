@@ -32,8 +32,8 @@ class InputEncoding:
     """
 
     columns: list[str]
+    steps_per_doubling: int
     missing: float = -1e18
-    steps_per_doubling: int = 8
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         steps = self.steps_per_doubling
@@ -99,7 +99,7 @@ def fit_demand_model(
     labelled: DataFrame, inputs: Sequence[str], settings: TreeSettings
 ) -> DemandModel:
     """Learn `label` from the `inputs` under squared loss. `labelled` should be materialized."""
-    encoding = InputEncoding(list(inputs), steps_per_doubling=settings.steps_per_doubling)
+    encoding = InputEncoding(list(inputs), settings.steps_per_doubling)
     learner = GBTRegressor(
         predictionCol="tree_sum",
         lossType="squared",
