@@ -57,6 +57,11 @@ class MinHash:
         is_new[bounds[:-1][counts > 0]] = True
         return shingles[is_new], totals(is_new, counts)
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """The `shingle_sets` as a list of longs per text."""
+        shingles, sizes = self.shingle_sets(texts)
+        return lists(shingles.view(np.int64), sizes)
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Per text: the size of its set, 128 bits that identify the set, and its signature."""
         shingles, sizes = self.shingle_sets(texts)

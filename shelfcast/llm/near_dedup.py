@@ -5,13 +5,15 @@ Documents whose signatures agree in a band share a bucket. The pairs of a bucket
 1. Documents with equal shingle sets become one, whatever their number.
 2. Each is verified against one pivot, the document that leads most of its buckets. That settles a
    group of near copies with one comparison per member.
-3. Where a bucket still holds documents not known to be connected, those outside its largest class
-   are verified against all of the bucket, in tiles of bounded size that return only spanning links.
+3. Where a bucket still holds several classes, an exact bound rules out the documents that share too
+   few shingles with other classes, such as the many that only quote the same passage.
+4. Of the rest, those outside the bucket's largest class are verified against all of the bucket, in
+   tiles of bounded size that return only spanning links.
 
-So any two documents that share a bucket are either compared or already connected.
+So any two documents that share a bucket are compared, already connected, or provably no link.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,8 +27,8 @@ from shelfcast.operators.joins import join_reduced, lookup
 from shelfcast.sources.scratch import materialize, temporary_tables
 
 # Shingles on one side of a tile. A document counts for some more, which also bounds the rows.
-TILE_SHINGLES = 500_000
-_DOCUMENT_OVERHEAD = 500
+TILE_SHINGLES = 250_000
+_WEIGHT = "n_shingles + 2000"
 # Small enough for a chunk's shingles to stay in the processor's cache through all hash functions.
 _CHUNK_BYTES = 256 << 10
 _SET_KEY = ["set_hash", "set_check"]
@@ -45,7 +47,7 @@ def near_duplicates(
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     with temporary_tables(docs.sparkSession) as store:
-        sketches = describe_documents(docs, _sketch(minhash).alias("sketch"))
+        sketches = describe_documents(docs, _of_text(minhash.sketch, SKETCH).alias("sketch"))
         sketches = store(sketches.select("doc_id", "sketch.*"), "sketches")
         sets = store(_distinct_sets(sketches), "sets")
         members = store(_shared_buckets(sets), "members")
@@ -54,11 +56,18 @@ def near_duplicates(
         candidates = store(candidates.select("doc_id", "signature", "row.text"), "candidates")
 
         def verify(groups: DataFrame) -> DataFrame:
-            tiles = _tiles(store(groups, "groups"), candidates, tile_shingles)
+            tiles = _tiles(groups, candidates, tile_shingles)
             return store(_verified_links(tiles, minhash), "links")
 
-        to_pivots = verify(_pivot_groups(members))
-        remaining = verify(_unsettled_groups(members, to_pivots))
+        def thin(groups: DataFrame) -> DataFrame:
+            return store(_able_to_link(groups, candidates, minhash), "groups")
+
+        to_pivots = verify(store(_pivot_groups(members), "groups"))
+        unsettled = thin(store(_unsettled_groups(members, to_pivots), "groups"))
+        if _has_crowd(unsettled, tile_shingles):
+            # With their stray members gone, whole classes may prove too far apart.
+            unsettled = thin(unsettled)
+        remaining = verify(unsettled)
         components = connected_components(to_pivots.unionByName(remaining), store)
         return materialize(_label_documents(sketches, sets, components), "near-duplicates")
 
@@ -69,13 +78,13 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return join_reduced(whole_documents(docs), kept, "doc_id", "semi").select("row.*")
 
 
-def _sketch(minhash: MinHash) -> Column:
-    @F.arrow_udf(SKETCH)
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _of_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    @F.arrow_udf(result_type)
+    def by_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([minhash.sketch(part) for part in chunks(texts, _CHUNK_BYTES)])
+            yield from map(function, chunks(texts, _CHUNK_BYTES))
 
-    return sketch("text")
+    return by_chunks("text")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
@@ -87,25 +96,26 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of all buckets that have several. `company` is highest for a typical copy."""
-    bands = sets.select("doc_id", F.posexplode("signature").alias("band", "minima"))
-    members = bands.select("doc_id", F.xxhash64("band", "minima").alias("bucket"))
-    shared = lookup(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
-    weights = sets.select("doc_id", (F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight"))
+    bands = sets.select("doc_id", "n_shingles", F.posexplode("signature").alias("band", "minima"))
+    members = bands.select("doc_id", "n_shingles", F.xxhash64("band", "minima").alias("bucket"))
+    sizes = members.groupBy("bucket").count().where("count > 1")
     company = F.sum("count").over(Window.partitionBy("doc_id"))
-    return join_reduced(shared, weights, "doc_id").withColumn("company", company).drop("count")
+    return lookup(members, sizes, ["bucket"], "inner").withColumn("company", company).drop("count")
 
 
 def _pivot_groups(members: DataFrame) -> DataFrame:
     """A group per pivot, in which the pivot probes the documents that chose it."""
     leaders = members.groupBy("bucket").agg(
-        F.expr("min_by(struct(doc_id, weight), struct(-company, doc_id))").alias("leader")
+        F.expr("min_by(struct(doc_id, n_shingles), struct(-company, doc_id))").alias("leader")
     )
     led = lookup(members, leaders, ["bucket"]).where("doc_id != leader.doc_id")
-    votes = led.repartition("doc_id").groupBy("doc_id", "weight", "leader").count()
-    choices = votes.groupBy("doc_id", "weight").agg(
+    votes = led.repartition("doc_id").groupBy("doc_id", "n_shingles", "leader").count()
+    choices = votes.groupBy("doc_id", "n_shingles").agg(
         F.expr("min_by(leader, struct(-count, leader))").alias("pivot")
     )
-    both = choices.selectExpr("pivot.doc_id AS host", "inline(array(struct(doc_id, weight), pivot))")
+    both = choices.selectExpr(
+        "pivot.doc_id AS host", "inline(array(struct(doc_id, n_shingles), pivot))"
+    )
     return both.distinct().selectExpr("*", "doc_id AS label", "doc_id = host AS probes")
 
 
@@ -114,24 +124,51 @@ def _unsettled_groups(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
 
     Merging lets a text travel once for all bands in which it meets the same class.
     """
-    label = F.coalesce("probe_id", "doc_id").alias("label")
-    labelled = lookup(members, to_pivots, ["doc_id"]).select("bucket", "doc_id", "weight", label)
+    label = F.coalesce("probe_id", "doc_id")
+    labelled = lookup(members, to_pivots, ["doc_id"]).withColumn("label", label)
     classes = labelled.groupBy("bucket", "label").count()
     buckets = classes.groupBy("bucket").agg(
         F.expr("min_by(label, struct(-count, label))").alias("host"), F.count("*").alias("classes")
     )
     unsettled = lookup(labelled, buckets.where("classes > 1"), ["bucket"], "inner")
-    groups = unsettled.select("host", "doc_id", "weight", "label").distinct()
+    groups = unsettled.select("host", "doc_id", "n_shingles", "label").distinct()
     return groups.selectExpr("*", "label != host AS probes")
 
 
+def _able_to_link(groups: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The members that could reach the threshold with another class of their group.
+
+    At best, a partner has all of a document's shingles that occur in several classes, and beyond
+    them only as many as make it the size of the group's smallest member.
+    """
+    labelled = join_reduced(candidates, groups.select("doc_id", "label").distinct(), "doc_id")
+    shingle = F.explode(_of_text(minhash.shingle_lists, "array<long>")).alias("shingle")
+    shingles = labelled.select("doc_id", "label", shingle)
+    classes = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label)").alias("several"))
+    shared = lookup(shingles, classes.where("several"), ["shingle"], "semi").groupBy("doc_id")
+    smallest = groups.groupBy("host").agg(F.min("n_shingles").alias("smallest"))
+    return (
+        lookup(groups, smallest, ["host"])
+        .transform(lookup, shared.agg(F.count("*").alias("shared")), ["doc_id"], "inner")
+        .where(f"100 * shared >= {minhash.percent} * (n_shingles + greatest(smallest - shared, 0))")
+        .select(groups.columns)
+    )
+
+
+def _has_crowd(groups: DataFrame, tile_shingles: int) -> bool:
+    """Whether some group has so many probes that its members would travel more than once."""
+    probes = groups.where("probes").groupBy("host").agg(F.expr(f"sum({_WEIGHT})").alias("weight"))
+    return probes.where(F.col("weight") > tile_shingles).count() > 0
+
+
 def _tiles(groups: DataFrame, candidates: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal each group over a grid in which every block of probes meets every block of members."""
     grids = groups.groupBy("host").agg(
-        F.ceil(F.expr("sum(IF(probes, weight, 0))") / tile_shingles).alias("grid_rows"),
-        F.ceil(F.sum("weight") / tile_shingles).alias("grid_columns"),
+        F.ceil(F.expr(f"sum(IF(probes, {_WEIGHT}, 0))") / tile_shingles).alias("grid_rows"),
+        F.ceil(F.expr(f"sum({_WEIGHT})") / tile_shingles).alias("grid_columns"),
     )
-    placed = lookup(lookup(groups, grids, ["host"]), candidates, ["doc_id"]).selectExpr(
+    probed = lookup(groups, grids.where("grid_rows > 0"), ["host"], "inner")
+    placed = lookup(probed, candidates, ["doc_id"]).selectExpr(
         "*",
         "pmod(xxhash64(doc_id, 'row'), grid_rows) AS own_row",
         "pmod(xxhash64(doc_id, 'column'), grid_columns) AS own_column",

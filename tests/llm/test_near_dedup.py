@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.llm import queries
+from shelfcast.llm import near_dedup, queries
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -54,13 +54,29 @@ def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark):
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     links = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     expected = smallest_reachable(corpus, links)
-    found = by_id(near_duplicates(documents(spark, corpus), tile_shingles=6000))
+    found = by_id(near_duplicates(documents(spark, corpus), tile_shingles=20_000))
     assert {doc_id: tuple(row) for doc_id, row in found.items()} == {
         doc_id: (doc_id, len(sets[doc_id]), group, group == doc_id)
         for doc_id, group in expected.items()
     }
 
 
+def test_a_passage_that_every_document_quotes_does_not_make_them_all_meet(spark, monkeypatch):
+    compared, verified_links = [], near_dedup._verified_links
+
+    def counting(tiles, minhash):
+        compared.append(tiles.count())
+        return verified_links(tiles, minhash)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", counting)
+    passage = prose("passage", 100)
+    texts = {n: f"{passage} {prose(n, 40)}" for n in range(3000)}
+    texts |= {3000 + n: f"{texts[n]} too" for n in range(5)}
+    found = near_duplicates(documents(spark, texts)).where("NOT kept")
+    assert sorted(row.component_id for row in found.collect()) == list(range(5))
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_the_query_equals_its_statement(spark, medium_dir):
     expected = run_corpus_sql(medium_dir, specification("near_duplicates"))
     assert_same_rows(queries.near_duplicates(spark, medium_dir), expected)
@@ -76,6 +92,10 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_columns_pass_through(kept, docs)
 
 
+def test_no_documents_form_no_groups(spark):
+    assert near_duplicates(documents(spark, [])).count() == 0
+
+
 def test_signatures_agree_about_as_often_as_the_sets_do():
     words = prose(1, 1004).split()
     texts = pa.array([" ".join(words[: shingles + 4]) for shingles in (1000, 750, 300)])
