@@ -40,7 +40,7 @@ def no_sale_risk(shop: Shop) -> DataFrame:
     forest = RandomForestRegressor(
         numTrees=60, maxDepth=7, minInstancesPerNode=5, seed=config.model.seed
     )
-    encoding = InputEncoding(model_inputs(config))
+    encoding = InputEncoding(model_inputs(config), config.model.steps_per_doubling)
     training = training_layout(labelled.where("NOT held_out"), "sku_id")
     model = forest.fit(encoding.with_features(training))
 
