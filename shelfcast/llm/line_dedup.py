@@ -6,6 +6,7 @@ n - 1 pairs. Only line hashes travel to the alignment; texts are shuffled once,
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def drop_repeated_blocks(docs: DataFrame, rules: OverlapRules = OverlapRules())
 
 def _rewritten(docs: DataFrame, rules: OverlapRules) -> DataFrame:
     with temporary_tables(docs.sparkSession) as store:
-        outlines = store(describe_documents(docs, _outline().alias("lines")), "outlines")
+        outlines = store(describe_documents(docs, *_outline()), "outlines")
         deletions = _deletions(_overlapping_pairs(outlines, rules), outlines, rules.block_chars)
         deletions = materialize(deletions, "deleted-lines")
     joined = join_reduced(whole_documents(docs), deletions, "doc_id", "left")
@@ -71,18 +72,19 @@ def _rewritten(docs: DataFrame, rules: OverlapRules) -> DataFrame:
     )
 
 
-def _outline() -> Column:
-    """The hash and the size of every line."""
+def _outline() -> tuple[Column, Column]:
+    """The `hashes` and the `sizes` of a text's lines."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.transform(
-        lines,
-        lambda line: F.struct(F.xxhash64(line).alias("hash"), (F.length(line) + 1).alias("chars")),
+    return (
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform(lines, lambda line: F.length(line) + 1).alias("sizes"),
     )
 
 
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     """Each `doc_id` with every `source_id` that first had lines of it which count as evidence."""
-    lines = outlines.select("doc_id", F.inline("lines")).where("chars > 1").distinct()
+    lines = outlines.select("doc_id", F.expr("inline(arrays_zip(hashes, sizes)) AS (hash, chars)"))
+    lines = lines.where("chars > 1").distinct()
     holders = lines.groupBy("hash", "chars").agg(
         F.min("doc_id").alias("source_id"), F.count("*").alias("holders")
     )
@@ -95,23 +97,14 @@ def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
 def _deletions(pairs: DataFrame, outlines: DataFrame, block_chars: int) -> DataFrame:
     """Per document that loses lines: their sorted numbers from 0, and the ids of their sources."""
 
-    def repeated_lines(earlier: list[dict], later: list[dict]) -> list[int]:
-        sides = ([(line["hash"], line["chars"]) for line in side] for side in (earlier, later))
-        return [
-            place
-            for block in common_blocks(*sides)
-            if sum(later[place]["chars"] for place in block) >= block_chars
-            for place in block
-        ]
-
     @F.arrow_udf("array<int>")
-    def aligned(sources: pa.Array, documents: pa.Array) -> pa.Array:
-        places = [repeated_lines(a.as_py(), b.as_py()) for a, b in zip(sources, documents)]
-        return pa.array(places, pa.list_(pa.int32()))
+    def aligned(earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
+        rows = ([side.values.to_numpy() for side in row] for row in zip(earlier, later, sizes))
+        return pa.array([_repeated_lines(*row, block_chars) for row in rows], pa.list_(pa.int32()))
 
-    sources = outlines.selectExpr("doc_id AS source_id", "lines AS source_lines")
+    sources = outlines.selectExpr("doc_id AS source_id", "hashes AS source_hashes")
     both = lookup(lookup(pairs, sources, ["source_id"]), outlines, ["doc_id"])
-    place = F.explode(aligned("source_lines", "lines")).alias("place")
+    place = F.explode(aligned("source_hashes", "hashes", "sizes")).alias("place")
     return (
         both.select("doc_id", "source_id", place)
         .groupBy("doc_id")
@@ -120,3 +113,18 @@ def _deletions(pairs: DataFrame, outlines: DataFrame, block_chars: int) -> DataF
             F.sort_array(F.collect_set("source_id")).alias("source_ids"),
         )
     )
+
+
+def _repeated_lines(
+    earlier: np.ndarray, later: np.ndarray, sizes: np.ndarray, block_chars: int
+) -> list[int]:
+    """The places in `later` of all aligned blocks that are large enough."""
+    theirs, ours = _worth_aligning(earlier, later), _worth_aligning(later, earlier)
+    blocks = (ours[run] for run in common_blocks(earlier[theirs].tolist(), later[ours].tolist()))
+    return [place for block in blocks if sizes[block].sum() >= block_chars for place in block]
+
+
+def _worth_aligning(lines: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The places of the common lines, and of one line for each stretch that lies between them."""
+    is_common = np.isin(lines, others)
+    return np.flatnonzero(is_common | np.append(True, is_common[:-1]))

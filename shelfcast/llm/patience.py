@@ -11,19 +11,26 @@ Match = tuple[int, int]
 def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> Iterator[range]:
     """The runs of places in `later` that are aligned with a run in `earlier`.
 
-    One alignment keeps the order of both sides, so it misses blocks that were moved or repeated.
-    What it leaves over is therefore aligned again.
+    An alignment keeps the order of both sides, so it leaves out blocks that were moved or repeated.
+    Their items then serve as anchors of their own, rarest first, and grow in both directions.
     """
-    known = set(earlier)
-    left = {place for place, item in enumerate(later) if item in known}
-    while left:
-        masked = [item if place in left else None for place, item in enumerate(later)]
-        matches = align(earlier, masked)
-        left.difference_update(place for _, place in matches)
-        diagonals = ((i - n, j - n, j) for n, (i, j) in enumerate(matches))
-        for _, run in groupby(diagonals, key=lambda match: match[:2]):
-            places = [place for *_, place in run]
-            yield range(places[0], places[-1] + 1)
+    partners = {j: i for i, j in align(earlier, later)}
+    first_places, counts = _first_places(earlier), Counter(earlier)
+    left_out = [j for j, item in enumerate(later) if item in counts and j not in partners]
+    for anchor in sorted(left_out, key=lambda j: counts[later[j]]):
+        if anchor in partners:
+            continue
+        shift = first_places[later[anchor]] - anchor
+        start, stop = max(0, -shift), min(len(later), len(earlier) - shift)
+        for places in (range(anchor, stop), reversed(range(start, anchor))):
+            for j in places:
+                if j in partners or earlier[j + shift] != later[j]:
+                    break
+                partners[j] = j + shift
+    diagonals = ((j - n, partners[j] - n, j) for n, j in enumerate(sorted(partners)))
+    for _, run in groupby(diagonals, key=lambda match: match[:2]):
+        places = [place for *_, place in run]
+        yield range(places[0], places[-1] + 1)
 
 
 def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
@@ -45,9 +52,13 @@ def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
+def _first_places(items: Sequence[Hashable]) -> dict[Hashable, int]:
+    return {items[place]: place for place in reversed(range(len(items)))}
+
+
 def _anchors(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[Match]:
     """The first places of the rarest common items, which are the unique ones if there are any."""
-    in_a, in_b = ({item: place for place, item in [*enumerate(side)][::-1]} for side in (a, b))
+    in_a, in_b = _first_places(a), _first_places(b)
     common, counts = in_a.keys() & in_b.keys(), Counter([*a, *b])
     rarest = min((counts[item] for item in common), default=0)
     return sorted((in_a[item], in_b[item]) for item in common if counts[item] == rarest)

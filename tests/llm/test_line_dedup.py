@@ -33,6 +33,7 @@ def result(spark):
         (7, ""),
         (8, lines(*LONG)),
         (9, lines(*LONG[:9000], "an insertion", *LONG[9500:])),
+        (10, lines(*(line for start in range(19_998, -1, -2) for line in LONG[start : start + 2]))),
         *((100 + n, lines(prose(n, 9), NOTICE)) for n in range(5)),
         *((200 + n, lines(f"before {n}", PASSAGE, f"after {n}")) for n in range(30)),
     ]
@@ -49,6 +50,7 @@ def test_an_aligned_block_goes_with_its_blank_and_short_lines(result):
 
 def test_moved_and_repeated_blocks_go_too(result):
     assert result[3].text == lines(D, E)
+    assert result[10].n_deleted == len(LONG)
 
 
 def test_a_short_line_shared_by_chance_stays(result):
@@ -75,6 +77,10 @@ def test_the_filter_drops_only_documents_that_it_empties(spark):
     assert_columns_pass_through(kept, docs)
 
 
+def test_no_documents_give_no_rows(spark):
+    assert deduplicate_lines(documents(spark, [])).count() == 0
+
+
 def test_no_line_leaves_the_corpus_and_no_long_line_stays_twice(spark, medium_dir):
     def holders(rows):
         found = {}
