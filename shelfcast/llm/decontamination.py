@@ -2,11 +2,12 @@
 
 The search tables are broadcast and the documents are scanned where they lie, without a shuffle.
 The benchmark is measured first. One too large for a single set of tables is split into shards,
-and the documents are scanned once per shard.
+and the documents are scanned once per shard; only the hits are kept between the scans.
 """
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import chunks, lists, ranges, structs, totals
+from shelfcast.llm.rows import text_key
 from shelfcast.llm.sharing import broadcast
 from shelfcast.llm.words import NON_ALPHANUMERIC, Words
 from shelfcast.llm.wu_manber import WuManber
+from shelfcast.operators.joins import lookup
 from shelfcast.sources.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -26,7 +29,10 @@ _CHUNK_BYTES = 4 << 20
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `n_words`, `hit_words` and `item_ids`.
 
@@ -44,9 +50,12 @@ def find_contamination(
     return searched.select("row.doc_id", "n_words", "hit_words", "item_ids")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
-    return _search(docs, benchmark, window, SHARD_BYTES).where("size(hit_words) = 0").select("row.*")
+    searched = _search(docs, benchmark, window, SHARD_BYTES)
+    return searched.where("size(hit_words) = 0").select("row.*")
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -55,20 +64,27 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text != ''").distinct()
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()
     shards = math.ceil((size or 1) / shard_bytes)
+    shard_of = F.pmod(F.xxhash64("item_id", "text"), shards)
 
-    rows = docs.selectExpr("struct(*) AS row", "array() AS hit_words", "array() AS item_ids")
-    for shard in range(shards):
-        if shard:
-            # Ends the previous scan, so that no task holds the tables of two shards.
-            rows = materialize(rows, "searched")
-        found = _occurrences(items.where(F.pmod(F.xxhash64("item_id", "text"), shards) == shard), window)
-        rows = rows.withColumn("found", found).selectExpr(
-            "row",
-            "found.n_words",
-            "sort_array(array_union(hit_words, found.hit_words)) AS hit_words",
-            "sort_array(array_union(item_ids, array_compact(found.item_ids))) AS item_ids",
+    def scan(shard: int) -> DataFrame:
+        found = _occurrences(items.where(shard_of == shard), window).alias("found")
+        return docs.select(F.struct("*").alias("row"), found).selectExpr(
+            *("row", "found.n_words", "found.hit_words"),
+            "sort_array(array_distinct(array_compact(found.item_ids))) AS item_ids",
         )
-    return rows
+
+    return scan(0) if shards == 1 else _merged(map(scan, range(shards)))
+
+
+def _merged(scans: Iterator[DataFrame]) -> DataFrame:
+    """The rows of the first scan, with what the others hit in the same texts."""
+    keyed = (scan.withColumn("key", text_key("row.text")) for scan in scans)
+    first, names = next(keyed), ("hit_words", "item_ids")
+    hits = (scan.where("size(hit_words) > 0").select("key", *names).distinct() for scan in keyed)
+    stored = reduce(DataFrame.union, (materialize(rows, "hits") for rows in hits))
+    more = stored.groupBy("key").agg(F.collect_list(F.struct(*names)).alias("more"))
+    united = "sort_array(array_union({0}, coalesce(flatten(more.{0}), array()))) AS {0}"
+    return lookup(first, more, ["key"]).selectExpr("row", "n_words", *map(united.format, names))
 
 
 def _occurrences(shard: DataFrame, window: int) -> Column:
@@ -88,7 +104,7 @@ def _occurrences(shard: DataFrame, window: int) -> Column:
             for texts in chunks(batch, _CHUNK_BYTES):
                 yield _scan(Words(texts, NON_ALPHANUMERIC), *shared.value)
 
-    return occurrences("row.text")
+    return occurrences("text")
 
 
 def _scan(words: Words, tables: list[WuManber], item_ids: pa.Array) -> pa.Array:

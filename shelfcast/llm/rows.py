@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def text_key(text: str) -> Column:
+    """128 bits that stand for a text in a join, for results that depend on nothing else."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def one_per_id(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
     """The first row of every non-null key. Each task drops its own repeats before the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))

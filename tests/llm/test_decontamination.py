@@ -80,7 +80,11 @@ def test_the_filter_drops_ten_shared_words_but_not_nine_and_does_not_shuffle(spa
     assert_columns_pass_through(kept, docs)
     assert "Exchange" not in physical_plan(kept)
     assert physical_plan(kept).count("ArrowEvalPython") == 1
-    assert drop_contaminated(docs, benchmark(spark, [])).count() == 3
+
+
+def test_either_table_may_be_empty(spark):
+    assert drop_contaminated(documents(spark, {1: ITEM}), benchmark(spark, [])).count() == 1
+    assert find_contamination(documents(spark, []), benchmark(spark, [(1, ITEM)])).count() == 0
 
 
 def test_the_query_equals_its_statement(spark, medium_dir):
