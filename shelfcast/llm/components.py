@@ -20,10 +20,11 @@ def connected_components(links: DataFrame, store: Store = materialize) -> DataFr
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = store(edges.where("high > low").distinct(), "edges")
-    while not _are_stars(edges):
-        edges = store(_small_star(_large_star(edges)), "edges")
-    return edges.selectExpr("high AS node", "low AS component")
+    edges = edges.where("high > low")
+    while True:
+        edges = store(_large_star(_small_star(edges)).distinct(), "edges")
+        if _are_stars(edges):
+            return edges.selectExpr("high AS node", "low AS component")
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its smaller neighbours on the smallest of them."""
     joined = lookup(edges, _smallest_neighbours(edges), ["high"])
-    return joined.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    return joined.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low")
 
 
 def _are_stars(edges: DataFrame) -> bool:

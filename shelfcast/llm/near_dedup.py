@@ -24,11 +24,13 @@ from shelfcast.llm.components import connected_components
 from shelfcast.llm.minhash import SKETCH, MinHash
 from shelfcast.llm.rows import describe_documents, whole_documents
 from shelfcast.operators.joins import join_reduced, lookup
-from shelfcast.sources.scratch import materialize, temporary_tables
+from shelfcast.sources.scratch import Store, materialize, temporary_tables
 
 # Shingles on one side of a tile. A document counts for some more, which also bounds the rows.
 TILE_SHINGLES = 250_000
 _WEIGHT = "n_shingles + 2000"
+# Thinning shuffles every shingle twice, which costs about as much as sending each text this often.
+_THINNING_COST = 8
 # Small enough for a chunk's shingles to stay in the processor's cache through all hash functions.
 _CHUNK_BYTES = 256 << 10
 _SET_KEY = ["set_hash", "set_check"]
@@ -60,7 +62,7 @@ def near_duplicates(
             return store(_verified_links(tiles, minhash), "links")
 
         def thin(groups: DataFrame) -> DataFrame:
-            return store(_able_to_link(groups, candidates, minhash), "groups")
+            return store(_able_to_link(groups, candidates, minhash, store), "groups")
 
         to_pivots = verify(store(_pivot_groups(members), "groups"))
         unsettled = thin(store(_unsettled_groups(members, to_pivots), "groups"))
@@ -135,30 +137,38 @@ def _unsettled_groups(members: DataFrame, to_pivots: DataFrame) -> DataFrame:
     return groups.selectExpr("*", "label != host AS probes")
 
 
-def _able_to_link(groups: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+def _able_to_link(
+    groups: DataFrame, candidates: DataFrame, minhash: MinHash, store: Store
+) -> DataFrame:
     """The members that could reach the threshold with another class of their group.
 
     At best, a partner has all of a document's shingles that occur in several classes, and beyond
     them only as many as make it the size of the group's smallest member.
     """
-    labelled = join_reduced(candidates, groups.select("doc_id", "label").distinct(), "doc_id")
-    shingle = F.explode(_of_text(minhash.shingle_lists, "array<long>")).alias("shingle")
-    shingles = labelled.select("doc_id", "label", shingle)
+    smallest = groups.groupBy("host").agg(F.min("n_shingles").alias("smallest"))
+    memberships = F.collect_list(F.struct("host", "probes", "smallest")).alias("memberships")
+    by_document = lookup(groups, smallest, ["host"]).repartition("doc_id")
+    documents = by_document.groupBy("doc_id", "n_shingles", "label").agg(memberships)
+    documents = join_reduced(documents, candidates, "doc_id").select(
+        *documents.columns, _of_text(minhash.shingle_lists, "array<long>").alias("shingles")
+    )
+    documents = store(documents, "shingled")
+
+    shingles = documents.select("doc_id", "label", F.explode("shingles").alias("shingle"))
     classes = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label)").alias("several"))
     shared = lookup(shingles, classes.where("several"), ["shingle"], "semi").groupBy("doc_id")
-    smallest = groups.groupBy("host").agg(F.min("n_shingles").alias("smallest"))
     return (
-        lookup(groups, smallest, ["host"])
-        .transform(lookup, shared.agg(F.count("*").alias("shared")), ["doc_id"], "inner")
+        join_reduced(documents, shared.agg(F.count("*").alias("shared")), "doc_id")
+        .selectExpr("*", "inline(memberships)")
         .where(f"100 * shared >= {minhash.percent} * (n_shingles + greatest(smallest - shared, 0))")
         .select(groups.columns)
     )
 
 
 def _has_crowd(groups: DataFrame, tile_shingles: int) -> bool:
-    """Whether some group has so many probes that its members would travel more than once."""
+    """Whether some group has so many probes that tiling it costs more than thinning again."""
     probes = groups.where("probes").groupBy("host").agg(F.expr(f"sum({_WEIGHT})").alias("weight"))
-    return probes.where(F.col("weight") > tile_shingles).count() > 0
+    return probes.where(F.col("weight") > _THINNING_COST * tile_shingles).count() > 0
 
 
 def _tiles(groups: DataFrame, candidates: DataFrame, tile_shingles: int) -> DataFrame:
