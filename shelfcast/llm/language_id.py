@@ -191,11 +191,8 @@ def _label(texts: pa.Array, profiles: LanguageProfiles, switch_penalty: float) -
     lettered = n_letters[text_of[runs[:-1]]] > 0
     firsts, lasts = runs[:-1][lettered], runs[1:][lettered] - 1
     names = pa.array([*profiles.languages, UNDETERMINED])
-    spans = structs(
-        start=words.starts[firsts].astype(np.int32),
-        end=words.ends[lasts].astype(np.int32),
-        lang=names.take(labels[firsts]),
-    )
+    starts, ends = words.spans(firsts, lasts).astype(np.int32)
+    spans = structs(start=starts, end=ends, lang=names.take(labels[firsts]))
     return structs(
         lang_pred=names.take(np.where(n_letters > 0, winners, n_languages)),
         score=posteriors * labelled.max(axis=1) / np.maximum(n_letters, 1),

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfcast.llm.arrays import byte_strings, cut, offsets, ranges, totals
 
@@ -42,7 +43,6 @@ SCRIPT_RANGES = {
 N_SCRIPTS = len(SCRIPT_RANGES) + 2
 NGRAM_ORDERS = 4
 BUCKET_BITS = 18
-_SPACE = " ".encode("utf-32-le")
 
 
 @dataclass(frozen=True)
@@ -71,29 +71,32 @@ def build_alphabet() -> Alphabet:
 class ScriptWords:
     """The runs of one script in some texts. `codes` maps each to one of the distinct words.
 
-    `starts` and `ends` are code points within the word's own text, and `counts` the words per text.
-    `scripts`, `letters` and `sizes` describe the distinct words.
+    `counts` are the words per text. `scripts`, `letters` and `sizes` describe the distinct words.
     """
 
     def __init__(self, texts: pa.Array, alphabet: Alphabet) -> None:
         values = [value.decode(errors="replace") for value in byte_strings(texts)]
         points = np.frombuffer(" ".join(["", *values, ""]).encode("utf-32-le"), np.uint32)
-        scripts = alphabet.scripts[points]
-        edges = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
-        runs = np.flatnonzero(scripts[edges])
-        coded = cut(points, 4 * edges).take(runs).dictionary_encode()
-        self.codes = coded.indices.to_numpy()
-        text_starts = 1 + offsets([len(value) + 1 for value in values])
-        self.counts = np.diff(np.searchsorted(edges[runs], text_starts))
-        origins = np.repeat(text_starts[:-1], self.counts)
-        self.starts, self.ends = edges[runs] - origins, edges[runs + 1] - origins
-
-        spaced = [_SPACE + word + _SPACE for word in coded.dictionary.to_pylist()]
-        self.sizes = np.fromiter(map(len, spaced), np.int64) // 4
-        spelling = np.frombuffer(b"".join(spaced), np.uint32)
-        self.scripts = alphabet.scripts[spelling[offsets(self.sizes)[:-1] + 1]]
-        self.letters = totals(alphabet.is_letter[spelling], self.sizes)
-        self._spelling = alphabet.lower[spelling]
+        scripts = alphabet.scripts.take(points)
+        self._edges = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
+        self._runs = np.flatnonzero(scripts.take(self._edges) > 0)
+        coded = cut(points, 4 * self._edges).take(self._runs).dictionary_encode()
+        self.codes = coded.indices.to_numpy().astype(np.intp)
+        self._text_starts = 1 + offsets([len(value) + 1 for value in values])
+        self.counts = np.diff(self._runs.searchsorted(self._edges.searchsorted(self._text_starts)))
+
+        space, nothing = pa.array([" ".encode("utf-32-le"), b""], pa.large_binary())
+        spaced = pc.binary_join_element_wise(space, coded.dictionary, space, nothing)
+        self.sizes = pc.binary_length(spaced).to_numpy() // 4
+        spelling = np.frombuffer(spaced.buffers()[2], np.uint32, self.sizes.sum())
+        self.scripts = alphabet.scripts.take(spelling[offsets(self.sizes)[:-1] + 1])
+        self.letters = totals(alphabet.is_letter.take(spelling), self.sizes)
+        self._spelling = alphabet.lower.take(spelling)
+
+    def spans(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Where words `firsts` start and words `lasts` end, in code points of their text."""
+        places = self._edges[np.stack([self._runs[firsts], self._runs[lasts] + 1])]
+        return places - self._text_starts[self._text_starts.searchsorted(places[0], "right") - 1]
 
     def ngrams(self) -> Iterator[np.ndarray]:
         """For each order, the bucket of the n-gram that ends at each place of each distinct word.
