@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their
-own columns; the last returns the packing plan. To write that plan to a new Parquet folder:
+own columns; the last returns the packing plan. In every stage, texts of any length count in full,
+ties go to the smaller id, extra columns and nulls in them pass through whatever their names, and no
+documents give none. To write the plan to a new Parquet folder:
 
     spark-submit corpus_pipeline.py --input TABLES --output PLAN
 """
@@ -25,8 +27,8 @@ from shelfcast.sources.scratch import materialize, temporary_tables
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that the corpus is labelled with.
 
-    Null, empty and letterless texts go. A document without a label is judged like any other, and a
-    corpus without any label is kept whole.
+    Null, empty and letterless texts go. Repeated rows and those without an id or a label are
+    treated like any other, and a corpus without any label is kept whole.
     """
     return keep_languages(docs, fit_language_profiles(docs))
 
@@ -34,23 +36,33 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete blocks of lines that earlier documents have, and count `n_chars` anew.
 
-    Documents that lose all their text go. From here on, every row has an id of its own.
+    Documents that lose all their text go, while null and empty texts stay as they are. Rows without
+    an id go, and of rows that repeat an id one stays.
     """
     return drop_repeated_blocks(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies. Wordless texts are in no group."""
+    """Keep the smallest id of each group of near copies.
+
+    Null and wordless texts are in no group and stay. Rows without an id go, as do repeats of an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark, if it has any."""
+    """Drop the documents that hold a passage of the folder's benchmark, if it has any.
+
+    Null and empty texts stay. Each row is searched on its own, whatever its id.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence, cutting only overlong ones."""
+    """Place every token of every document in a training sequence, cutting only overlong ones.
+
+    A null or empty text is one end token. Rows without an id go, and a repeated id is packed once.
+    """
     return pack_documents(docs, Tokenizer(spark))
 
 
