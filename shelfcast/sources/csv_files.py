@@ -3,13 +3,15 @@
 import csv
 from collections import Counter
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
 from shelfcast.schemas import Table
-from shelfcast.sources.listing import FILE_ID, first_lines, literal_path
+from shelfcast.sources.listing import FILE_ID, literal_path, summarise_first_lines
 from shelfcast.sources.storage import Location
 
 DIALECT = {
@@ -96,18 +98,22 @@ def _compact_dates(table: Table) -> list[str]:
 
 def _layouts(spark: SparkSession, path: str) -> list[tuple[str, str, Column]]:
     """Each distinct header line, one file that has it, and a filter for all files that do."""
-    headers = first_lines(spark, path)
-    counted = headers.groupBy("line").agg(F.min("file"), F.count("*").alias("files")).collect()
-    if not counted:
+    lines, usual, example = summarise_first_lines(
+        spark, path, F.collect_set("line"), F.mode("line"), F.min("file")
+    )
+    if not lines:
         raise InputError(f"{path} holds no CSV file with a header")
-    usual, example, _ = max(counted, key=lambda layout: layout.files)
     # Only files that depart from the usual header are named, so a uniform folder names none.
-    others = headers.where(F.col("line") != usual).groupBy("line")
-    named = others.agg(F.min("file"), F.collect_list("id")).collect() if len(counted) > 1 else []
+    others, departs = [], F.col("line") != usual
+    if len(lines) > 1:
+        listed = F.collect_list(F.when(departs, F.struct("line", "file", "id")))
+        first_usual = F.min(F.when(~departs, F.col("file")))
+        others, example = summarise_first_lines(spark, path, listed, first_usual)
     layouts, is_usual = [], F.lit(True)
-    for line, file, ids in named:
+    for line, group in groupby(sorted(others), key=itemgetter(0)):
+        _, files, ids = zip(*group)
         is_theirs = F.expr(f"{FILE_ID} IN ({', '.join(map(str, ids))})")
-        layouts.append((line, file, is_theirs))
+        layouts.append((line, files[0], is_theirs))
         is_usual &= ~is_theirs
     return [(usual, example, is_usual), *layouts]
 

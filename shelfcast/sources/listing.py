@@ -1,9 +1,8 @@
 """What a folder of data files holds, found by Spark tasks. Only summaries come back from them."""
 
 import re
-from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, Observation, SparkSession
 
 # A number for the file that a row is read from. A filter on it skips other files unopened.
 FILE_ID = "xxhash64(_metadata.file_path)"
@@ -12,6 +11,8 @@ _ONE_FILE_PER_TASK = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    # Adaptive execution would drop a stage without rows, and its observation with it.
+    "spark.sql.adaptive.enabled": "false",
 }
 
 
@@ -27,17 +28,22 @@ def inventory(spark: SparkSession, path: str) -> dict[str, int]:
     return totals.first().asDict()
 
 
-def first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Per data file at or below a path: its name `file`, its `id`, and its first `line` of text.
+def summarise_first_lines(spark: SparkSession, path: str, *aggregates: Column) -> list:
+    """Aggregate over all data files: each one's name `file`, its `id` and its first `line` of text.
 
-    Every file gets a task that stops after that line, which no SQL operator can express.
+    Every file gets a task, which a limit of one row stops after that line. The aggregates observe
+    the rows on their way into that limit, so they see every file and nothing more of any.
     """
     probing = spark.newSession()
     # Settings outside Spark's own name space are those of file systems, such as credentials.
     storage = {key: value for key, value in spark.conf.getAll.items() if key[:6] != "spark."}
     for key, value in (storage | _ONE_FILE_PER_TASK).items():
         probing.conf.set(key, value)
-    lines = probing.read.text(literal_path(path), recursiveFileLookup=True)
-    lines = lines.where("trim(value) != ''").selectExpr("_metadata.file_path", FILE_ID, "value")
-    firsts = lines.rdd.mapPartitions(lambda rows: islice(rows, 1))
-    return spark.createDataFrame(firsts, "file string, id long, line string")
+    lines = probing.read.text(literal_path(path), recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file", f"{FILE_ID} AS id", "value AS line"
+    )
+    seen = Observation()
+    named = (aggregate.alias(f"value_{at}") for at, aggregate in enumerate(aggregates))
+    firsts = lines.where("trim(line) != ''").observe(seen, *named).limit(1)
+    firsts.write.save(format="noop", mode="append")
+    return list(seen.get.values())

@@ -11,6 +11,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import CALL_COMMAND_NAME
+from pyspark.sql import functions as F
 
 from shelfcast import InputError, InputRules, Shop
 from shelfcast.config import DEFAULTS
@@ -18,7 +19,7 @@ from shelfcast.plans.staging import load_staged_sales
 from shelfcast.queries import forecasts, history
 from shelfcast.schemas import ACTIVITY, LIST_PRICE, RELATION, SALES, TARGETS, Table
 from shelfcast.sources.csv_files import csv_scan, write_csv
-from shelfcast.sources.listing import inventory
+from shelfcast.sources.listing import inventory, summarise_first_lines
 from shelfcast.sources.scratch import ensure_checkpoint_dir, materialize, temporary_tables
 from shelfcast.sources.staged import MANIFEST, read_staged, stage_table
 from shelfcast.sources.storage import Location
@@ -67,6 +68,21 @@ def test_calls_into_the_jvm_do_not_grow_with_the_files(spark, tmp_path):
     assert 0 < calls_for(40) <= calls_for(2)
 
 
+def test_exactly_one_line_of_every_file_is_looked_at(spark, tmp_path):
+    for number in range(20):
+        (tmp_path / f"{number}.csv").write_text(f"\nheader {number % 2}\n" + "row\n" * 5000)
+    files, lines = summarise_first_lines(spark, str(tmp_path), F.count("*"), F.collect_set("line"))
+    assert (files, sorted(lines)) == (20, ["header 0", "header 1"])
+
+
+@pytest.mark.parametrize("text", [None, "", "\n \n"])
+def test_a_folder_without_any_header_is_refused(spark, tmp_path, text):
+    if text is not None:
+        (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(InputError, match="no CSV file with a header"):
+        csv_scan(spark, str(tmp_path), NOTES)
+
+
 def test_each_header_scans_only_its_own_files(spark, tmp_path):
     for name in "abc":
         write_csv_file(tmp_path / f"{name}.csv", NOTES.columns, [(1, name)])
