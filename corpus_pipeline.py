@@ -3,9 +3,9 @@
 Each stage takes the documents that the one before it kept. All but the last return them with their
 own columns; the last returns the packing plan. In every stage, texts of any length count in full,
 ties go to the smaller id, extra columns and nulls in them pass through whatever their names, and no
-documents give none. To write the plan to a new Parquet folder:
+documents give none. To keep every stage's result and write the token sequences themselves:
 
-    spark-submit corpus_pipeline.py --input TABLES --output PLAN
+    spark-submit corpus_pipeline.py --input TABLES --output FOLDER
 """
 
 import argparse
@@ -17,11 +17,11 @@ from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.language_id import fit_language_profiles, keep_languages
 from shelfcast.llm.line_dedup import drop_repeated_blocks
 from shelfcast.llm.near_dedup import drop_near_duplicates
-from shelfcast.llm.packing import pack_documents
+from shelfcast.llm.packing import assemble_sequences, pack_documents
 from shelfcast.llm.queries import read_table
 from shelfcast.llm.tokens import Tokenizer
 from shelfcast.session import build_session
-from shelfcast.sources.scratch import materialize, temporary_tables
+from shelfcast.sources.scratch import Store, materialize, temporary_tables
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,20 +81,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared checkpoint folder and read back, so a lost
     executor never repeats an earlier stage. Only the last outlives the call.
     """
+    with temporary_tables(spark) as store:
+        _, plan = _apply_stages(spark, sf_dir, store, materialize)
+    return plan
+
+
+def export(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, int]:
+    """Write each stage's result and the padded `sequences` as new tables, and count their rows.
+
+    The plan counts tokens of the cleaned texts, so it is carried out on those, not on the input.
+    Each table is `<output_dir>/<name>.parquet`; one that already exists stops the job.
+    """
+    tables = {}
+
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{output_dir}/{name}.parquet")
+        tables[name] = read_table(spark, output_dir, name)
+        return tables[name]
+
+    cleaned, plan = _apply_stages(spark, sf_dir, write, write)
+    write(assemble_sequences(cleaned, plan, Tokenizer(spark)), "sequences")
+    return {name: rows.count() for name, rows in tables.items()}
+
+
+def _apply_stages(
+    spark: SparkSession, sf_dir: str, store_docs: Store, store_plan: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that pass every filter, and their packing plan."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
-    with temporary_tables(spark) as store:
-        for name, stage in filters:
-            docs = store(stage(spark, docs, sf_dir), name)
-        return materialize(last_stage(spark, docs, sf_dir), last_name)
+    for name, stage in filters:
+        docs = store_docs(stage(spark, docs, sf_dir), name)
+    return docs, store_plan(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
     parser.add_argument("--input", required=True, help="folder of the documents and the benchmark")
-    parser.add_argument("--output", required=True, help="new folder for the packing plan")
+    parser.add_argument("--output", required=True, help="new folder for the resulting tables")
     options = parser.parse_args()
-    run(build_session(), options.input).write.parquet(options.output)
+    for name, n_rows in export(build_session(), options.input, options.output).items():
+        print(f"{name}: {n_rows} rows")
 
 
 if __name__ == "__main__":

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
+from shelfcast.llm.tokens import Tokenizer
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import small_table
 from tests.llm.support import assert_columns_pass_through, by_id, prose, with_clashing_columns
@@ -73,6 +75,21 @@ def test_deleted_lines_stay_deleted_and_what_is_left_is_packed(outputs):
     assert {row.doc_id for row in outputs["pack"].collect()} == {1, 2, 21}
 
 
+def test_exported_sequences_hold_the_tokens_of_the_cleaned_texts(spark, tmp_path):
+    rows = [(n, TEXTS[n], "xx", None, None) for n in (1, 11, 20, 21, 30, 40)]
+    folder, output = write_tables(spark, tmp_path, rows, [(1, ITEM)]), str(tmp_path / "output")
+    counts = corpus_pipeline.export(spark, folder, output)
+    assert counts == dict(
+        language_id=5, line_dedup=4, near_dedup=3, decontaminate=2, pack=2, sequences=1
+    )
+    _, tokens, segments = spark.read.parquet(f"{output}/sequences.parquet").first()
+    cleaned = small_table(spark, [(1, TEXTS[1]), (21, prose(21, 80))], "doc_id long, text string")
+    expected = dict(cleaned.select("doc_id", Tokenizer(spark).encode("text")).collect())
+    assert {own.doc_id: tokens[own.position :][: own.n_tokens] for own in segments} == expected
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.export(spark, folder, output)
+
+
 def test_an_empty_corpus_passes_every_stage_and_leaves_no_stage_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).count() == 0
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*-temporary-*"))
