@@ -1,7 +1,8 @@
 """Deleting the blocks of lines that a document repeats from earlier documents.
 
 A shared line points only to the first document that has it, so a line held by n documents makes
-n - 1 pairs. Only line hashes travel to the alignment; texts are shuffled once, to be rewritten.
+n - 1 pairs. Only line hashes travel to the alignment, and a pair sends about as many as its
+shorter document has. Texts are shuffled once, to be rewritten.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.arrays import ranges
 from shelfcast.llm.patience import common_blocks
 from shelfcast.llm.rows import describe_documents, whole_documents
 from shelfcast.operators.joins import join_reduced, lookup
-from shelfcast.sources.scratch import materialize, temporary_tables
+from shelfcast.sources.scratch import Store, materialize, temporary_tables
+
+BATCH_LINES = 10_000
 
 
 @dataclass(frozen=True)
@@ -54,8 +58,8 @@ def drop_repeated_blocks(docs: DataFrame, rules: OverlapRules = OverlapRules())
 def _rewritten(docs: DataFrame, rules: OverlapRules) -> DataFrame:
     with temporary_tables(docs.sparkSession) as store:
         outlines = store(describe_documents(docs, *_outline()), "outlines")
-        deletions = _deletions(_overlapping_pairs(outlines, rules), outlines, rules.block_chars)
-        deletions = materialize(deletions, "deleted-lines")
+        batches = _batches(_overlapping_pairs(outlines, rules), outlines, store)
+        deletions = materialize(_deletions(batches, rules.block_chars), "deleted-lines")
     joined = join_reduced(whole_documents(docs), deletions, "doc_id", "left")
     joined = joined.withColumn("lines", F.split("row.text", "\n"))
     # The stretches of lines before, between and after the deleted ones.
@@ -94,37 +98,85 @@ def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
     return pairs.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
-def _deletions(pairs: DataFrame, outlines: DataFrame, block_chars: int) -> DataFrame:
-    """Per document that loses lines: their sorted numbers from 0, and the ids of their sources."""
-
-    @F.arrow_udf("array<int>")
-    def aligned(earlier: pa.Array, later: pa.Array, sizes: pa.Array) -> pa.Array:
-        rows = ([side.values.to_numpy() for side in row] for row in zip(earlier, later, sizes))
-        return pa.array([_repeated_lines(*row, block_chars) for row in rows], pa.list_(pa.int32()))
+def _batches(pairs: DataFrame, outlines: DataFrame, store: Store) -> DataFrame:
+    """The outline of the longer side of some pairs, as `host`, and those of their other sides.
 
-    sources = outlines.selectExpr("doc_id AS source_id", "hashes AS source_hashes")
-    both = lookup(lookup(pairs, sources, ["source_id"]), outlines, ["doc_id"])
-    place = F.explode(aligned("source_hashes", "hashes", "sizes")).alias("place")
-    return (
-        both.select("doc_id", "source_id", place)
-        .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set("place")).alias("deleted"),
-            F.sort_array(F.collect_set("source_id")).alias("source_ids"),
-        )
+    These `guests` together have about `BATCH_LINES` lines, or as many as a still longer host. So a
+    host travels no more lines than its guests do, and a crowd of guests spreads over many tasks.
+    """
+    lengths = outlines.selectExpr("doc_id", "size(sizes) AS n_lines")
+    source_lengths = lengths.toDF("source_id", "source_lines")
+    measured = lookup(lookup(pairs, lengths, ["doc_id"]), source_lengths, ["source_id"])
+    visits = measured.selectExpr(
+        "IF(n_lines > source_lines, doc_id, source_id) AS host_id",
+        "IF(n_lines > source_lines, source_id, doc_id) AS guest_id",
+        f"least(n_lines, source_lines) / greatest(n_lines, source_lines, {BATCH_LINES}) AS share",
     )
+    visits = store(visits, "pairs")
+    needed = visits.groupBy("host_id").agg(F.ceil(F.sum("share")).alias("batches"))
+    whole = outlines.select("doc_id", F.struct("*"))
+    hosts, guests = whole.toDF("host_id", "host"), whole.toDF("guest_id", "guest")
+    dealt = lookup(lookup(visits, needed, ["host_id"]), guests, ["guest_id"])
+    batch = F.pmod(F.xxhash64("guest_id"), "batches").alias("batch")
+    batches = dealt.groupBy("host_id", batch).agg(F.collect_list("guest").alias("guests"))
+    return lookup(batches, hosts, ["host_id"])
 
 
-def _repeated_lines(
-    earlier: np.ndarray, later: np.ndarray, sizes: np.ndarray, block_chars: int
-) -> list[int]:
-    """The places in `later` of all aligned blocks that are large enough."""
-    theirs, ours = _worth_aligning(earlier, later), _worth_aligning(later, earlier)
-    blocks = (ours[run] for run in common_blocks(earlier[theirs].tolist(), later[ours].tolist()))
-    return [place for block in blocks if sizes[block].sum() >= block_chars for place in block]
+def _deletions(batches: DataFrame, block_chars: int) -> DataFrame:
+    """Per document that loses lines: their sorted numbers from 0, and the ids of their sources."""
+
+    @F.arrow_udf("array<array<int>>")
+    def aligned(hosts: pa.Array, guests: pa.Array) -> pa.Array:
+        places = [
+            [_repeated_lines(host, _Outline(guest), block_chars) for guest in own]
+            for host, own in zip(map(_Outline, hosts), guests)
+        ]
+        return pa.array(places, pa.list_(pa.list_(pa.int32())))
+
+    per_guest = F.inline(F.arrays_zip("guests.doc_id", aligned("host", "guests")))
+    pairs = batches.select("host_id", per_guest.alias("guest_id", "places"))
+    lines = pairs.selectExpr(
+        "greatest(host_id, guest_id) AS doc_id",
+        "least(host_id, guest_id) AS source_id",
+        "explode(places) AS place",
+    )
+    return lines.groupBy("doc_id").agg(
+        F.sort_array(F.collect_set("place")).alias("deleted"),
+        F.sort_array(F.collect_set("source_id")).alias("source_ids"),
+    )
 
 
-def _worth_aligning(lines: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The places of the common lines, and of one line for each stretch that lies between them."""
-    is_common = np.isin(lines, others)
-    return np.flatnonzero(is_common | np.append(True, is_common[:-1]))
+class _Outline:
+    """A document's line hashes and sizes, indexed once for all the documents that it meets."""
+
+    def __init__(self, row: pa.StructScalar) -> None:
+        self.doc_id = row["doc_id"].as_py()
+        self.hashes, self.sizes = row["hashes"].values.to_numpy(), row["sizes"].values.to_numpy()
+        self._order = np.argsort(self.hashes)
+        self._sorted = self.hashes[self._order]
+
+    def shared_with(self, hashes: np.ndarray) -> np.ndarray:
+        """The distinct ones of these line hashes that the document has too."""
+        distinct = np.unique(hashes)
+        nearest = self._sorted.take(self._sorted.searchsorted(distinct), mode="clip")
+        return distinct[nearest == distinct]
+
+    def worth_aligning(self, shared: np.ndarray, block_chars: int) -> np.ndarray:
+        """The places of each run of shared lines that could hold a block, and of the line after."""
+        starts, stops = (self._sorted.searchsorted(shared, side) for side in ("left", "right"))
+        common = np.sort(self._order[ranges(starts, stops - starts)])
+        runs = np.flatnonzero(np.diff(common, prepend=-2) > 1)
+        lengths = np.diff(runs, append=len(common))
+        is_large = np.add.reduceat(self.sizes[common], runs) >= block_chars
+        places = ranges(common[runs[is_large]], lengths[is_large] + 1)
+        return places[places < len(self.hashes)]
+
+
+def _repeated_lines(host: _Outline, guest: _Outline, block_chars: int) -> list[int]:
+    """The places, in the later document, of all aligned blocks that are large enough."""
+    earlier, later = (host, guest) if host.doc_id < guest.doc_id else (guest, host)
+    shared = host.shared_with(guest.hashes)
+    theirs, ours = (side.worth_aligning(shared, block_chars) for side in (earlier, later))
+    runs = common_blocks(earlier.hashes[theirs].tolist(), later.hashes[ours].tolist())
+    blocks = (ours[run] for run in runs)
+    return [at for block in blocks if later.sizes[block].sum() >= block_chars for at in block]

@@ -77,6 +77,29 @@ def test_the_filter_drops_only_documents_that_it_empties(spark):
     assert_columns_pass_through(kept, docs)
 
 
+@pytest.mark.parametrize("anthology_id", [0, 9000])
+def test_an_anthology_is_aligned_with_thousands_of_its_pieces(spark, anthology_id):
+    pieces = {
+        n: lines(*(f"verse {verse} of poem {n}\n" for verse in range(10))) for n in range(1, 3001)
+    }
+    titles = [f"title {n}" for n in pieces]
+    anthology = lines(*map(lines, titles, pieces.values()))
+    result = by_id(deduplicate_lines(documents(spark, pieces | {anthology_id: anthology})))
+    collected = result.pop(anthology_id)
+    if anthology_id < min(pieces):
+        assert collected.text == anthology
+        assert all((row.text, row.source_ids) == ("", [anthology_id]) for row in result.values())
+    else:
+        assert (collected.text, collected.source_ids) == (lines(*titles), list(pieces))
+        assert {n: row.text for n, row in result.items()} == pieces
+
+
+def test_a_crowd_of_copies_that_fills_many_batches_loses_no_pair(spark):
+    text = lines(*LONG[:100])
+    result = by_id(deduplicate_lines(documents(spark, dict.fromkeys(range(500), text))))
+    assert [result[n].text for n in range(500)] == [text, *[""] * 499]
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).count() == 0
 
