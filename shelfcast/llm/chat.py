@@ -47,6 +47,13 @@ def final_messages(events: DataFrame) -> DataFrame:
     return _fold(events, TURNS_PER_PART).drop("part")
 
 
+def sole_parts(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """`conv_id` and `part` of each conversation that has no other part. No text is read."""
+    parts = events.select("conv_id", _part(turns_per_part)).groupBy("conv_id")
+    ends = parts.agg(F.min("part").alias("part"), F.max("part").alias("last_part"))
+    return ends.where("part = last_part").select(_PART)
+
+
 def parsed_turns(formatted: Column | str) -> Column:
     """Read rendered text back into an array of `role` and `text`."""
     turns = F.filter(F.split(formatted, TURN_END), lambda turn: turn != "")
@@ -64,6 +71,10 @@ def masked_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     )
 
 
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"coalesce(turn div {turns_per_part}, {2**63 - 1})").alias("part")
+
+
 def _escaped(text: Column | str) -> Column:
     return F.regexp_replace(text, f"<(?={_MARKER_BODY})", r"<\\")
 
@@ -75,13 +86,8 @@ def _unescaped(text: Column) -> Column:
 def _fold(events: DataFrame, turns_per_part: int) -> DataFrame:
     """A message is the text of its last event that is no delta, and of the deltas after it."""
     log = events.where(F.col("kind").isin("start", "delta", "edit", "regenerate", "delete"))
-    log = log.selectExpr(
-        "conv_id",
-        f"coalesce(turn div {turns_per_part}, {2**63 - 1}) AS part",
-        "turn",
-        "message_id",
-        "struct(seq, kind = 'delta' AS appends, coalesce(text, '') AS text, kind, role) AS event",
-    )
+    event = F.expr("struct(seq, kind = 'delta' AS appends, coalesce(text, '') AS text, kind, role)")
+    log = log.select("conv_id", _part(turns_per_part), "turn", "message_id", event.alias("event"))
     history = F.sort_array(F.collect_list("event")).alias("history")
     messages = log.repartition(*_PART).distinct().groupBy(_MESSAGE).agg(history)
     last_reset = "array_max(transform(history, (event, i) -> IF(event.appends, 0, i)))"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import near_dedup, neighbours
-from shelfcast.llm.chat import masked_texts, parsed_turns
+from shelfcast.llm.chat import format_conversations, masked_texts, parsed_turns, sole_parts
 from shelfcast.llm.decontamination import find_contamination
 from shelfcast.llm.detectors import PERSONAL_DATA
 from shelfcast.llm.language_id import fit_language_profiles, identify_languages
@@ -63,28 +63,30 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), Tokenizer(spark))
 
 
-def conversation_digests(parts: DataFrame) -> DataFrame:
-    """Sizes and digests of whole conversations, read back from their rendered parts.
+def conversation_digests(events: DataFrame) -> DataFrame:
+    """Format a chat log, and read sizes and digests of whole conversations back from the output.
 
-    They show whether the turns and the text under the loss mask survived the template.
+    They show whether the turns and the text under the loss mask survived the template. A
+    conversation of one part is digested where it was rendered. SHA-256 cannot be combined from
+    pieces, so only the texts of longer ones are shuffled again.
     """
-    turns = parsed_turns("formatted")
-    listed = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = F.struct(
-        "part", listed.alias("turns"), masked_texts("formatted", "loss_spans").alias("trained")
+    sole = sole_parts(events).withColumn("is_sole", F.lit(True)).hint("shuffle_hash")
+    parts = format_conversations(events).join(sole, ["conv_id", "part"], "left")
+    listed = F.transform(
+        parsed_turns("formatted"), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))
     )
-    conversations = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    read_back = parts.withColumns(
+        {"listed": listed, "trained": masked_texts("formatted", "loss_spans")}
     )
-    return conversations.selectExpr(
-        "conv_id",
-        "bigint(size(flatten(parts.turns))) AS n_turns",
-        "sha2(array_join(flatten(parts.turns), ''), 256) AS turns_sha256",
-        "bigint(length(array_join(flatten(parts.trained), ''))) AS loss_chars",
-        "sha2(array_join(flatten(parts.trained), ''), 256) AS loss_sha256",
-        "formatted_chars",
+    pending = F.when(F.col("is_sole").isNull(), F.struct("part", "listed", "trained"))
+    conversations = read_back.groupBy("conv_id").agg(
+        F.first(F.when(F.col("is_sole"), _digests("listed", "trained"))).alias("ready"),
+        F.sort_array(F.collect_list(pending)).alias("pending"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
+    joined = _digests(F.flatten("pending.listed"), F.flatten("pending.trained"))
+    digested = conversations.withColumn("digests", F.coalesce("ready", joined))
+    return digested.select("conv_id", "digests.*", "formatted_chars")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +122,16 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def _digests(listed: Column | str, trained: Column | str) -> Column:
+    loss_text = F.array_join(trained, "")
+    return F.struct(
+        F.size(listed).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
+        F.length(loss_text).cast("long").alias("loss_chars"),
+        F.sha2(loss_text, 256).alias("loss_sha256"),
+    )
+
+
 def _held_out(folds: int) -> Column:
     """One fold of the documents, chosen by id. Rows without an id are in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)

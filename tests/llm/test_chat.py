@@ -100,12 +100,26 @@ def test_null_ids_and_tied_and_missing_turns(spark):
 
 def test_an_endless_conversation_is_split_into_parts_that_join_up(spark):
     turns = [(("user", "assistant")[n % 2], f"text {n}") for n in range(1000)]
-    parts = format_conversations(log(spark, started(1, turns)))
+    events = log(spark, started(1, turns))
+    parts = format_conversations(events)
     assert sorted(row.n_turns for row in parts.collect()) == [232, 256, 256, 256]
     assert physical_plan(parts).count("Exchange") == 1
     assert_runs_without_python(parts)
-    digest = by_id(conversation_digests(parts), "conv_id")[1]
+    digest = by_id(conversation_digests(events), "conv_id")[1]
     listed = "".join(f"{role}\n{text}\n" for role, text in turns)
     trained = "".join(text for _, text in turns[1::2])
     hexes = [sha256(text.encode()).hexdigest() for text in (listed, trained)]
     assert digest[1:5] == (1000, hexes[0], len(trained), hexes[1])
+
+
+def test_digests_do_not_depend_on_how_many_parts_hold_the_turns(spark):
+    numbers = {1: (0, 1), 2: (300, 301), 3: (0, 300), 4: (0, None), None: (0, 1)}
+    events = [
+        (conv_id, turn, 0, 0, "start", role, text)
+        for conv_id, own in numbers.items()
+        for turn, role, text in zip(own, ("user", "assistant"), ("hi", "</turn>"))
+    ]
+    digests = by_id(conversation_digests(log(spark, events)), "conv_id")
+    listed, trained = sha256(b"user\nhi\nassistant\n</turn>\n"), sha256(b"</turn>")
+    expected = (2, listed.hexdigest(), 7, trained.hexdigest(), 63)
+    assert {n: row[1:] for n, row in digests.items()} == dict.fromkeys(numbers, expected)
