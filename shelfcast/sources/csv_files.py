@@ -45,8 +45,7 @@ def csv_scan(
         raise InputError(f"{path} does not exist")
     scans = []
     for line, example, has_this_header in _layouts(spark, path):
-        header = tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))
-        _check_header(header, table, example)
+        header = _checked_header(line, table, example)
         reader = spark.read.schema(file_schema(header, table)).options(**DIALECT, mode="FAILFAST")
         rows = reader.csv(
             literal_path(path), multiLine=multiline, lineSep=line_end, recursiveFileLookup=True
@@ -66,6 +65,13 @@ def read_written_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return csv_scan(spark, path, table, multiline=True, line_end="\n")
 
 
+def any_header(spark: SparkSession, folder: str, table: Table) -> tuple[str, ...]:
+    """The checked header of one of a folder's files, or the table's columns if it has no file."""
+    beginnings = spark.read.text(folder).where("_metadata.file_block_start = 0")
+    first = beginnings.where("trim(value) != ''").select("value", "_metadata.file_path").first()
+    return _checked_header(first.value, table, first.file_path) if first else tuple(table.columns)
+
+
 def file_schema(header: tuple[str, ...], table: Table) -> str:
     """The schema that reads a file with this header. Compact dates are read as text first."""
     kinds = {**table.columns, **dict.fromkeys(_compact_dates(table), "string")}
@@ -118,8 +124,10 @@ def _layouts(spark: SparkSession, path: str) -> list[tuple[str, str, Column]]:
     return [(usual, example, is_usual), *layouts]
 
 
-def _check_header(header: tuple[str, ...], table: Table, file: str) -> None:
+def _checked_header(line: str, table: Table, file: str) -> tuple[str, ...]:
+    header = tuple(next(csv.reader([line.removeprefix(_BYTE_ORDER_MARK)])))
     if missing := [name for name in table.columns if name not in header]:
         raise InputError(f"{file} lacks the columns {', '.join(missing)}")
     if repeated := [name for name in table.columns if header.count(name) > 1]:
         raise InputError(f"{file} repeats the columns {', '.join(repeated)}")
+    return header

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shelfcast.config import InputRules
 from shelfcast.errors import InputError
 from shelfcast.schemas import Table
-from shelfcast.sources.csv_files import DIALECT, file_schema, typed_columns
+from shelfcast.sources.csv_files import DIALECT, any_header, file_schema, typed_columns
 from shelfcast.sources.storage import Location
 from shelfcast.sources.tables import under_rules
 from shelfcast.sources.upsert import Step, UpsertTable
@@ -26,8 +26,9 @@ def read_feed(
 ) -> DataFrame:
     """The raw rows of files as they are moved into `folder`, typed and read as `rules` say.
 
-    A stream has one schema, so a CSV file must have exactly the table's columns, in order. Another
-    header stops the stream.
+    CSV columns are picked by name, in any order and among others. A stream has one schema, so it
+    takes the header of the files already there, or else the table's own. A file in which the
+    columns stand elsewhere stops the stream.
     """
     reader = spark.readStream
     if files_per_batch is not None:
@@ -37,7 +38,7 @@ def read_feed(
         if file_format != "csv":
             return reader.format(file_format).schema(wanted.ddl).load(folder)
         checked = reader.options(**DIALECT, mode="FAILFAST", enforceSchema=False)
-        schema = file_schema(tuple(wanted.columns), wanted)
+        schema = file_schema(any_header(spark, folder, wanted), wanted)
         return typed_columns(checked.csv(folder, schema, multiLine=rules.multiline), wanted)
 
     return under_rules(scan, table, rules)

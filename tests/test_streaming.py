@@ -205,10 +205,27 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, shop, tmp_path):
         sales.keep_weekly_sales(read_feed(spark, str(tmp_path), SALES), shop, f"{tmp_path}/table")
 
 
+def test_a_csv_feed_picks_its_columns_by_name(spark, shop, tmp_path):
+    header = ["", "orginal_shop_price", "goods_price", "shop", "goods_num", "sku_id", "data_date"]
+    write_csv_file(tmp_path / "inbox/1.csv", header, [(0, "9", "7", "g", 2, "a", day(0))])
+    feed = read_feed(spark, f"{tmp_path}/inbox", SALES, "csv")
+    await_all(sales.clean_sales(feed, shop, f"{tmp_path}/table"))
+    (row,) = spark.read.parquet(f"{tmp_path}/table/{sales.ACCEPTED}").collect()
+    assert (row.sku_id, row.goods_num, row.goods_price, row.orginal_shop_price) == ("a", 2, 7, 9)
+
+
+def test_a_csv_feed_may_start_empty_but_not_without_a_column(spark, tmp_path):
+    assert read_feed(spark, str(tmp_path), SALES, "csv").columns == list(SALES.columns)
+    write_csv_file(tmp_path / "1.csv", SALES.without("goods_num").columns, [])
+    with pytest.raises(InputError, match="lacks the columns goods_num"):
+        read_feed(spark, str(tmp_path), SALES, "csv")
+
+
 def test_a_csv_feed_with_another_header_stops_the_stream(spark, shop, tmp_path):
     swapped = ["data_date", "sku_id", "goods_num", "orginal_shop_price", "goods_price"]
-    write_csv_file(tmp_path / "inbox/1.csv", swapped, [sale("a", 0)])
+    write_csv_file(tmp_path / "inbox/1.csv", SALES.columns, [sale("a", 0)])
     feed = read_feed(spark, str(tmp_path / "inbox"), SALES, "csv")
+    write_csv_file(tmp_path / "inbox/2.csv", swapped, [sale("a", 0)])
     with pytest.raises(StreamingQueryException):
         await_all(sales.clean_sales(feed, shop, str(tmp_path / "table")))
     assert spark.streams.active == []
