@@ -1,8 +1,10 @@
 """Deleting the blocks of lines that a document repeats from earlier documents.
 
-A shared line points only to the first document that has it, so a line held by n documents makes
-n - 1 pairs. Only line hashes travel to the alignment, and a pair sends about as many as its
-shorter document has. Texts are shuffled once, to be rewritten.
+A shared line, or run of lines, points only to the first document that has it, so one held by n
+documents makes n - 1 pairs. The runs are the shortest that reach a given size from each line,
+downwards and upwards. They cover every block of that size, wherever its single lines came first.
+Only line hashes travel to the alignment, and a pair sends about as many as its shorter document
+has. Texts are shuffled once, to be rewritten.
 """
 
 from dataclasses import dataclass
@@ -12,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import ranges
+from shelfcast.llm.arrays import lists, offsets, owners, ranges, structs
 from shelfcast.llm.patience import common_blocks
 from shelfcast.llm.rows import describe_documents, whole_documents
+from shelfcast.llm.words import GOLDEN_RATIO, scramble
 from shelfcast.operators.joins import join_reduced, lookup
 from shelfcast.sources.scratch import Store, materialize, temporary_tables
 
@@ -25,9 +28,10 @@ BATCH_LINES = 10_000
 class OverlapRules:
     """When two documents overlap, and what is deleted. Sizes count each line with its line break.
 
-    One rare line, held by at most `rare_documents`, is reason to align two documents. A common
-    line, like a licence notice, is not, unless such lines add up to `passage_chars`: a passage is
-    deleted however often it was copied. Aligned blocks under `block_chars` are taken for chance.
+    One rare line or run of `block_chars`, held by at most `rare_documents`, is reason to align a
+    document with its first holder. A common one, like a licence notice, is not, unless such lines
+    add up to `passage_chars`: a passage that any earlier document holds is deleted, however often
+    it was copied. Aligned blocks under `block_chars` are taken for chance.
     """
 
     rare_documents: int = 20
@@ -86,18 +90,70 @@ def _outline() -> tuple[Column, Column]:
 
 
 def _overlapping_pairs(outlines: DataFrame, rules: OverlapRules) -> DataFrame:
-    """Each `doc_id` with every `source_id` that first had lines of it which count as evidence."""
-    lines = outlines.select("doc_id", F.expr("inline(arrays_zip(hashes, sizes)) AS (hash, chars)"))
-    lines = lines.where("chars > 1").distinct()
-    holders = lines.groupBy("hash", "chars").agg(
+    """Each `doc_id` with every `source_id` that first had runs of it which count as evidence."""
+
+    @F.arrow_udf("array<struct<hash: long, chars: int>>")
+    def evidence(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+        return _evidence(hashes, sizes, rules)
+
+    runs = outlines.select("doc_id", F.inline(evidence("hashes", "sizes")))
+    holders = runs.groupBy("hash", "chars").agg(
         F.min("doc_id").alias("source_id"), F.count("*").alias("holders")
     )
-    shared = lookup(lines, holders.where("holders > 1"), ["hash", "chars"], "inner")
+    shared = lookup(runs, holders.where("holders > 1"), ["hash", "chars"], "inner")
     pairs = shared.where("source_id < doc_id").groupBy("doc_id", "source_id")
     overlaps = (F.min("holders") <= rules.rare_documents) | (F.sum("chars") >= rules.passage_chars)
     return pairs.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
+def _evidence(hashes: pa.Array, sizes: pa.Array, rules: OverlapRules) -> pa.Array:
+    """Per outline: the `hash` of each distinct line and run that is not blank, and its `chars`.
+
+    Runs overlap their lines, so one that is no passage in itself adds no characters to theirs.
+    """
+    n_lines = sizes.value_lengths().fill_null(0).to_numpy()
+    hashes, sizes = hashes.flatten().to_numpy(), sizes.flatten().to_numpy()
+    starts, lengths = _shortest_runs(sizes, n_lines, 1, rules.block_chars, rules.passage_chars)
+    edges, owner = offsets(sizes), owners(n_lines)[starts]
+    keys, chars = _run_hashes(hashes, starts, lengths), edges[starts + lengths] - edges[starts]
+    order = np.lexsort((keys, owner))
+    is_new = (np.diff(owner[order], prepend=-1) != 0) | (np.diff(keys[order], prepend=0) != 0)
+    kept = order[is_new & (chars > lengths)[order]]
+    counted = (chars * ((lengths == 1) | (chars >= rules.passage_chars))).astype(np.int32)
+    n_runs = np.bincount(owner[kept], minlength=len(n_lines))
+    return lists(structs(hash=keys[kept], chars=counted[kept]), n_runs)
+
+
+def _shortest_runs(
+    sizes: np.ndarray, n_lines: np.ndarray | list[int], *least_chars: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the shortest runs of each size that begin or end at any line.
+
+    `sizes` are those of documents with `n_lines` each, and no run leaves its document.
+    """
+    edges, places = offsets(sizes), np.arange(len(sizes))
+    above = ranges(0, n_lines)
+    below = np.repeat(n_lines, n_lines) - above - 1
+    base, coded = max(1, *least_chars) + 1, []
+    for chars in least_chars:
+        down = np.maximum(edges.searchsorted(edges[:-1] + chars) - places, 1)
+        up = np.maximum(places + 2 - edges.searchsorted(edges[1:] - chars, "right"), 1)
+        coded.append((places * base + down)[down <= below + 1])
+        coded.append(((places + 1 - up) * base + up)[up <= above + 1])
+    runs = np.sort(np.concatenate(coded))
+    return np.divmod(runs[np.diff(runs, prepend=-1) > 0], base)
+
+
+def _run_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of line hashes. That of a single line is its own."""
+    hashes = hashes.view(np.uint64)
+    keys, longer = hashes[starts], np.arange(len(starts))
+    for step in range(1, lengths.max(initial=0)):
+        longer = longer[lengths[longer] > step]
+        keys[longer] = scramble(keys[longer] + GOLDEN_RATIO) + hashes[starts[longer] + step]
+    return keys.view(np.int64)
+
+
 def _batches(pairs: DataFrame, outlines: DataFrame, store: Store) -> DataFrame:
     """The outline of the longer side of some pairs, as `host`, and those of their other sides.
 
@@ -171,12 +227,25 @@ class _Outline:
         places = ranges(common[runs[is_large]], lengths[is_large] + 1)
         return places[places < len(self.hashes)]
 
+    def runs(self, places: np.ndarray, chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, lengths and hashes of the shortest runs of this size within these places."""
+        starts, lengths = _shortest_runs(self.sizes[places], [len(places)], chars)
+        unbroken = places[starts + lengths - 1] - places[starts] < lengths
+        starts, lengths = places[starts[unbroken]], lengths[unbroken]
+        return starts, lengths, _run_hashes(self.hashes, starts, lengths)
+
 
 def _repeated_lines(host: _Outline, guest: _Outline, block_chars: int) -> list[int]:
-    """The places, in the later document, of all aligned blocks that are large enough."""
+    """The places, in the later document, of all common blocks that are large enough."""
     earlier, later = (host, guest) if host.doc_id < guest.doc_id else (guest, host)
     shared = host.shared_with(guest.hashes)
     theirs, ours = (side.worth_aligning(shared, block_chars) for side in (earlier, later))
-    runs = common_blocks(earlier.hashes[theirs].tolist(), later.hashes[ours].tolist())
+    runs = list(common_blocks(earlier.hashes[theirs].tolist(), later.hashes[ours].tolist()))
     blocks = (ours[run] for run in runs)
-    return [at for block in blocks if later.sizes[block].sum() >= block_chars for at in block]
+    found = [at for block in blocks if later.sizes[block].sum() >= block_chars for at in block]
+    if len(found) == sum(map(len, runs)):
+        return found
+    # An alignment can tear a block apart, if the earlier document also has its lines elsewhere.
+    starts, lengths, hashes = later.runs(ours, block_chars)
+    held = np.isin(hashes, earlier.runs(theirs, block_chars)[-1])
+    return sorted({*found, *ranges(starts[held], lengths[held])})

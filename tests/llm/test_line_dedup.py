@@ -1,5 +1,7 @@
 """Patience alignment, and the blocks that it deletes."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +65,32 @@ def test_a_common_notice_stays_but_a_common_passage_goes(result):
     assert all(result[200 + n].text == f"before {n}\nafter {n}" for n in range(1, 30))
 
 
+@pytest.mark.parametrize(("widths", "copies"), [((60, 63), 30), ((25, 25), 3), ((120, 10), 30)])
+def test_a_block_goes_although_its_lines_came_first_in_different_documents(spark, widths, copies):
+    first, second = "a" * widths[0], "b" * widths[1]
+    texts = {1: first, 2: second}
+    texts |= {n: lines(f"top {n}", first, second, f"end {n}") for n in range(3, 3 + copies)}
+    result = by_id(deduplicate_lines(documents(spark, texts)))
+    assert (result[1].text, result[2].text) == (first, second)
+    for n in range(4, 3 + copies):
+        assert result[n].text == f"top {n}\nend {n}"
+        assert 3 in result[n].source_ids
+
+
+def test_deletions_equal_trying_every_block_against_all_earlier_documents(spark):
+    draw = random.Random(1)
+    pool = ["x" * width for width in (0, 1, 4, 9, 14, 19, 24, 30, 38, 45)]
+    texts = {n: draw.choices(pool, k=draw.randint(2, 30)) for n in range(20)}
+    seen, expected = set(), {}
+    for n, own in texts.items():
+        blocks = {(i, j): lines(*own[i:j]) for j in range(len(own) + 1) for i in range(j)}
+        gone = {at for span, block in blocks.items() if block in seen for at in range(*span)}
+        expected[n] = lines(*(line for at, line in enumerate(own) if at not in gone))
+        seen |= {block for block in blocks.values() if len(block) + 1 >= OverlapRules.block_chars}
+    result = deduplicate_lines(documents(spark, {n: lines(*own) for n, own in texts.items()}))
+    assert {row.doc_id: row.text for row in result.collect()} == expected
+
+
 def test_null_empty_repeated_and_long_documents(result):
     assert None not in result
     assert result[5][1:] == ("", 2, 2, [3])
