@@ -1,9 +1,9 @@
-"""Judging each captured URL by the block and allow lists as they stood on the day of its fetch.
+"""Judging each captured URL by the block and allow lists as they stood at the time of its fetch.
 
 A list is a log of dated entries: `pattern`, `action` (`block`, `allow` or `remove`), `category` and
 `listed_on`. A pattern is a domain with an optional path, such as `example.com/shop`. It covers its
 subdomains and everything below its path, by whole labels and whole segments. An entry holds from
-its day until the day of the pattern's next entry.
+its time until that of the pattern's next entry. A date stands for the start of its day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.joins import lookup
 from shelfcast.sources.scratch import materialize
 
-# Strongest first, which settles entries for one pattern on one day.
+# Strongest first, which settles entries for one pattern at one instant.
 ACTIONS = ("block", "allow", "remove")
 # Scheme, user, host (1), port and path (2), of which only the host is required.
 _URL = (
@@ -27,14 +27,14 @@ def evaluate_captures(
 ) -> DataFrame:
     """Per row of `captures`: its id, `url` and `fetched_at`, `blocked`, and the deciding entry.
 
-    Of the entries that cover the URL that day, the one with the longest domain and then the longest
+    Of the entries that cover the URL just then, the one with the longest domain and then longest
     path decides. Its `rule`, `action`, `category`, `valid_from` and exclusive `valid_until` are
     null if there is none, and the capture is then not blocked. That is always so for a null or
     empty URL and for a null fetch time. Scheme, user, port, query, fragment and the case of the
-    host play no part, and URLs may have any length. Days are those of the session's time zone.
+    host play no part, and URLs may have any length. Times without a zone are in the session's.
 
     Entries that lack a domain, a date or a known action are ignored, and repeated ones count once;
-    ties on a day go to the strongest action and the first category. Repeated captures each get
+    ties in time go to the strongest action and the first category. Repeated captures each get
     their row. Other columns are ignored. An empty list blocks nothing; no captures give no rows.
     """
     judged = _with_verdicts(captures.select(id_column, "url", "fetched_at"), entries)
@@ -49,19 +49,21 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """`host`, `path`, `action`, `category`, `valid_from` and `valid_until`, null while it lasts.
 
-    Entries are first reduced to one per pattern and day, so the calendar bounds a pattern's window.
+    The bounds are dates if `listed_on` is a date column, and timestamps otherwise.
     An entry that only confirms the one before it starts no new interval.
     """
     strength = F.array_position(F.lit(list(ACTIONS)), F.col("action")).alias("strength")
+    ((_, given_type),) = entries.select("listed_on").dtypes
+    time_type = given_type if given_type in ("date", "timestamp_ntz") else "timestamp"
     dated = entries.select(
         F.array_join(_labels("pattern"), ".").alias("host"),
         F.array_join(_segments("pattern"), "/").alias("path"),
-        F.col("listed_on").try_cast("date").alias("valid_from"),
+        F.col("listed_on").try_cast(time_type).alias("valid_from"),
         F.struct(strength, "action", "category").alias("state"),
     ).where("host != '' AND valid_from IS NOT NULL AND state.strength > 0")
-    daily = dated.groupBy(*_PLACE, "valid_from").agg(F.min("state").alias("state"))
+    timed = dated.groupBy(*_PLACE, "valid_from").agg(F.min("state").alias("state"))
     history = Window.partitionBy(_PLACE).orderBy("valid_from")
-    changes = daily.withColumn("before", F.lag("state").over(history)).where("NOT state <=> before")
+    changes = timed.withColumn("before", F.lag("state").over(history)).where("NOT state <=> before")
     intervals = changes.withColumn("valid_until", F.lead("valid_from").over(history))
     listed = intervals.where("state.action != 'remove'")
     return listed.select(*_PLACE, "state.action", "state.category", "valid_from", "valid_until")
@@ -78,14 +80,14 @@ def _with_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.struct("*").alias("row"),
         F.reverse(F.slice(F.reverse(_labels("url")), 1, most_labels)).alias("labels"),
         F.slice(_segments("url"), 1, most_segments).alias("segments"),
-        F.col("fetched_at").try_cast("date").alias("day"),
+        F.col("fetched_at").try_cast("timestamp").alias("instant"),
     )
-    visit = ["labels", "segments", "day"]
+    visit = ["labels", "segments", "instant"]
     return lookup(visits, _verdicts(visits.select(visit).distinct(), intervals), visit)
 
 
 def _verdicts(visits: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join: every pattern that could cover a visit meets its interval of that day."""
+    """The as-of join: every pattern that could cover a visit meets its interval of that time."""
     patterns = (
         visits.where("size(labels) > 0")
         .selectExpr("*", "explode(sequence(1, size(labels))) AS n_labels")
@@ -97,7 +99,7 @@ def _verdicts(visits: DataFrame, intervals: DataFrame) -> DataFrame:
         )
     )
     active = patterns.join(intervals, _PLACE).where(
-        "day >= valid_from AND (valid_until IS NULL OR day < valid_until)"
+        "instant >= valid_from AND (valid_until IS NULL OR instant < valid_until)"
     )
     rule = F.expr("concat_ws('/', host, nullif(path, ''))").alias("rule")
     entry = F.struct(rule, "action", "category", "valid_from", "valid_until")

@@ -82,6 +82,21 @@ def test_entries_become_intervals(spark):
     ]
 
 
+@pytest.mark.parametrize("time_type", ["timestamp", "timestamp_ntz", "string"])
+def test_entries_and_captures_of_one_day_are_ordered_by_their_times(spark, time_type):
+    log = [("block", "09:00"), ("remove", "15:00"), ("allow", "18:00"), ("block", "18:00")]
+    expected = {"08:00": False, "09:00": True, "14:59": True, "15:00": False, "18:00": True}
+    time = f"CAST('2024-01-05 ' || clock || ':00' AS {time_type})"
+    listed = small_table(spark, log, "action string, clock string").selectExpr(
+        "'bad.test' AS pattern", "action", "'spam' AS category", f"{time} AS listed_on"
+    )
+    pages = small_table(spark, [(clock,) for clock in expected], "clock string").selectExpr(
+        "clock AS page_id", "'http://bad.test/' AS url", f"{time} AS fetched_at"
+    )
+    judged = evaluate_captures(pages, listed)
+    assert {row.page_id: row.blocked for row in judged.collect()} == expected
+
+
 def test_verdicts_equal_a_replay_of_the_list(spark):
     draw = random.Random(1)
     places = [(h, p) for h in ("a.test", "b.a.test", "c.b.a.test") for p in ("", "/x", "/x/y")]
