@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULTS, ForecastConfig
 from shelfcast.functions.series import elementwise
-from shelfcast.operators.facts import tag_weeks
+from shelfcast.operators.facts import dated, tag_weeks
+from shelfcast.operators.partitions import spread_by
 from shelfcast.operators.weekly import daily_totals
 from shelfcast.sources.upsert import UpsertTable, pin_meaning, read_stored
 
 _DAYS = range(7)
+_KEYS = ("own_week", "sku_id")
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ def merge_delivery(delivery: Delivery, table_dir: str, config: ForecastConfig =
     covered = f"BETWEEN {newest} AND {oldest}"
     spark = delivery.sales.sparkSession
     pin_meaning(spark, table_dir, f"merged sales in weeks back from {config.anchor}")
-    UpsertTable(spark, table_dir, keys=["own_week", "sku_id"]).upsert(
+    UpsertTable(spark, table_dir, _KEYS).upsert(
         delivery.name,
         changes=_delivered_weeks(delivery.sales, covered, config.anchor),
         reach=F.col("own_week").between(newest // 7, oldest // 7),
@@ -73,7 +75,8 @@ def merged_weeks(spark: SparkSession, table_dir: str, latest_delivery: str) -> D
 def _delivered_weeks(sales: DataFrame, covered: str, anchor: date) -> DataFrame:
     stray = f"datediff(DATE '{anchor}', data_date) NOT {covered}"
     complaint = "raise_error(concat('the delivery does not cover ', CAST(data_date AS STRING)))"
-    checked = tag_weeks(sales, anchor).withColumn(
+    rows = dated(tag_weeks(sales, anchor), "sku_id")
+    checked = spread_by(rows, _KEYS, sales.count()).withColumn(
         "goods_num", F.expr(f"IF({stray}, {complaint}, goods_num)")
     )
     weeks = daily_totals(checked, "sku_id", "goods_num", anchor)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.errors import InputError
+from shelfcast.operators.partitions import spread_by
 from shelfcast.sources.listing import literal_path
 from shelfcast.sources.storage import Location, OwnedFolder
 
@@ -24,6 +25,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 # With this many segments, the next update first merges the newest of them.
 MAX_SEGMENTS = 8
+# Up to this many keys are broadcast, which spares the stored rows of all others their shuffle.
+FEW_KEYS = 100_000
 
 _COMPLETE = "_complete"
 _MEANING = "_meaning"
@@ -86,9 +89,9 @@ class UpsertTable:
     ) -> None:
         """Store `combine` of the `changes` and the stored rows of their keys, unless done before.
 
-        `changes` should already be reduced to a row per key. With a `reach`, the stored rows that
-        satisfy it are combined instead, and it must cover all changes. Columns that only the stored
-        rows or only the changes have are null on the others.
+        `changes` should already be reduced to a row per key. With a `reach`, a condition on the
+        keys, the stored rows that satisfy it are combined instead, and it must cover all changes.
+        Columns that only the stored rows or only the changes have are null on the others.
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", update_id):
             raise ValueError(f"an update id is letters, digits, '-' and '_': {update_id!r}")
@@ -102,12 +105,9 @@ class UpsertTable:
         self._receipt(last.update_id).write_line()
         if len(last.segments) >= MAX_SEGMENTS:
             last = self._merge_newest(last)
-        # Cached, the changes are computed once and have a measured size, by which Spark can spare
-        # the stored rows their shuffle.
         changes.persist()
         try:
-            stored = _current_rows(self._root, last, self._revised_by(changes, reach))
-            both = stored.unionByName(changes, allowMissingColumns=True)
+            both = self._with_stored_rows(changes, last, reach)
             self._commit(replace(last, update_id=update_id), combine(both))
         finally:
             changes.unpersist()
@@ -120,12 +120,27 @@ class UpsertTable:
     def _receipt(self, update_id: str) -> Location:
         return self._root / f"applied/{update_id}"
 
-    def _revised_by(self, changes: DataFrame, reach: Column | None) -> Step:
-        if reach is not None:
-            return lambda rows: rows.where(reach)
-        leading = F.col(self._keys[0])
-        in_range = leading.between(*changes.agg(F.min(leading), F.max(leading)).first())
-        return lambda rows: rows.where(in_range).join(changes, self._keys, "semi")
+    def _with_stored_rows(
+        self, changes: DataFrame, last: _Commit, reach: Column | None
+    ) -> DataFrame:
+        """The changes and the current rows that they revise, brought together in one shuffle."""
+        leading, version = F.col(self._keys[0]), F.col("version")
+        changed, *ends = changes.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        stored = _versions(_segments(self._root, last))
+        stored = stored.where(leading.between(*ends) if reach is None else reach)
+        if reach is None and changed <= FEW_KEYS:
+            stored = stored.join(F.broadcast(changes.select(self._keys)), self._keys, "semi")
+            count = changed * len(last.segments)
+        else:
+            count = stored.count()
+        both = stored.unionByName(changes, allowMissingColumns=True)
+        both = spread_by(both, self._keys, count + changed)
+        per_key, is_change = Window.partitionBy(self._keys), version.isNull()
+        revised = version == F.max(version).over(per_key)
+        if reach is None:
+            revised &= F.bool_or(is_change).over(per_key)
+        marked = both.withColumn("takes_part", is_change | revised)
+        return marked.where("takes_part").drop("version", "takes_part")
 
     def _commit(self, last: _Commit, rows: DataFrame) -> _Commit:
         """Write `rows` as a segment after those of `last`, and publish the list in one step."""
@@ -159,15 +174,31 @@ def _latest_commit(root: Location) -> _Commit | None:
     return _Commit(**json.loads((root / f"commits/{number}").first_line())) if number else None
 
 
-def _current_rows(root: Location, commit: _Commit, select: Step = lambda rows: rows) -> DataFrame:
-    """The newest row of each key that `select` keeps. The oldest segment is only filtered."""
+def _segments(root: Location, commit: _Commit) -> list[DataFrame]:
     reader = root.spark.read.schema(commit.schema)
-    oldest, *newer = (reader.parquet(literal_path(f"{root}/segments/{s}")) for s in commit.segments)
+    return [reader.parquet(literal_path(f"{root}/segments/{name}")) for name in commit.segments]
+
+
+def _versions(segments: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the segments, with the place of their segment as `version`."""
+    numbered = (rows.withColumn("version", F.lit(number)) for number, rows in enumerate(segments))
+    return reduce(DataFrame.union, numbered)
+
+
+def _newest(versions: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("version")))
+    aged = spread_by(versions, keys, count).withColumn("version", age)
+    return aged.where("version = 1").drop("version")
+
+
+def _current_rows(root: Location, commit: _Commit) -> DataFrame:
+    """The newest row of each key. While few are revised, the oldest segment is only filtered."""
+    oldest, *newer = segments = _segments(root, commit)
     if not newer:
-        return select(oldest)
-    versions = (rows.withColumn("version", F.lit(number)) for number, rows in enumerate(newer))
-    revised = reduce(DataFrame.union, versions)
-    age = F.row_number().over(Window.partitionBy(commit.keys).orderBy(F.desc("version")))
-    newest = select(revised).withColumn("version", age).where("version = 1").drop("version")
-    unrevised = select(oldest).join(revised, commit.keys, "anti")
-    return unrevised.unionByName(newest).select(oldest.columns)
+        return oldest
+    revised = _versions(newer)
+    count = revised.count()
+    if count > FEW_KEYS:
+        return _newest(_versions(segments), commit.keys, oldest.count() + count)
+    unrevised = oldest.join(F.broadcast(revised.select(commit.keys)), commit.keys, "anti")
+    return unrevised.unionByName(_newest(revised, commit.keys, count)).select(oldest.columns)

@@ -10,6 +10,7 @@ from shelfcast.functions.series import elementwise
 from shelfcast.operators.catalog import enrich_targets
 from shelfcast.operators.facts import dated, parse_prices, tag_weeks
 from shelfcast.operators.horizons import rule_forecast
+from shelfcast.operators.partitions import spread_by
 from shelfcast.operators.weekly import sales_series
 from shelfcast.schemas import STAGED_SALES
 from shelfcast.shop import Shop
@@ -44,6 +45,10 @@ def keep_weekly_sales(
 ) -> list[StreamingQuery]:
     """Keep rows, units and the mean selling price per SKU and week."""
     pin_meaning(shop.spark, table_dir, f"sales in weeks back from {shop.config.anchor}")
+    keys = ["own_week", "sku_id"]
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        return combine(spread_by(batch, keys, batch.count()))
 
     def combine(rows: DataFrame) -> DataFrame:
         sums = rows.groupBy("sku_id", "own_week").agg(
@@ -60,7 +65,7 @@ def keep_weekly_sales(
         "INT(goods_price IS NOT NULL) AS price_rows",
         "goods_price AS price_total",
     )
-    return [fold_into(rows, table_dir, ["own_week", "sku_id"], combine, every)]
+    return [fold_into(rows, table_dir, keys, combine, every, prepare)]
 
 
 def keep_rule_forecast(

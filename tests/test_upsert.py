@@ -131,3 +131,24 @@ def test_overlapping_deliveries_add_up_to_the_whole_history(spark, odd_dir, tmp_
     merge_delivery(Delivery("late", late, first_day=date(2017, 11, 1)), folder)
     merged = merged_weeks(spark, folder, "late").selectExpr("sku_id", "own_week", "units goods_num")
     assert_same_rows(merged, history.weekly_sales(spark, odd_dir).drop("sale_rows"))
+
+
+def test_a_large_delivery_is_merged_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.partitions.MAX_ROWS_PER_TASK", 200)
+    monkeypatch.setattr("shelfcast.sources.upsert.FEW_KEYS", 100)
+    sales = small_table(spark, [sale(str(n), 0) for n in range(3000)], SALES.ddl)
+    for name, units in {"first": 1, "second": 2}.items():
+        merge_delivery(Delivery(name, sales.withColumn("goods_num", F.lit(units))), str(tmp_path))
+    assert max(map(len, files_of(tmp_path).values())) < 300
+    merged = merged_weeks(spark, str(tmp_path), "second")
+    assert sorted(merged.collect()) == sorted((str(n), 0, 1, 2, "updated") for n in range(3000))
+    assert max(size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()) < 300
+
+
+def test_an_update_of_many_keys_revises_only_their_newest_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.upsert.FEW_KEYS", 1)
+    add(spark, tmp_path, "one", (1, "a", 1), (1, "b", 2), (1, "c", 3))
+    add(spark, tmp_path, "two", (1, "a", 10), (1, "b", 20))
+    add(spark, tmp_path, "three", (1, "a", 100), (2, "d", 4))
+    assert amounts(spark, tmp_path) == [("a", 111), ("b", 22), ("c", 3), ("d", 4)]
+    assert sum(map(len, files_of(tmp_path).values())) == 7
