@@ -10,6 +10,7 @@ from shelfcast.operators.catalog import target_activity, target_goods
 from shelfcast.operators.facts import dated, tag_weeks
 from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.listing import first_row
+from shelfcast.operators.partitions import spread_by
 from shelfcast.operators.weekly import weekly_activity
 from shelfcast.schemas import ACTIVITY_COUNTS
 from shelfcast.shop import Shop
@@ -67,14 +68,19 @@ def keep_sales_activity_match(
     """
     anchor, day = shop.config.anchor, ["data_date", "own_week"]
     pin_meaning(shop.spark, table_dir, f"product-days in weeks back from {anchor}")
+    keys = ["own_week", "goods_id", "data_date"]
     products = shop.relation.where("goods_id IS NOT NULL")
+    skus = products.count()
     sums = [F.sum(name).alias(name) for name in ("units", "goods_click", "sales_uv")]
 
     def prepare(batch: DataFrame) -> DataFrame:
-        per_sku = batch.where("sku_id IS NOT NULL").groupBy("sku_id", *day).agg(total("units"))
-        mapped = join_reduced(per_sku, products, "sku_id")
-        visits = batch.where("goods_id IS NOT NULL")
-        return combine(visits.unionByName(mapped, allowMissingColumns=True))
+        sale_rows, rows = batch.agg(F.count("sku_id"), F.count("*")).first()
+        units = spread_by(batch.where("sku_id IS NOT NULL"), ["sku_id", *day], sale_rows)
+        per_sku = units.groupBy("sku_id", *day).agg(total("units"))
+        sides = (spread_by(side, ["sku_id"], sale_rows + skus) for side in (per_sku, products))
+        mapped = join_reduced(*sides, "sku_id")
+        both = batch.where("goods_id IS NOT NULL").unionByName(mapped, allowMissingColumns=True)
+        return combine(spread_by(both, keys, rows))
 
     def combine(rows: DataFrame) -> DataFrame:
         status = """CASE
@@ -91,5 +97,4 @@ def keep_sales_activity_match(
         "goods_id", *day, "nvl(goods_click, 0) AS goods_click", "nvl(sales_uv, 0) AS sales_uv"
     )
     feeds = sold.unionByName(visited, allowMissingColumns=True)
-    keys = ["own_week", "goods_id", "data_date"]
     return [fold_into(feeds, table_dir, keys, combine, every, prepare)]

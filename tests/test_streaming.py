@@ -117,6 +117,21 @@ def test_sales_activity_match(spark, shop, replay):
     assert_stored(spark, replay(activity.keep_sales_activity_match, SALES, ACTIVITY), expected)
 
 
+def test_large_batches_are_matched_by_tasks_of_bounded_size(spark, shop_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.partitions.MAX_ROWS_PER_TASK", 200)
+    shop = shop_of(goods_sku_relation=[(f"s{n}", f"g{n}") for n in range(2000)])
+    write_parquet(tmp_path / "sold/1.parquet", SALES, [sale(f"s{n}", 0, n) for n in range(2000)])
+    write_parquet(tmp_path / "seen/1.parquet", ACTIVITY, [(1, day(0), "g0", 1, 1, 1, 1, 1)])
+    sold = read_feed(spark, str(tmp_path / "sold"), SALES)
+    seen = read_feed(spark, str(tmp_path / "seen"), ACTIVITY)
+    table = tmp_path / "table"
+    await_all(activity.keep_sales_activity_match(sold, seen, shop, str(table)))
+    assert max(len(pq.read_table(file)) for file in table.rglob("*.parquet")) < 300
+    stored = read_stored(spark, str(table)).select("goods_id", "units", "status").collect()
+    expected = [(f"g{n}", n, "sales_only" if n else "both") for n in range(2000)]
+    assert sorted(stored) == sorted(expected)
+
+
 def stop_after_committing():
     publish = OwnedFolder.publish
 
