@@ -104,7 +104,7 @@ class ForecastConfig:
     )
     # Each forecast week as a multiple of the predicted weekly demand.
     horizon_factors: tuple[float, ...] = (1, 1.3, 1.7, 2.23125, 0.74375)
-    # 'csv' for staged facts that anything can read, 'parquet' for smaller and faster ones.
+    # 'csv' for staged facts as gzipped text, 'parquet' for smaller and faster ones.
     staging_format: str = "csv"
     model: TreeSettings = TreeSettings()
     inputs: InputRules = field(default_factory=InputRules)

@@ -24,6 +24,8 @@ DIALECT = {
 }
 # Bounds the size of a part file, so that even a reader that cannot split files has many tasks.
 ROWS_PER_FILE = 2_000_000
+# Higher levels take several times as long and save little more.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -54,9 +56,14 @@ def csv_scan(
     return reduce(DataFrame.union, scans)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headered part files, replacing an earlier or unfinished output."""
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
+    """Write a folder of headered part files, replacing an earlier or unfinished output.
+
+    `compressed` parts are `.csv.gz` files, which every scan here reads like plain ones.
+    """
     writer = rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    if compressed:
+        writer = writer.options(**_FAST_GZIP)
     writer.mode("overwrite").csv(Location(rows.sparkSession, path).as_output())
 
 

@@ -17,7 +17,7 @@ def stage_table(rows: DataFrame, folder: str, table: Table, file_format: str = "
     """Write the table's columns to `<folder>/<table name>`. The manifest goes last."""
     target = Location(rows.sparkSession, folder) / table.name
     if file_format == "csv":
-        write_csv(rows.select(*table.columns), target.path)
+        write_csv(rows.select(*table.columns), target.path, compressed=True)
     else:
         rows.select(*table.columns).write.save(target.as_output(), file_format, mode="overwrite")
     contents = inventory(rows.sparkSession, target.path)

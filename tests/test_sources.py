@@ -174,6 +174,16 @@ def test_staging_changes_no_text_except_empty_to_null(spark, tmp_path_factory, t
     assert [row.text for row in rows] == [text or None for text in texts]
 
 
+def test_staged_csv_takes_a_fraction_of_the_space_of_its_text(spark, tmp_path):
+    rows = spark.range(5000, numPartitions=1).selectExpr("INT(id) AS number", "'a note' AS text")
+    stage_table(rows, str(tmp_path), NOTES)
+    (part,) = (tmp_path / "notes").glob("part-*")
+    text = "number,text\n" + "".join(f"{number},a note\n" for number in range(5000))
+    assert part.stat().st_size < len(text) / 3
+    assert gzip.decompress(part.read_bytes()).decode() == text
+    assert sorted(read_staged(spark, str(tmp_path), NOTES).collect()) == rows.collect()
+
+
 @pytest.mark.parametrize("damage", ["no manifest", "cut manifest", "lost part", "cut part"])
 def test_damaged_staged_files_are_refused(spark, tmp_path, damage):
     stage_table(small_table(spark, [(1, "a"), (2, "b")], NOTES.ddl), str(tmp_path), NOTES)
