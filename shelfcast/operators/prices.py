@@ -1,20 +1,29 @@
 """Mean prices per SKU."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import named
 from shelfcast.functions.prices import mean_price, price_discount
-from shelfcast.schemas import LIST_PRICE, SELLING_PRICE
+from shelfcast.schemas import LIST_PRICE, PRICES, SELLING_PRICE
 
 
-def price_aggregates(known: str = "true") -> dict[str, Column]:
+def price_subtotals() -> list[Column]:
+    """Aggregates: the sum of each price under its own name, and its count as `<price>_rows`."""
+    forms = "sum({0}) AS {0}", "count({0}) AS {0}_rows"
+    return [F.expr(form.format(price)) for price in PRICES for form in forms]
+
+
+def price_aggregates(known: str = "true", subtotalled: bool = False) -> dict[str, Column]:
     """Aggregates over the sale rows that satisfy `known`: both mean prices and the discount.
 
-    Every row with a readable price counts once, whatever its units.
+    Every row with a readable price counts once, whatever its units. `subtotalled` rows hold
+    `price_subtotals`, and count as the sale rows that they stand for.
     """
 
     def total_and_rows(price: str) -> tuple[str, str]:
-        return f"sum({price}) FILTER (WHERE {known})", f"count({price}) FILTER (WHERE {known})"
+        rows = f"sum({price}_rows)" if subtotalled else f"count({price})"
+        return f"sum({price}) FILTER (WHERE {known})", f"{rows} FILTER (WHERE {known})"
 
     listed, sold = total_and_rows(LIST_PRICE), total_and_rows(SELLING_PRICE)
     return {

@@ -16,7 +16,7 @@ from shelfcast.operators.catalog import enrich_targets
 from shelfcast.operators.facts import parse_prices, tag_weeks
 from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.listing import first_row, from_first_row, listing_dates, with_listing_ages
-from shelfcast.operators.prices import price_aggregates
+from shelfcast.operators.prices import price_aggregates, price_subtotals
 from shelfcast.operators.weekly import activity_series, sales_series, weekly_series
 from shelfcast.schemas import ACTIVITY_COUNTS, LIST_PRICE, PRICES, PRODUCT_ATTRIBUTES, SELLING_PRICE
 from shelfcast.shop import Shop
@@ -85,10 +85,12 @@ def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFra
     for at, back in enumerate(weeks_back):
         known = "true" if back is None else f"own_week >= {back}"
         weeks = [(back or 0) + week for week in range(shop.config.series_weeks)]
-        for name, aggregate in _sales_aggregates(weeks, known).items():
+        per_sku[f"sales_{at}"] = weekly_series("goods_num", weeks, known)
+        for name, aggregate in price_aggregates(known, subtotalled=True).items():
             per_sku[f"{name}_{at}"] = aggregate
         per_product[f"open_date_{at}"] = from_first_row(listing_date(), known)
-    by_sku = shop.sales.groupBy("sku_id").agg(*named(per_sku))
+    span = max(back or 0 for back in weeks_back) + shop.config.series_weeks
+    by_sku = _sales_by_period(shop.sales, span).groupBy("sku_id").agg(*named(per_sku))
     by_goods = shop.activity.groupBy("goods_id").agg(*named(per_product))
     stored = materialize(_targets_with(shop, by_sku, by_goods), "snapshots")
     return [
@@ -113,7 +115,8 @@ def sku_summary(shop: Shop) -> DataFrame:
         .transform(parse_prices)
         .groupBy("sku_id")
         .agg(
-            *named(_sales_aggregates(range(shop.config.series_weeks))),
+            weekly_series("goods_num", range(shop.config.series_weeks)).alias("sales"),
+            *named(price_aggregates()),
             F.count("*").alias("rows"),
             total("missing_prices"),
             total(f"{null_prices} - missing_prices", "unreadable_prices"),
@@ -121,8 +124,14 @@ def sku_summary(shop: Shop) -> DataFrame:
     )
 
 
-def _sales_aggregates(weeks: Sequence[int], known: str = "true") -> dict[str, Column]:
-    return {"sales": weekly_series("goods_num", weeks, known), **price_aggregates(known)}
+def _sales_by_period(sales: DataFrame, weeks: int) -> DataFrame:
+    """Units and price subtotals per SKU in each of the latest `weeks`, before them and after them.
+
+    Every cell of a wide aggregate is worked on for every row, so it should see few rows per SKU.
+    """
+    period = F.expr(f"IF(own_week > {weeks}, {weeks}, IF(own_week < 0, -1, own_week))")
+    by_period = sales.groupBy("sku_id", period.alias("own_week"))
+    return by_period.agg(total("goods_num"), *price_subtotals()).repartition("sku_id")
 
 
 def _activity_and_listing(shop: Shop) -> DataFrame:

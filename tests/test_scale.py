@@ -9,10 +9,10 @@ from shelfcast import Shop
 from shelfcast.config import DEFAULTS
 from shelfcast.operators import catalog, groups
 from shelfcast.operators.ranks import with_average_rank, with_running_total
-from shelfcast.plans.base import base_table
+from shelfcast.plans.base import base_snapshots, base_table
 from shelfcast.plans.features import sales_windows
 from shelfcast.queries import features, history, reports
-from tests.support import frame_of, physical_plan, session_settings
+from tests.support import frame_of, physical_plan, sale, session_settings
 
 ROWS = 60_000
 # What a cluster meets at full size: nothing fits a broadcast, and the hot key passes the threshold.
@@ -78,6 +78,18 @@ def test_the_base_table_scans_each_input_once(spark, small_dir):
     assert plan.count("FileScan") == 5
 
 
+def test_snapshots_are_cut_from_subtotals_that_lose_no_sale(shop_of, monkeypatch):
+    monkeypatch.setattr("shelfcast.plans.base.materialize", lambda rows, label: rows)
+    prices = [(-3, 10), (-1, 20), (0, 30), (21, 40), (22, 50), (22, 50), (40, 60)]
+    sales = [(None, "a", 1, "140", "12"), *(sale("a", week, 1, str(p)) for week, p in prices)]
+    shop = shop_of(goods_sale=sales, forecast_targets=[("a",)])
+    present, past = base_snapshots(shop, [None, 7])
+    assert present.select("sales", "goods_price").first() == ([1] + [0] * 14, 50)
+    assert past.select("sales", "goods_price").first() == ([0] * 14 + [1], 50)
+    *_, over_sale_rows = re.findall(r"Aggregate\(keys=\[sku_id.*", physical_plan(past))
+    assert over_sale_rows.count("partial_") == 5
+
+
 def test_only_a_lookup_may_ever_broadcast(spark, small_dir):
     plan = physical_plan(base_table(Shop.open(spark, small_dir)))
     assert all("lookup_" in join for join in re.findall("BroadcastHashJoin.*", plan))
