@@ -21,6 +21,16 @@ def parse_price(text: str) -> Column:
     return F.when(is_readable_price(text), number)
 
 
+def price_ticks(price: str) -> Column:
+    """A price in whole ten-thousandths. Every price fits a long."""
+    return F.expr(f"BIGINT(CAST({price} AS {PRICE_TYPE}) * {_TICKS_PER_UNIT})")
+
+
+def money_sql(ticks: str) -> str:
+    """SQL for the exact decimal amount of a number of ten-thousandths."""
+    return f"(({ticks}) * {1 / _TICKS_PER_UNIT}BD)"
+
+
 def mean_price(total: str, rows: str) -> Column:
     """A decimal total over its row count, null without rows.
 

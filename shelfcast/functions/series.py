@@ -1,8 +1,10 @@
 """Arithmetic on short weekly series held in array columns.
 
-Lengths come from the settings, so every expression is written out element by element. That keeps
-it in generated code, which Spark's higher-order functions are not, and turns a null array into an
-array of nulls.
+Lengths come from the settings, so most expressions are written out element by element. That keeps
+them in generated code, which Spark's higher-order functions are not. But Spark joins consecutive
+steps into one method, and the JVM never compiles a method of more than 8,000 bytes. So
+`reweight_weeks` and `ratios` are loops, which cut a chain of features into parts below that size.
+Either way, a null array turns into an array of nulls.
 """
 
 from collections.abc import Iterable, Sequence
@@ -35,7 +37,8 @@ def prefix_sums(series: str, length: int) -> Column:
 
 def ratios(numerators: str, denominators: str, length: int) -> Column:
     """One array over another; null for a null operand or a zero divisor."""
-    return elementwise(f"try_divide({numerators}[{{i}}], {denominators}[{{i}}])", length)
+    ratio = f"try_divide({numerators}[i], {denominators}[i])"
+    return F.expr(f"transform(sequence(0, {length - 1}), i -> {ratio})")
 
 
 def unscaled(series: str, length: int, scale: int) -> Column:
@@ -46,10 +49,11 @@ def unscaled(series: str, length: int, scale: int) -> Column:
 def reweight_weeks(series: str, weeks: range, factors: Sequence[float], scale: int) -> Column:
     """The given weeks times their factors, in whole units of 1/`scale`."""
     multipliers = (int(Fraction(str(factor)) * scale) for factor in factors)
-    return array_of(
-        f"{series}[{week}] * {multiplier}"
+    lags = array_of(
+        f"struct({week} AS week, {multiplier} AS multiplier)"
         for week, multiplier in zip(weeks, multipliers, strict=True)
     )
+    return F.transform(lags, lambda lag: F.expr(series)[lag.week] * lag.multiplier)
 
 
 def history_mean(series: str, length: int, scale: int = 1) -> Column:

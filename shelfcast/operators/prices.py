@@ -1,38 +1,72 @@
 """Mean prices per SKU."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.aggregates import named
-from shelfcast.functions.prices import mean_price, price_discount
+from shelfcast.functions.prices import mean_price, money_sql, price_discount, price_ticks
 from shelfcast.schemas import LIST_PRICE, PRICES, SELLING_PRICE
 
+# Prices below 100,000 all lie in band 0. A band and the ticks within it have at most nine digits
+# each, so their sums over nine billion rows of one SKU fit a long, whatever the prices.
+_TICKS_PER_BAND = 10**9
+
+
+def price_subtotals(sales: DataFrame, keys: Sequence[Column | str], *others: Column) -> DataFrame:
+    """Per `keys` and `<price>_band`: `<price>_ticks`, `<price>_rows` and the aggregates `others`.
+
+    Sums of whole ticks are as exact as sums of wide decimals, and much cheaper.
+    """
+    ticks = sales.withColumns({price: price_ticks(price) for price in PRICES})
+    bands = [F.expr(f"nvl({price} div {_TICKS_PER_BAND}, 0) AS {price}_band") for price in PRICES]
+    forms = "sum({0} % {1}) AS {0}_ticks", "count({0}) AS {0}_rows"
+    sums = [F.expr(form.format(price, _TICKS_PER_BAND)) for price in PRICES for form in forms]
+    return ticks.groupBy(*keys, *bands).agg(*others, *sums)
+
 
-def price_subtotals() -> list[Column]:
-    """Aggregates: the sum of each price under its own name, and its count as `<price>_rows`."""
-    forms = "sum({0}) AS {0}", "count({0}) AS {0}_rows"
-    return [F.expr(form.format(price)) for price in PRICES for form in forms]
+def price_totals(known: str = "true") -> Column:
+    """Aggregate: a struct of the sums of the `price_subtotals` that satisfy `known`."""
+    parts = {"bands": "{0}_band * {0}_rows", "ticks": "{0}_ticks", "rows": "{0}_rows"}
+    sums = (
+        f"sum({form.format(price)}) FILTER (WHERE {known}) AS {price}_{part}"
+        for price in PRICES
+        for part, form in parts.items()
+    )
+    return F.struct(*map(F.expr, sums))
 
 
-def price_aggregates(known: str = "true", subtotalled: bool = False) -> dict[str, Column]:
+def prices_from_totals(totals: str) -> dict[str, Column]:
+    """The values of `price_aggregates`, from a column of `price_totals`."""
+
+    def total_and_rows(price: str) -> tuple[str, str]:
+        ticks = f"{totals}.{price}_bands * {_TICKS_PER_BAND}BD + {totals}.{price}_ticks"
+        return money_sql(ticks), f"{totals}.{price}_rows"
+
+    return _means_and_discount(total_and_rows(LIST_PRICE), total_and_rows(SELLING_PRICE))
+
+
+def price_aggregates(known: str = "true") -> dict[str, Column]:
     """Aggregates over the sale rows that satisfy `known`: both mean prices and the discount.
 
-    Every row with a readable price counts once, whatever its units. `subtotalled` rows hold
-    `price_subtotals`, and count as the sale rows that they stand for.
+    Every row with a readable price counts once, whatever its units.
     """
 
     def total_and_rows(price: str) -> tuple[str, str]:
-        rows = f"sum({price}_rows)" if subtotalled else f"count({price})"
-        return f"sum({price}) FILTER (WHERE {known})", f"{rows} FILTER (WHERE {known})"
+        return f"sum({price}) FILTER (WHERE {known})", f"count({price}) FILTER (WHERE {known})"
 
-    listed, sold = total_and_rows(LIST_PRICE), total_and_rows(SELLING_PRICE)
-    return {
-        LIST_PRICE: mean_price(*listed),
-        SELLING_PRICE: mean_price(*sold),
-        "discount": price_discount(*listed, *sold),
-    }
+    return _means_and_discount(total_and_rows(LIST_PRICE), total_and_rows(SELLING_PRICE))
 
 
 def mean_prices(sales: DataFrame) -> DataFrame:
     """Each SKU's mean list price, mean selling price and their difference, over all its rows."""
     return sales.where("sku_id IS NOT NULL").groupBy("sku_id").agg(*named(price_aggregates()))
+
+
+def _means_and_discount(listed: tuple[str, str], sold: tuple[str, str]) -> dict[str, Column]:
+    return {
+        LIST_PRICE: mean_price(*listed),
+        SELLING_PRICE: mean_price(*sold),
+        "discount": price_discount(*listed, *sold),
+    }

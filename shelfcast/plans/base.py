@@ -16,7 +16,13 @@ from shelfcast.operators.catalog import enrich_targets
 from shelfcast.operators.facts import parse_prices, tag_weeks
 from shelfcast.operators.joins import join_reduced
 from shelfcast.operators.listing import first_row, from_first_row, listing_dates, with_listing_ages
-from shelfcast.operators.prices import price_aggregates, price_subtotals
+from shelfcast.operators.prefilter import possibly_among
+from shelfcast.operators.prices import (
+    price_aggregates,
+    price_subtotals,
+    price_totals,
+    prices_from_totals,
+)
 from shelfcast.operators.weekly import activity_series, sales_series, weekly_series
 from shelfcast.schemas import ACTIVITY_COUNTS, LIST_PRICE, PRICES, PRODUCT_ATTRIBUTES, SELLING_PRICE
 from shelfcast.shop import Shop
@@ -81,26 +87,31 @@ def base_snapshots(shop: Shop, weeks_back: Sequence[int | None]) -> list[DataFra
     there. `None` is the present, which sees every row. Each snapshot also carries `latest_units`,
     what the SKU went on to sell in the present week 0; it is null if the SKU had not sold yet.
     """
-    per_sku, per_product = {"latest": weekly_series("goods_num", [0])}, {}
+    weeks = shop.config.series_weeks
+    span = max(back or 0 for back in weeks_back) + weeks
+    # The snapshots share most of their weeks, so one series is stored and each reads its own part.
+    per_sku = {"units": weekly_series("goods_num", range(span)), "oldest_week": F.max("own_week")}
+    per_product = {}
     for at, back in enumerate(weeks_back):
         known = "true" if back is None else f"own_week >= {back}"
-        weeks = [(back or 0) + week for week in range(shop.config.series_weeks)]
-        per_sku[f"sales_{at}"] = weekly_series("goods_num", weeks, known)
-        for name, aggregate in price_aggregates(known, subtotalled=True).items():
-            per_sku[f"{name}_{at}"] = aggregate
+        per_sku[f"prices_{at}"] = price_totals(known)
         per_product[f"open_date_{at}"] = from_first_row(listing_date(), known)
-    span = max(back or 0 for back in weeks_back) + shop.config.series_weeks
-    by_sku = _sales_by_period(shop.sales, span).groupBy("sku_id").agg(*named(per_sku))
+    sales = possibly_among(shop.sales, shop.targets, "sku_id")
+    by_sku = _sales_by_period(sales, span).groupBy("sku_id").agg(*named(per_sku))
     by_goods = shop.activity.groupBy("goods_id").agg(*named(per_product))
     stored = materialize(_targets_with(shop, by_sku, by_goods), "snapshots")
-    return [
-        stored.selectExpr(
+
+    def snapshot(at: int, back: int | None) -> DataFrame:
+        has_sold = F.isnotnull("oldest_week") if back is None else F.col("oldest_week") >= back
+        return stored.select(
             *CATALOG_COLUMNS,
-            *(f"{name}_{at} AS {name}" for name in MODEL_COLUMNS),
-            f"IF(sales_{at} IS NULL, NULL, latest[0]) AS latest_units",
+            F.when(has_sold, F.slice("units", (back or 0) + 1, weeks)).alias("sales"),
+            F.col(f"open_date_{at}").alias("open_date"),
+            *named(prices_from_totals(f"prices_{at}")),
+            F.when(has_sold, F.col("units")[0]).alias("latest_units"),
         )
-        for at in range(len(weeks_back))
-    ]
+
+    return [snapshot(at, back) for at, back in enumerate(weeks_back)]
 
 
 def sku_summary(shop: Shop) -> DataFrame:
@@ -130,8 +141,8 @@ def _sales_by_period(sales: DataFrame, weeks: int) -> DataFrame:
     Every cell of a wide aggregate is worked on for every row, so it should see few rows per SKU.
     """
     period = F.expr(f"IF(own_week > {weeks}, {weeks}, IF(own_week < 0, -1, own_week))")
-    by_period = sales.groupBy("sku_id", period.alias("own_week"))
-    return by_period.agg(total("goods_num"), *price_subtotals()).repartition("sku_id")
+    keys = ["sku_id", period.alias("own_week")]
+    return price_subtotals(sales, keys, total("goods_num")).repartition("sku_id")
 
 
 def _activity_and_listing(shop: Shop) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold on a cluster."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,18 @@ from pyspark.sql import functions as F
 from shelfcast import Shop
 from shelfcast.config import DEFAULTS
 from shelfcast.operators import catalog, groups
+from shelfcast.operators.prefilter import possibly_among
+from shelfcast.operators.prices import price_subtotals
 from shelfcast.operators.ranks import with_average_rank, with_running_total
-from shelfcast.plans.base import base_snapshots, base_table
-from shelfcast.plans.features import sales_windows
+from shelfcast.plans.base import PRICE_COLUMNS, base_snapshots, base_table, model_base
+from shelfcast.plans.features import model_features, sales_windows
 from shelfcast.queries import features, history, reports
+from shelfcast.sources.scratch import materialize
 from tests.support import frame_of, physical_plan, sale, session_settings
 
 ROWS = 60_000
+# The JVM only interprets a method of more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
 # What a cluster meets at full size: nothing fits a broadcast, and the hot key passes the threshold.
 LARGE_TABLES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -90,6 +96,86 @@ def test_snapshots_are_cut_from_subtotals_that_lose_no_sale(shop_of, monkeypatch
     assert over_sale_rows.count("partial_") == 5
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the base tables that a test stores."""
+    plans = []
+
+    def record(rows, label):
+        plans.append(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("shelfcast.plans.base.materialize", record)
+    return plans
+
+
+def largest_generated_method(rows, capsys):
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.select("*").explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+def test_snapshots_share_one_series_and_add_up_only_longs(shop_of, stored_plans, capsys):
+    shop = shop_of(goods_sale=[sale("a", 12)], forecast_targets=[("a",)])
+    base_snapshots(shop, [None, 7, 8, 9, 10, 11])
+    (stored,) = stored_plans
+    assert sum(kind.startswith("array") for _, kind in stored.dtypes) == 1
+    # Only a sum of decimals keeps this flag beside its total.
+    stored.explain("formatted")
+    assert "isEmpty" not in capsys.readouterr().out
+    assert largest_generated_method(stored, capsys) < LARGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize("settings", [{}, LARGE_TABLES], ids=["broadcast", "shuffled"])
+def test_the_code_of_model_features_is_small_enough_to_be_compiled(shop_of, settings, capsys):
+    shop = shop_of(goods_sale=[sale("a", 12)], forecast_targets=[("a",)])
+    for base in (model_base(shop), *base_snapshots(shop, [1])):
+        with session_settings(shop.spark, settings):
+            rows = model_features(base, DEFAULTS.frames, DEFAULTS)
+            assert largest_generated_method(rows, capsys) < LARGEST_COMPILED_METHOD
+
+
+def test_price_subtotals_stay_exact_where_their_sum_exceeds_a_long(shop_of):
+    top = "99999999999999.9999"
+    prices = {
+        "dear": [("99999999999999.9998", top)] * 20,
+        "refunded": [(f"-{top}", top)] * 20,
+        "mixed": [("99999.9999", "100000"), ("-100000.0001", None), ("x", "0.0001"), ("7", top)],
+        "unpriced": [(None, "x")],
+    }
+    sales = [sale(sku, 1, 1, *pair) for sku, pairs in prices.items() for pair in pairs]
+    shop = shop_of(goods_sale=sales, forecast_targets=[(sku,) for sku in prices])
+    expected = model_base(shop).orderBy("sku_id").select(*PRICE_COLUMNS).collect()
+    assert expected[0].discount == 0.0001
+    for snapshot in base_snapshots(shop, [1, None]):
+        assert snapshot.orderBy("sku_id").select(*PRICE_COLUMNS).collect() == expected
+
+
+@pytest.mark.parametrize(("max_words", "most_rows"), [(2**20, 2000), (50, 4000), (1, 10_000)])
+def test_a_prefilter_of_any_size_keeps_every_wanted_row(spark, monkeypatch, max_words, most_rows):
+    monkeypatch.setattr("shelfcast.operators.prefilter.MAX_WORDS", max_words)
+    rows = spark.range(10_000).selectExpr("id", "nullif(STRING(id), '0') AS sku_id")
+    wanted = rows.where("id % 10 = 0")
+    kept = frame_of(possibly_among(rows, wanted.union(wanted), "sku_id"), "id")
+    assert set(kept.index) >= set(range(0, 10_000, 10))
+    assert len(kept) <= most_rows
+
+
+def test_a_prefilter_copes_with_no_keys_and_with_keys_of_another_type(spark):
+    rows = spark.range(100).selectExpr("STRING(id) AS id")
+    assert possibly_among(rows, rows.limit(0), "id").count() == 0
+    assert possibly_among(rows, rows.selectExpr("INT(id) AS id"), "id").count() == 100
+
+
+def test_snapshots_subtotal_few_sales_of_other_skus(shop_of):
+    sales = [sale(str(sku), 1, sku) for sku in range(1000)]
+    shop = shop_of(goods_sale=sales, forecast_targets=[(str(sku),) for sku in range(100)])
+    with mock.patch("shelfcast.plans.base.price_subtotals", wraps=price_subtotals) as subtotals:
+        (past,) = base_snapshots(shop, [1])
+    assert sorted(row.sales[0] for row in past.collect()) == list(range(100))
+    assert subtotals.call_args.args[0].count() < 200
+
+
 def test_only_a_lookup_may_ever_broadcast(spark, small_dir):
     plan = physical_plan(base_table(Shop.open(spark, small_dir)))
     assert all("lookup_" in join for join in re.findall("BroadcastHashJoin.*", plan))
